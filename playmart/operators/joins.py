@@ -24,6 +24,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     spread_by: str | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, without a hot key of `left` ending in one task.
 
@@ -33,13 +34,24 @@ def lookup(
 
     Args:
         spread_by: A column of `left` that varies within a key and so helps to spread it.
+        keys_from: Where to count the keys, if `left` is costly and derived from a plain table.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"a lookup is one of {_JOIN_TYPES}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     if _fits_broadcast(right):
         return left.join(right, keys, how)
-    return salted_join(left, right, keys, how, spread_by)
+    hot = hot_keys(left if keys_from is None else keys_from, keys)
+    return salted_join(left, right, keys, how, hot, spread_by)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
+    """The up to ``HOT_KEYS`` largest keys that fill more than one lane, with their ``_lanes``."""
+    counts = count_per_key(rows, keys, "_rows").where(f"_rows > {rows_per_lane}")
+    return top_k(counts, "_rows", HOT_KEYS, tie_break=keys).selectExpr(
+        *(f"{key} AS _hot_{key}" for key in keys),
+        f"least(ceil(_rows / {rows_per_lane}), {shuffle_partitions(rows.sparkSession)}) AS _lanes",
+    )
 
 
 def salted_join(
@@ -47,19 +59,14 @@ def salted_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str,
+    hot: DataFrame,
     spread_by: str | None = None,
-    rows_per_lane: int = ROWS_PER_LANE,
 ) -> DataFrame:
-    """Deal the left rows of each hot key into lanes, and copy its right rows to every lane.
+    """Deal the left rows of each `hot` key into lanes, and copy its right rows to every lane.
 
     A row's lane follows from its input partition and `spread_by`, never from chance or row order.
     A task that is run again therefore sends every row where its first attempt did.
     """
-    counts = count_per_key(left, keys, "_rows").where(f"_rows > {rows_per_lane}")
-    hot = top_k(counts, "_rows", HOT_KEYS, tie_break=keys).selectExpr(
-        *(f"{key} AS _hot_{key}" for key in keys),
-        f"least(ceil(_rows / {rows_per_lane}), {shuffle_partitions(left.sparkSession)}) AS _lanes",
-    )
     is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
 
     def in_lanes(rows: DataFrame, lane: str) -> DataFrame:

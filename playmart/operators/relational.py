@@ -29,6 +29,23 @@ def max_per_key(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.max(column).alias(column))
 
 
+def first_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """For every key, the whole row that sorts first by its other columns, nulls last."""
+    others = [name for name in rows.columns if name != key]
+    order = ", ".join(f"{name} IS NULL, {name}" for name in others)
+    firsts = rows.groupBy(key).agg(F.expr(f"min(struct({order})) AS first"))
+    return firsts.select(key, *(f"first.{name}" for name in others))
+
+
+def most_common(rows: DataFrame, key: str, column: str) -> DataFrame:
+    """For every key, its most frequent non-null value of `column`. Ties go to the smallest.
+
+    Spark's ``mode`` would hold all different values of a key in one buffer.
+    """
+    counts = count_per_key(rows.where(f"{column} IS NOT NULL"), [key, column], "n")
+    return counts.groupBy(key).agg(F.expr(f"min((-n, {column})).{column} AS {column}"))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """All rows at their key's greatest `order` value. Rows with a null in either are left out.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import HOUR_MS, span_number
 from playmart.operators.relational import union_all
+from playmart.warehouse import materialize
 
 
 def _over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:
@@ -90,6 +91,22 @@ def with_running(
     return sliced.join(carries, piece).selectExpr(*rows.columns, *results)
 
 
+def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Add each row's ``position``, from 1, in the order of all rows, by a distributed sort.
+
+    The sorted rows are written down, because a sort that is run again may cut its ranges elsewhere.
+    """
+    ranges = materialize(
+        rows.orderBy(*order).selectExpr(
+            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id"
+        )
+    )
+    sizes = ranges.groupBy("_range").agg(F.expr("count(*) AS n"), F.expr("max(_id) AS last"))
+    # One row per task of the sort.
+    shifts = F.broadcast(sizes.selectExpr("_range", "sum(n) OVER (ORDER BY _range) - last AS _shift"))
+    return ranges.join(shifts, "_range").selectExpr(*rows.columns, "_id + _shift AS position")
+
+
 def asof_join(
     probes: DataFrame,
     candidates: DataFrame,

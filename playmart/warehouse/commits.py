@@ -27,6 +27,7 @@ class Commit:
     """A table's state. Without columns, the table does not exist."""
 
     number: int = 0
+    generation: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     parts: list[Part] = field(default_factory=list)
     refused: list[str] = field(default_factory=list)

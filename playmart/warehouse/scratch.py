@@ -5,6 +5,8 @@ Rows written there outlive any executor, so a lost machine costs one task and no
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 from tempfile import TemporaryDirectory
@@ -47,6 +49,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession))
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a copy that is removed again at the end of the block."""
+    snapshots = Snapshots(rows.sparkSession)
+    try:
+        yield snapshots.save(rows)
+    finally:
+        snapshots.clear()
+
+
 class Snapshots:
     """The successive states of a loop. Only the newest is kept."""
 
@@ -68,7 +80,11 @@ class Snapshots:
         folder = self._files.new_folder(self._root)
         saved = _write_and_read(rows, folder)
         self.measures = observation.get if measures else {}
-        if self._newest:
-            self._files.discard(self._newest)
+        self.clear()
         self._newest = folder
         return saved
+
+    def clear(self) -> None:
+        """Remove the newest state."""
+        if self._newest:
+            self._files.discard(self._newest)

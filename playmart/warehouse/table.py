@@ -99,6 +99,11 @@ class Table:
         if base.columns:
             self._commit(base, Commit())
 
+    @property
+    def generation(self) -> int:
+        """How often a table has been created in this place."""
+        return self._current().generation
+
     @property
     def next_id(self) -> int:
         """Every id that the table has held is below this one; no id generated later is."""
@@ -268,7 +273,8 @@ class Table:
         return max(base.next_id, ids.get["next_id"]) if identity else base.next_id
 
     def _commit(self, base: Commit, commit: Commit) -> None:
-        if not self._commits.add(replace(commit, number=base.number + 1)):
+        generation = base.generation if base.columns else base.generation + 1
+        if not self._commits.add(replace(commit, number=base.number + 1, generation=generation)):
             raise WriteConflict(f"{self.path} was changed by another writer")
         for folder in base.folders - commit.folders:
             self._files.discard(f"{self.path}/{folder}")
