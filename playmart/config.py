@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tomllib
-from dataclasses import dataclass, field, fields
+from collections.abc import Mapping
+from dataclasses import dataclass, field, fields, replace
 from pathlib import Path
 
 
@@ -16,15 +17,17 @@ class Config:
         events: The folder of raw event logs.
         songs: The folder of raw catalogue files.
         event_mapping: A mapping file for the event logs, if the bundled one does not fit.
+        data: The folder of input tables for deliveries, streams and named queries.
         strict: Whether a refused row fails its write, instead of being set aside.
         drop_after: Whether a load drops all tables once it has read its reports.
         spark: Settings for the Spark session that the command line starts.
     """
 
-    warehouse: str
+    warehouse: str | None = None
     events: str | None = None
     songs: str | None = None
     event_mapping: str | None = None
+    data: str | None = None
     strict: bool = False
     drop_after: bool = False
     spark: dict[str, str] = field(default_factory=dict)
@@ -34,10 +37,13 @@ class Config:
         settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         if unknown := settings.keys() - {setting.name for setting in fields(cls)}:
             raise ValueError(f"{path} has unknown settings: {', '.join(sorted(unknown))}")
-        if "warehouse" not in settings:
-            raise ValueError(f"{path} does not say where the warehouse is")
         return cls(**settings)
 
+    def overridden_by(self, options: Mapping) -> Config:
+        """These settings, with those that `options` turns on or gives a value in their place."""
+        given = [setting.name for setting in fields(self) if options.get(setting.name)]
+        return replace(self, **{name: options[name] for name in given})
+
     def required(self, name: str) -> str:
         """The value of a setting that the job at hand cannot do without."""
         if (value := getattr(self, name)) is None:

@@ -1,12 +1,17 @@
-"""The input tables of a data folder, each a Parquet file or folder called ``<table>.parquet``."""
+"""The input tables of a data folder, each a Parquet file or folder called ``<table>.parquet``.
+
+A loaded warehouse is a data folder too, for the two staging tables and the stored fact.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from playmart.warehouse import Warehouse
 
 LINE_COLUMNS = "file_path string, line_no bigint, line string"
 OBJECT_COLUMNS = "object_key string, size_bytes bigint, modified_at timestamp_ntz"
@@ -34,6 +39,9 @@ class Inputs:
         return f"{self.data_dir}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
+        loaded = Warehouse(self.spark, self.data_dir).open(table.removeprefix("stored_"))
+        if loaded.exists():
+            return loaded.read().to(StructType.fromDDL(INPUT_TABLES[table]))
         return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
 
     def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:

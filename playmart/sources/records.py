@@ -66,13 +66,14 @@ def parse_lines(lines: DataFrame, spec: TableSpec, paths: Sequence[str]) -> Data
     """
     check_mapping(paths, spec)
     texts = _texts(lines.where(_NOT_BLANK), spec, paths)
-    typed = texts.selectExpr("*", *(f"{_converted(field)} AS {field.name}" for field in spec.fields))
-    rules = []
+    values, rules = [], []
     for field, path in zip(spec.fields, paths):
+        values.append(f"{_converted(field, path)} AS {field.name}")
         rules.append(Rule(field.name, "bad_value", _does_not_convert(field, path)))
         rules += field_rules(field, field.name)
     malformed = "named_struct('column_name', string(NULL), 'reason', 'malformed')"
     fault = F.expr(f"if(is_object, {first_fault(rules)}, {malformed})")
+    typed = texts.selectExpr("*", *values)
     return typed.withColumn("fault", _computed_once(fault)).selectExpr(
         *spec.columns,
         "file_path",
@@ -111,15 +112,23 @@ def _texts(lines: DataFrame, spec: TableSpec, paths: Sequence[str]) -> DataFrame
     )
 
 
+def _value_at(path: str) -> str:
+    """SQL for the variant at `path`. It parses the line again, so it is for rare cases only."""
+    return f"variant_get(try_parse_json(line), {_sql_text(path)})"
+
+
 def _kind_at(path: str) -> str:
-    """SQL for the type of the value at `path`. It parses the line again, so it is for rare cases."""
-    return f"schema_of_variant(variant_get(try_parse_json(line), {_sql_text(path)}))"
+    return f"schema_of_variant({_value_at(path)})"
 
 
-def _converted(field: Field) -> str:
+def _converted(field: Field, path: str) -> str:
     text = f"{field.name}_text"
     if field.type == "string":
-        return text
+        # The parser spells the number 30000000.0 as 3.0E7, which is not what the line says.
+        has_exponent = f"contains({text}, '.') AND {text} RLIKE r'\\A[-.0-9]+E'"
+        is_respelt = f"{has_exponent} AND {_kind_at(path)} LIKE 'DECIMAL%'"
+        digits = f"regexp_replace(string({_value_at(path)}), '^[^.]+$', '$0.0')"
+        return f"if({is_respelt}, {digits}, {text})"
     pattern = _NUMBER if field.type == "double" else _INTEGER
     return f"if({text} RLIKE r'{pattern}', try_cast({text} AS {field.type}), NULL)"
 

@@ -31,6 +31,15 @@ class Warehouse:
         """A handle on the table, which need not exist yet."""
         return Table(self.spark, self._files, f"{self.root}/{spec.name}", spec)
 
+    def open(self, name: str) -> Table:
+        """A handle for reading or compacting a table, which needs no declaration."""
+        return self.table(TableSpec(name, fields=()))
+
+    def tables(self, dropped_too: bool = False) -> list[Table]:
+        """All tables that exist or, with `dropped_too`, that ever did."""
+        names = self._files.names(self.root) if self._files.exists(self.root) else []
+        return [table for table in map(self.open, names) if dropped_too or table.exists()]
+
     def create_tables(self, layer: Iterable[TableSpec] = ALL_TABLES) -> None:
         """Create the absent tables of a layer. Existing rows stay."""
         for spec in layer:

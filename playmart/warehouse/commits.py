@@ -29,6 +29,8 @@ class Commit:
     number: int = 0
     generation: int = 0
     columns: dict[str, str] = field(default_factory=dict)
+    replace_on: list[str] = field(default_factory=list)
+    time_column: str | None = None
     parts: list[Part] = field(default_factory=list)
     refused: list[str] = field(default_factory=list)
     next_id: int = 0

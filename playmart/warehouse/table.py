@@ -90,14 +90,14 @@ class Table:
         """Create the table, empty, if it is absent. Existing rows stay."""
         base = self._commits.latest()
         if not base.columns:
-            self._commit(base, Commit(columns=self._declared_columns()))
+            self._commit(base, self._newly_created(base))
         return self
 
     def drop(self) -> None:
         """Drop the table if it exists. A table created in its place starts empty."""
         base = self._commits.latest()
         if base.columns:
-            self._commit(base, Commit())
+            self._commit(base, Commit(generation=base.generation))
 
     @property
     def generation(self) -> int:
@@ -154,12 +154,12 @@ class Table:
 
         The key need not be unique: m old rows can become n new ones. Refused rows delete nothing.
         """
-        if not self.spec.replace_on:
-            raise ValueError(f"{self.spec.name} declares no key to replace rows on")
         base, changes = self._current(), self._checked(rows)
+        if not base.replace_on:
+            raise ValueError(f"{self.spec.name} has no key to replace rows on")
         weeks = {part.week for part in base.parts}
         if delete is not None:
-            deletions = delete.selectExpr(*self.spec.replace_on, "true AS _deleted")
+            deletions = delete.selectExpr(*base.replace_on, "true AS _deleted")
             changes, weeks = union_all([changes, deletions]), range(_LAST_WEEK + 1)
         self._write(base, changes, replacing_in=weeks, strict=strict, step=step)
 
@@ -167,7 +167,7 @@ class Table:
         """Create the table as an unchecked copy of rows kept elsewhere, unless it exists."""
         base = self._commits.latest()
         if not base.columns:
-            self._write(base, rows)
+            self._write(self._newly_created(base), rows.select(self._known(rows)))
         return self
 
     def compact(self) -> None:
@@ -193,8 +193,23 @@ class Table:
     def _declared_columns(self) -> dict[str, str]:
         return {field.name: field.type for field in self.spec.fields}
 
+    def _newly_created(self, base: Commit) -> Commit:
+        return replace(
+            base,
+            generation=base.generation + 1,
+            columns=self._declared_columns(),
+            replace_on=list(self.spec.replace_on),
+            time_column=self.spec.time_column,
+        )
+
+    def _known(self, rows: DataFrame) -> list[str]:
+        return [name for name in rows.columns if name in self.spec.columns]
+
     def _checked(self, rows: DataFrame) -> DataFrame:
-        return rows if REFUSAL in rows.columns else mark_refused(rows, self.spec)
+        """Mark the refused rows, unless they come marked, as parsed lines do."""
+        if REFUSAL in rows.columns:
+            return rows.select(*self._known(rows), REFUSAL)
+        return mark_refused(rows, self.spec)
 
     def _week_folders(self, write: str) -> list[str]:
         names = self._files.names(f"{self.path}/{write}")
@@ -216,7 +231,7 @@ class Table:
         written = self._scan([p.folder for p in parts if p.week in changed], columns)
         upserts = self._scan([p.folder for p in parts if p.replaces], columns)
         survivors = delete_matching(
-            written.where("_deleted IS NULL"), upserts, self.spec.replace_on, version="_commit"
+            written.where("_deleted IS NULL"), upserts, commit.replace_on, version="_commit"
         )
         return settled.unionByName(survivors.selectExpr(*commit.columns))
 
@@ -246,7 +261,8 @@ class Table:
             raise
         weeks = {f: int(f.rpartition("=")[2]) for f in folders if f not in refused}
         added = [Part(folder, week, week in replacing_in) for folder, week in weeks.items()]
-        commit = Commit(
+        commit = replace(
+            base,
             columns=base.columns | self._declared_columns(),
             parts=sorted(set(base.parts) - set(retired)) + added,
             refused=base.refused + refused,
@@ -257,7 +273,7 @@ class Table:
 
     def _write_files(self, base: Commit, rows: DataFrame, target: str) -> int:
         """Write `rows` into a folder per week under `target`, and return the next free id."""
-        time_column, identity = self.spec.time_column, self.spec.identity
+        time_column, identity = base.time_column, self.spec.identity
         week = storage_week(time_column).cast("string") if time_column else F.lit("0")
         if REFUSAL in rows.columns:
             week = F.when(F.isnull(REFUSAL), week).otherwise("refused")
@@ -273,8 +289,7 @@ class Table:
         return max(base.next_id, ids.get["next_id"]) if identity else base.next_id
 
     def _commit(self, base: Commit, commit: Commit) -> None:
-        generation = base.generation if base.columns else base.generation + 1
-        if not self._commits.add(replace(commit, number=base.number + 1, generation=generation)):
+        if not self._commits.add(replace(commit, number=base.number + 1)):
             raise WriteConflict(f"{self.path} was changed by another writer")
         for folder in base.folders - commit.folders:
             self._files.discard(f"{self.path}/{folder}")
