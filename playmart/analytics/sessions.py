@@ -11,24 +11,36 @@ from playmart.operators.sequences import with_neighbours
 
 
 def summarise_sessions(events: DataFrame) -> DataFrame:
-    """Per session: its span, events, plays, titles and users, and its first and last page."""
+    """Per session: its span, events, plays, titles and users, and its first and last page.
+
+    The pages need a sorting aggregate and the distinct counts multiply rows, so the two are kept
+    apart. Both end up partitioned by session, and their join needs no further shuffle.
+    """
+    sessions = events.where(IS_SESSION_EVENT).groupBy("session_id")
     position = "(ts, item_in_session IS NULL, item_in_session, page IS NULL, page)"
-    sessions = (
-        events.where(IS_SESSION_EVENT)
-        .groupBy("session_id")
-        .agg(
-            F.expr("min(user_id) AS user_id"),
-            F.expr("count(DISTINCT user_id) AS user_count"),
-            F.expr("min(ts) AS started"),
-            F.expr("max(ts) AS ended"),
-            F.expr("count(*) AS events"),
-            F.expr(f"count_if({IS_PLAY}) AS plays"),
-            F.expr(f"count(DISTINCT if({IS_PLAY}, song, NULL)) AS titles"),
-            F.expr(f"min({position}).page AS entry_page"),
-            F.expr(f"max({position}).page AS exit_page"),
-        )
+    course = sessions.agg(
+        F.expr("min(user_id) AS some_user"),
+        F.expr("count(*) AS events"),
+        F.expr(f"count_if({IS_PLAY}) AS plays"),
+        F.expr(f"min({position}) AS entry"),
+        F.expr(f"max({position}) AS exit"),
+    )
+    variety = sessions.agg(
+        F.expr("count(DISTINCT user_id) AS user_count"),
+        F.expr(f"count(DISTINCT if({IS_PLAY}, song, NULL)) AS titles"),
+    )
+    return course.join(variety, "session_id").selectExpr(
+        "session_id",
+        "if(user_count = 1, some_user, NULL) AS user_id",
+        "user_count",
+        "entry.ts AS started",
+        "exit.ts AS ended",
+        "events",
+        "plays",
+        "titles",
+        "entry.page AS entry_page",
+        "exit.page AS exit_page",
     )
-    return sessions.withColumn("user_id", F.expr("if(user_count = 1, user_id, NULL)"))
 
 
 def page_moves(events: DataFrame) -> DataFrame:

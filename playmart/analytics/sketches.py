@@ -75,7 +75,9 @@ def hit_titles(events: DataFrame, share: float = 0.002) -> DataFrame:
         .selectExpr("song", f"spark_partition_id() % {_MERGE_TASKS} AS merger")
         .groupBy("merger")
         .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(song, {tracked}) AS sketch"))
-        .selectExpr("sum(n) AS total_plays", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+        # Without a key, a task with no rows would have to emit a sketch, which Spark cannot do.
+        .groupBy(F.lit("all"))
+        .agg(F.expr("sum(n) total_plays"), F.expr(f"approx_top_k_combine(sketch, {tracked}) sketch"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_plays")
         .toDF("song", "plays", "total_plays")
         .where(f"plays >= {0.75 * share}D * total_plays")

@@ -37,10 +37,6 @@ def _date(ms: str) -> str:
     return f"date_from_unix_date(int({_floor_div(_on_calendar(ms), DAY_MS)}))"
 
 
-def _timestamp(ms: str) -> str:
-    return f"TIMESTAMP_NTZ'1970-01-01' + ({_on_calendar(ms)} div 1000) * INTERVAL '1' SECOND"
-
-
 def span_number(value: str, span: int) -> Column:
     """`value` divided by `span`, rounded down, in exact integer arithmetic."""
     return F.expr(_floor_div(value, span))
@@ -66,17 +62,8 @@ def month_start(ms: str) -> Column:
 
 def epoch_ms_to_timestamp(ms: str) -> Column:
     """The instant as a ``timestamp_ntz`` in UTC, cut toward zero to a whole second."""
-    return F.expr(_timestamp(ms))
-
-
-_CALENDAR_PARTS = {
-    "hour": "hour({})",
-    "day": "dayofmonth({})",
-    "week": "weekofyear({})",
-    "month": "month({})",
-    "year": "year({})",
-    "weekday": "dayofweek({}) - 1",
-}
+    seconds = f"{_on_calendar(ms)} div 1000"
+    return F.expr(f"TIMESTAMP_NTZ'1970-01-01' + ({seconds}) * INTERVAL '1' SECOND")
 
 
 def calendar_parts(ms: str, *parts: str) -> list[Column]:
@@ -85,7 +72,14 @@ def calendar_parts(ms: str, *parts: str) -> list[Column]:
     ``week`` is the ISO 8601 week and ``year`` the calendar year, so 2024-12-31 is in week 1 of
     year 2024. ``weekday`` runs from 0 for Sunday to 6.
     """
-    return [
-        F.expr(f"smallint({_CALENDAR_PARTS[part].format(_timestamp(ms))})").alias(part)
-        for part in parts or _CALENDAR_PARTS
-    ]
+    second = f"({ms}) div 1000 * 1000"
+    day = _date(second)
+    formulas = {
+        "hour": f"pmod({second}, {DAY_MS}) div {HOUR_MS}",
+        "day": f"dayofmonth({day})",
+        "week": f"weekofyear({day})",
+        "month": f"month({day})",
+        "year": f"year({day})",
+        "weekday": f"dayofweek({day}) - 1",
+    }
+    return [F.expr(f"smallint({formulas[part]}) AS {part}") for part in parts or formulas]

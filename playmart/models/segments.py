@@ -41,11 +41,11 @@ def segment(shares: DataFrame, k: int = 4, restarts: int = 4) -> tuple[DataFrame
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=k, weightCol="users", seed=seed, maxIter=100).fit(points)
 
-    centres = []
-    if not points.isEmpty():
+    centres = [cell.features for cell in points.take(k + 1)]
+    if len(centres) > k:
         models = in_parallel(shares.sparkSession, fit, range(restarts))
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        centres = sorted((centre.tolist() for centre in best.clusterCenters()), reverse=True)
+        centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+    centres = sorted(([float(x) for x in centre] for centre in centres), reverse=True)
 
     def distance(centre: list[float]) -> str:
         return " + ".join(f"pow({part} - {x!r}D, 2)" for part, x in zip(DAY_PARTS, centre))

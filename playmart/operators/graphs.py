@@ -6,6 +6,9 @@ so that neither a hub nor a lost executor restarts the loop.
 
 from __future__ import annotations
 
+import logging
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,13 @@ from playmart.operators.joins import ROWS_PER_LANE, lookup
 from playmart.operators.relational import union_all
 from playmart.warehouse import Snapshots, materialize
 
-_STEPS_PER_SNAPSHOT = 5
+log = logging.getLogger(__name__)
+
+# A multiple of 2 and 3, so that extrapolation also settles cycles of these lengths.
+_STEPS_PER_SNAPSHOT = 6
+
+# Doing it for ever would slow down the longer cycles.
+_EXTRAPOLATE_AFTER = (1, 3)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,8 +65,12 @@ def pagerank(
 
     Takes distinct nodes, and edges ``src``, ``dst``, ``weight`` between them. A walker at a node
     without outgoing edges jumps like any other, so the scores are proportional to the solution of
-    ``x = jump + damping * flow(x)`` for any ``jump``. Once no node's equation is off by more than a
-    share e of ``jump``, no node is off by more than the share e, which is the stopping rule.
+    ``x = jump + flow(x)`` for any ``jump``. If some steps change no node by more than a share e of
+    what jumps alone bring it in two steps, no node is off by more than the share e. That is the
+    stopping rule; there is no fixed number of steps.
+
+    The slowest part of the error fades by exactly `damping` per step. Extrapolating it away
+    (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003) halves the steps.
     """
     outflow = edges.groupBy(F.expr("src AS node")).agg(
         F.expr("sum(weight) AS outflow"), F.expr(f"ceil(count(*) / {ROWS_PER_LANE}) AS lanes")
@@ -68,27 +81,37 @@ def pagerank(
             "node", "pmod(hash(dst), lanes) AS lane", "dst", f"{damping}D * weight / outflow AS share"
         )
     )
-    nodes = materialize(nodes.join(outflow.drop("outflow"), "node", "left"))
+    intake = flows.groupBy(F.expr("dst AS node")).agg(F.expr("sum(share) AS intake"))
+    nodes = nodes.join(outflow, "node", "left").join(intake, "node", "left")
+    jump, fading = 1 - damping, damping**_STEPS_PER_SNAPSHOT
 
-    def step(scores: DataFrame, jump: float) -> DataFrame:
+    def step(scores: DataFrame, start: DataFrame) -> DataFrame:
         offers = scores.selectExpr("node", "score", "explode(sequence(0, lanes - 1)) AS lane")
         inflow = flows.join(offers, ["node", "lane"]).selectExpr("dst AS node", "score * share AS x")
-        arrivals = union_all([inflow, nodes.selectExpr("*", f"{jump!r}D AS x")])
-        return arrivals.groupBy("node").agg(F.expr("max(lanes) AS lanes"), F.expr("sum(x) AS score"))
+        arrivals = union_all([inflow, start.selectExpr("*", f"{jump!r}D AS x")])
+        return arrivals.groupBy("node").agg(
+            F.expr("max(lanes) AS lanes"),
+            F.expr("max(intake) AS intake"),
+            F.expr("max(score) AS score_at_start"),
+            F.expr("sum(x) AS score"),
+        )
 
     snapshots = Snapshots(edges.sparkSession)
-    scores, jump = nodes.selectExpr("*", "1D AS score"), 1 - damping
-    while True:
+    scores = snapshots.save(nodes.selectExpr("node", "lanes", "nvl(intake, 0) intake", "1D score"))
+    for snapshot in count(1):
+        start = scores
         for _ in range(_STEPS_PER_SNAPSHOT):
-            earlier, scores = scores, step(scores, jump)
-        compared = scores.join(earlier.toDF("node", "earlier_lanes", "earlier_score"), "node")
+            scores = step(scores, start)
         scores = snapshots.save(
-            compared,
-            error="coalesce(max(abs(score - earlier_score)), 0)",
+            scores,
+            error=f"coalesce(max(abs(score - score_at_start) / (1 + intake)), 0) / {jump!r}D",
             total="coalesce(sum(score), 1)",
-            jumping=f"avg(score * if(lanes IS NULL, 1, 1 - {damping}D))",
         )
-        if snapshots.measures["error"] <= jump * tolerance / 2.5:
-            return scores.selectExpr("node", f"score / {snapshots.measures['total']!r}D AS score")
-        # Matching the jump to what leaves the graph removes the slowest part of the error.
-        jump = snapshots.measures["jumping"]
+        log.debug("PageRank is within %g of its limit", snapshots.measures["error"])
+        # Dividing by the total, which may be off as well, can double the error.
+        if snapshots.measures["error"] <= tolerance / 2.1:
+            break
+        if snapshot in _EXTRAPOLATE_AFTER:
+            limit = f"(score - {fading!r}D * score_at_start) / {1 - fading!r}D"
+            scores = scores.withColumn("score", F.expr(limit))
+    return scores.selectExpr("node", f"score / {snapshots.measures['total']!r}D AS score")

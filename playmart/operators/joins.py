@@ -28,9 +28,9 @@ def lookup(
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, without a hot key of `left` ending in one task.
 
-    A right side under the session's broadcast threshold is left for Spark to broadcast. A larger
-    one is shuffled with the hot keys salted. Adaptive execution alone would not do: it cannot
-    split a join whose right side is an aggregate on the join key, as most lookups' is.
+    The right side is broadcast if its size is within the session's broadcast threshold. Otherwise
+    both sides are shuffled, with the hot keys salted. Adaptive execution alone would not do: it
+    cannot split a join whose right side is an aggregate on the join key, as most lookups' is.
 
     Args:
         spread_by: A column of `left` that varies within a key and so helps to spread it.
@@ -40,7 +40,7 @@ def lookup(
         raise ValueError(f"a lookup is one of {_JOIN_TYPES}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     if _fits_broadcast(right):
-        return left.join(right, keys, how)
+        return left.join(F.broadcast(right), keys, how)
     hot = hot_keys(left if keys_from is None else keys_from, keys)
     return salted_join(left, right, keys, how, hot, spread_by)
 
@@ -48,9 +48,11 @@ def lookup(
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
     """The up to ``HOT_KEYS`` largest keys that fill more than one lane, with their ``_lanes``."""
     counts = count_per_key(rows, keys, "_rows").where(f"_rows > {rows_per_lane}")
+    # Lanes are hashed to partitions, so it takes several per partition to fill those evenly.
+    most_lanes = 8 * shuffle_partitions(rows.sparkSession)
     return top_k(counts, "_rows", HOT_KEYS, tie_break=keys).selectExpr(
         *(f"{key} AS _hot_{key}" for key in keys),
-        f"least(ceil(_rows / {rows_per_lane}), {shuffle_partitions(rows.sparkSession)}) AS _lanes",
+        f"least(ceil(_rows / {rows_per_lane}), {most_lanes}) AS _lanes",
     )
 
 

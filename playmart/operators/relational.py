@@ -87,6 +87,18 @@ def delete_matching(
     return target.alias("target").join(deletions.alias("batch"), matches, "left_anti")
 
 
+def unmatched(aggregated: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `aggregated`, one per key, whose key is not in `known`. Nulls count as equal.
+
+    This is an outer join on purpose. Spark would move an anti-join below the aggregate that makes
+    its left side, where it meets all rows of a hot key instead of one.
+    """
+    marks = known.select(*keys).distinct().selectExpr("*", "true AS _found").alias("known")
+    same_key = F.expr(" AND ".join(f"given.{key} <=> known.{key}" for key in keys))
+    joined = aggregated.alias("given").join(marks, same_key, "left")
+    return joined.where("_found IS NULL").select("given.*")
+
+
 def assign_identity(rows: DataFrame, column: str, start: int = 0) -> DataFrame:
     """Give every row that has no id in `column` a unique one that is at least `start`.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.relational import duplicate_keys
+from playmart.operators.relational import duplicate_keys, unmatched
 from playmart.operators.rules import table_rules
 from playmart.schema import Field, TableSpec
 from playmart.session import literal_rows
@@ -48,7 +48,7 @@ def orphans(songplays: DataFrame, dimension: DataFrame, spec: TableSpec) -> Data
         F.expr("min(start_time) AS first_time"),
         F.expr("max(start_time) AS last_time"),
     )
-    return usage.join(dimension.select(key).distinct(), key, "left_anti").selectExpr(
+    return unmatched(usage, dimension, [key]).selectExpr(
         f"'{spec.name}' AS dimension", f"string({key}) AS key_value", *usage.columns[1:]
     )
 

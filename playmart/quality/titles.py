@@ -9,7 +9,7 @@ from playmart.functions.conditions import IS_PLAY
 from playmart.functions.times import utc_date
 from playmart.operators.edit_distance import nearest_within_two_edits
 from playmart.operators.joins import lookup
-from playmart.operators.relational import count_per_key
+from playmart.operators.relational import count_per_key, unmatched
 
 
 def _plays_per_title(events: DataFrame) -> DataFrame:
@@ -55,14 +55,14 @@ def match_rate_by_day(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def missing(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each played title and artist that the catalogue lacks, with its plays and listeners."""
-    tracks = events.where(f"{IS_PLAY} AND song IS NOT NULL").groupBy("song", "artist")
-    demand = tracks.agg(
+    titled = events.where(f"{IS_PLAY} AND song IS NOT NULL")
+    misses = lookup(titled, _known_titles(catalogue), "song", "left_anti", spread_by="ts")
+    return misses.groupBy("song", "artist").agg(
         F.expr("count(*) AS plays"),
         F.expr("count(DISTINCT user_id) AS listeners"),
         F.expr("min(ts) AS first_ts"),
         F.expr("max(ts) AS last_ts"),
     )
-    return lookup(demand, _known_titles(catalogue), "song", "left_anti", spread_by="artist")
 
 
 def near_misses(events: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def near_misses(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     Case is ignored, so a distance of 0 means that the two differ in case alone.
     """
     known = _known_titles(catalogue)
-    unknown = _plays_per_title(events).join(known, "song", "left_anti")
+    unknown = unmatched(_plays_per_title(events), known, ["song"])
     nearest = nearest_within_two_edits(
         unknown.selectExpr("struct(song, plays) AS id", "lower(song) AS text"),
         known.selectExpr("song AS id", "lower(song) AS text"),

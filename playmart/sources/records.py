@@ -65,25 +65,24 @@ def parse_lines(lines: DataFrame, spec: TableSpec, paths: Sequence[str]) -> Data
     value is a ``bad_value`` or ``too_long``. The refusal keeps the line and where it was found.
     """
     check_mapping(paths, spec)
-    texts = _texts(lines.where(_NOT_BLANK), spec, paths)
     values, rules = [], []
-    for field, path in zip(spec.fields, paths):
-        values.append(f"{_converted(field, path)} AS {field.name}")
-        rules.append(Rule(field.name, "bad_value", _does_not_convert(field, path)))
-        rules += field_rules(field, field.name)
+    for number, field in enumerate(spec.fields):
+        value, does_not_convert = _conversion(field, f"text{number}", f"exact[{number}]")
+        values.append(f"{value} AS {field.name}")
+        rules += [Rule(field.name, "bad_value", does_not_convert), *field_rules(field, field.name)]
+    texts = _with_texts(lines.where(_NOT_BLANK), paths)
+    typed = _with_exact_values(texts, spec, paths).selectExpr("*", *values)
     malformed = "named_struct('column_name', string(NULL), 'reason', 'malformed')"
-    fault = F.expr(f"if(is_object, {first_fault(rules)}, {malformed})")
-    typed = texts.selectExpr("*", *values)
-    return typed.withColumn("fault", _computed_once(fault)).selectExpr(
-        *spec.columns,
-        "file_path",
-        "line_no",
-        f"if(fault IS NULL, NULL, struct(fault.*, file_path, line_no, line)) AS {REFUSAL}",
-    )
+    fault = f"array(if(is_object, {first_fault(rules)}, {malformed}))"
+    located = "struct(f.column_name, f.reason, file_path, line_no, line)"
+    # The lambda also keeps the checks out of the generated method that converts the values. With
+    # them it would pass the size up to which the JVM compiles methods, and run several times slower.
+    refusal = f"explode(transform({fault}, f -> if(f IS NULL, NULL, {located}))) AS {REFUSAL}"
+    return typed.selectExpr(*spec.columns, "file_path", "line_no", refusal)
 
 
-def _texts(lines: DataFrame, spec: TableSpec, paths: Sequence[str]) -> DataFrame:
-    """Add ``is_object`` and, for each column, the value at its path as ``<column>_text``."""
+def _with_texts(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Add ``is_object`` and, as ``text0``, ``text1`` and so on, the value at each path."""
     keys = [_SEAL, *dict.fromkeys(filter(None, map(top_level_key, paths)))]
     record = StructType([StructField(key, StringType()) for key in keys])
     wrapper = StructType().add(_SEAL, ArrayType(record)).add("unreadable", StringType())
@@ -97,47 +96,45 @@ def _texts(lines: DataFrame, spec: TableSpec, paths: Sequence[str]) -> DataFrame
         if key := top_level_key(path):
             return f"get(parsed.records, 0).key{keys.index(key)}"
         nested = f"get_json_object(line, {_sql_text(path)})"
-        return f"if({nested} = 'null' AND {_kind_at(path)} = 'VOID', NULL, {nested})"
+        is_null = f"is_variant_null(variant_get(try_parse_json(line), {_sql_text(path)}))"
+        return f"if({nested} = 'null' AND {is_null}, NULL, {nested})"
 
     is_object = (
         "parsed.unreadable IS NULL AND get(parsed.records, 0) IS NOT NULL"
         " AND get(parsed.records, 1).key0 <=> string(xxhash64(line))"
     )
     return lines.withColumn("parsed", parsed).selectExpr(
-        "file_path",
-        "line_no",
-        "line",
+        *lines.columns,
         f"{is_object} AS is_object",
-        *(f"{text_at(path)} AS {column}_text" for column, path in zip(spec.columns, paths)),
+        *(f"{text_at(path)} AS text{number}" for number, path in enumerate(paths)),
     )
 
 
-def _value_at(path: str) -> str:
-    """SQL for the variant at `path`. It parses the line again, so it is for rare cases only."""
-    return f"variant_get(try_parse_json(line), {_sql_text(path)})"
-
-
-def _kind_at(path: str) -> str:
-    return f"schema_of_variant({_value_at(path)})"
-
+def _with_exact_values(texts: DataFrame, spec: TableSpec, paths: Sequence[str]) -> DataFrame:
+    """Add ``exact``, which tells per path what the text does not, to the few lines that need it.
 
-def _converted(field: Field, path: str) -> str:
-    text = f"{field.name}_text"
+    As text, the array [1] and the title "[1]" look alike, and 30000000.0 is spelt 3.0E7. Only a
+    line with such a text is parsed a second time, as a variant, which keeps the types.
+    """
+    starts = [f"left(text{n}, 3)" for n, field in enumerate(spec.fields) if field.type == "string"]
+    in_doubt = rf"concat_ws(' ', '', array({', '.join(starts)})) RLIKE r' ([\[{{]|-?[0-9]\.)'"
+    tree = f"array_repeat(try_parse_json(line), {len(paths)})"
+    found = f"zip_with({tree}, array({', '.join(map(_sql_text, paths))}), (t, p) -> variant_get(t, p))"
+    decimal = "regexp_replace(string(v), '^[^.]+$', '$0.0')"
+    exact = f"""transform({found}, v -> (
+        schema_of_variant(v) <=> 'STRING' AS is_quoted,
+        if(schema_of_variant(v) LIKE 'DECIMAL%', {decimal}, NULL) AS spelling))"""
+    return texts.selectExpr("*", f"if({in_doubt}, {exact}, NULL) AS exact")
+
+
+def _conversion(field: Field, text: str, exact: str) -> tuple[str, str]:
+    """SQL for the field's value, and for the condition that the JSON value does not convert."""
     if field.type == "string":
-        # The parser spells the number 30000000.0 as 3.0E7, which is not what the line says.
-        has_exponent = f"contains({text}, '.') AND {text} RLIKE r'\\A[-.0-9]+E'"
-        is_respelt = f"{has_exponent} AND {_kind_at(path)} LIKE 'DECIMAL%'"
-        digits = f"regexp_replace(string({_value_at(path)}), '^[^.]+$', '$0.0')"
-        return f"if({is_respelt}, {digits}, {text})"
+        is_nested = f"{exact}.is_quoted <=> false AND left({text}, 1) IN ('[', '{{')"
+        return f"coalesce({exact}.spelling, {text})", is_nested
     pattern = _NUMBER if field.type == "double" else _INTEGER
-    return f"if({text} RLIKE r'{pattern}', try_cast({text} AS {field.type}), NULL)"
-
-
-def _does_not_convert(field: Field, path: str) -> str:
-    text = f"{field.name}_text"
-    if field.type == "string":
-        # As text, the array [1] and the title "[1]" look alike.
-        may_be_nested = f"startswith({text}, '[') OR startswith({text}, '{{')"
-        return f"({may_be_nested}) AND NOT {_kind_at(path)} <=> 'STRING'"
+    value = f"if({text} RLIKE r'{pattern}', try_cast({text} AS {field.type}), NULL)"
     is_lost = f"{field.name} IS NULL AND {text} <> ''"
-    return f"{is_lost} OR abs({field.name}) = double('inf')" if field.type == "double" else is_lost
+    if field.type == "double":
+        is_lost += f" OR abs({field.name}) = double('inf')"
+    return value, is_lost

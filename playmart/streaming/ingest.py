@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playmart.functions.conditions import IS_PLAY, IS_SESSION_EVENT, IS_USER_EVENT
 from playmart.incremental.deliveries import DELIVERED_SONGPLAYS
 from playmart.operators.joins import lookup
-from playmart.operators.relational import latest_per_key, union_all
+from playmart.operators.relational import latest_per_key, union_all, unmatched
 from playmart.operators.rules import mark_refused
 from playmart.plans.star import songplay_rows
 from playmart.schema import STAGING_EVENTS, TRACED_EVENTS, TableSpec
@@ -90,7 +90,8 @@ def distinct_plays(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     plays = warehouse.table(DISTINCT_PLAYS).create()
 
     def apply(batch: DataFrame, step: Step) -> None:
-        plays.append(batch.distinct().subtract(plays.read_around(batch, "ts")), step=step)
+        seen = plays.read_around(batch, "ts")
+        plays.append(unmatched(batch.distinct(), seen, batch.columns), step=step)
 
     played = events.where(f"{IS_PLAY} AND {IS_SESSION_EVENT}")
     return StreamJob(played.select(DISTINCT_PLAYS.columns), apply, plays)

@@ -46,7 +46,7 @@ class Commits:
 
     def __init__(self, files: Files, table_path: str) -> None:
         self._files = files
-        self._folder = f"{table_path}/commits"
+        self.folder = f"{table_path}/commits"
         self._known = Commit()
 
     def latest(self) -> Commit:
@@ -70,4 +70,4 @@ class Commits:
         return added
 
     def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:010d}.json"
+        return f"{self.folder}/{number:010d}.json"

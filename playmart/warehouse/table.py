@@ -279,8 +279,9 @@ class Table:
             week = F.when(F.isnull(REFUSAL), week).otherwise("refused")
         rows = rows.withColumns({"stored_week": week, "_commit": F.expr(f"{base.number + 1}L")})
         if time_column:
-            # Gathers each week into few files; adaptive execution splits a large week again.
-            rows = rows.hint("rebalance", "stored_week")
+            # Gathers each day into few files; adaptive execution splits a large day again.
+            by_day = rows.selectExpr("*", f"{time_column} div {DAY_MS} AS _day")
+            rows = by_day.hint("rebalance", "_day").drop("_day")
         ids = Observation()
         if identity:
             rows = assign_identity(rows, identity, base.next_id)

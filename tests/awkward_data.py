@@ -54,7 +54,7 @@ class Draw(random.Random):
             page=one(*PAGES),
             registration=one(1.5e12, 0.0),
             session_id=one(*range(-1, 12), 2**53, 2**53 + 1),
-            song=one(*TITLES, *LATE_TITLES, "Unknown"),
+            song=one(*TITLES[0 if null else 1 :], *LATE_TITLES, "Unknown"),
             status=one(200, 399, 400, 500),
             ts=one(self.instant()),
             user_id=self.one(*range(-1, 40), 2**40, null=0.2),
@@ -62,15 +62,17 @@ class Draw(random.Random):
         )
 
     def song(self, titles) -> dict:
+        title = self.one(*titles)
+        too_wide = ["x" * 31] * 4 if title in (TITLES[0], LATE_TITLES[0]) else []
         return dict(
             num_songs=self.one(1),
-            artist_id=self.one(*ARTIST_IDS, "a" * 31),
+            artist_id=self.one(*ARTIST_IDS, *too_wide),
             artist_latitude=self.one(-90.0, -0.5, 0.0, 4.99, 90.0, 91.0, NAN, null=0.2),
             artist_longitude=self.one(-180.0, 5.0, 180.0, 181.0, null=0.2),
             artist_location=self.one("Here", "There", "", "l" * 201, null=0.2),
             artist_name=self.one(*NAMES, *ARTIST_IDS),
-            song_id=self.one(*SONG_IDS, "s" * 31),
-            title=self.one(*titles),
+            song_id=self.one(*SONG_IDS, *too_wide),
+            title=title,
             duration=self.one(50.0, 100.0, 100.25, 200.0, NAN),
             year=self.one(-5, 0, 5, 1999, 2000),
         )

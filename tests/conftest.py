@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from playmart.warehouse import Warehouse
+from tests.awkward_data import awkward_tables
+from tests.helpers import write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from playmart.sources.inputs import INPUT_TABLES
+from playmart.warehouse.commits import Commits
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -54,9 +57,8 @@ def run_sql(sql: str, data_dir) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Column names, types and rows agree, in any row order and up to floating-point noise."""
-    actual = result.toArrow()
     assert [(c.name, c.type) for c in actual.schema] == [(c.name, c.type) for c in expected.schema]
     actual_rows, expected_rows = _sorted_rows(actual), _sorted_rows(expected)
     for found, wanted in zip(actual_rows, expected_rows):
@@ -74,3 +76,34 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
         return [f"{value + 0:.7g}" if isinstance(value, float) else repr(value) for value in row]
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
+
+
+class Crash(BaseException):
+    """Stands for a killed process, which gets no chance to clean up."""
+
+
+@contextmanager
+def crash_before_commit(table_name: str, after: int = 0, error: type = Crash):
+    """Stop the job when it has written rows for a table and is about to commit them.
+
+    The first `after` such commits go through.
+    """
+    add, passes = Commits.add, iter(range(after))
+
+    def add_or_crash(commits, commit):
+        brings_rows = commit.folders - commits.latest().folders
+        if f"/{table_name}/" in commits.folder and brings_rows and next(passes, None) is None:
+            raise error(table_name)
+        return add(commits, commit)
+
+    with patch.object(Commits, "add", add_or_crash):
+        yield
+
+
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+    return row[-1]

@@ -1,12 +1,16 @@
-"""Every query with an exact result is compared with its statement in DuckDB SQL."""
+"""Every query with an exact result is compared with its statement in DuckDB SQL.
 
+Each runs on the sample tables, on empty tables, and on awkward rows with all broadcasts turned off,
+which is how its joins are planned when no table is small.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from playmart.registry import QUERIES
-from tests.awkward_data import awkward_tables
-from tests.helpers import assert_same_rows, run_sql, write_data_dir
+from tests.helpers import assert_same_rows, run_sql
 
 
 def statement(name: str) -> str | None:
@@ -15,38 +19,32 @@ def statement(name: str) -> str | None:
     return statements.get(name.upper()) or statements.get(f"{name.upper()}_WITHOUT_IDS")
 
 
-each_exact_query = pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
-
-
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_data_dir(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def folders(data_root, awkward_dir, empty_dir):
+    return {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_data_dir(tmp_path_factory.mktemp("empty"))
-
-
-def check(spark, name: str, data_dir: str) -> int:
-    result, expected = QUERIES[name](spark, data_dir), run_sql(statement(name), data_dir)
-    if "songplay_id" in result.columns and "songplay_id" not in expected.column_names:
-        assert result.select("songplay_id").dropna().distinct().count() == expected.num_rows
-        result = result.drop("songplay_id")
-    assert_same_rows(result, expected)
-    return expected.num_rows
-
-
-@each_exact_query
-def test_on_sample_tables(spark, data_root, name):
-    assert check(spark, name, str(data_root / "sf0.01")) > 0
-
-
-@each_exact_query
-def test_on_awkward_rows_with_shuffled_joins(spark, awkward_dir, no_broadcasts, name):
-    assert check(spark, name, awkward_dir) > 0
-
-
-@each_exact_query
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def results(request, spark, folders):
+    """Start the selected cases ahead of their tests; jobs this small mostly wait for planning."""
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def run(name, data):
+        return QUERIES[name](shuffling if data == "awkward" else spark, folders[data]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
+def test_query_equals_its_sql(results, folders, name, data):
+    actual, expected = results[name, data].result(), run_sql(statement(name), folders[data])
+    assert expected.num_rows > 0 or data == "empty"
+    if "songplay_id" in actual.column_names and "songplay_id" not in expected.column_names:
+        assert len(actual["songplay_id"].drop_null().unique()) == expected.num_rows
+        actual = actual.drop_columns("songplay_id")
+    assert_same_rows(actual, expected)
