@@ -115,7 +115,7 @@ def funnel(events: DataFrame, steps: Sequence[str] = UPGRADE_STEPS) -> DataFrame
             attempts = attempts.selectExpr("*", "bigint(NULL) AS since")
         else:
             ready = reached.selectExpr("user_id", "ts AS since")
-            attempts = lookup(attempts, ready, "user_id", "inner", "ts").where("ts > since")
+            attempts = lookup(attempts, ready, "user_id", "inner", spread_by="ts").where("ts > since")
         reached = snapshots.save(
             attempts.groupBy("user_id", "since").agg(F.expr("min(ts) AS ts")),
             user_count="count(*)",

@@ -26,7 +26,7 @@ from playmart.sources.lines import read_lines, stream_lines
 from playmart.sources.mapping import event_paths
 from playmart.streaming.ingest import load_events
 from playmart.streaming.jobs import STREAM_NAMES, stream_job
-from playmart.warehouse import MissingTable, Warehouse, WriteConflict
+from playmart.warehouse import MissingTable, Warehouse, WriteConflict, scratch_scope
 
 log = logging.getLogger("playmart")
 
@@ -191,12 +191,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
         config = Config.from_file(options.config) if options.config else Config()
         config = config.overridden_by(vars(options))
         spark = build_session(f"playmart {options.run.__name__}", config.spark)
-        result = options.run(Commands(spark, config, options))
+        with scratch_scope(spark):
+            result = options.run(Commands(spark, config, options))
+            if result is not None and options.output:
+                result.write.parquet(options.output)
+            elif result is not None:
+                result.show(50, truncate=80)
     except (ValueError, FileNotFoundError, MissingTable, WriteConflict) as failure:
         log.error("%s", failure)
         return 1
-    if result is not None and options.output:
-        result.write.parquet(options.output)
-    elif result is not None:
-        result.show(50, truncate=80)
     return 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import utc_date
+from playmart.functions.times import DAY_MS, utc_date
 from playmart.operators.joins import lookup
 from playmart.schema import SONGPLAYS, TableSpec
 from playmart.warehouse import Step, Warehouse, materialize
@@ -43,6 +43,6 @@ def refresh_summary(warehouse: Warehouse) -> None:
     play_date = utc_date("start_time").alias("play_date")
     new_rows = fact.read().where(f"songplay_id >= {first_new_id}")
     days = materialize(new_rows.groupBy(play_date).agg(F.expr("min(start_time) AS instant")))
-    around = fact.read_around(days, "instant").select("*", play_date)
+    around = fact.read_around(days, "instant", DAY_MS).select("*", play_date)
     on_those_days = lookup(around, days, "play_date", "left_semi", spread_by="start_time")
     summary.upsert(summarise_days(on_those_days).selectExpr("*", "true AS refreshed"), step=step)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.conditions import on_globe
-from playmart.operators.relational import union_all, unmatched
+from playmart.operators.joins import unmatched
+from playmart.operators.relational import union_all
 from playmart.operators.rules import sound_rows
 from playmart.plans.star import artist_records, song_rows, time_rows
 from playmart.schema import ARTISTS, BATCH_NO, SONGS, TIME, USERS, Field
@@ -63,7 +64,7 @@ def merge_artists(table: Table, catalogue: DataFrame, step: Step | None = None)
 
 
 def extend_time(table: Table, events: DataFrame, step: Step | None = None) -> None:
-    """Append the instants that the table lacks. Only the weeks of the delivery are read."""
+    """Append the instants that the table lacks. Only the time around the delivery is read."""
     dated = events.where("ts IS NOT NULL")
     new = unmatched(time_rows(dated, "batch_no"), table.read_around(dated, "ts"), TIME.key)
     table.append(new, step=step)

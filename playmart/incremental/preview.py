@@ -10,7 +10,7 @@ from playmart.operators.relational import union_all
 from playmart.operators.rules import sound_rows
 from playmart.plans.star import plays, songplay_rows
 from playmart.schema import SONGPLAYS
-from playmart.warehouse.table import storage_week
+from playmart.warehouse.table import storage_period
 
 
 def preview_upsert(songplays: DataFrame, events: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -20,10 +20,10 @@ def preview_upsert(songplays: DataFrame, events: DataFrame, catalogue: DataFrame
     counted together in one aggregate, so no key's rows are ever gathered or paired up.
     """
     batch = sound_rows(songplay_rows(events, catalogue), SONGPLAYS)
-    week = storage_week("start_time").alias("week")
-    # Week numbers have a fixed range of a few thousand.
-    touched_weeks = F.broadcast(plays(events).select(week).distinct())
-    stored = songplays.select("*", week).join(touched_weeks, "week", "left_semi")
+    period = storage_period("start_time").alias("period")
+    # Period numbers have a fixed range of under two thousand.
+    touched_periods = F.broadcast(plays(events).select(period).distinct())
+    stored = songplays.select("*", period).join(touched_periods, "period", "left_semi")
     sides = union_all(
         [
             stored.selectExpr(*batch.columns, "1 AS old", "0 AS new"),

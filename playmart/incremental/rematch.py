@@ -22,7 +22,7 @@ def late_entries(catalogue: DataFrame, song_batches: DataFrame) -> DataFrame:
         .groupBy("title", "song_id", "artist_id")
         .agg(F.expr("min(batch_no) AS batch_no"))
     )
-    return lookup(entries, catalogue.select("title").distinct(), "title", "left_anti", "song_id")
+    return lookup(entries, catalogue.select("title").distinct(), "title", "left_anti", spread_by="song_id")
 
 
 def rematch(fact: Table, catalogue: DataFrame, song_batches: DataFrame) -> None:
@@ -36,11 +36,12 @@ def rematch(fact: Table, catalogue: DataFrame, song_batches: DataFrame) -> None:
     )
     rows = fact.read().selectExpr("*", "if(song_id IS NULL, song, NULL) AS awaited")
     key = fact.spec.replace_on
-    found = lookup(rows, entries.select("awaited").distinct(), "awaited", "left_semi", "start_time")
+    found = lookup(rows, entries.select("awaited").distinct(), "awaited", "left_semi", spread_by="start_time")
     affected = materialize(lookup(rows, found.select(*key).distinct(), key, "left_semi"))
     changes = {
         name: F.expr(f"coalesce(entry.{name}, {name})")
         for name in ("song_id", "artist_id", "batch_no")
     }
     changes["songplay_id"] = F.expr("if(entry IS NULL, songplay_id, NULL)")
-    fact.upsert(lookup(affected, entries, "awaited", spread_by="start_time").withColumns(changes))
+    matched = lookup(affected, entries, "awaited", spread_by="start_time", fans_out=True)
+    fact.upsert(matched.withColumns(changes))

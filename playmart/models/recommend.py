@@ -67,7 +67,7 @@ class Recommender:
             "user_id",
             f"explode(sequence(first, least(first + {_CHART_PAGE - 1}, {depth}))) AS position",
         )
-        return lookup(positions, self._chart, "position", "inner", "user_id").drop("position")
+        return lookup(positions, self._chart, "position", "inner", spread_by="user_id").drop("position")
 
     def _leads_from_artists(self) -> DataFrame:
         credited = self._plays.where("artist_id IS NOT NULL").withColumnRenamed("artist_id", "src")

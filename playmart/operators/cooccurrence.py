@@ -37,7 +37,7 @@ def frequent_pairs(memberships: DataFrame, min_shared: int, tile: int = 256) ->
         *(F.expr(f"max(if(place = {n}, basket, NULL)) AS out_{n}") for n in range(1, min_shared)),
     )
     items = items.join(count_per_key(members, ["item"], "baskets"), "item")
-    entered = lookup(ranked, items, "item", "inner", "basket").where("rank <= last_entered")
+    entered = lookup(ranked, items, "item", "inner", spread_by="basket").where("rank <= last_entered")
     pairs = _meetings(materialize(entered), min_shared, tile)
 
     for n in range(1, min_shared):

@@ -56,10 +56,10 @@ def nearest_within_two_edits(probes: DataFrame, targets: DataFrame, crowd: int =
         if crowded.isEmpty():
             found.append(_compare(probes, targets))
             break
-        found.append(_compare(probes, lookup(targets, crowded, "bucket", "left_anti", "text")))
-        probes = materialize(lookup(probes, crowded, "bucket", "inner", "text").distinct())
+        found.append(_compare(probes, lookup(targets, crowded, "bucket", "left_anti", spread_by="text")))
+        probes = materialize(lookup(probes, crowded, "bucket", "inner", spread_by="text").distinct())
         asked_for = probes.select("bucket", "can_cut").distinct()
-        targets = materialize(lookup(targets, asked_for, "bucket", "inner", "text"))
+        targets = materialize(lookup(targets, asked_for, "bucket", "inner", spread_by="text"))
         found.append(_compare_stubs(probes.where("NOT can_cut"), targets.where("NOT can_cut")))
         probes, targets = probes.where("can_cut"), targets.where("can_cut")
     nearest = union_all(found).groupBy("probe").agg(F.expr("min((distance, target)) AS nearest"))
@@ -97,7 +97,7 @@ def _cut(texts: DataFrame, layouts: list[tuple[int, int, int, int]]) -> DataFram
 
 def _compare(probes: DataFrame, targets: DataFrame) -> DataFrame:
     offered = targets.selectExpr("bucket", "id AS target", "text AS target_text")
-    pairs = lookup(probes.select("bucket", "id", "text"), offered, "bucket", "inner", "text")
+    pairs = lookup(probes.select("bucket", "id", "text"), offered, "bucket", "inner", spread_by="text")
     distance = "levenshtein(text, target_text, 2) AS distance"
     return pairs.selectExpr("id AS probe", "target", distance).where("distance >= 0")
 

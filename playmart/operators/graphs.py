@@ -13,16 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import ROWS_PER_LANE, lookup
-from playmart.operators.relational import union_all
+from playmart.operators.relational import assign_identity, union_all
 from playmart.warehouse import Snapshots, materialize
 
 log = logging.getLogger(__name__)
 
 # A multiple of 2 and 3, so that extrapolation also settles cycles of these lengths.
 _STEPS_PER_SNAPSHOT = 6
-
-# Doing it for ever would slow down the longer cycles.
-_EXTRAPOLATE_AFTER = (1, 3)
+_EXTRAPOLATE_AFTER = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -69,49 +67,63 @@ def pagerank(
     what jumps alone bring it in two steps, no node is off by more than the share e. That is the
     stopping rule; there is no fixed number of steps.
 
-    The slowest part of the error fades by exactly `damping` per step. Extrapolating it away
-    (Haveliwala et al., "Computing PageRank using Power Extrapolation", 2003) halves the steps.
+    Nodes that only lead to each other settle slowest, by exactly `damping` per step. That part of
+    the error is extrapolated away (Haveliwala et al., "Computing PageRank using Power
+    Extrapolation", 2003) once the rest has faded.
     """
-    outflow = edges.groupBy(F.expr("src AS node")).agg(
-        F.expr("sum(weight) AS outflow"), F.expr(f"ceil(count(*) / {ROWS_PER_LANE}) AS lanes")
-    )
-    # A hub's edges are dealt into lanes once, and each step sends the hub's score to every lane.
-    flows = materialize(
-        lookup(edges.withColumnRenamed("src", "node"), outflow, "node", spread_by="dst").selectExpr(
-            "node", "pmod(hash(dst), lanes) AS lane", "dst", f"{damping}D * weight / outflow AS share"
-        )
-    )
-    intake = flows.groupBy(F.expr("dst AS node")).agg(F.expr("sum(share) AS intake"))
-    nodes = nodes.join(outflow, "node", "left").join(intake, "node", "left")
+    numbered, flows = _flows(nodes, edges, damping)
+    intake = flows.groupBy(F.expr("target AS id")).agg(F.expr("sum(share) AS intake"))
+    first = numbered.join(intake, "id", "left").selectExpr("id", "lanes", "intake", "1D AS score")
+    snapshots = Snapshots(edges.sparkSession)
+    scores = snapshots.save(first, has_hubs="some(lanes > 1)")
+    # Without hubs, a step's sum and the next step's join share one partitioning.
+    source = ["id", "lane"] if snapshots.measures["has_hubs"] else ["id"]
     jump, fading = 1 - damping, damping**_STEPS_PER_SNAPSHOT
 
-    def step(scores: DataFrame, start: DataFrame) -> DataFrame:
-        offers = scores.selectExpr("node", "score", "explode(sequence(0, lanes - 1)) AS lane")
-        inflow = flows.join(offers, ["node", "lane"]).selectExpr("dst AS node", "score * share AS x")
-        arrivals = union_all([inflow, start.selectExpr("*", f"{jump!r}D AS x")])
-        return arrivals.groupBy("node").agg(
-            F.expr("max(lanes) AS lanes"),
-            F.expr("max(intake) AS intake"),
-            F.expr("max(score) AS score_at_start"),
-            F.expr("sum(x) AS score"),
-        )
-
-    snapshots = Snapshots(edges.sparkSession)
-    scores = snapshots.save(nodes.selectExpr("node", "lanes", "nvl(intake, 0) intake", "1D score"))
     for snapshot in count(1):
-        start = scores
+        jumps = scores.selectExpr("id", "lanes", "intake", "score AS before", f"{jump!r}D AS score")
         for _ in range(_STEPS_PER_SNAPSHOT):
-            scores = step(scores, start)
+            scores = _step(scores, flows, jumps, source)
         scores = snapshots.save(
             scores,
-            error=f"coalesce(max(abs(score - score_at_start) / (1 + intake)), 0) / {jump!r}D",
+            change="coalesce(max(abs(score - before) / (1 + coalesce(intake, 0))), 0)",
             total="coalesce(sum(score), 1)",
+            jumping=f"avg(score * if(lanes IS NULL, 1, 1 - {damping}D))",
         )
-        log.debug("PageRank is within %g of its limit", snapshots.measures["error"])
+        error = snapshots.measures["change"] / jump
+        log.debug("PageRank is within %g of its limit", error)
         # Dividing by the total, which may be off as well, can double the error.
-        if snapshots.measures["error"] <= tolerance / 2.1:
+        if error <= tolerance / 2.1:
             break
-        if snapshot in _EXTRAPOLATE_AFTER:
-            limit = f"(score - {fading!r}D * score_at_start) / {1 - fading!r}D"
+        if snapshot == _EXTRAPOLATE_AFTER:
+            limit = f"(score - {fading!r}D * before) / {1 - fading!r}D"
             scores = scores.withColumn("score", F.expr(limit))
-    return scores.selectExpr("node", f"score / {snapshots.measures['total']!r}D AS score")
+        else:
+            jump = snapshots.measures["jumping"]
+    total = snapshots.measures["total"]
+    return numbered.join(scores, "id").selectExpr("node", f"score / {total!r}D AS score")
+
+
+def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
+    """Number the nodes, and find the ``share`` of a node's score that each edge passes on.
+
+    A hub's edges are dealt into lanes, so that they do not all meet its score in one task.
+    """
+    outflow = edges.groupBy(F.expr("src AS node")).agg(
+        F.expr("sum(weight) AS outflow"), F.expr(f"ceil(count(*) / {ROWS_PER_LANE}) AS lanes")
+    )
+    numbered = materialize(assign_identity(nodes.join(outflow, "node", "left"), "id"))
+    leaving = lookup(edges, numbered.withColumnRenamed("node", "src"), "src", spread_by="dst")
+    targets = numbered.selectExpr("node AS dst", "id AS target")
+    flows = lookup(leaving, targets, "dst", spread_by="src", keys_from=edges).selectExpr(
+        "id", "pmod(hash(dst), lanes) AS lane", "target", f"{damping}D * weight / outflow AS share"
+    )
+    return numbered, materialize(flows)
+
+
+def _step(scores: DataFrame, flows: DataFrame, jumps: DataFrame, source: list[str]) -> DataFrame:
+    offers = scores.selectExpr("id", "score", "explode(sequence(0, lanes - 1)) AS lane")
+    passed_on = flows.join(offers.hint("shuffle_hash"), source)
+    arrivals = union_all([passed_on.selectExpr("target AS id", "score * share AS score"), jumps])
+    carried = [F.expr(f"max({name}) AS {name}") for name in ("lanes", "intake", "before")]
+    return arrivals.groupBy("id").agg(F.expr("sum(score) AS score"), *carried)

@@ -1,4 +1,4 @@
-"""An equi-join whose left side may hold a large share of its rows under a few keys."""
+"""Equi-joins whose sides may hold a large share of their rows under a few keys."""
 
 from __future__ import annotations
 
@@ -7,26 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.relational import count_per_key, top_k
+from playmart.operators.relational import top_k, union_all
+from playmart.operators.sizing import fits_broadcast
 from playmart.session import shuffle_partitions
 
 ROWS_PER_LANE = 20_000
 
-# Bounds the broadcast list of hot keys. Any other key has under a thousandth of the rows.
+# Bounds the broadcast list of hot keys. Any other key has under a thousandth of the work.
 HOT_KEYS = 1000
 
-_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
-
 
 def lookup(
     left: DataFrame,
     right: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
+    *,
     spread_by: str | None = None,
     keys_from: DataFrame | None = None,
+    fans_out: bool = False,
 ) -> DataFrame:
-    """The rows of ``left.join(right, on, how)``, without a hot key of `left` ending in one task.
+    """The rows of ``left.join(right, on, how)``, without a hot key ending up in one task.
 
     The right side is broadcast if its size is within the session's broadcast threshold. Otherwise
     both sides are shuffled, with the hot keys salted. Adaptive execution alone would not do: it
@@ -35,24 +36,40 @@ def lookup(
     Args:
         spread_by: A column of `left` that varies within a key and so helps to spread it.
         keys_from: Where to count the keys, if `left` is costly and derived from a plain table.
+        fans_out: Whether `right` too can have any number of rows per key, and must be counted.
     """
-    if how not in _JOIN_TYPES:
-        raise ValueError(f"a lookup is one of {_JOIN_TYPES}, not {how!r}")
+    allowed = ("inner", "left") if fans_out else ("inner", "left", "left_semi", "left_anti")
+    if how not in allowed:
+        raise ValueError(f"this lookup is one of {allowed}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(right):
+    if fits_broadcast(right):
         return left.join(F.broadcast(right), keys, how)
-    hot = hot_keys(left if keys_from is None else keys_from, keys)
+    hot = hot_keys(left if keys_from is None else keys_from, right if fans_out else None, keys)
     return salted_join(left, right, keys, how, hot, spread_by)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE) -> DataFrame:
-    """The up to ``HOT_KEYS`` largest keys that fill more than one lane, with their ``_lanes``."""
-    counts = count_per_key(rows, keys, "_rows").where(f"_rows > {rows_per_lane}")
+def hot_keys(
+    left: DataFrame, right: DataFrame | None, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE
+) -> DataFrame:
+    """The up to ``HOT_KEYS`` keys with most joined rows, where those fill more than one lane.
+
+    Each has the number of ``_lanes`` for its left rows and of ``_shards`` for its right rows. Many
+    matches call for more lanes, but only by their square root, as each lane gets a copy of them.
+    """
+    sides = [left.selectExpr(*keys, "true AS _is_left")]
+    if right is not None:
+        sides.append(right.dropna(subset=keys).selectExpr(*keys, "false AS _is_left"))
+    sizes = union_all(sides).groupBy(*keys).agg(
+        F.expr("greatest(count_if(_is_left), 1) AS _left"),
+        F.expr("greatest(count_if(NOT _is_left), 1) AS _right"),
+    )
+    heavy = sizes.selectExpr("*", "double(_left) * _right AS _work").where(f"_work > {rows_per_lane}")
     # Lanes are hashed to partitions, so it takes several per partition to fill those evenly.
-    most_lanes = 8 * shuffle_partitions(rows.sparkSession)
-    return top_k(counts, "_rows", HOT_KEYS, tie_break=keys).selectExpr(
+    most_lanes = 8 * shuffle_partitions(left.sparkSession)
+    return top_k(heavy, "_work", HOT_KEYS, tie_break=keys).selectExpr(
         *(f"{key} AS _hot_{key}" for key in keys),
-        f"least(ceil(_rows / {rows_per_lane}), {most_lanes}) AS _lanes",
+        f"ceil(_right / {rows_per_lane}) AS _shards",
+        f"least(ceil(_left * sqrt(_right / _shards) / {rows_per_lane}), {most_lanes}) AS _lanes",
     )
 
 
@@ -64,25 +81,59 @@ def salted_join(
     hot: DataFrame,
     spread_by: str | None = None,
 ) -> DataFrame:
-    """Deal the left rows of each `hot` key into lanes, and copy its right rows to every lane.
+    """Join each `hot` key in a grid of cells, one per lane of its left and shard of its right rows.
 
-    A row's lane follows from its input partition and `spread_by`, never from chance or row order.
-    A task that is run again therefore sends every row where its first attempt did.
+    A left row goes to all cells of its lane and a right row to all of its shard, so every two meet
+    exactly once. Lane and shard follow from a row's values and input partition, never from chance or
+    row order, so a task that is run again sends every row where its first attempt did.
     """
     is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
+    lanes, shards = "coalesce(_lanes, 1)", "coalesce(_shards, 1)"
+
+    def in_cells(rows: DataFrame, first: str, count: str, stride: str, *marks: str) -> DataFrame:
+        return (
+            rows.join(F.broadcast(hot), is_hot, "left")
+            .selectExpr("*", f"explode(sequence(0, {count} - 1)) AS _copy")
+            .selectExpr(*rows.columns, *marks, f"{first} + _copy * {stride} AS _cell")
+        )
+
+    def dealt(by: str, count: str) -> str:
+        return f"if({count} = 1, 0, pmod(bigint(hash({by})) + spark_partition_id(), {count}))"
+
+    lane, shard = dealt(spread_by or "0", lanes), dealt(", ".join(right.columns), shards)
+    asking = in_cells(left, f"{lane} * {shards}", shards, "1", f"{shards} > 1 AS _is_copied")
+    answering = in_cells(right, shard, lanes, shards, "true AS _is_match")
+    joined = asking.join(answering, [*keys, "_cell"], how)
+    if how == "left":
+        # A key with several shards has matches, even if one of the shards is empty.
+        joined = joined.where("_is_match OR NOT _is_copied")
+    return joined.drop("_cell", "_is_copied", "_is_match")
+
+
+def delete_matching(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], version: str | None = None
+) -> DataFrame:
+    """The rows of `target` whose key is not in `batch`. A key with a null matches nothing.
 
-    def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
-        with_lanes = rows.join(F.broadcast(hot), is_hot, "left")
-        return with_lanes.selectExpr(*rows.columns, f"{lane} AS _lane")
+    With `version`, a column of both sides, a batch row removes only rows of a smaller version.
+    Copies in the batch collapse before the join.
+    """
+    if version is None:
+        return lookup(target, batch.select(*keys).distinct(), keys, "left_anti").select(target.columns)
+    # Both sides are shuffled just for this join, which lets adaptive execution split a hot key.
+    deletions = batch.select(*keys, version).distinct().alias("batch")
+    same_key = " AND ".join(f"target.{key} = batch.{key}" for key in keys)
+    is_replaced = F.expr(f"{same_key} AND target.{version} < batch.{version}")
+    return target.alias("target").join(deletions, is_replaced, "left_anti")
 
-    salt = f"bigint(hash({spread_by or 0})) + spark_partition_id()"
-    dealt = in_lanes(left, f"pmod({salt}, coalesce(_lanes, 1))")
-    copied = in_lanes(right, "explode(sequence(0, coalesce(_lanes, 1) - 1))")
-    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
+def unmatched(aggregated: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `aggregated`, one per key, whose key is not in `known`. Nulls count as equal.
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(estimate)) <= threshold
+    This is an outer join on purpose. Spark would move an anti-join below the aggregate that makes
+    its left side, where it meets all rows of a hot key instead of one.
+    """
+    marks = known.select(*keys).distinct().selectExpr("*", "true AS _found").alias("known")
+    same_key = F.expr(" AND ".join(f"given.{key} <=> known.{key}" for key in keys))
+    joined = aggregated.alias("given").join(marks, same_key, "left")
+    return joined.where("_found IS NULL").select("given.*")

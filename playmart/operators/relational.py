@@ -1,4 +1,4 @@
-"""Keyed selection, ranking, replacement and numbering of rows."""
+"""Keyed counting, selection, ranking and numbering of rows."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_RANKING_LANES = 1024
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
@@ -49,11 +51,18 @@ def most_common(rows: DataFrame, key: str, column: str) -> DataFrame:
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """All rows at their key's greatest `order` value. Rows with a null in either are left out.
 
-    The maximum is combined before the shuffle and the join is on key and `order` together, so a
-    hot key is spread over all tasks, where a ranking window would sort it in one.
+    Each scan task passes on only its own latest rows of a key, into one of several lanes. The lanes'
+    winners are then checked against the key's maximum. So few rows are shuffled, and no task ranks a
+    whole key, not even one whose latest row has countless copies.
     """
-    latest = max_per_key(rows, keys, order)
-    return rows.join(latest, [*keys, order], "left_semi").select(rows.columns)
+    in_lane = f"PARTITION BY {', '.join(keys)}, _lane ORDER BY {order} DESC"
+    winners = (
+        rows.dropna(subset=[*keys, order])
+        .selectExpr("*", f"spark_partition_id() % {_RANKING_LANES} AS _lane")
+        .selectExpr("*", f"rank() OVER ({in_lane}) AS _rank")
+        .where("_rank = 1")
+    )
+    return winners.join(max_per_key(rows, keys, order), [*keys, order], "left_semi").select(rows.columns)
 
 
 def top_k(rows: DataFrame, by: str, k: int = 5, tie_break: Sequence[str] = ()) -> DataFrame:
@@ -72,33 +81,6 @@ def top_k_per_key(
     return rows.withColumn("place", F.row_number().over(order)).where(f"place <= {k}")
 
 
-def delete_matching(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], version: str | None = None
-) -> DataFrame:
-    """The rows of `target` whose key is not in `batch`. A key with a null matches nothing.
-
-    With `version`, a column of both sides, a batch row removes only rows of a smaller version.
-    Copies in the batch collapse before the join.
-    """
-    same_key = [f"target.{key} = batch.{key}" for key in keys]
-    is_older = [f"target.{version} < batch.{version}"] if version else []
-    deletions = batch.select(*keys, *([version] if version else [])).distinct()
-    matches = F.expr(" AND ".join(same_key + is_older))
-    return target.alias("target").join(deletions.alias("batch"), matches, "left_anti")
-
-
-def unmatched(aggregated: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `aggregated`, one per key, whose key is not in `known`. Nulls count as equal.
-
-    This is an outer join on purpose. Spark would move an anti-join below the aggregate that makes
-    its left side, where it meets all rows of a hot key instead of one.
-    """
-    marks = known.select(*keys).distinct().selectExpr("*", "true AS _found").alias("known")
-    same_key = F.expr(" AND ".join(f"given.{key} <=> known.{key}" for key in keys))
-    joined = aggregated.alias("given").join(marks, same_key, "left")
-    return joined.where("_found IS NULL").select("given.*")
-
-
 def assign_identity(rows: DataFrame, column: str, start: int = 0) -> DataFrame:
     """Give every row that has no id in `column` a unique one that is at least `start`.
 

@@ -13,7 +13,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import HOUR_MS, span_number
+from playmart.functions.times import MINUTE_MS, span_number
 from playmart.operators.relational import union_all
 from playmart.warehouse import materialize
 
@@ -30,7 +30,7 @@ def with_neighbours(
     *,
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
-    span: int = HOUR_MS,
+    span: int = 5 * MINUTE_MS,
 ) -> DataFrame:
     """Add ``previous_<column>`` and ``next_<column>``, as ``lag`` and ``lead`` within `keys` would.
 

@@ -53,7 +53,7 @@ def staged_popular_songs(events: DataFrame, catalogue: DataFrame, k: int = PLACE
     """
     per_title = count_per_key(sound_rows(plays(events), SONGPLAYS), ["song"], "plays")
     records = sound_rows(catalogue.selectExpr("title AS song", "song_id", "artist_id"), SONGPLAYS)
-    return popular_songs(lookup(records, per_title, "song", "inner", "song_id"), k, "plays")
+    return popular_songs(lookup(records, per_title, "song", "inner", spread_by="song_id"), k, "plays")
 
 
 def staged_top_active_users(events: DataFrame, catalogue: DataFrame, k: int = PLACES) -> DataFrame:

@@ -61,7 +61,7 @@ def songplay_rows(events: DataFrame, catalogue: DataFrame, *also: str) -> DataFr
     multiply plays.
     """
     titles = catalogue.selectExpr("title AS song", "song_id", "artist_id")
-    matched = lookup(plays(events), titles, "song", spread_by="start_time")
+    matched = lookup(plays(events), titles, "song", spread_by="start_time", fans_out=True)
     return matched.select(*SONGPLAYS.columns[1:], *also)
 
 

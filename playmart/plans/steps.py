@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.functions.conditions import IS_PLAY
 from playmart.functions.times import calendar_parts, epoch_ms_to_timestamp
 from playmart.operators import relational
+from playmart.operators.joins import delete_matching
 from playmart.operators.rules import sound_rows
 from playmart.plans import reports, star
 from playmart.schema import SONGPLAYS, SONGS
@@ -69,7 +70,7 @@ def surviving_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact rows that an upsert of the staged plays would not delete."""
     batch = sound_rows(looked_up_plays(spark, data_dir), SONGPLAYS)
     stored = Inputs(spark, data_dir)["stored_songplays"]
-    return relational.delete_matching(stored, batch, SONGPLAYS.replace_on)
+    return delete_matching(stored, batch, SONGPLAYS.replace_on)
 
 
 def ids_after_append(spark: SparkSession, data_dir: str) -> DataFrame:

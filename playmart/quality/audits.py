@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.relational import duplicate_keys, unmatched
+from playmart.operators.joins import unmatched
+from playmart.operators.relational import duplicate_keys
 from playmart.operators.rules import table_rules
 from playmart.schema import Field, TableSpec
 from playmart.session import literal_rows

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from playmart.functions.conditions import IS_PLAY
 from playmart.functions.times import utc_date
 from playmart.operators.edit_distance import nearest_within_two_edits
-from playmart.operators.joins import lookup
-from playmart.operators.relational import count_per_key, unmatched
+from playmart.operators.joins import lookup, unmatched
+from playmart.operators.relational import count_per_key
 
 
 def _plays_per_title(events: DataFrame) -> DataFrame:

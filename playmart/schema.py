@@ -28,7 +28,7 @@ class TableSpec:
         key: Columns that should identify a row. They are audited, never enforced.
         replace_on: Columns on which an upsert replaces older rows.
         identity: Column that gets a generated id where a written row has none.
-        time_column: Epoch-millisecond column by whose week the files are laid out.
+        time_column: Epoch-millisecond column by which the files are laid out.
     """
 
     name: str

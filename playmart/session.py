@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A write task fills a few folders at most, so it need not sort its rows by folder.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Every delivery runs the same few hundred pieces of generated code; the default keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -43,7 +46,7 @@ def in_parallel(spark: SparkSession, job: Callable[[T], R], items: Iterable[T])
     """
     inherit_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inherit_properties(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inherit_properties(job), item) for item in items]
     return [future.result() for future in futures]
 
 

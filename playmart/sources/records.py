@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from playmart.operators.rules import REFUSAL, Rule, field_rules, first_fault
+from playmart.operators.sizing import on_all_cores
 from playmart.schema import Field, TableSpec
 from playmart.sources.mapping import check_mapping, top_level_key
 
@@ -48,7 +49,7 @@ def _computed_once(value: Column) -> Column:
 
 def json_objects(lines: DataFrame) -> DataFrame:
     """The lines that are exactly one JSON object, with that object as the variant ``record``."""
-    parsed = lines.withColumn("sealed", _computed_once(F.try_parse_json(_sealed())))
+    parsed = on_all_cores(lines).withColumn("sealed", _computed_once(F.try_parse_json(_sealed())))
     is_single = f"try_variant_get(sealed, '$[1].{_SEAL}', 'bigint') = xxhash64(line)"
     is_object = r"line RLIKE r'\A[ \t\r\n]*\{'"
     return parsed.where(f"{is_single} AND {is_object}").selectExpr(
@@ -70,7 +71,7 @@ def parse_lines(lines: DataFrame, spec: TableSpec, paths: Sequence[str]) -> Data
         value, does_not_convert = _conversion(field, f"text{number}", f"exact[{number}]")
         values.append(f"{value} AS {field.name}")
         rules += [Rule(field.name, "bad_value", does_not_convert), *field_rules(field, field.name)]
-    texts = _with_texts(lines.where(_NOT_BLANK), paths)
+    texts = _with_texts(on_all_cores(lines).where(_NOT_BLANK), paths)
     typed = _with_exact_values(texts, spec, paths).selectExpr("*", *values)
     malformed = "named_struct('column_name', string(NULL), 'reason', 'malformed')"
     fault = f"array(if(is_object, {first_fault(rules)}, {malformed}))"

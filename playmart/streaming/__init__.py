@@ -2,5 +2,5 @@
 
 Events can arrive months late and must still count, so no watermark could ever clear a state store.
 State that grows with time is therefore kept in warehouse tables, of which a micro-batch reads only
-the weeks it touches. Every write carries its micro-batch's number, so a replay writes nothing twice.
+the time it touches. Every write carries its micro-batch's number, so a replay writes nothing twice.
 """

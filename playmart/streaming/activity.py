@@ -59,7 +59,7 @@ def hourly_activity(warehouse: Warehouse, events: DataFrame) -> StreamJob:
         F.expr(f"if({IS_PLAY}, 1, 0) AS plays"),
         F.expr("if(status >= 400, 1, 0) AS errors"),
     )
-    return StreamJob(tallies, apply, hourly)
+    return StreamJob(tallies, apply, hourly, per_user)
 
 
 def trending_songs(
@@ -92,11 +92,11 @@ def trending_songs(
     earliest = span_start(f"ts - {period_ms} + {every_ms}", every_ms)
     periods = F.explode(F.sequence(earliest, span_start("ts", every_ms), F.lit(every_ms)))
     played = events.where(f"{IS_PLAY} AND ts IS NOT NULL")
-    return StreamJob(played.select(periods.alias("period_start"), "song"), apply, trending)
+    return StreamJob(played.select(periods.alias("period_start"), "song"), apply, trending, counts)
 
 
 def _touched(counts: Table, batch: DataFrame, spread_by: str) -> DataFrame:
     """All of the table's counts for the hours or periods that occur in `batch`."""
     start = counts.spec.time_column
     starts = batch.select(start).distinct()
-    return lookup(counts.read_around(batch, start), starts, start, "left_semi", spread_by)
+    return lookup(counts.read_around(batch, start), starts, start, "left_semi", spread_by=spread_by)

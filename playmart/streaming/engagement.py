@@ -49,7 +49,7 @@ def user_visits(
         if earliest is None:
             return
         recent = visits.read().where(f"ended >= {earliest}")
-        near = lookup(recent, reach, "user_id", "inner", "started").where("ended >= since")
+        near = lookup(recent, reach, "user_id", "inner", spread_by="started").where("ended >= since")
         merged = merge_stretches(union_all([batch, near.drop("since")]), silence_ms)
         visits.upsert(merged, delete=near, step=step)
 
@@ -88,19 +88,19 @@ def rated_plays(warehouse: Warehouse, events: DataFrame, reach_ms: int = 10 * MI
     """Keep each thumbs-up or thumbs-down with its session's last play within `reach_ms` before it.
 
     A play can arrive after its rating, so stored ratings in the sessions of new plays are linked
-    again along with the new ratings. `reach_ms` must not exceed a week.
+    again along with the new ratings.
     """
     plays, ratings = (warehouse.table(spec).create() for spec in (SESSION_PLAYS, RATED_PLAYS))
 
     def apply(batch: DataFrame, step: Step) -> None:
         plays.append(batch.where(IS_PLAY), step=step)
         sessions = batch.select("session_id").distinct()
-        around = f"ts - {reach_ms}", "ts", f"ts + {reach_ms}"
-        stored = ratings.read_around(batch, *around).selectExpr("session_id", "rated_at", "rating")
-        reopened = lookup(stored, sessions, "session_id", "left_semi", "rated_at")
+        stored = ratings.read_around(batch, "ts", reach_ms).select("session_id", "rated_at", "rating")
+        reopened = lookup(stored, sessions, "session_id", "left_semi", spread_by="rated_at")
         due = batch.where(_IS_RATING).select("session_id", "ts", "page").union(reopened).distinct()
+        in_reach = plays.read_around(batch, "ts", 2 * reach_ms)
         candidates = (
-            lookup(plays.read_around(batch, *around), sessions, "session_id", "left_semi", "ts")
+            lookup(in_reach, sessions, "session_id", "left_semi", spread_by="ts")
             .groupBy("session_id", "ts")
             .agg(F.expr("max((batch_no, song)).song AS song"))
         )
@@ -108,4 +108,4 @@ def rated_plays(warehouse: Warehouse, events: DataFrame, reach_ms: int = 10 * MI
         ratings.upsert(linked.select(*due.columns, "match.*").toDF(*RATED_PLAYS.columns), step=step)
 
     relevant = events.where(f"{IS_SESSION_EVENT} AND ({IS_PLAY} OR {_IS_RATING})")
-    return StreamJob(relevant.select("session_id", "ts", "page", "batch_no", "song"), apply, ratings)
+    return StreamJob(relevant.select("session_id", "ts", "page", "batch_no", "song"), apply, ratings, plays)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.conditions import IS_PLAY, IS_SESSION_EVENT, IS_USER_EVENT
 from playmart.incremental.deliveries import DELIVERED_SONGPLAYS
-from playmart.operators.joins import lookup
-from playmart.operators.relational import latest_per_key, union_all, unmatched
+from playmart.operators.joins import lookup, unmatched
+from playmart.operators.relational import latest_per_key, union_all
 from playmart.operators.rules import mark_refused
 from playmart.plans.star import songplay_rows
 from playmart.schema import STAGING_EVENTS, TRACED_EVENTS, TableSpec
@@ -18,7 +18,7 @@ from playmart.sources.lines import number_lines
 from playmart.sources.mapping import check_mapping
 from playmart.sources.records import parse_lines
 from playmart.streaming.runner import StreamJob
-from playmart.warehouse import Step, Warehouse, materialized
+from playmart.warehouse import Step, Warehouse, materialize
 
 LIVE_USERS = TableSpec.of(
     "live_users",
@@ -54,13 +54,12 @@ def upsert_songplays(warehouse: Warehouse, events: DataFrame, catalogue: DataFra
     key = list(fact.spec.replace_on)
 
     def apply(batch: DataFrame, step: Step) -> None:
-        derived = songplay_rows(batch, catalogue, "batch_no")
-        with materialized(mark_refused(derived, fact.spec)) as rows:
-            sound = rows.where("refusal IS NULL")
-            delivered = fact.read_around(sound, "start_time").where("batch_no IS NOT NULL")
-            rivals = lookup(delivered, sound.select(key).distinct(), key, "left_semi", "songplay_id")
-            winners = latest_per_key(union_all([sound, rivals]), key, "batch_no")
-            fact.upsert(union_all([winners, rows.where("refusal IS NOT NULL")]), step=step)
+        rows = materialize(mark_refused(songplay_rows(batch, catalogue, "batch_no"), fact.spec))
+        sound = rows.where("refusal IS NULL")
+        delivered = fact.read_around(sound, "start_time").where("batch_no IS NOT NULL")
+        rivals = lookup(delivered, sound.select(key).distinct(), key, "left_semi", spread_by="songplay_id")
+        winners = latest_per_key(union_all([sound, rivals]), key, "batch_no")
+        fact.upsert(union_all([winners, rows.where("refusal IS NOT NULL")]), step=step)
 
     return StreamJob(events.where(IS_PLAY), apply, fact)
 

@@ -8,30 +8,47 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.warehouse import Step, Table
+from playmart.warehouse import Step, Table, scratch_scope
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its micro-batches, and the table that holds the result.
+    """A stream, what to do with each of its micro-batches, and the tables for its result and state.
 
-    The stream's checkpoint lies in that table's folder, on the warehouse's shared storage. A table
+    The stream's checkpoint lies in the result's folder, on the warehouse's shared storage. A table
     that is dropped and created again gets a new checkpoint, and so is filled from the beginning.
     """
 
     source: DataFrame
     apply: Callable[[DataFrame, Step], None]
     result: Table
+    state: Table | None = None
     output_mode: str = "append"
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Start from the checkpoint. Without an interval such as "1 minute", stop when caught up."""
+    def start(self, every: str | None = None, compact_every: int = 500) -> StreamingQuery:
+        """Start from the checkpoint. Without an interval such as "1 minute", stop when caught up.
+
+        A running stream is its tables' only writer, so it compacts them itself, once in
+        `compact_every` micro-batches.
+        """
         name = f"stream-{self.result.generation}"
         job = f"{self.result.spec.name} {name}"
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        if self.state and self.state.last_step(job) is None:
+            # Whatever it holds was gathered for a dropped result, and would now count twice.
+            self.state.drop()
+            self.state.create()
+
+        def take(rows: DataFrame, number: int) -> None:
+            with scratch_scope(rows.sparkSession):
+                self.apply(rows, Step(job, number))
+            if (number + 1) % compact_every == 0:
+                for table in filter(None, [self.result, self.state]):
+                    table.compact()
+
         return (
             self.source.writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda rows, number: self.apply(rows, Step(job, number)))
+            .foreachBatch(take)
             .option("checkpointLocation", f"{self.result.path}/{name}")
             .trigger(**trigger)
             .start()

@@ -1,7 +1,7 @@
 """Parquet tables with all-or-nothing writes, and working space on shared storage."""
 
 from playmart.warehouse.catalog import Warehouse
-from playmart.warehouse.scratch import Snapshots, materialize, materialized
+from playmart.warehouse.scratch import Snapshots, materialize, scratch_scope
 from playmart.warehouse.table import MissingTable, RefusedRows, Step, Table, WriteConflict
 
 __all__ = [
@@ -13,5 +13,5 @@ __all__ = [
     "Warehouse",
     "WriteConflict",
     "materialize",
-    "materialized",
+    "scratch_scope",
 ]

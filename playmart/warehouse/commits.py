@@ -15,10 +15,10 @@ from playmart.warehouse.files import Files
 
 
 class Part(NamedTuple):
-    """A folder of rows from one write and week, and whether they replace older rows."""
+    """A folder of rows from one write and period, and whether they replace older rows."""
 
     folder: str
-    week: int
+    period: int
     replaces: bool
 
 

@@ -5,10 +5,10 @@ Rows written there outlive any executor, so a lost machine costs one task and no
 
 from __future__ import annotations
 
+import atexit
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
-from pathlib import Path
+from contextvars import ContextVar
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
@@ -18,22 +18,48 @@ from pyspark.sql import functions as F
 from playmart.warehouse.files import Files
 
 _SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-@cache
-def _local_fallback() -> TemporaryDirectory:
-    """A folder that lasts until this process ends."""
-    return TemporaryDirectory(prefix="playmart-", ignore_cleanup_errors=True)
+def _local_fallback(spark: SparkSession) -> str:
+    """Set the session's shared folder to a new one that lasts until this process ends."""
+    folder = TemporaryDirectory(prefix="playmart-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    spark.sparkContext.setCheckpointDir(f"file:{folder.name}")
+    return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder. Only a local session may do without that setting."""
+def _shared_folder(spark: SparkSession) -> str:
+    """Only a session that runs on one machine may do without the setting."""
     shared = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-        shared = Path(_local_fallback().name).as_uri()
-    return f"{shared.rstrip('/')}/playmart/{uuid4().hex}"
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_SETTING} to a folder that all executors can reach")
+        shared = _local_fallback(spark)
+    return f"{shared.rstrip('/')}/playmart"
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder."""
+    return f"{_scope.get() or _shared_folder(spark)}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working copies made within the block at its end.
+
+    Results are lazy and may read those copies, so use or write them inside the block. Copies made
+    outside any scope stay, as Spark's own checkpoints do.
+    """
+    parent = _scope.get() or _shared_folder(spark)
+    files = Files(spark, parent)
+    folder = files.new_folder(parent)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        files.discard(folder)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -49,16 +75,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession))
 
 
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for a copy that is removed again at the end of the block."""
-    snapshots = Snapshots(rows.sparkSession)
-    try:
-        yield snapshots.save(rows)
-    finally:
-        snapshots.clear()
-
-
 class Snapshots:
     """The successive states of a loop. Only the newest is kept."""
 
@@ -80,11 +96,7 @@ class Snapshots:
         folder = self._files.new_folder(self._root)
         saved = _write_and_read(rows, folder)
         self.measures = observation.get if measures else {}
-        self.clear()
-        self._newest = folder
-        return saved
-
-    def clear(self) -> None:
-        """Remove the newest state."""
         if self._newest:
             self._files.discard(self._newest)
+        self._newest = folder
+        return saved

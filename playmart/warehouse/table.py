@@ -1,13 +1,14 @@
 """Checked, all-or-nothing appends, upserts and overwrites of a Parquet table.
 
-Every write is one Spark job that fills a new folder with its sound rows, by week, and its refused
+Every write is one Spark job that fills a new folder with its sound rows, by period, and its refused
 rows, followed by one commit. An upsert writes only its own rows, because a few scattered
 corrections should not cost a rewrite of the whole history. Reads hide the rows it replaced with an
-anti-join, until :meth:`Table.compact` rewrites the weeks concerned.
+anti-join, until :meth:`Table.compact` rewrites the periods concerned.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import replace
 from typing import NamedTuple
@@ -15,16 +16,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.times import DAY_MS
-from playmart.operators.relational import assign_identity, delete_matching, union_all
+from playmart.functions.times import DAY_MS, HOUR_MS
+from playmart.operators.joins import delete_matching
+from playmart.operators.relational import assign_identity, union_all
 from playmart.operators.rules import REFUSAL, REFUSAL_TYPE, mark_refused
 from playmart.schema import TableSpec
 from playmart.session import literal_rows
 from playmart.warehouse.commits import Commit, Commits, Part
 from playmart.warehouse.files import Files
 
-_REFUSED = "stored_week=refused"
-_LAST_WEEK = 6800
+PERIOD_MS = 28 * DAY_MS
+
+_REFUSED = "stored_period=refused"
+_LAST_PERIOD = 1700
+_MANY_FOLDERS = 50
 
 
 class Step(NamedTuple):
@@ -60,12 +65,16 @@ class RefusedRows(ValueError):
         return dict(table_name=self.table_name, column_name=self.column_name, reason=self.reason)
 
 
-def storage_week(ms: str) -> Column:
-    """The number of the week, from Monday, in whose folders an instant is stored.
+def storage_period(ms: str) -> Column:
+    """The number of the four-week period in whose folders an instant is stored.
 
-    Instants before 1970 or after 2100 share the outermost weeks, which bounds the number of weeks.
+    Instants before 1970 or after 2100 share the outermost periods, which bounds their number.
     """
-    return F.expr(f"least(greatest((({ms}) div {DAY_MS} + 3) div 7, 0), {_LAST_WEEK})")
+    return F.expr(f"least(greatest(({ms}) div {PERIOD_MS}, 0), {_LAST_PERIOD})")
+
+
+def _period_of(ms: int) -> int:
+    return min(max(ms // PERIOD_MS, 0), _LAST_PERIOD)
 
 
 class Table:
@@ -119,14 +128,19 @@ class Table:
     def read(self) -> DataFrame:
         """The table's rows as of now."""
         commit = self._current()
-        return self._live_rows(commit, {part.week for part in commit.parts})
+        return self._live_rows(commit, {part.period for part in commit.parts})
 
-    def read_around(self, rows: DataFrame, *instants: str) -> DataFrame:
-        """Read only the weeks in which the SQL expressions `instants` fall for any of `rows`."""
+    def read_around(self, rows: DataFrame, column: str, margin_ms: int = 0) -> DataFrame:
+        """At least the table's rows within `margin_ms` of an instant in that column of `rows`.
+
+        One range of time per period is read, so a small batch never scans the whole history.
+        """
         commit = self._current()
-        weeks = rows.select(F.explode(F.array(*map(storage_week, instants)))).distinct()
-        wanted = {week for (week,) in weeks.collect()} if commit.parts else set()
-        return self._live_rows(commit, wanted)
+        spans = rows.groupBy(storage_period(column)).agg(F.min(column), F.max(column)).dropna()
+        ranges = [(a - margin_ms, b + margin_ms) for _, a, b in spans.collect()] if commit.parts else []
+        periods = {n for a, b in ranges for n in range(_period_of(a), _period_of(b) + 1)}
+        inside = " OR ".join(f"{commit.time_column} BETWEEN {a} AND {b}" for a, b in ranges)
+        return self._live_rows(commit, periods).where(inside or "false")
 
     def refused(self) -> DataFrame:
         """The rows that writes have set aside, each with the cause in ``refusal``."""
@@ -157,11 +171,11 @@ class Table:
         base, changes = self._current(), self._checked(rows)
         if not base.replace_on:
             raise ValueError(f"{self.spec.name} has no key to replace rows on")
-        weeks = {part.week for part in base.parts}
+        periods = {part.period for part in base.parts}
         if delete is not None:
             deletions = delete.selectExpr(*base.replace_on, "true AS _deleted")
-            changes, weeks = union_all([changes, deletions]), range(_LAST_WEEK + 1)
-        self._write(base, changes, replacing_in=weeks, strict=strict, step=step)
+            changes, periods = union_all([changes, deletions]), range(_LAST_PERIOD + 1)
+        self._write(base, changes, replacing_in=periods, strict=strict, step=step)
 
     def start_from(self, rows: DataFrame) -> Table:
         """Create the table as an unchecked copy of rows kept elsewhere, unless it exists."""
@@ -171,17 +185,20 @@ class Table:
         return self
 
     def compact(self) -> None:
-        """Rewrite the weeks that hold replaced rows, after which they are read without a join."""
+        """Rewrite the periods that hold replaced rows or many folders, to make reading them cheaper."""
         base = self._current()
-        if weeks := {part.week for part in base.parts if part.replaces}:
-            retired = [part for part in base.parts if part.week in weeks]
-            self._write(base, self._live_rows(base, weeks), retired=retired)
+        folders = Counter(part.period for part in base.parts)
+        periods = {p.period for p in base.parts if p.replaces or folders[p.period] > _MANY_FOLDERS}
+        if periods:
+            retired = [part for part in base.parts if part.period in periods]
+            rows = self._live_rows(base, periods)
+            self._write(base, rows if base.time_column else rows.hint("rebalance"), retired=retired)
 
     def unused_folders(self) -> list[str]:
         """Folders that earlier runs left behind. They can be removed while no job is running."""
         data, used = f"{self.path}/data", self._commits.latest().folders
         writes = self._files.names(data) if self._files.exists(data) else []
-        folders = [folder for write in writes for folder in self._week_folders(f"data/{write}")]
+        folders = [folder for write in writes for folder in self._period_folders(f"data/{write}")]
         return [f"{self.path}/{folder}" for folder in folders if folder not in used]
 
     def _current(self) -> Commit:
@@ -211,9 +228,9 @@ class Table:
             return rows.select(*self._known(rows), REFUSAL)
         return mark_refused(rows, self.spec)
 
-    def _week_folders(self, write: str) -> list[str]:
+    def _period_folders(self, write: str) -> list[str]:
         names = self._files.names(f"{self.path}/{write}")
-        return [f"{write}/{name}" for name in names if name.startswith("stored_week=")]
+        return [f"{write}/{name}" for name in names if name.startswith("stored_period=")]
 
     def _scan(self, folders: Sequence[str], columns: dict[str, str]) -> DataFrame:
         ddl = ", ".join(f"{name} {kind}" for name, kind in columns.items())
@@ -221,14 +238,14 @@ class Table:
             return literal_rows(self.spark, [], ddl).limit(0)
         return self.spark.read.schema(ddl).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _live_rows(self, commit: Commit, weeks: Collection[int]) -> DataFrame:
-        parts = [part for part in commit.parts if part.week in weeks]
-        changed = {part.week for part in parts if part.replaces}
-        settled = self._scan([p.folder for p in parts if p.week not in changed], commit.columns)
+    def _live_rows(self, commit: Commit, periods: Collection[int]) -> DataFrame:
+        parts = [part for part in commit.parts if part.period in periods]
+        changed = {part.period for part in parts if part.replaces}
+        settled = self._scan([p.folder for p in parts if p.period not in changed], commit.columns)
         if not changed:
             return settled
         columns = {**commit.columns, "_commit": "bigint", "_deleted": "boolean"}
-        written = self._scan([p.folder for p in parts if p.week in changed], columns)
+        written = self._scan([p.folder for p in parts if p.period in changed], columns)
         upserts = self._scan([p.folder for p in parts if p.replaces], columns)
         survivors = delete_matching(
             written.where("_deleted IS NULL"), upserts, commit.replace_on, version="_commit"
@@ -245,13 +262,13 @@ class Table:
         strict: bool = False,
         step: Step | None = None,
     ) -> None:
-        """Commit `rows` in place of the `retired` parts, as an upsert in the `replacing_in` weeks."""
+        """Commit `rows` in place of the `retired` parts, as an upsert in the `replacing_in` periods."""
         if self.has_taken(step):
             return
         target = self._files.new_folder(f"{self.path}/data")
         try:
             next_id = self._write_files(base, rows, target)
-            folders = self._week_folders(target.removeprefix(f"{self.path}/"))
+            folders = self._period_folders(target.removeprefix(f"{self.path}/"))
             refused = [folder for folder in folders if folder.endswith(_REFUSED)]
             if strict and refused:
                 refusals = self._scan(refused, {REFUSAL: REFUSAL_TYPE})
@@ -259,8 +276,8 @@ class Table:
         except Exception:
             self._files.discard(target)
             raise
-        weeks = {f: int(f.rpartition("=")[2]) for f in folders if f not in refused}
-        added = [Part(folder, week, week in replacing_in) for folder, week in weeks.items()]
+        periods = {f: int(f.rpartition("=")[2]) for f in folders if f not in refused}
+        added = [Part(folder, period, period in replacing_in) for folder, period in periods.items()]
         commit = replace(
             base,
             columns=base.columns | self._declared_columns(),
@@ -272,21 +289,21 @@ class Table:
         self._commit(base, commit)
 
     def _write_files(self, base: Commit, rows: DataFrame, target: str) -> int:
-        """Write `rows` into a folder per week under `target`, and return the next free id."""
+        """Write `rows` into a folder per period under `target`, and return the next free id."""
         time_column, identity = base.time_column, self.spec.identity
-        week = storage_week(time_column).cast("string") if time_column else F.lit("0")
+        period = storage_period(time_column).cast("string") if time_column else F.lit("0")
         if REFUSAL in rows.columns:
-            week = F.when(F.isnull(REFUSAL), week).otherwise("refused")
-        rows = rows.withColumns({"stored_week": week, "_commit": F.expr(f"{base.number + 1}L")})
+            period = F.when(F.isnull(REFUSAL), period).otherwise("refused")
+        rows = rows.withColumns({"stored_period": period, "_commit": F.expr(f"{base.number + 1}L")})
         if time_column:
-            # Gathers each day into few files; adaptive execution splits a large day again.
-            by_day = rows.selectExpr("*", f"{time_column} div {DAY_MS} AS _day")
-            rows = by_day.hint("rebalance", "_day").drop("_day")
+            # Files that cover few hours can be skipped by time. A large hour is split again.
+            by_hour = rows.selectExpr("*", f"{time_column} div {HOUR_MS} AS _hour")
+            rows = by_hour.hint("rebalance", "_hour").drop("_hour")
         ids = Observation()
         if identity:
             rows = assign_identity(rows, identity, base.next_id)
             rows = rows.observe(ids, F.expr(f"coalesce(max({identity}) + 1, 0) AS next_id"))
-        rows.write.partitionBy("stored_week").parquet(target)
+        rows.write.partitionBy("stored_period").parquet(target)
         return max(base.next_id, ids.get["next_id"]) if identity else base.next_id
 
     def _commit(self, base: Commit, commit: Commit) -> None:

@@ -53,7 +53,9 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
 def run_sql(sql: str, data_dir) -> pa.Table:
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            # Otherwise DuckDB concludes from Parquet's statistics that no value is NaN.
+            rows = f"read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)"
+            database.sql(f"CREATE VIEW {name} AS FROM {rows}")
         return pa.table(database.sql(sql))
 
 

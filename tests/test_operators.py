@@ -14,9 +14,9 @@ from playmart.operators.communities import find_communities
 from playmart.operators.cooccurrence import frequent_pairs
 from playmart.operators.edit_distance import nearest_within_two_edits
 from playmart.operators.graphs import connected_components, pagerank
-from playmart.operators.joins import hot_keys, lookup, salted_join
+from playmart.operators.joins import hot_keys, lookup, salted_join, unmatched
 from playmart.operators.quantiles import exact_percentiles
-from playmart.operators.relational import count_per_key, unmatched
+from playmart.operators.relational import count_per_key
 from playmart.operators.sequences import (
     Running,
     asof_join,
@@ -39,13 +39,24 @@ def test_a_salted_join_has_the_rows_of_a_plain_one(spark, no_broadcasts, draw, h
     left = frame(spark, given, "k string, j int, x int")
     offered = [("hot", 0, 1), ("hot", 0, 1), ("hot", 1, 2), ("a", 0, 3), (None, 0, 4), ("z", 0, 5)]
     right = frame(spark, offered, "k string, j int, y int")
-    hot = hot_keys(left, ["k", "j"], rows_per_lane=30)
+    hot = hot_keys(left, None, ["k", "j"], rows_per_lane=30)
     assert hot.count() == 6
     assert bag(salted_join(left, right, ["k", "j"], how, hot, "x")) == bag(
         left.join(right, ["k", "j"], how)
     )
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_hot_on_both_sides_joins_every_pair_once(spark, no_broadcasts, how):
+    asked = {"both": 40, "copies": 2, "left only": 30, "cool": 1, None: 9}
+    offered = [("both", y) for y in range(30)] + [("copies", 0), ("right only", 0), (None, 0)] * 25
+    left = frame(spark, [(k, x) for k, n in asked.items() for x in range(n)], "k string, x int")
+    right = frame(spark, [*offered, ("cool", 1)], "k string, y int").coalesce(1)
+    hot = hot_keys(left, right, ["k"], rows_per_lane=8)
+    assert hot.where("_shards > 1").count() == 3
+    assert bag(salted_join(left, right, ["k"], how, hot, "x")) == bag(left.join(right, "k", how))
+
+
 def test_a_lookup_refuses_joins_that_salting_would_get_wrong(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), "id", "full")

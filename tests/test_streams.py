@@ -38,7 +38,7 @@ def forget_last_batch(job) -> None:
 
 
 def run_with_mishaps(new_job, deliver):
-    """Take three deliveries, with a crash before the second one's commit and one after it."""
+    """Take three deliveries, with crashes before and after the second's commit, then a compaction."""
     deliver(0)
     new_job().catch_up()
     deliver(1)
@@ -49,7 +49,7 @@ def run_with_mishaps(new_job, deliver):
     new_job().catch_up()
     forget_last_batch(job)
     deliver(2)
-    new_job().catch_up()
+    new_job().start(compact_every=2).awaitTermination()
     return job.result
 
 
@@ -75,6 +75,13 @@ def test_shuffled_events_give_the_result_of_one_batch(spark, warehouse, awkward_
     assert_same_rows(result.toArrow(), run_sql(EXPECTED[name], awkward_dir))
 
 
+def test_a_dropped_result_is_rebuilt_without_counting_anything_twice(spark, warehouse, awkward_dir):
+    for _ in range(2):
+        job = stream_job("hourly_activity", warehouse, Inputs(spark, awkward_dir))
+        assert_same_rows(job.catch_up().toArrow(), run_sql(sql.STREAM_HOURLY_ACTIVITY, awkward_dir))
+        job.result.drop()
+
+
 def test_landing_log_files_are_loaded_exactly_once(spark, warehouse, awkward_dir, tmp_path):
     files = "SELECT file_path, list(line ORDER BY line_no) AS lines FROM event_lines GROUP BY 1"
     logs = run_sql(files, awkward_dir).to_pylist()

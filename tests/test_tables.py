@@ -2,12 +2,15 @@ import random
 from collections import Counter
 from pathlib import Path
 from unittest.mock import Mock, patch
+from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from playmart.operators.rules import by_position
 from playmart.schema import Field, TableSpec
+from playmart.session import in_parallel
 from playmart.warehouse import (
     MissingTable,
     RefusedRows,
@@ -16,13 +19,14 @@ from playmart.warehouse import (
     Warehouse,
     WriteConflict,
     materialize,
+    scratch_scope,
 )
 from playmart.warehouse.commits import Commits
 from playmart.warehouse.files import Files
 from playmart.warehouse.scratch import scratch_path
+from playmart.warehouse.table import PERIOD_MS
 from tests.helpers import Crash, bag, crash_before_commit, frame
 
-WEEK = 604_800_000
 NOTES = TableSpec(
     "notes",
     (Field("id", "bigint"), Field("ts", "bigint", required=True), Field("text", "string", 4)),
@@ -87,6 +91,20 @@ def test_a_failing_task_leaves_nothing(spark, notes, rows):
     assert content(notes) == [(1, "old")]
 
 
+def test_tasks_that_die_halfway_and_run_again_double_no_row_and_no_id(spark, warehouse):
+    def die_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    table = warehouse.table(TableSpec.of("numbers", "key bigint, id bigint", identity="key")).create()
+    table.append(spark.range(0, 60_000, 1, 3).mapInArrow(die_once, "id bigint"))
+    table.append(spark.range(60_000, 60_010))
+    counts = table.read().selectExpr("count(*)", "count(DISTINCT id)", "count(DISTINCT key)")
+    assert counts.first() == (60_010,) * 3
+
+
 def test_a_killed_write_is_invisible_and_its_step_can_be_taken_again(notes, rows):
     notes.append(rows((1, "old"), (2, "old")))
     with crash_before_commit("notes"), pytest.raises(Crash):
@@ -123,7 +141,7 @@ def test_an_upsert_replaces_whole_keys_and_never_reuses_an_id(spark, warehouse,
 
 def test_any_series_of_writes_equals_a_list_kept_by_hand(spark, warehouse, notes, rows):
     draw, expected = random.Random(3), []
-    instants = [-5 * WEEK, 0, 1, WEEK, WEEK + 1, 9 * WEEK, 2**62]
+    instants = [-5 * PERIOD_MS, 0, 1, PERIOD_MS, PERIOD_MS + 1, 9 * PERIOD_MS, 2**62]
     for number, action in enumerate("aduuacudaoudc"):
         new = [(draw.choice(instants), str(number)) for _ in range(draw.randint(0, 4))]
         doomed = draw.sample(instants, 2) if action == "d" else []
@@ -146,13 +164,13 @@ def test_any_series_of_writes_equals_a_list_kept_by_hand(spark, warehouse, notes
         assert len({row.id for row in found}) == len(found)
 
 
-def test_upserts_and_compaction_leave_other_weeks_alone(notes, rows):
-    notes.append(rows((0, "a"), (WEEK, "b"), (WEEK + 1, "c")))
-    first_week = notes.read_around(rows((5, None)), "ts")
-    notes.upsert(rows((WEEK, "x")))
+def test_upserts_and_compaction_leave_other_periods_alone(notes, rows):
+    notes.append(rows((0, "a"), (PERIOD_MS, "b"), (PERIOD_MS + 1, "c")))
+    first_period = notes.read_around(rows((5, None)), "ts", margin_ms=5)
+    notes.upsert(rows((PERIOD_MS, "x")))
     notes.compact()
-    assert bag(first_week, "text") == {("a",): 1}
-    assert set(first_week.inputFiles()) < set(notes.read().inputFiles())
+    assert bag(first_period, "text") == {("a",): 1}
+    assert set(first_period.inputFiles()) < set(notes.read().inputFiles())
     assert len(notes.read().inputFiles()) == 2
 
 
@@ -193,8 +211,19 @@ def test_working_copies_go_to_the_shared_folder(spark):
     assert snapshots.measures == {"total": 6} and second.count() == 3
 
 
+def test_a_scope_removes_its_working_copies_and_no_others(spark):
+    def copy(_=None):
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    outside = copy()
+    with scratch_scope(spark):
+        inside = [copy(), *in_parallel(spark, copy, range(2))]
+        assert all(path.exists() for path in inside)
+    assert outside.exists() and not any(path.exists() for path in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_path(cluster)
