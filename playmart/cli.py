@@ -182,8 +182,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if the settings, the data or the tables made it fail."""
     options = _parser().parse_args(arguments)
     if options.run is None:
-        for name, query in QUERIES.items():
-            print(f"{name:28}{_summary(query)}")
+        print("\n".join(f"{name:28}{_summary(query)}" for name, query in QUERIES.items()))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.times import HOUR_MS, span_number
 from playmart.operators.graphs import pagerank
 from playmart.operators.joins import lookup
 from playmart.operators.relational import count_per_key, top_k_per_key
-from playmart.operators.sequences import Running, with_neighbours, with_running
+from playmart.operators.sequences import with_neighbours, with_upcoming
 from playmart.warehouse import materialize
 
 
@@ -53,23 +52,22 @@ def similar_songs(
     keeps a hit from being everybody's neighbour. `doubt` is added to each total, so that one chance
     meeting of two rare songs proves little.
     """
-    hour = span_number("start_time", HOUR_MS)
-    heard = _heard(songplays, "song_id")
-    numbered = with_running(heard, ["session_id"], hour, "start_time", at=Running("sum", "1"))
-    sequence = materialize(numbered.select("session_id", "at", "src"))
-    looking_ahead = sequence.selectExpr("*", f"explode(sequence(1, {window})) AS distance")
+    sequence = with_upcoming(_heard(songplays, "song_id"), ["session_id"], ["start_time"], "src", window)
     closeness = materialize(
-        looking_ahead.withColumn("at", F.expr("at + distance"))
-        .join(sequence.withColumnRenamed("src", "dst"), ["session_id", "at"])
+        sequence.selectExpr("src", "posexplode(upcoming) AS (skipped, dst)")
         .where("src <> dst")
-        .selectExpr("stack(2, src, dst, dst, src) AS (song_id, similar_song_id)", "distance")
+        .selectExpr("stack(2, src, dst, dst, src) AS (song_id, similar_song_id)", "skipped")
         .groupBy("song_id", "similar_song_id")
-        .agg(F.expr("sum(1 / distance) AS closeness"))
+        .agg(F.expr("sum(1 / (skipped + 1)) AS closeness"))
+    )
+    totals = materialize(closeness.groupBy("song_id").agg(F.expr(f"sum(closeness) + {doubt} AS total")))
+    others = totals.withColumnRenamed("song_id", "similar_song_id")
+    # A song's own total is the same for all its neighbours, so it can wait until they are chosen.
+    pulls = lookup(closeness, others, "similar_song_id", spread_by="song_id").selectExpr(
+        "song_id", "similar_song_id", "round(closeness / sqrt(total), 10) AS pull"
+    )
+    return (
+        top_k_per_key(pulls, ["song_id"], "pull", neighbours, ["similar_song_id"])
+        .join(totals, "song_id")
+        .selectExpr("song_id", "place", "similar_song_id", "pull / sqrt(total) AS similarity")
     )
-    totals = closeness.groupBy("song_id").agg(F.expr(f"sum(closeness) + {doubt} AS total"))
-    others = totals.toDF("similar_song_id", "other_total")
-    pairs = lookup(closeness, totals, "song_id", spread_by="similar_song_id")
-    pairs = lookup(pairs, others, "similar_song_id", spread_by="song_id", keys_from=closeness)
-    scored = pairs.withColumn("similarity", F.expr("round(closeness / sqrt(total * other_total), 12)"))
-    nearest = top_k_per_key(scored, ["song_id"], "similarity", neighbours, ["similar_song_id"])
-    return nearest.select("song_id", "place", "similar_song_id", "similarity")

@@ -66,11 +66,13 @@ def hot_keys(
     heavy = sizes.selectExpr("*", "double(_left) * _right AS _work").where(f"_work > {rows_per_lane}")
     # Lanes are hashed to partitions, so it takes several per partition to fill those evenly.
     most_lanes = 8 * shuffle_partitions(left.sparkSession)
-    return top_k(heavy, "_work", HOT_KEYS, tie_break=keys).selectExpr(
+    grids = heavy.selectExpr(
         *(f"{key} AS _hot_{key}" for key in keys),
+        "_work",
         f"ceil(_right / {rows_per_lane}) AS _shards",
         f"least(ceil(_left * sqrt(_right / _shards) / {rows_per_lane}), {most_lanes}) AS _lanes",
     )
+    return top_k(grids, "_work", HOT_KEYS, tie_break=[f"_hot_{key}" for key in keys])
 
 
 def salted_join(

@@ -17,6 +17,8 @@ from playmart.functions.times import MINUTE_MS, span_number
 from playmart.operators.relational import union_all
 from playmart.warehouse import materialize
 
+_SPAN_MS = 5 * MINUTE_MS
+
 
 def _over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:
     partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
@@ -30,26 +32,56 @@ def with_neighbours(
     *,
     previous: Sequence[str] = (),
     following: Sequence[str] = (),
-    span: int = 5 * MINUTE_MS,
+    span: int = _SPAN_MS,
 ) -> DataFrame:
     """Add ``previous_<column>`` and ``next_<column>``, as ``lag`` and ``lead`` within `keys` would.
 
     Rows are ordered by `order`, nulls last, and must differ in it. Its first column is an integer
-    that is never null. The first window finds the neighbours inside a slice. The second brings
-    together the first and last rows of all slices of a key, which are each other's neighbours.
+    that is never null.
+    """
+    shifted = _shifted(rows, keys, order, previous, following, 1, span)
+    return shifted.selectExpr(
+        *rows.columns,
+        *(f"_lag_1.{name} AS previous_{name}" for name in previous),
+        *(f"_lead_1.{name} AS next_{name}" for name in following),
+    )
+
+
+def with_upcoming(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, count: int, span: int = _SPAN_MS
+) -> DataFrame:
+    """Like :func:`with_neighbours`, but add the next `count` values of `column` as the array ``upcoming``."""
+    values = ", ".join(f"_lead_{step}.{column}" for step in range(1, count + 1))
+    shifted = _shifted(rows, keys, order, [], [column], count, span)
+    return shifted.selectExpr(*rows.columns, f"array({values}) AS upcoming")
+
+
+def _shifted(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    previous: Sequence[str],
+    following: Sequence[str],
+    reach: int,
+    span: int,
+) -> DataFrame:
+    """Add the row `reach` back and each row up to `reach` ahead, as structs of the columns asked for.
+
+    A first window looks inside each slice. A second brings together the rows near the ends of all
+    slices of a key, among which lies whatever the first could not find.
     """
     window = _over([*keys, "_slice"], [f"{column} NULLS LAST" for column in order])
-    before = f"lag(struct({', '.join(previous) or 1})) {window}"
-    after = f"lead(struct({', '.join(following) or 1})) {window}"
+    wanted = [("lag", previous, reach), *(("lead", following, step) for step in range(1, reach + 1))]
+    shifts = {
+        f"_{function}_{step}": f"{function}(struct({', '.join(columns) or 1}), {step}) {window}"
+        for function, columns, step in wanted
+    }
+    is_near_an_end = f"_lag_{reach} IS NULL OR _lead_{reach} IS NULL"
     return (
         rows.withColumn("_slice", span_number(order[0], span))
-        .selectExpr("*", f"{before} AS _before", f"{after} AS _after")
-        .withColumn("_slice", F.expr("if(_before IS NULL OR _after IS NULL, NULL, _slice)"))
-        .selectExpr(
-            *rows.columns,
-            *(f"coalesce(_before, {before}).{name} AS previous_{name}" for name in previous),
-            *(f"coalesce(_after, {after}).{name} AS next_{name}" for name in following),
-        )
+        .selectExpr("*", *(f"{shift} AS {name}" for name, shift in shifts.items()))
+        .withColumn("_slice", F.expr(f"if({is_near_an_end}, NULL, _slice)"))
+        .selectExpr(*rows.columns, *(f"coalesce({name}, {shift}) {name}" for name, shift in shifts.items()))
     )
 
 

@@ -20,11 +20,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out an input of less than one full split per core, ahead of costly work on each row.
+    """Deal out a small input of few files, ahead of costly work on each row.
 
-    Such an input may be a few compressed files that only as many tasks can read. A larger one keeps
-    the cluster busy as it is, and is not shuffled.
+    Compressed files are read by one task each. An input with a file or a full split for every core
+    keeps the cluster busy as it is, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     is_small = _estimated_bytes(rows) < cores * _settings(rows).filesMaxPartitionBytes()
-    return rows.repartition(cores) if is_small else rows
+    return rows.repartition(cores) if is_small and len(rows._jdf.inputFiles()) < cores else rows

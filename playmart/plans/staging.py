@@ -34,7 +34,7 @@ def load_mapped(
     strict: bool = False,
     step: Step | None = None,
 ) -> None:
-    """Append `lines` to a staging table, filling column i from path i. Nothing is shuffled."""
+    """Append `lines` to a staging table, filling column i from path i."""
     _timed_append(table, parse_lines(lines, table.spec, paths), strict, step)
 
 

@@ -8,61 +8,82 @@ from pyspark.sql import functions as F
 from playmart.functions.conditions import IS_PLAY
 from playmart.functions.text import fold
 from playmart.operators.joins import lookup
-from playmart.operators.relational import union_all
+from playmart.operators.relational import count_per_key, union_all
 from playmart.operators.sequences import Running, with_running
 from playmart.warehouse import materialize
 
 
-def match_plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+def match_plays(events: DataFrame, catalogue: DataFrame, crowd: int = 100) -> DataFrame:
     """One row per play with the ids of its best song, and what it was ``matched_by``.
 
-    The candidates share the play's title, apart from case, spacing and Unicode form. One by the
-    same artist is preferred, then the nearest in length, then the smallest ids.
+    The candidates share the play's title, apart from case, spacing and Unicode form. One by the same
+    artist is preferred, then the nearest in length, then the smallest ids. Each different track, that
+    is title, artist and length, is matched once, however often it is played.
+
+    Args:
+        crowd: The most records that a title may have for its tracks to be compared with all of them.
     """
     played = events.where(IS_PLAY).selectExpr(
         "ts", "session_id", "user_id", "struct(song, artist, length) AS track"
     )
-    best = _best_songs(played.select("track").distinct(), catalogue.where("song_id IS NOT NULL"))
+    ids = "struct(song_id, artist_id IS NULL AS no_artist, artist_id) AS ids"
+    songs = _folded(catalogue.where("song_id IS NOT NULL"), "title", "artist_name", "duration", ids)
+    tracks = _folded(played.select("track").distinct(), "track.song", "track.artist", "track.length", "track")
+
+    crowded = materialize(count_per_key(songs, ["name"], "n").where(f"n > {crowd}").select("name"))
+    few = lookup(songs, crowded, "name", "left_anti", spread_by="ids")
+    candidates = _all_candidates(tracks, few)
+    if not crowded.isEmpty():
+        sides = (lookup(rows, crowded, "name", "left_semi", spread_by="seconds") for rows in (tracks, songs))
+        candidates = union_all([candidates, _nearest_candidates(*sides)])
+
+    best = candidates.groupBy("track").agg(F.expr("min((other_artist, difference, ids)) AS best"))
+    matched_by = "if(best IS NULL, 'none', if(best.other_artist, 'title', 'title_artist'))"
     return lookup(played, materialize(best), "track", spread_by="ts").selectExpr(
         "ts",
         "session_id",
         "user_id",
         "track.song",
-        "song_id",
-        "artist_id",
-        "coalesce(matched_by, 'none') AS matched_by",
+        "best.ids.song_id",
+        "best.ids.artist_id",
+        f"{matched_by} AS matched_by",
     )
 
 
-def _on_shelves(rows: DataFrame, title: str, artist: str, seconds: str, *keep: str) -> DataFrame:
-    """Put each row on its title's shelf, and on its title and artist's. Unknown lengths go last."""
-    folded = rows.select(fold(title).alias("name"), fold(artist).alias("by"), "*")
-    return (
-        folded.selectExpr("*", "explode(array_distinct(array(by, NULL))) AS only_by")
-        .where("name IS NOT NULL")
-        .selectExpr(
-            "struct(name, only_by) AS shelf", f"coalesce({seconds}, double('NaN')) AS seconds", *keep
+def _folded(rows: DataFrame, title: str, artist: str, seconds: str, keep: str) -> DataFrame:
+    """Tracks or songs as ``name``, ``artist`` and ``seconds``. An unknown length is NaN, which sorts last."""
+    return materialize(
+        rows.where(f"{title} IS NOT NULL").select(
+            fold(title).alias("name"),
+            fold(artist).alias("artist"),
+            F.expr(f"coalesce({seconds}, double('NaN')) AS seconds"),
+            F.expr(keep),
         )
     )
 
 
-def _best_songs(tracks: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The winner for each track that has candidates.
+def _all_candidates(tracks: DataFrame, songs: DataFrame) -> DataFrame:
+    offered = songs.selectExpr("name", "artist AS credit", "seconds AS duration", "ids")
+    return lookup(tracks, offered, "name", "inner", spread_by="track").selectExpr(
+        "track",
+        "(artist = credit) IS NOT TRUE AS other_artist",
+        "abs(duration - seconds) AS difference",
+        "ids",
+    )
+
+
+def _nearest_candidates(tracks: DataFrame, songs: DataFrame) -> DataFrame:
+    """The few songs that can win each track of a title that any number of songs share.
 
-    A title can belong to any number of songs, so tracks are not paired with all of them. Tracks and
-    songs are sorted together by length, and only three songs can win: the nearest shorter one, the
-    nearest longer one and, for a track of unknown length, the one with the smallest ids.
+    Tracks and songs are sorted together by length, on one shelf per title and one per title and
+    artist. On a shelf only three songs can win: the nearest shorter one, the nearest longer one and,
+    for a track of unknown length, the one with the smallest ids.
     """
-    ids = "struct(song_id, artist_id IS NULL AS no_artist, artist_id) AS ids"
-    songs = (
-        _on_shelves(catalogue, "title", "artist_name", "duration", ids)
-        .groupBy("shelf", "seconds")
-        .agg(F.expr("min(ids) AS ids"))
-    )
-    wanted = _on_shelves(tracks, "track.song", "track.artist", "track.length", "track")
+    shelves = "explode(array_distinct(array((name, artist), (name, string(NULL) AS artist)))) AS shelf"
+    shelved = songs.selectExpr("*", shelves).groupBy("shelf", "seconds").agg(F.expr("min(ids) AS ids"))
     by_length = "if(ids IS NULL, NULL, struct(seconds, ids))"
-    finalists = with_running(
-        materialize(union_all([songs, wanted])),
+    placed = with_running(
+        materialize(union_all([shelved, tracks.selectExpr(shelves, "seconds", "track")])),
         ["shelf"],
         F.expr("floor(least(greatest(seconds, 0), 86400))"),
         "seconds",
@@ -70,17 +91,14 @@ def _best_songs(tracks: DataFrame, catalogue: DataFrame) -> DataFrame:
         longer=Running("min", by_length, from_here_on=True),
         smallest=Running("min", "if(ids IS NULL, NULL, struct(ids, seconds))"),
     )
-    merit = "(shelf.only_by IS NULL AS other_artist, abs(song.seconds - seconds), song.ids AS ids)"
     return (
-        finalists.where("track IS NOT NULL")
+        placed.where("track IS NOT NULL")
         .selectExpr("*", "explode(array(shorter, longer, (smallest.seconds, smallest.ids))) AS song")
         .where("song.ids IS NOT NULL")
-        .groupBy("track")
-        .agg(F.expr(f"min({merit}) AS winner"))
         .selectExpr(
             "track",
-            "winner.ids.song_id",
-            "winner.ids.artist_id",
-            "if(winner.other_artist, 'title', 'title_artist') AS matched_by",
+            "shelf.artist IS NULL AS other_artist",
+            "abs(song.seconds - seconds) AS difference",
+            "song.ids",
         )
     )

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.warehouse import Warehouse
+from playmart.warehouse.files import Files
 
 LINE_COLUMNS = "file_path string, line_no bigint, line string"
 OBJECT_COLUMNS = "object_key string, size_bytes bigint, modified_at timestamp_ntz"
@@ -36,7 +37,10 @@ class Inputs:
     data_dir: str
 
     def path(self, table: str) -> str:
-        return f"{self.data_dir}/{table}.parquet"
+        path = f"{self.data_dir}/{table}.parquet"
+        if not Files(self.spark, path).exists(path):
+            raise FileNotFoundError(f"{self.data_dir} has no table {table}")
+        return path
 
     def __getitem__(self, table: str) -> DataFrame:
         loaded = Warehouse(self.spark, self.data_dir).open(table.removeprefix("stored_"))
@@ -48,5 +52,5 @@ class Inputs:
         """The table as a stream of its files, including files that are added later."""
         reader = self.spark.readStream.schema(INPUT_TABLES[table])
         # A file stream wants a folder or a pattern; the braces let it take a single file too.
-        pattern = f"{self.data_dir}/{{{table}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        folder, _, name = self.path(table).rpartition("/")
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{{{name}}}")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +29,9 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     the executors list the folders, one level of the tree per job, and no file is opened.
 
     Args:
-        root: An absolute path, or a URI that ``pyarrow.fs`` understands.
+        root: A path that all executors have mounted, or a URI that ``pyarrow.fs`` understands.
     """
+    root = root if urlparse(root).scheme else os.path.abspath(root)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow.fs import FileSelector, FileSystem

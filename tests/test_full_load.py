@@ -151,6 +151,7 @@ def test_the_command_line_loads_reports_and_resets(spark, config, warehouse, tmp
     assert sorted(bag(spark.read.parquet(str(tmp_path / "sheet")))) == SHEET
     assert playmart("query", "weekly_song_chart") == 0
     assert "2020-12-28" in capsys.readouterr().out
+    assert playmart("query", "stream_dedupe_plays") == 1
     assert row_counts(warehouse) == ROW_COUNTS
 
     assert playmart("reset") == 0

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 import random
 
 import pytest
@@ -201,7 +202,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_the_manifest_of_a_real_folder_has_hidden_and_empty_files(spark, log_folder):
-    objects = listing.list_objects(spark, str(log_folder.parent))
+    objects = listing.list_objects(spark, os.path.relpath(log_folder.parent))
     packed = (log_folder / "packed.json.gz").stat().st_size
     assert sorted(bag(listing.manifest(objects).drop("path", "prefix"))) == [
         ("log_data", "_notes", 15, False),

@@ -1,4 +1,4 @@
-"""Models are judged on held-out periods of the sample data, and on planted structure."""
+"""Models are measured on held-out periods of the sample data, and on planted structure."""
 
 import random
 from collections import Counter, defaultdict
@@ -64,6 +64,16 @@ def test_similar_songs_share_their_genre(three_genres):
     assert np.mean(alike) > 0.88
 
 
+def test_similar_songs_foretell_later_moves_better_than_the_chart(sample):
+    plays, before = sample["stored_songplays"], f"start_time < {midnight_ms(date(2024, 10, 21))}"
+    similar = bag(flow.similar_songs(plays.where(before)), "song_id", "similar_song_id")
+    chart = [song for (song,), _ in bag(plays.where(before).dropna(), "song_id").most_common(11)]
+    # The one great hit follows every song, which says nothing about likeness.
+    moves = flow.transitions(plays.where(f"NOT {before}")).where(f"dst <> '{chart[0]}'").collect()
+    foretold = sum(weight for src, dst, weight in moves if (src, dst) in similar)
+    assert foretold > sum(weight for _, dst, weight in moves if dst in chart)
+
+
 def test_communities_recover_the_genres(three_genres):
     rows = artists.listening_communities(three_genres).collect()
     sizes = Counter(row.community_id for row in rows)

@@ -23,6 +23,7 @@ from playmart.operators.sequences import (
     with_neighbours,
     with_position,
     with_running,
+    with_upcoming,
 )
 from tests.helpers import bag, edit_distance, frame
 
@@ -88,6 +89,14 @@ def test_neighbours_equal_lag_and_lead(timeline, span):
     assert bag(sliced) == bag(plain)
 
 
+@pytest.mark.parametrize("span", [1, 25])
+def test_upcoming_values_equal_several_leads(timeline, span):
+    leads = (f"lead(v, {step}) OVER (PARTITION BY k ORDER BY t, tie NULLS LAST)" for step in (1, 2, 3))
+    sliced = with_upcoming(timeline, ["k"], ["t", "tie"], "v", 3, span)
+    unpacked = sliced.selectExpr(*timeline.columns, "upcoming[0]", "upcoming[1]", "upcoming[2]")
+    assert bag(unpacked) == bag(timeline.selectExpr("*", *leads))
+
+
 def test_running_aggregates_equal_windows(timeline):
     plain = timeline.selectExpr(
         "*",
