@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.config import Config
 from playmart.incremental.daily_plays import refresh_summary
-from playmart.incremental.deliveries import FINISHED_DELIVERIES, catch_up
+from playmart.incremental.deliveries import (
+    FAILED_DELIVERIES,
+    FINISHED_DELIVERIES,
+    catch_up,
+    upsert_whole_deliveries,
+)
 from playmart.plans.full_load import fill_tables, run_load
 from playmart.plans.reports import run_reports
 from playmart.plans.staging import FILE_LOADS, load_whole_files
@@ -20,7 +25,7 @@ from playmart.plans.star import account_for_rows, build_star
 from playmart.registry import QUERIES
 from playmart.schema import ALL_TABLES, LAYERS, STAGING_LAYER
 from playmart.session import build_session
-from playmart.sources import listing
+from playmart.sources import listing, store
 from playmart.sources.inputs import Inputs
 from playmart.sources.lines import read_lines, stream_lines
 from playmart.sources.mapping import event_paths
@@ -81,6 +86,12 @@ class Commands:
         catch_up(self.warehouse, Inputs(self.spark, self.config.required("data")))
         return self.warehouse.table(FINISHED_DELIVERIES).read()
 
+    def upsert_plays(self) -> DataFrame:
+        """Upsert each new delivery into the fact alone, whole or not at all, and show those that failed."""
+        inputs, warehouse = Inputs(self.spark, self.config.required("data")), self.warehouse
+        upsert_whole_deliveries(warehouse, inputs["staging_songs"], inputs["event_batches"])
+        return warehouse.table(FAILED_DELIVERIES).read()
+
     def summarise(self) -> None:
         """Bring the daily summary in step with the fact table."""
         refresh_summary(self.warehouse)
@@ -119,15 +130,22 @@ class Commands:
 
     def manifest(self) -> DataFrame:
         """List the files under a folder, or count them, without opening any."""
-        objects = listing.list_objects(self.spark, self.options.folder)
+        objects = store.list_objects(self.spark, self.options.folder)
         return listing.count_objects(objects) if self.options.count else listing.manifest(objects)
 
+    def fetch(self) -> DataFrame:
+        """Gather the lines of one source's many small files into an archive that loads can read."""
+        files = listing.manifest(store.list_objects(self.spark, self.options.folder))
+        wanted = files.where(files.loadable & (files.prefix == self.options.prefix))
+        return store.fetch_lines(wanted, self.options.folder)
+
     def query(self) -> DataFrame:
         """Run a named query on the data folder or, if none is set, on the warehouse."""
         query = QUERIES[self.options.name]
-        arguments = {"cutoff": self.options.cutoff} if self.options.cutoff else {}
-        if arguments.keys() - inspect.signature(query).parameters.keys():
-            raise ValueError(f"{self.options.name} takes no cutoff")
+        given = vars(self.options)
+        arguments = {name: given[name] for name in ("cutoff", "strict") if given[name]}
+        if unknown := arguments.keys() - inspect.signature(query).parameters.keys():
+            raise ValueError(f"{self.options.name} has no option {', '.join(sorted(unknown))}")
         return query(self.spark, self.config.data or self.warehouse.root, **arguments)
 
 
@@ -155,7 +173,8 @@ def _parser() -> ArgumentParser:
     load.add_argument("--drop-after", action="store_true", help="drop all tables at the end")
     for writer in (load, transform):
         writer.add_argument("--strict", action="store_true", help="fail on a refused row")
-    for method in (Commands.report, Commands.load_files, Commands.deliveries, Commands.summarise):
+    command(Commands.report)
+    for method in (Commands.load_files, Commands.deliveries, Commands.upsert_plays, Commands.summarise):
         command(method)
     for method in (Commands.create, Commands.drop, Commands.reset):
         command(method).add_argument("--layer", choices=LAYERS, default="all")
@@ -171,7 +190,11 @@ def _parser() -> ArgumentParser:
     manifest = command(Commands.manifest)
     manifest.add_argument("folder")
     manifest.add_argument("--count", action="store_true")
+    fetch = command(Commands.fetch)
+    fetch.add_argument("folder", help="the folder that holds log_data and song_data")
+    fetch.add_argument("prefix", choices=["log_data", "song_data"])
     query = command(Commands.query)
+    query.add_argument("--strict", action="store_true", help="for loads: fail on a refused row")
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--cutoff", type=date.fromisoformat, help="for predictions: YYYY-MM-DD")
     commands.add_parser("queries", help="List the named queries.").set_defaults(run=None)

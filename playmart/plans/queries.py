@@ -1,7 +1,12 @@
-"""The batch jobs, each run from a data folder into a new warehouse in the shared working folder."""
+"""The batch jobs, each run from a data folder into a new warehouse in the shared working folder.
+
+Refused rows are set aside in their table. With `strict`, the first one fails the write instead.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.config import Config
@@ -35,9 +40,9 @@ def _load_config(spark: SparkSession, data_dir: str) -> Config:
     return Config(scratch_path(spark), inputs.path("event_lines"), inputs.path("song_lines"))
 
 
-def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_etl(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Load the raw lines into all seven tables, and return the four reports."""
-    return run_load(spark, _load_config(spark, data_dir))
+    return run_load(spark, replace(_load_config(spark, data_dir), strict=strict))
 
 
 def rerun_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,18 +76,19 @@ def resume_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(count, ALL_TABLES))
 
 
-def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_staging_events(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Load the raw event lines through the mapping file, and return the staging table."""
     table = Warehouse.scratch(spark).table(STAGING_EVENTS).create()
     lines = read_lines(spark, Inputs(spark, data_dir).path("event_lines"))
-    staging.load_mapped(table, lines, event_paths(spark))
+    staging.load_mapped(table, lines, event_paths(spark), strict=strict)
     return table.read()
 
 
-def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_staging_songs(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Load the raw catalogue lines by key name, and return the staging table."""
     table = Warehouse.scratch(spark).table(STAGING_SONGS).create()
-    staging.load_by_name(table, read_lines(spark, Inputs(spark, data_dir).path("song_lines")))
+    lines = read_lines(spark, Inputs(spark, data_dir).path("song_lines"))
+    staging.load_by_name(table, lines, strict=strict)
     return table.read()
 
 
@@ -102,44 +108,44 @@ def load_files_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(staging.FILE_LOADS).read()
 
 
-def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_star_schema(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Turn the staging tables into the five star tables, and account for every row."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    star.build_star(warehouse, inputs["staging_events"], inputs["staging_songs"])
+    star.build_star(warehouse, inputs["staging_events"], inputs["staging_songs"], strict=strict)
     return star.account_for_rows(warehouse)
 
 
-def _appended(spec: TableSpec, rows: DataFrame) -> DataFrame:
+def _appended(spec: TableSpec, rows: DataFrame, strict: bool = False) -> DataFrame:
     table = Warehouse.scratch(rows.sparkSession).table(spec).create()
-    table.append(rows)
+    table.append(rows, strict=strict)
     return table.read()
 
 
-def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_users(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Write the user dimension from each user's latest events."""
-    return _appended(USERS, star.user_rows(Inputs(spark, data_dir)["staging_events"]))
+    return _appended(USERS, star.user_rows(Inputs(spark, data_dir)["staging_events"]), strict)
 
 
-def dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_songs(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Write the song dimension from the staged catalogue."""
-    return _appended(SONGS, star.song_rows(Inputs(spark, data_dir)["staging_songs"]))
+    return _appended(SONGS, star.song_rows(Inputs(spark, data_dir)["staging_songs"]), strict)
 
 
-def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_artists(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Write the artist dimension from the staged catalogue."""
-    return _appended(ARTISTS, star.artist_rows(Inputs(spark, data_dir)["staging_songs"]))
+    return _appended(ARTISTS, star.artist_rows(Inputs(spark, data_dir)["staging_songs"]), strict)
 
 
-def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_time(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Write the time dimension from the instants of all staged events."""
-    return _appended(TIME, star.time_rows(Inputs(spark, data_dir)["staging_events"]))
+    return _appended(TIME, star.time_rows(Inputs(spark, data_dir)["staging_events"]), strict)
 
 
-def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_songplays(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Append the staged plays to an empty fact table, with ids looked up by title."""
     inputs = Inputs(spark, data_dir)
     rows = star.songplay_rows(inputs["staging_events"], inputs["staging_songs"])
-    return _appended(SONGPLAYS, rows)
+    return _appended(SONGPLAYS, rows, strict)
 
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,12 +158,12 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _appended(SONGPLAYS, by_position(values, SONGPLAYS, values.columns))
 
 
-def upsert_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_songplays(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Merge the staged plays into the stored fact. ``kept_id`` marks the rows that survived."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     fact = warehouse.table(SONGPLAYS).start_from(inputs["stored_songplays"])
     kept_id = f"if(songplay_id < {fact.next_id}, songplay_id, NULL) AS kept_id"
-    star.build_star(warehouse, inputs["staging_events"], inputs["staging_songs"], [SONGPLAYS])
+    star.build_star(warehouse, inputs["staging_events"], inputs["staging_songs"], [SONGPLAYS], strict=strict)
     return fact.read().selectExpr("songplay_id", kept_id, *SONGPLAYS.columns[1:])
 
 

@@ -44,7 +44,7 @@ def test_whole_deliveries_survive_a_bad_one_and_a_stop(warehouse, inputs):
     sources = inputs["staging_songs"], inputs["event_batches"]
     with crash_before_commit("songplays", after=1), pytest.raises(Crash):
         deliveries.upsert_whole_deliveries(warehouse, *sources)
-    deliveries.upsert_whole_deliveries(warehouse, *sources)
+    assert main(["upsert-plays", "--warehouse", warehouse.root, "--data", inputs.data_dir]) == 0
 
     final = deliveries.with_origin(fact.read()).toArrow()
     assert_same_rows(final, run_sql(sql.UPSERT_BATCHES, inputs.data_dir))

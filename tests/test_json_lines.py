@@ -7,9 +7,10 @@ import random
 
 import pytest
 
+from playmart.cli import main
 from playmart.plans.staging import FILE_LOADS, load_mapped, load_whole_files, refused_lines
 from playmart.schema import STAGING_EVENTS, STAGING_SONGS, TRACED_EVENTS, TableSpec
-from playmart.sources import listing
+from playmart.sources import listing, store
 from playmart.sources.lines import number_lines, read_lines
 from playmart.sources.mapping import event_paths, paths_by_name
 from playmart.sources.records import json_objects, parse_lines
@@ -202,7 +203,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_the_manifest_of_a_real_folder_has_hidden_and_empty_files(spark, log_folder):
-    objects = listing.list_objects(spark, os.path.relpath(log_folder.parent))
+    objects = store.list_objects(spark, os.path.relpath(log_folder.parent))
     packed = (log_folder / "packed.json.gz").stat().st_size
     assert sorted(bag(listing.manifest(objects).drop("path", "prefix"))) == [
         ("log_data", "_notes", 15, False),
@@ -213,3 +214,10 @@ def test_the_manifest_of_a_real_folder_has_hidden_and_empty_files(spark, log_fol
     ]
     counts = (9, 5, 4, 3, 66 + packed)
     assert set(bag(listing.count_objects(objects))) == {("log_data", *counts), (None, *counts)}
+
+
+def test_a_fetched_archive_reads_like_the_files_it_came_from(spark, log_folder, tmp_path):
+    (log_folder / "marked.json").write_text('{"song": "é"}\n' * 6000, encoding="utf-8-sig")
+    archive = str(tmp_path / "event_lines.parquet")
+    assert main(["fetch", str(log_folder.parent), "log_data", "--output", archive]) == 0
+    assert bag(read_lines(spark, archive)) == bag(number_lines(read_lines(spark, str(log_folder))))
