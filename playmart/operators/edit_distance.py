@@ -5,8 +5,8 @@ filter of Li, Deng, Wang and Feng, "Pass-Join", 2011). Texts therefore meet in b
 two of their segments, and only texts in one bucket are compared.
 
 Many texts can share half their characters, as numbered episodes do. Such a crowded bucket is not
-compared pair by pair. The same cut is applied again to the half in which its texts may differ, until
-the buckets are small or two characters are left. No candidate is ever dropped.
+compared pair by pair. The same cut is applied again to the half in which its texts may differ, the
+``rest``, until the buckets are small or two characters are left. No match is ever lost.
 """
 
 from __future__ import annotations
@@ -16,27 +16,33 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.evaluation import computed_once
 from playmart.operators.joins import lookup
-from playmart.operators.relational import count_per_key, union_all
+from playmart.operators.relational import union_all
 from playmart.session import shuffle_partitions
 from playmart.warehouse import materialize
 
-CROWD = 200
-
 _SEGMENTS = 4
 
-# A layout names the two segments that may be edited and how many characters each one gains.
-_UNCHANGED = [(i, j, 0, 0) for i, j in combinations(range(_SEGMENTS), 2)]
+# A layout names two segments that may be edited and how many characters each one gains. The layouts
+# of the two halves also stand for texts with only one edited segment, or none.
+_PAIRS = list(combinations(range(_SEGMENTS), 2))
+_HALVES = [(0, 1), (2, 3)]
+_UNCHANGED = [(*pair, 0, 0) for pair in _PAIRS]
 _EDITED = [
-    (i, j, gain_i, gain_j)
-    for i, j in combinations(range(_SEGMENTS), 2)
-    for gain_i, gain_j in product(range(-2, 3), repeat=2)
-    # Two edits in one segment need only one of the layouts that include this segment.
-    if max(abs(gain_i), abs(gain_j)) < 2 or (gain_i * gain_j == 0 and (i, j) in [(0, 1), (2, 3)])
+    *((*pair, *gains) for pair in _PAIRS for gains in product((-1, 0, 1), repeat=2)),
+    *((*half, *gains) for half in _HALVES for gains in ((-2, 0), (2, 0), (0, -2), (0, 2))),
 ]
 
+# Two texts can always be aligned so that edits fall on mismatches only. So a segment in which a probe
+# agrees with all targets of a bucket is not edited, unless characters are added after the text's end.
+# The probe then meets those targets in the bucket of a half, and need not follow them here as well.
+_MET_ELSEWHERE = f"""
+    i div 2 <> j div 2
+    AND (segment_i <=> only_i OR (segment_j <=> only_j AND NOT (j = {_SEGMENTS - 1} AND gain_j > 0)))"""
+
 
-def nearest_within_two_edits(probes: DataFrame, targets: DataFrame, crowd: int = CROWD) -> DataFrame:
+def nearest_within_two_edits(probes: DataFrame, targets: DataFrame, crowd: int = 200) -> DataFrame:
     """For each probe, the nearest target at a Levenshtein distance of at most 2, if there is one.
 
     Both inputs have an ``id`` and a ``text``, neither null. The result has the ``probe`` and
@@ -46,20 +52,21 @@ def nearest_within_two_edits(probes: DataFrame, targets: DataFrame, crowd: int =
         crowd: The most targets that a bucket may hold without being cut again.
     """
     whole = ["id", "text", "0L AS bucket", "text AS rest"]
+    carried = ["id", "text", "bucket", "rest", "can_cut"]
     targets = targets.groupBy("text").agg(F.expr("min(id) AS id")).selectExpr(*whole)
     probes, targets = materialize(probes.selectExpr(*whole)), materialize(targets)
     found = []
     while True:
         probes, targets = _cut(probes, _EDITED), _cut(targets, _UNCHANGED)
-        sizes = count_per_key(targets, ["bucket", F.expr("length(rest) > 2 AS can_cut")], "size")
-        crowded = materialize(sizes.where(f"size > {crowd}").drop("size"))
+        crowded = materialize(_crowded_buckets(targets, crowd))
         if crowded.isEmpty():
             found.append(_compare(probes, targets))
             break
-        found.append(_compare(probes, lookup(targets, crowded, "bucket", "left_anti", spread_by="text")))
-        probes = materialize(lookup(probes, crowded, "bucket", "inner", spread_by="text").distinct())
+        found.append(_compare(probes, lookup(targets, crowded, "bucket", "left_anti", spread_by="id")))
+        probes = lookup(probes, crowded, "bucket", "inner", spread_by="id")
+        probes = materialize(probes.where(f"NOT ({_MET_ELSEWHERE})").select(carried).distinct())
         asked_for = probes.select("bucket", "can_cut").distinct()
-        targets = materialize(lookup(targets, asked_for, "bucket", "inner", spread_by="text"))
+        targets = materialize(lookup(targets, asked_for, "bucket", "inner", spread_by="id").select(carried))
         found.append(_compare_stubs(probes.where("NOT can_cut"), targets.where("NOT can_cut")))
         probes, targets = probes.where("can_cut"), targets.where("can_cut")
     nearest = union_all(found).groupBy("probe").agg(F.expr("min((distance, target)) AS nearest"))
@@ -71,7 +78,7 @@ def _cut(texts: DataFrame, layouts: list[tuple[int, int, int, int]]) -> DataFram
 
     Segment bounds are those of the target, whose length follows from the gains.
     """
-    laid_out = texts.repartition(shuffle_partitions(texts.sparkSession), "text").selectExpr(
+    laid_out = texts.repartition(shuffle_partitions(texts.sparkSession), "id").selectExpr(
         "*", f"inline(array({', '.join(map(str, layouts))})) AS (i, j, gain_i, gain_j)"
     )
     bounds = laid_out.selectExpr(
@@ -90,16 +97,43 @@ def _cut(texts: DataFrame, layouts: list[tuple[int, int, int, int]]) -> DataFram
     return bounds.where("n >= 0 AND from_i <= to_i AND from_j <= to_j").selectExpr(
         "id",
         "text",
+        "i",
+        "j",
+        "gain_j",
         f"xxhash64(bucket, n, i, j, {untouched}) AS bucket",
+        f"xxhash64({piece('from_i', 'to_i - gain_i')}) AS segment_i",
+        f"xxhash64({piece('from_j', 'to_j - gain_j')}) AS segment_j",
         f"{piece('from_i', 'to_i')} || {piece('from_j', 'to_j')} AS rest",
     )
 
 
+def _crowded_buckets(targets: DataFrame, crowd: int) -> DataFrame:
+    """The buckets of over `crowd` targets, with any open segment that all their targets share."""
+    shared = [
+        F.expr(f"if(min(segment_{side}) = max(segment_{side}), min(segment_{side}), NULL) AS only_{side}")
+        for side in "ij"
+    ]
+    sizes = targets.groupBy("bucket", F.expr("length(rest) > 2 AS can_cut"))
+    return sizes.agg(F.expr("count(*) AS size"), *shared).where(f"size > {crowd}")
+
+
 def _compare(probes: DataFrame, targets: DataFrame) -> DataFrame:
-    offered = targets.selectExpr("bucket", "id AS target", "text AS target_text")
-    pairs = lookup(probes.select("bucket", "id", "text"), offered, "bucket", "inner", spread_by="text")
-    distance = "levenshtein(text, target_text, 2) AS distance"
-    return pairs.selectExpr("id AS probe", "target", distance).where("distance >= 0")
+    """The pairs within two edits in each bucket.
+
+    Most others fail on their short rests already. Close rests are not enough, though, as a character
+    may have moved from one open segment to the other.
+    """
+    asking = probes.selectExpr("bucket", "id AS probe", "text", "rest")
+    offered = targets.selectExpr("bucket", "id AS target", "text AS target_text", "rest AS target_rest")
+    distance = computed_once(F.levenshtein("text", "target_text", 2))
+    return (
+        lookup(asking, offered, "bucket", "inner", spread_by="probe")
+        .where("levenshtein(rest, target_rest, 2) >= 0")
+        .select("probe", "target", "text", "target_text")
+        .distinct()
+        .select("probe", "target", distance.alias("distance"))
+        .where("distance >= 0")
+    )
 
 
 def _compare_stubs(probes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -113,10 +147,10 @@ def _compare_stubs(probes: DataFrame, targets: DataFrame) -> DataFrame:
         return (
             texts.selectExpr("*", f"explode(array_union(array(''), {firsts})) AS first")
             .selectExpr("*", f"explode(array_union(array(''), {seconds})) AS second")
-            .selectExpr("id", "text", "xxhash64(bucket, first, second) AS bucket")
+            .selectExpr("id", "text", "rest", "xxhash64(bucket, first, second) AS bucket")
         )
 
     forms = blanked(targets, "array(substring(rest, 1, 1))", "array(substring(rest, 2, 1))")
-    smallest = forms.groupBy("bucket").agg(F.expr("min((id, text)) AS target"))
+    smallest = forms.groupBy("bucket").agg(F.expr("min((id, text, rest)) AS target"))
     characters = "split(rest, '')"
     return _compare(blanked(probes, characters, characters), smallest.select("bucket", "target.*"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from playmart.functions.evaluation import computed_once
 from playmart.operators.rules import REFUSAL, Rule, field_rules, first_fault
 from playmart.operators.sizing import on_all_cores
 from playmart.schema import Field, TableSpec
@@ -42,14 +43,9 @@ def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _computed_once(value: Column) -> Column:
-    """Keeps the optimizer from copying a costly expression into every filter that uses it."""
-    return F.explode(F.array(value))
-
-
 def json_objects(lines: DataFrame) -> DataFrame:
     """The lines that are exactly one JSON object, with that object as the variant ``record``."""
-    parsed = on_all_cores(lines).withColumn("sealed", _computed_once(F.try_parse_json(_sealed())))
+    parsed = on_all_cores(lines).withColumn("sealed", computed_once(F.try_parse_json(_sealed())))
     is_single = f"try_variant_get(sealed, '$[1].{_SEAL}', 'bigint') = xxhash64(line)"
     is_object = r"line RLIKE r'\A[ \t\r\n]*\{'"
     return parsed.where(f"{is_single} AND {is_object}").selectExpr(

@@ -169,7 +169,10 @@ def test_near_texts_equal_a_comparison_of_all_pairs(spark, draw, crowd):
 
     targets = [word(draw.randrange(14)) for _ in range(200)]
     targets += [f"episode {word(3)}" for _ in range(80)]
-    probes = [mistyped(draw.choice(targets)) for _ in range(500)] + ["xy", "xyz", "episode xy"]
+    targets += [f"aaab{word(2)}ababbbb" for _ in range(40)] + [f"{word(2)}cccccccc" for _ in range(40)]
+    probes = [mistyped(draw.choice(targets)) for _ in range(900)] + ["xy", "xyz", "episode xy"]
+    targets.append("ABCDEFGHIJKL")
+    probes.append("ABDEFCGHIJKL")
     nearest = [
         (number, *min((edit_distance(probe, text), i) for i, text in enumerate(targets)))
         for number, probe in enumerate(probes)
