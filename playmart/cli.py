@@ -46,6 +46,10 @@ class Commands:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.config.required("warehouse"))
 
+    @property
+    def inputs(self) -> Inputs:
+        return Inputs(self.spark, self.config.data or self.warehouse.root, self.config.warehouse)
+
     def load(self) -> DataFrame | None:
         """Load the raw sources into staging and the star schema, or finish an interrupted load."""
         if self.options.until:
@@ -83,12 +87,12 @@ class Commands:
 
     def deliveries(self) -> DataFrame:
         """Apply the deliveries in the data folder that the star schema has not taken yet."""
-        catch_up(self.warehouse, Inputs(self.spark, self.config.required("data")))
+        catch_up(self.warehouse, self.inputs)
         return self.warehouse.table(FINISHED_DELIVERIES).read()
 
     def upsert_plays(self) -> DataFrame:
         """Upsert each new delivery into the fact alone, whole or not at all, and show those that failed."""
-        inputs, warehouse = Inputs(self.spark, self.config.required("data")), self.warehouse
+        inputs, warehouse = self.inputs, self.warehouse
         upsert_whole_deliveries(warehouse, inputs["staging_songs"], inputs["event_batches"])
         return warehouse.table(FAILED_DELIVERIES).read()
 
@@ -104,8 +108,7 @@ class Commands:
 
     def stream(self) -> None:
         """Keep a table current from the delivered events in the data folder."""
-        inputs = Inputs(self.spark, self.config.required("data"))
-        job = stream_job(self.options.name, self.warehouse, inputs)
+        job = stream_job(self.options.name, self.warehouse, self.inputs)
         job.start(self.options.every).awaitTermination()
 
     def tables(self) -> DataFrame:
@@ -146,7 +149,7 @@ class Commands:
         arguments = {name: given[name] for name in ("cutoff", "strict") if given[name]}
         if unknown := arguments.keys() - inspect.signature(query).parameters.keys():
             raise ValueError(f"{self.options.name} has no option {', '.join(sorted(unknown))}")
-        return query(self.spark, self.config.data or self.warehouse.root, **arguments)
+        return query(self.spark, self.inputs.data_dir, **arguments)
 
 
 def _summary(function: Callable) -> str:

@@ -16,7 +16,7 @@ from playmart.plans.star import artist_records, song_rows, time_rows
 from playmart.schema import ARTISTS, BATCH_NO, SONGS, TIME, USERS, Field
 from playmart.warehouse import Step, Table
 
-CURRENT_USERS = USERS.plus(Field("last_ts", "bigint", required=True), BATCH_NO)
+CURRENT_USERS = USERS.plus(Field("last_ts", "bigint"), BATCH_NO)
 DELIVERED_SONGS = SONGS.plus(BATCH_NO)
 DELIVERED_TIME = TIME.plus(BATCH_NO)
 
@@ -27,7 +27,7 @@ def merge_users(table: Table, events: DataFrame, step: Step | None = None) -> No
     A late event never overwrites a newer one. Ties go to the later delivery and then to the
     greatest values, so the result does not depend on repeats or on the order of the rows.
     """
-    seen = events.selectExpr(*USERS.columns, "ts AS last_ts", "batch_no")
+    seen = events.where("ts IS NOT NULL").selectExpr(*USERS.columns, "ts AS last_ts", "batch_no")
     newest = "max(struct(last_ts, batch_no, level, last_name, first_name, gender)) AS newest"
     contenders = union_all([table.read(), sound_rows(seen, CURRENT_USERS)])
     merged = contenders.groupBy("user_id").agg(F.expr(newest))

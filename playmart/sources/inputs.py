@@ -31,10 +31,14 @@ INPUT_TABLES = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads input tables with their declared columns: ``Inputs(spark, folder)["staging_songs"]``."""
+    """Reads input tables with their declared columns: ``Inputs(spark, folder)["staging_songs"]``.
+
+    A table that the folder lacks is taken from the warehouse at `warehouse_root`, if there is one.
+    """
 
     spark: SparkSession
     data_dir: str
+    warehouse_root: str | None = None
 
     def path(self, table: str) -> str:
         path = f"{self.data_dir}/{table}.parquet"
@@ -43,10 +47,14 @@ class Inputs:
         return path
 
     def __getitem__(self, table: str) -> DataFrame:
-        loaded = Warehouse(self.spark, self.data_dir).open(table.removeprefix("stored_"))
-        if loaded.exists():
+        try:
+            return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
+        except FileNotFoundError:
+            warehouse = Warehouse(self.spark, self.warehouse_root or self.data_dir)
+            loaded = warehouse.open(table.removeprefix("stored_"))
+            if not loaded.exists():
+                raise
             return loaded.read().to(StructType.fromDDL(INPUT_TABLES[table]))
-        return self.spark.read.schema(INPUT_TABLES[table]).parquet(self.path(table))
 
     def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of its files, including files that are added later."""

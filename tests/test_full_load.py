@@ -5,6 +5,7 @@ import logging
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from playmart.cli import main
@@ -12,9 +13,10 @@ from playmart.config import Config
 from playmart.plans.full_load import fill_tables, run_load
 from playmart.plans.star import songplay_rows
 from playmart.schema import ALL_TABLES, SONGPLAYS, STAGING_SONGS, STAR_LAYER, TIME, USERS
+from playmart.sources.inputs import INPUT_TABLES
 from playmart.sources.mapping import event_paths
 from playmart.warehouse import RefusedRows, Warehouse
-from tests.helpers import Crash, bag, crash_before_commit, frame
+from tests.helpers import Crash, arrow_table, bag, crash_before_commit, frame
 
 SONG_KEYS = ["song_id", "title", "artist_id", "artist_name", "artist_location", "duration", "year"]
 SONG_RECORDS = [
@@ -163,6 +165,17 @@ def test_the_command_line_loads_reports_and_resets(spark, config, warehouse, tmp
     assert Warehouse(spark, config.warehouse).tables() == []
 
 
+def test_deliveries_carry_on_from_a_full_load(config, warehouse, tmp_path):
+    fill_tables(warehouse, config)
+    play = dict(batch_no=1, ts=5, page="NextSong", song="Alpha", session_id=50, location="", user_agent="")
+    newcomer = dict(user_id=4, first_name="N", last_name="L", gender="X", level="free")
+    for table, rows in dict(event_batches=[play | newcomer], song_batches=[]).items():
+        pq.write_table(arrow_table(rows, INPUT_TABLES[table]), tmp_path / f"{table}.parquet")
+    assert main(["deliveries", "--warehouse", warehouse.root, "--data", str(tmp_path)]) == 0
+    assert row_counts(warehouse) == ROW_COUNTS | dict(artists=2, time=8, songplays=9)
+    assert sorted(bag(warehouse.table(USERS).read(), "user_id")) == [(1,), (2,), (3,), (4,)]
+
+
 def test_the_example_settings_are_valid_and_a_misspelt_one_is_not(tmp_path):
     example = Path(__file__).parent.parent / "conf" / "playmart.example.toml"
     assert "spark.checkpoint.dir" in Config.from_file(example).spark
