@@ -59,7 +59,7 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     A user's active day stands for them until their next one. Counting user-days by that gap gives
     a table of at most 28 rows per day, and only that table is spread over the following days.
     """
-    days = events.where(IS_USER_EVENT).select("user_id", utc_date("ts").alias("day")).distinct()
+    days = events.where(IS_USER_EVENT).select("user_id", utc_date("ts").alias("day")).dropna().distinct()
     gap = "datediff(lead(day) OVER (PARTITION BY user_id ORDER BY day), day)"
     covers = days.selectExpr("day", f"least({gap}, 28) AS days")
     return (

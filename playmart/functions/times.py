@@ -1,7 +1,8 @@
 """UTC calendar expressions over epoch milliseconds.
 
-Each function takes a column name or a SQL expression. None depends on the session time zone, and
-an instant too far out for a ``smallint`` year has null calendar values instead of failing the job.
+Each function takes a column name or a SQL expression. None depends on the session time zone. A value
+that its type cannot hold is null instead of failing the job: a date beyond five million years, a
+timestamp beyond 290,000 years, and a ``smallint`` year beyond 32,767.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
 
-_CALENDAR_LIMIT_MS = 30_700 * 365 * DAY_MS
+# A date is 32 bits of days, less a year for arithmetic on it; a timestamp is 64 bits of microseconds.
+_DATE_RANGE_MS = (2**31 - 366) * DAY_MS
+_TIMESTAMP_RANGE_MS = 2**63 // 1000 - DAY_MS
 
 
 def midnight_ms(day: date) -> int:
@@ -29,12 +32,12 @@ def _floor_div(value: str, span: int) -> str:
     return f"(({value}) div {span} - int(({value}) % {span} < 0))"
 
 
-def _on_calendar(ms: str) -> str:
-    return f"if(({ms}) >= -{_CALENDAR_LIMIT_MS} AND ({ms}) <= {_CALENDAR_LIMIT_MS}, {ms}, NULL)"
+def _within(ms: str, range_ms: int) -> str:
+    return f"if(({ms}) >= -{range_ms} AND ({ms}) <= {range_ms}, {ms}, NULL)"
 
 
 def _date(ms: str) -> str:
-    return f"date_from_unix_date(int({_floor_div(_on_calendar(ms), DAY_MS)}))"
+    return f"date_from_unix_date(int({_floor_div(_within(ms, _DATE_RANGE_MS), DAY_MS)}))"
 
 
 def span_number(value: str, span: int) -> Column:
@@ -62,7 +65,7 @@ def month_start(ms: str) -> Column:
 
 def epoch_ms_to_timestamp(ms: str) -> Column:
     """The instant as a ``timestamp_ntz`` in UTC, cut toward zero to a whole second."""
-    seconds = f"{_on_calendar(ms)} div 1000"
+    seconds = f"{_within(ms, _TIMESTAMP_RANGE_MS)} div 1000"
     return F.expr(f"TIMESTAMP_NTZ'1970-01-01' + ({seconds}) * INTERVAL '1' SECOND")
 
 
@@ -82,4 +85,4 @@ def calendar_parts(ms: str, *parts: str) -> list[Column]:
         "year": f"year({day})",
         "weekday": f"dayofweek({day}) - 1",
     }
-    return [F.expr(f"smallint({formulas[part]}) AS {part}") for part in parts or formulas]
+    return [F.expr(f"try_cast({formulas[part]} AS smallint) AS {part}") for part in parts or formulas]

@@ -76,12 +76,24 @@ def _nearest_candidates(tracks: DataFrame, songs: DataFrame) -> DataFrame:
     """The few songs that can win each track of a title that any number of songs share.
 
     Tracks and songs are sorted together by length, on one shelf per title and one per title and
-    artist. On a shelf only three songs can win: the nearest shorter one, the nearest longer one and,
-    for a track of unknown length, the one with the smallest ids.
+    artist. On a shelf, the nearest shorter or the nearest longer song wins. For a track of unknown
+    or infinite length all songs tie that are infinitely far from it, or else all; of those on either
+    side, the one with the smallest ids can win.
     """
     shelves = "explode(array_distinct(array((name, artist), (name, string(NULL) AS artist)))) AS shelf"
     shelved = songs.selectExpr("*", shelves).groupBy("shelf", "seconds").agg(F.expr("min(ids) AS ids"))
     by_length = "if(ids IS NULL, NULL, struct(seconds, ids))"
+
+    def smallest_ids(among: str, from_here_on: bool = False) -> Running:
+        return Running("min", f"if(ids IS NOT NULL AND {among}, struct(ids, seconds), NULL)", from_here_on)
+
+    tied = dict(
+        any_before=smallest_ids("true"),
+        any_after=smallest_ids("true", from_here_on=True),
+        far_before=smallest_ids("seconds < double('inf')"),
+        far_after=smallest_ids("seconds > double('-inf') AND NOT isnan(seconds)", from_here_on=True),
+    )
+    contenders = ", ".join(["shorter", "longer", *(f"({name}.seconds, {name}.ids)" for name in tied)])
     placed = with_running(
         materialize(union_all([shelved, tracks.selectExpr(shelves, "seconds", "track")])),
         ["shelf"],
@@ -89,11 +101,11 @@ def _nearest_candidates(tracks: DataFrame, songs: DataFrame) -> DataFrame:
         "seconds",
         shorter=Running("max", by_length),
         longer=Running("min", by_length, from_here_on=True),
-        smallest=Running("min", "if(ids IS NULL, NULL, struct(ids, seconds))"),
+        **tied,
     )
     return (
         placed.where("track IS NOT NULL")
-        .selectExpr("*", "explode(array(shorter, longer, (smallest.seconds, smallest.ids))) AS song")
+        .selectExpr("*", f"explode(array({contenders})) AS song")
         .where("song.ids IS NOT NULL")
         .selectExpr(
             "track",

@@ -1,9 +1,12 @@
+from itertools import permutations
+from math import inf
+
 import pytest
 
 from playmart.quality.matching import match_plays
 from playmart.quality.sql import MATCH_PLAYS_TO_SONGS
 from playmart.sources.inputs import Inputs
-from tests.helpers import assert_same_rows, bag, run_sql
+from tests.helpers import assert_same_rows, bag, frame, run_sql
 
 
 @pytest.mark.parametrize("crowd", [0, 6])
@@ -13,6 +16,15 @@ def test_crowded_titles_are_matched_like_any_other(spark, awkward_dir, crowd):
     assert_same_rows(matched.toArrow(), run_sql(MATCH_PLAYS_TO_SONGS, awkward_dir))
 
 
+def test_both_ways_of_matching_agree_on_infinite_and_unknown_lengths(spark):
+    lengths = [-inf, 1.0, 2.0, inf, None]
+    shelves = {str(shelf): shelf for size in (1, 2, 3) for shelf in permutations(lengths, size)}
+    songs = [dict(title=t, song_id=f"s{n}", duration=d) for t in shelves for n, d in enumerate(shelves[t])]
+    plays = [dict(page="NextSong", song=t, ts=n, length=d) for t in shelves for n, d in enumerate(lengths)]
+    sides = frame(spark, plays, "staging_events"), frame(spark, songs, "staging_songs")
+    assert bag(match_plays(*sides, crowd=0)) == bag(match_plays(*sides, crowd=100))
+
+
 def test_a_title_that_every_song_has_is_not_paired_up(spark):
     """Comparing every track with every song would take ten billion rows."""
     numbers = spark.range(100_000)
