@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.models.flow import transitions
 from playmart.operators.communities import find_communities
 from playmart.operators.graphs import connected_components
 from playmart.operators.joins import lookup
@@ -38,18 +37,15 @@ def identity_groups(catalogue: DataFrame) -> DataFrame:
 def listening_communities(songplays: DataFrame) -> DataFrame:
     """Each played artist with its community, a stand-in for the genre that the catalogue lacks.
 
-    Two artists are tied by how often a session moves from one to the other. That gives one edge per
-    play, so a day-long session weighs no more than its plays. A community is a set of artists with
-    more such moves among them than their popularity explains, and is named after its most played
-    artist. An artist that no session links to another is a community of one.
+    The graph ties each artist to every session that plays them, so it grows with the plays and not
+    with the square of a session's length. A community is a set of artists and sessions with more ties
+    among them than their sizes explain, and is named after its most played artist. An artist that
+    shares no session with another is a community of one.
     """
-    played = count_per_key(songplays.where("artist_id IS NOT NULL"), ["artist_id"], "plays")
-    found = find_communities(transitions(songplays, "artist_id")).toDF("artist_id", "community")
-    members = materialize(
-        played.join(found, "artist_id", "left").selectExpr(
-            "artist_id", "plays", "coalesce(community, artist_id) AS community"
-        )
-    )
+    credited = songplays.where("artist_id IS NOT NULL").selectExpr("*", "'artist ' || artist_id AS node")
+    ties = credited.selectExpr("node AS src", "'session ' || session_id AS dst", "1L AS weight").distinct()
+    played = count_per_key(credited, ["node", "artist_id"], "plays")
+    members = materialize(played.join(find_communities(ties), "node"))
     communities = members.groupBy("community").agg(
         F.expr("min((-plays, artist_id)).artist_id AS community_id"),
         F.expr("count(*) AS community_size"),

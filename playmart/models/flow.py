@@ -12,18 +12,18 @@ from playmart.operators.sequences import with_neighbours, with_upcoming
 from playmart.warehouse import materialize
 
 
-def _heard(songplays: DataFrame, subject: str) -> DataFrame:
-    """One ``src`` per session and instant: a play that a shared title multiplied counts once."""
-    instants = songplays.where(f"{subject} IS NOT NULL").groupBy("session_id", "start_time")
-    return instants.agg(F.expr(f"min({subject}) AS src"))
+def _heard(songplays: DataFrame) -> DataFrame:
+    """One song, ``src``, per session and instant: a play that a shared title multiplied counts once."""
+    instants = songplays.where("song_id IS NOT NULL").groupBy("session_id", "start_time")
+    return instants.agg(F.expr("min(song_id) AS src"))
 
 
-def transitions(songplays: DataFrame, subject: str = "song_id") -> DataFrame:
-    """How often, ``weight``, a session goes from one song or artist, ``src``, to another, ``dst``.
+def transitions(songplays: DataFrame) -> DataFrame:
+    """How often, ``weight``, a session goes from one song, ``src``, to another, ``dst``.
 
-    Plays without the id are passed over.
+    Plays without a song id are passed over.
     """
-    heard = _heard(songplays, subject)
+    heard = _heard(songplays)
     moves = with_neighbours(heard, ["session_id"], ["start_time"], following=["src"])
     edges = moves.selectExpr("src", "next_src AS dst").where("src <> dst")
     return count_per_key(edges, ["src", "dst"], "weight")
@@ -31,7 +31,7 @@ def transitions(songplays: DataFrame, subject: str = "song_id") -> DataFrame:
 
 def rank_by_flow(songplays: DataFrame) -> DataFrame:
     """Each song's PageRank ``score`` in the graph of transitions, and its incoming ``in_weight``."""
-    songs = _heard(songplays, "song_id").selectExpr("src AS node").distinct()
+    songs = _heard(songplays).selectExpr("src AS node").distinct()
     edges = materialize(transitions(songplays))
     inflow = edges.groupBy(F.expr("dst AS node")).agg(F.expr("sum(weight) AS in_weight"))
     return (
@@ -52,7 +52,7 @@ def similar_songs(
     keeps a hit from being everybody's neighbour. `doubt` is added to each total, so that one chance
     meeting of two rare songs proves little.
     """
-    sequence = with_upcoming(_heard(songplays, "song_id"), ["session_id"], ["start_time"], "src", window)
+    sequence = with_upcoming(_heard(songplays), ["session_id"], ["start_time"], "src", window)
     closeness = materialize(
         sequence.selectExpr("src", "posexplode(upcoming) AS (skipped, dst)")
         .where("src <> dst")

@@ -1,91 +1,153 @@
 """Songs that a user has not played and is likely to.
 
-A song's score for a user mixes three ways of coming to it: it is popular, it is among the best known
-songs of an artist they play, or sessions often move on to it from a song they play. The last two are
-sparse, so the best songs are found exactly without scoring every song for every user.
+Users fall into a few tastes, each with its own chance for every song. That mixture is learned from
+all plays, at a cost that is linear in them. A user's score for a song is its chance in their taste,
+raised for the artists that they play. Within a taste, and within an artist in a taste, all users thus
+order the songs alike. So the best songs are found exactly from the tops of those charts, without
+scoring every song for every user.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.models.flow import transitions
 from playmart.operators.joins import lookup
 from playmart.operators.relational import count_per_key, top_k_per_key, union_all
 from playmart.operators.sequences import with_position
-from playmart.warehouse import materialize
+from playmart.warehouse import Snapshots, materialize
 
 log = logging.getLogger(__name__)
 
-# How many songs the model links to each artist and to each song.
-LINKS = 20
-ARTIST_WEIGHT = 0.25
-
-# Smoothing of transition counts: taken off each count, and added to each song's total.
-DISCOUNT = 0.75
-PRIOR_MOVES = 10
-
+# A taste's chances are smoothed with this many listens per song, dealt by overall popularity.
+_PRIOR_PER_SONG = 0.25
+_SETTLED_SHARE = 0.02
 _CHART_PAGE = 4096
 
 
 class Recommender:
-    """A model of the plays in `songplays` that have both a user and a song."""
-
-    def __init__(self, songplays: DataFrame, places: int = 10) -> None:
-        self._places = places
-        self._plays = songplays.where("user_id IS NOT NULL AND song_id IS NOT NULL")
-        self._history = materialize(count_per_key(self._plays, ["user_id", "song_id"], "plays"))
+    """A model of the plays in `songplays` that have both a user and a song.
+
+    Args:
+        tastes: How many kinds of listener to tell apart.
+        passes: The most passes in which users move to the taste that explains their songs best.
+        artist_weight: How much a user's own artists weigh against their taste.
+    """
+
+    def __init__(
+        self,
+        songplays: DataFrame,
+        places: int = 10,
+        tastes: int = 16,
+        passes: int = 5,
+        artist_weight: float = 0.15,
+    ) -> None:
+        self._places, self._tastes, self._passes, self._artist_weight = places, tastes, passes, artist_weight
+        plays = songplays.where("user_id IS NOT NULL AND song_id IS NOT NULL")
+        self._history = materialize(count_per_key(plays, ["user_id", "song_id"], "plays"))
         self._users = self._history.groupBy("user_id").agg(
             F.expr("count(*) AS songs"), F.expr("sum(plays) AS all_plays")
         )
-        listeners = count_per_key(self._history, ["song_id"], "listeners")
-        popularity = F.col("listeners") / self._history.selectExpr("count(*)").scalar()
-        chart = with_position(listeners, [F.desc("listeners"), F.asc("song_id")])
-        self._chart = materialize(chart.select("song_id", "position", popularity.alias("score")))
+        credits = plays.groupBy("song_id").agg(F.expr("min(artist_id) AS artist_id"))
+        catalogue = Snapshots(songplays.sparkSession)
+        self._songs = catalogue.save(
+            count_per_key(self._history, ["song_id"], "listeners").join(credits, "song_id"),
+            prior=f"greatest(count(*), 1) * {_PRIOR_PER_SONG}D",
+            listens="coalesce(sum(listeners), 1)",
+        )
+        self._prior = catalogue.measures["prior"]
+        self._prior_per_listen = self._prior / catalogue.measures["listens"]
 
     def recommend(self) -> DataFrame:
         """Each user's best unplayed songs: ``user_id``, ``place``, ``song_id`` and ``score``."""
-        leads = union_all([self._leads_from_artists(), self._leads_from_songs()])
-        taste = leads.groupBy("user_id", "song_id").agg(F.expr("sum(lead) AS lead"))
-        taste = lookup(taste, self._users, "user_id", spread_by="song_id", keys_from=self._history)
-        taste = lookup(taste, self._chart, "song_id", spread_by="user_id", keys_from=self._history)
-        personal = taste.selectExpr("user_id", "song_id", "score + lead / all_plays AS score")
-        return self._best_unplayed(union_all([personal, self._chart_toppers()]))
+        users, sizes = self._learn_tastes()
+        listens = self._listens(users)
+        chances = (
+            self._songs.join(self._song_counts(listens), "song_id")
+            .selectExpr("song_id", "artist_id", "posexplode(counts) AS (taste, count)")
+            .selectExpr("song_id", "artist_id", "taste", f"count / {sizes}[taste] AS chance")
+        )
+        chances = materialize(chances)
+        credited = lookup(listens, self._songs, "song_id", spread_by="user_id", keys_from=self._history)
+        fans = credited.groupBy("user_id", "taste", "artist_id").agg(
+            F.expr("count(*) AS songs"), F.expr("sum(plays) / max(all_plays) AS share")
+        )
+        raised = f"chance * (1 + {self._artist_weight}D * share / chart_chance)"
+        by_taste = self._chart_tops(users, chances, ["taste"], "chance")
+        by_artist = self._chart_tops(fans, chances, ["taste", "artist_id"], raised)
+        return self._best_unplayed(union_all([by_taste, by_artist]))
 
     def baseline(self) -> DataFrame:
         """The same lists by popularity alone, which is what a model has to beat."""
-        return self._best_unplayed(self._chart_toppers())
-
-    def _chart_toppers(self) -> DataFrame:
-        """As much of the chart's top as fills a user's list even if all their songs are in it."""
-        depth = f"songs + {self._places}"
-        pages = self._users.selectExpr("*", f"explode(sequence(1, {depth}, {_CHART_PAGE})) AS first")
+        chances = self._songs.selectExpr("song_id", "0 AS taste", "double(listeners) AS chance")
+        everyone = self._users.withColumn("taste", F.lit(0))
+        return self._best_unplayed(self._chart_tops(everyone, chances, ["taste"], "chance"))
+
+    def _learn_tastes(self) -> tuple[DataFrame, str]:
+        """Each user's ``taste``, and SQL for the array of the tastes' smoothed numbers of listens.
+
+        A user's own listens are left out of the counts that judge them, or nobody would ever move.
+        """
+        every, snapshots = range(self._tastes), Snapshots(self._history.sparkSession)
+        sums = ", ".join(f"coalesce(sum(if(taste = {n}, songs, 0)), 0)" for n in every)
+
+        def save(users: DataFrame) -> tuple[DataFrame, str]:
+            saved = snapshots.save(users, sizes=f"array({sums})", moved="coalesce(avg(int(moved)), 0)")
+            return saved, f"array({', '.join(f'{n + self._prior!r}D' for n in snapshots.measures['sizes'])})"
+
+        at_random = f"int(pmod(xxhash64(user_id), {self._tastes})) AS taste"
+        users, sizes = save(self._users.selectExpr("*", at_random, "true AS moved"))
+        for _ in range(self._passes):
+            listens = self._listens(users)
+            counts = materialize(self._song_counts(listens))
+            judged = lookup(listens, counts, "song_id", spread_by="user_id", keys_from=self._history)
+            logs = ", ".join(f"sum(ln(counts[{n}] - int(taste = {n})))" for n in every)
+            fit = f"round(logs[n] - songs * ln({sizes}[n] - if(taste = n, songs, 0)), 6)"
+            best = f"array_max(transform(sequence(0, {every[-1]}), n -> ({fit}, n AS n))).n"
+            users, sizes = save(
+                judged.groupBy("user_id", "songs", "all_plays", "taste")
+                .agg(F.expr(f"array({logs}) AS logs"))
+                .selectExpr("*", f"{best} AS best")
+                .selectExpr(*self._users.columns, "best AS taste", "best <> taste AS moved")
+            )
+            if snapshots.measures["moved"] < _SETTLED_SHARE:
+                break
+        return users, sizes
+
+    def _listens(self, users: DataFrame) -> DataFrame:
+        return lookup(self._history, users, "user_id", spread_by="song_id")
+
+    def _song_counts(self, listens: DataFrame) -> DataFrame:
+        """Per song, its smoothed ``counts`` of listeners in each taste."""
+        counts = (f"count_if(taste = {n}) + count(*) * {self._prior_per_listen!r}D" for n in range(self._tastes))
+        return listens.groupBy("song_id").agg(F.expr(f"array({', '.join(counts)}) AS counts"))
+
+    def _chart_tops(self, users: DataFrame, chances: DataFrame, chart: Sequence[str], score: str) -> DataFrame:
+        """As much of the top of each user's chart as fills their list even if all their songs are in it."""
+        ranked = materialize(with_position(chances, [*map(F.asc, chart), F.desc("chance"), F.asc("song_id")]))
+        extents = ranked.groupBy(*chart).agg(
+            F.expr("min(position) AS top"), F.expr("max(position) AS bottom"), F.expr("sum(chance) AS chart_chance")
+        )
+        pages = (
+            lookup(users, extents, chart, "inner", spread_by="user_id")
+            .selectExpr("*", f"least(top + songs + {self._places - 1}, bottom) AS last")
+            .selectExpr("*", f"explode(sequence(top, last, {_CHART_PAGE})) AS first")
+        )
         positions = pages.repartition("user_id", "first").selectExpr(
-            "user_id",
-            f"explode(sequence(first, least(first + {_CHART_PAGE - 1}, {depth}))) AS position",
+            "*", f"explode(sequence(first, least(first + {_CHART_PAGE - 1}, last))) AS position"
         )
-        return lookup(positions, self._chart, "position", "inner", spread_by="user_id").drop("position")
-
-    def _leads_from_artists(self) -> DataFrame:
-        credited = self._plays.where("artist_id IS NOT NULL").withColumnRenamed("artist_id", "src")
-        songs = credited.groupBy("src", F.expr("song_id AS dst"))
-        edges = songs.agg(F.expr("count(DISTINCT user_id) AS weight"))
-        liked = count_per_key(credited, ["user_id", "src"], "plays")
-        return _follow(liked, edges, f"{ARTIST_WEIGHT}D * weight / total")
-
-    def _leads_from_songs(self) -> DataFrame:
-        liked = self._history.withColumnRenamed("song_id", "src")
-        chance = f"(weight - {DISCOUNT}D) / (total + {PRIOR_MOVES})"
-        return _follow(liked, transitions(self._plays), chance)
+        songs = ranked.select("position", "song_id", "chance")
+        offered = lookup(positions, songs, "position", "inner", spread_by="user_id")
+        return offered.selectExpr("user_id", "song_id", f"{score} AS score")
 
     def _best_unplayed(self, candidates: DataFrame) -> DataFrame:
         unplayed = (
             union_all([candidates, self._history])
             .groupBy("user_id", "song_id")
-            # Rounding keeps the order in which leads were summed from breaking ties.
+            # Rounding keeps the order in which chances were summed from breaking ties.
             .agg(F.expr("round(max(score), 14) AS score"), F.expr("count(plays) > 0 AS played"))
             .where("NOT played")
         )
@@ -93,16 +155,6 @@ class Recommender:
         return best.select("user_id", "place", "song_id", "score")
 
 
-def _follow(liked: DataFrame, edges: DataFrame, chance: str) -> DataFrame:
-    """Pass each user's ``plays`` of a ``src`` on along its strongest edges, by the SQL `chance`."""
-    edges = materialize(edges)
-    totals = edges.groupBy("src").agg(F.expr("sum(weight) AS total"))
-    strongest = top_k_per_key(edges, ["src"], "weight", LINKS, ["dst"]).join(totals, "src")
-    links = materialize(strongest.selectExpr("src", "dst AS song_id", f"{chance} AS chance"))
-    followed = lookup(liked, links, "src", "inner", spread_by="user_id")
-    return followed.selectExpr("user_id", "song_id", "plays * chance AS lead")
-
-
 def report_hits(later_songplays: DataFrame, **lists: DataFrame) -> dict[str, int]:
     """Log and return, for each named set of lists, how many of its songs their user went on to play."""
     pair = ["user_id", "song_id"]

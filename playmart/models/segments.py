@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import DAY_MS
@@ -24,11 +26,37 @@ def day_part_shares(songplays: DataFrame) -> DataFrame:
     return songplays.where("user_id IS NOT NULL").groupBy("user_id").agg(*shares)
 
 
-def segment(shares: DataFrame, k: int = 4, restarts: int = 4) -> tuple[DataFrame, DataFrame]:
+def segment(
+    shares: DataFrame, k: int = 4, restarts: int = 4, tolerance: float = 1e-6
+) -> tuple[DataFrame, DataFrame]:
     """Cluster the users by k-means. Returns `shares` with each user's ``segment``, and the centres.
 
-    Users are first summed into the cells of a fine grid, and k-means runs on the cells' means,
-    weighted by their users. Its passes and restarts then cost the same for any number of users.
+    Starting from good seeds, Lloyd's passes over all users go on until no centre moves by more than
+    `tolerance`. Each centre is then the mean of the users who are nearest to it.
+    """
+    centres = _seeds(shares, k, restarts)
+    while centres:
+        means = shares.groupBy(_nearest(centres)).avg(*DAY_PARTS).collect()
+        before, centres = centres, sorted((list(mean[1:]) for mean in means), reverse=True)
+        if len(before) == len(centres) and max(map(math.dist, before, centres)) <= tolerance:
+            break
+    rows = [dict(zip(DAY_PARTS, centre), segment=n) for n, centre in enumerate(centres)]
+    columns = "segment int, " + ", ".join(f"{part} double" for part in DAY_PARTS)
+    return shares.select("*", _nearest(centres)), literal_rows(shares.sparkSession, rows, columns)
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    def distance(centre: list[float]) -> str:
+        return " + ".join(f"pow({part} - {x!r}D, 2)" for part, x in zip(DAY_PARTS, centre))
+
+    distances = f"array({', '.join(map(distance, centres)) or '0D'})"
+    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1) AS segment")
+
+
+def _seeds(shares: DataFrame, k: int, restarts: int) -> list[list[float]]:
+    """The best of several k-means runs on the cells of a fine grid, each weighted by its users.
+
+    These runs cost the same for any number of users.
     """
     cell = [F.expr(f"int({part} * {_GRID_STEPS})") for part in DAY_PARTS]
     cells = shares.groupBy(*cell).agg(
@@ -45,13 +73,4 @@ def segment(shares: DataFrame, k: int = 4, restarts: int = 4) -> tuple[DataFrame
     if len(centres) > k:
         models = in_parallel(shares.sparkSession, fit, range(restarts))
         centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
-    centres = sorted(([float(x) for x in centre] for centre in centres), reverse=True)
-
-    def distance(centre: list[float]) -> str:
-        return " + ".join(f"pow({part} - {x!r}D, 2)" for part, x in zip(DAY_PARTS, centre))
-
-    distances = f"array({', '.join(map(distance, centres)) or '0D'})"
-    nearest = f"int(array_position({distances}, array_min({distances})) - 1) AS segment"
-    rows = [dict(zip(DAY_PARTS, centre), segment=n) for n, centre in enumerate(centres)]
-    columns = "segment int, " + ", ".join(f"{part} double" for part in DAY_PARTS)
-    return shares.selectExpr("*", nearest), literal_rows(shares.sparkSession, rows, columns)
+    return sorted(([float(x) for x in centre] for centre in centres), reverse=True)

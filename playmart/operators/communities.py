@@ -51,13 +51,14 @@ def _move_nodes(graph: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
     """Sweep from one community per node until a sweep gains too little.
 
     A sweep measures the modularity of the labels it starts from while it proposes the next ones.
+    Moves made at the same time can lower it, so the better of the last two labellings is returned.
     """
     snapshots = Snapshots(graph.sparkSession)
     degrees = graph.groupBy(F.expr("src AS node")).agg(F.expr("sum(weight) AS degree"))
-    state = snapshots.save(degrees.selectExpr("*", "node AS proposed"), total="sum(degree)")
+    state = snapshots.save(degrees.selectExpr("*", "node AS proposed", "node AS community"), total="sum(degree)")
     total, reached = float(snapshots.measures["total"] or 1), float("-inf")
     for sweep in count():
-        nodes = state.selectExpr("node", "degree", "proposed AS community")
+        nodes = state.selectExpr("node", "degree", "proposed AS community", "community AS earlier")
         state = snapshots.save(
             _sweep(graph, nodes, total, sweep), modularity="coalesce(sum(contribution), 0)"
         )
@@ -65,7 +66,8 @@ def _move_nodes(graph: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
         if modularity < reached + min_gain:
             break
         reached = modularity
-    return state.select("node", "community"), modularity
+    best = "community" if modularity >= reached else "earlier AS community"
+    return state.selectExpr("node", best), max(modularity, reached)
 
 
 def _sweep(graph: DataFrame, nodes: DataFrame, total: float, sweep: int) -> DataFrame:
@@ -92,7 +94,7 @@ def _sweep(graph: DataFrame, nodes: DataFrame, total: float, sweep: int) -> Data
     contribution = f"(weight - degree / {total}D * volume) / {total}D"
     return (
         weighed.where(f"community = home OR {may_move}")
-        .groupBy("node", "degree", "home")
+        .groupBy("node", "degree", "home", "earlier")
         .agg(
             F.expr(f"max(({gain}, community = home, community)).community AS proposed"),
             F.expr(f"sum(if(community = home, {contribution}, 0)) AS contribution"),
