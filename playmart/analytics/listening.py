@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from playmart.functions.conditions import on_globe
 from playmart.functions.text import platform
 from playmart.functions.times import calendar_parts, week_start
-from playmart.operators.joins import lookup
+from playmart.operators.joins import key_sample, lookup
 from playmart.operators.relational import count_per_key, first_per_key, union_all
+from playmart.operators.sizing import fits_broadcast
 from playmart.session import literal_rows
+from playmart.warehouse import materialize
 
 
 def flatten(
@@ -28,10 +30,12 @@ def flatten(
     artist = first_per_key(artists, "artist_id").selectExpr(
         "artist_id", "name AS artist_name", "location AS artist_location"
     )
-    wide = songplays
-    for dimension in (user, song, artist):
-        key = dimension.columns[0]
-        wide = lookup(wide, dimension, key, spread_by="songplay_id", keys_from=songplays)
+    dimensions = {"user_id": user, "song_id": song, "artist_id": artist}
+    wide, sample = songplays, None
+    if not all(map(fits_broadcast, dimensions.values())):
+        sample = materialize(key_sample(songplays, list(dimensions)))
+    for key, dimension in dimensions.items():
+        wide = lookup(wide, dimension, key, spread_by="songplay_id", keys_from=sample)
     return wide.select(
         "songplay_id",
         "start_time",
@@ -58,6 +62,7 @@ def calendar_totals(songplays: DataFrame) -> DataFrame:
     """Plays, listeners and sessions per day, month and year, and a grand total.
 
     Plays are first summed per day, user and session, so that the roll-up multiplies far fewer rows.
+    A play whose year is beyond a ``smallint`` counts in the grand total alone.
     """
     period = ["year", "month", "day"]
     visits = songplays.groupBy(*calendar_parts("start_time", *period), "user_id", "session_id").agg(
@@ -68,8 +73,10 @@ def calendar_totals(songplays: DataFrame) -> DataFrame:
         F.expr("sum(paid_plays) AS paid_plays"),
         F.expr("count(DISTINCT user_id) AS listeners"),
         F.expr("count(DISTINCT session_id) AS sessions"),
+        F.expr("grouping(year) = 1 AS is_total"),
     )
-    return _with_grand_total(totals, dict.fromkeys(period))
+    named = totals.where("is_total OR year IS NOT NULL").drop("is_total")
+    return _with_grand_total(named, dict.fromkeys(period))
 
 
 def by_level_and_gender(songplays: DataFrame, users: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.conditions import IS_PLAY, IS_SESSION_EVENT
 from playmart.functions.times import HOUR_MS, SECOND_MS, span_start
+from playmart.operators.joins import key_sample, lookup
 from playmart.operators.sequences import with_neighbours
 
 
@@ -66,11 +67,9 @@ def skip_rates(events: DataFrame, skip_ms: int = 30 * SECOND_MS) -> DataFrame:
     instant = ["session_id", "ts"]
     played = events.where(f"{IS_PLAY} AND {IS_SESSION_EVENT}")
     gaps = with_neighbours(played.select(instant).distinct(), ["session_id"], ["ts"], following=["ts"])
+    tracks = played.where("song IS NOT NULL").select(*instant, "song", "artist").distinct()
     return (
-        played.where("song IS NOT NULL")
-        .select(*instant, "song", "artist")
-        .distinct()
-        .join(gaps, instant)
+        lookup(tracks, gaps, instant, "inner", spread_by="song", keys_from=key_sample(played, instant))
         .groupBy("song", "artist")
         .agg(
             F.expr("count(*) AS plays"),

@@ -34,7 +34,8 @@ def refresh_summary(warehouse: Warehouse) -> None:
     The summary remembers the fact's next id. Ids only grow, so that tells the new rows, however
     many upserts came in between, and Parquet's statistics skip the files without any.
     """
-    fact, summary = warehouse.table(SONGPLAYS), warehouse.table(DAILY_PLAYS).create()
+    fact = warehouse.table(SONGPLAYS)
+    summary = warehouse.table(DAILY_PLAYS).create(about=[fact])
     step = Step("next fact id", fact.next_id)
     first_new_id = summary.last_step(step.job)
     if first_new_id is None:
@@ -45,4 +46,4 @@ def refresh_summary(warehouse: Warehouse) -> None:
     days = materialize(new_rows.groupBy(play_date).agg(F.expr("min(start_time) AS instant")))
     around = fact.read_around(days, "instant", DAY_MS).select("*", play_date)
     on_those_days = lookup(around, days, "play_date", "left_semi", spread_by="start_time")
-    summary.upsert(summarise_days(on_those_days).selectExpr("*", "true AS refreshed"), step=step)
+    summary.amend(summarise_days(on_those_days).selectExpr("*", "true AS refreshed"), step=step)

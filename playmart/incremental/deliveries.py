@@ -1,24 +1,32 @@
-"""Applying numbered deliveries of events and songs to a warehouse, in order and exactly once."""
+"""Applying numbered deliveries of events and songs to a warehouse, each exactly once.
+
+Every table records the set of deliveries that it has taken, per job and per source, so a delivery
+that turns up late is never mistaken for one that was applied.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections import Counter
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart.incremental import dimensions
 from playmart.incremental.dimensions import CURRENT_USERS, DELIVERED_SONGS, DELIVERED_TIME
-from playmart.operators.relational import union_all
+from playmart.operators.joins import delete_matching
+from playmart.operators.relational import top_k, union_all
+from playmart.operators.rules import mark_refused
 from playmart.plans.star import songplay_rows
-from playmart.schema import ARTISTS, BATCH_NO, SONGPLAYS, TableSpec
+from playmart.schema import ARTISTS, BATCH_NO, SONGPLAYS, TITLED_SONGPLAYS, TableSpec
 from playmart.session import in_parallel, literal_rows
 from playmart.sources.inputs import Inputs
-from playmart.warehouse import RefusedRows, Step, Warehouse
+from playmart.warehouse import RefusedRows, Step, Table, Warehouse, materialize
 
 log = logging.getLogger(__name__)
 
-DELIVERED_SONGPLAYS = SONGPLAYS.plus(BATCH_NO)
+DELIVERED_SONGPLAYS = TITLED_SONGPLAYS.plus(BATCH_NO)
 FINISHED_DELIVERIES = TableSpec.of(
     "finished_deliveries",
     """batch_no int, user_rows bigint, song_rows bigint, artist_rows bigint, time_rows bigint,
@@ -26,17 +34,39 @@ FINISHED_DELIVERIES = TableSpec.of(
 )
 FAILED_DELIVERIES = TableSpec.of("failed_deliveries", f"batch_no int, {RefusedRows.COLUMNS}")
 
-_STAR = (CURRENT_USERS, DELIVERED_SONGS, ARTISTS, DELIVERED_TIME, DELIVERED_SONGPLAYS)
+_SONGS, _EVENTS, _WHOLE = "delivered songs", "delivered events", "whole deliveries"
+
+# A period is rewritten once it has this many amendments, which bounds the joins of every read.
+_COMPACT_AFTER = 4
+
+
+class _Target(NamedTuple):
+    """A star table, the source that feeds it, and the conditions by which its rows are counted."""
+
+    spec: TableSpec
+    source: str
+    counts: dict[str, str]
+
+
+_TARGETS = (
+    _Target(CURRENT_USERS, _EVENTS, {"user_rows": "true"}),
+    _Target(DELIVERED_SONGS, _SONGS, {"song_rows": "true"}),
+    _Target(ARTISTS, _SONGS, {"artist_rows": "true"}),
+    _Target(DELIVERED_TIME, _EVENTS, {"time_rows": "true"}),
+    _Target(DELIVERED_SONGPLAYS, _EVENTS, {"songplay_rows": "true", "matched_rows": "song_id IS NOT NULL"}),
+)
+
 
+class LateDelivery(ValueError):
+    """A delivery turned up after others that build on it. Nothing was applied."""
 
-def delivery_steps(*batches: DataFrame) -> list[Step]:
-    """One step for each ``batch_no`` in any of `batches`, in ascending order."""
-    numbers = union_all(rows.select("batch_no") for rows in batches).distinct()
-    return sorted(Step("delivery", number) for (number,) in numbers.collect())
 
+def batch_numbers(batches: DataFrame) -> list[int]:
+    return sorted(number for (number,) in batches.select("batch_no").distinct().collect())
 
-def delivered_in(batches: DataFrame, step: Step) -> DataFrame:
-    return batches.where(f"batch_no = {step.number}")
+
+def delivered_in(batches: DataFrame, number: int) -> DataFrame:
+    return batches.where(f"batch_no = {number}")
 
 
 def before_deliveries(rows: DataFrame) -> DataFrame:
@@ -61,18 +91,18 @@ def start_star(
     warehouse: Warehouse, songplays: DataFrame, events: DataFrame, catalogue: DataFrame
 ) -> None:
     """Give the star schema its first content, from an existing fact and staging. Runs only once."""
-    users, songs, artists, time, fact = map(warehouse.table, _STAR)
+    users, songs, artists, time, fact = (warehouse.table(target.spec) for target in _TARGETS)
     events, catalogue = before_deliveries(events), before_deliveries(catalogue)
     instants = before_deliveries(songplays.selectExpr("start_time AS ts"))
     step = Step("first content", 1)
-    writes = [
-        lambda: dimensions.merge_users(users.create(), events, step),
-        lambda: dimensions.merge_songs(songs.create(), catalogue, step),
-        lambda: dimensions.merge_artists(artists.create(), catalogue, step),
-        lambda: dimensions.extend_time(time.create(), instants, step),
-        lambda: fact.start_from(songplays),
-    ]
-    in_parallel(warehouse.spark, lambda write: write(), writes)
+    writes = {
+        users: lambda: dimensions.merge_users(users.create(), events, step),
+        songs: lambda: dimensions.merge_songs(songs.create(), catalogue, step),
+        artists: lambda: dimensions.merge_artists(artists.create(), catalogue, step),
+        time: lambda: dimensions.extend_time(time.create(), instants, step),
+        fact: lambda: fact.start_from(songplays),
+    }
+    in_parallel(warehouse.spark, lambda table: writes[table](), [t for t in writes if not t.has_taken(step)])
 
 
 def apply_deliveries(
@@ -80,52 +110,101 @@ def apply_deliveries(
 ) -> None:
     """Bring all five star tables up to the last delivery, and note their sizes after each one.
 
-    A delivery's plays are looked up in `catalogue` and all songs delivered up to it. Every table
-    remembers the last delivery it took, so after a stop only the missing writes are made.
+    A delivery's plays are looked up in `catalogue` and all songs delivered up to it. Its events may
+    therefore land after its songs, but anything else out of order raises :class:`LateDelivery`. After
+    a stop, only the missing writes are made. Sizes are carried forward from the rows that each write
+    adds and replaces.
     """
-    finished = warehouse.table(FINISHED_DELIVERIES).create()
-    for step in delivery_steps(event_batches, song_batches):
-        if finished.has_taken(step):
-            continue
-        known_songs = union_all([catalogue, song_batches.where(f"batch_no <= {step.number}")])
-        events, new_songs = delivered_in(event_batches, step), delivered_in(song_batches, step)
-        _apply_delivery(warehouse, events, new_songs, known_songs, step)
-        finished.append(_table_sizes(warehouse).withColumn("batch_no", F.lit(step.number)), step=step)
-        log.info("applied delivery %d", step.number)
-
-
-def _apply_delivery(
-    warehouse: Warehouse,
-    events: DataFrame,
-    new_songs: DataFrame,
-    known_songs: DataFrame,
-    step: Step,
-) -> None:
-    users, songs, artists, time, fact = map(warehouse.table, _STAR)
-    writes = [
-        lambda: dimensions.merge_users(users, events, step),
-        lambda: dimensions.merge_songs(songs, new_songs, step),
-        lambda: dimensions.merge_artists(artists, new_songs, step),
-        lambda: dimensions.extend_time(time, events, step),
-        lambda: fact.upsert(songplay_rows(events, known_songs, "batch_no"), step=step),
-    ]
-    in_parallel(warehouse.spark, lambda write: write(), writes)
-
-
-def _table_sizes(warehouse: Warehouse) -> DataFrame:
-    users, songs, artists, time, fact = in_parallel(
-        warehouse.spark, lambda spec: warehouse.table(spec).read(), _STAR
-    )
-    sizes = union_all(
-        [
-            users.selectExpr("count(*) AS user_rows"),
-            songs.selectExpr("count(*) AS song_rows"),
-            artists.selectExpr("count(*) AS artist_rows"),
-            time.selectExpr("count(*) AS time_rows"),
-            fact.selectExpr("count(*) AS songplay_rows", "count(song_id) AS matched_rows"),
-        ]
-    )
-    return sizes.selectExpr(*(f"max({name}) AS {name}" for name in sizes.columns))
+    tables = {warehouse.table(target.spec): target for target in _TARGETS}
+    finished = warehouse.table(FINISHED_DELIVERIES).create(about=tables)
+    arrived = {_SONGS: batch_numbers(song_batches), _EVENTS: batch_numbers(event_batches)}
+    due: dict[int, list[Table]] = {}
+    for number in sorted({*arrived[_SONGS], *arrived[_EVENTS]}):
+        steps = {table: Step(t.source, number) for table, t in tables.items() if number in arrived[t.source]}
+        missing = [table for table, step in steps.items() if not table.has_taken(step)]
+        for table in missing:
+            _check_order(steps[table], tables)
+        if missing or not finished.has_taken(_counted(number, tables)):
+            due[number] = missing
+    if not due:
+        return
+
+    sizes = _known_sizes(finished, tables) or _tally(tables, _all_rows)
+    for number, missing in due.items():
+        known_songs = union_all([catalogue, song_batches.where(f"batch_no <= {number}")])
+        write = _writer(number, delivered_in(event_batches, number), delivered_in(song_batches, number), known_songs)
+        sizes.update(_tally({table: tables[table] for table in missing}, write))
+        note = literal_rows(warehouse.spark, [{**sizes, "batch_no": number}], FINISHED_DELIVERIES.ddl)
+        others = finished.read().where(f"batch_no <> {number}")
+        finished.overwrite(others.union(note).coalesce(1), step=_counted(number, tables))
+        log.info("applied delivery %d", number)
+    in_parallel(warehouse.spark, lambda table: table.compact(_COMPACT_AFTER), tables)
+
+
+def _check_order(step: Step, tables: dict[Table, _Target]) -> None:
+    """Songs come before the events of their number, and both before all greater numbers."""
+    if any(table.has_taken(step) for table in tables):
+        return
+    reached = ((table.last_step(target.source), target.source == _EVENTS) for table, target in tables.items())
+    latest = max((place for place in reached if place[0] is not None), default=None)
+    if latest and (step.number, step.job == _EVENTS) < latest:
+        raise LateDelivery(
+            f"the {step.job} of batch {step.number} came after batch {latest[0]} was applied; "
+            f"deliver them again with a number above {latest[0]}, or reset the star layer"
+        )
+
+
+def _counted(number: int, tables: dict[Table, _Target]) -> Step:
+    """The step of noting a delivery's sizes, which is due again when its second source has come."""
+    sources = {t.source for table, t in tables.items() if table.has_taken(Step(t.source, number))}
+    return Step(f"sizes after {' and '.join(sorted(sources))}", number)
+
+
+def _known_sizes(finished: Table, tables: dict[Table, _Target]) -> Counter | None:
+    """The last noted sizes, unless a table has changed since."""
+    if any(table.last_writer != target.source for table, target in tables.items()):
+        return None
+    number = max(table.last_step(target.source) for table, target in tables.items())
+    if not finished.has_taken(_counted(number, tables)):
+        return None
+    return Counter(top_k(finished.read(), "batch_no", 1).first().asDict())
+
+
+def _writer(
+    number: int, events: DataFrame, new_songs: DataFrame, known_songs: DataFrame
+) -> Callable[[Table], DataFrame]:
+    """A function that writes one delivery to a table, and returns the rows that this changed."""
+    of_events, of_songs = Step(_EVENTS, number), Step(_SONGS, number)
+    writes = {
+        CURRENT_USERS: lambda table: dimensions.merge_users(table, events, of_events),
+        DELIVERED_SONGS: lambda table: dimensions.merge_songs(table, new_songs, of_songs),
+        ARTISTS: lambda table: dimensions.merge_artists(table, new_songs, of_songs),
+        DELIVERED_TIME: lambda table: dimensions.extend_time(table, events, of_events),
+        DELIVERED_SONGPLAYS: lambda table: table.amend(
+            songplay_rows(events, known_songs, "batch_no"), step=of_events
+        ),
+    }
+
+    def write(table: Table) -> DataFrame:
+        writes[table.spec](table)
+        return table.last_change()
+
+    return write
+
+
+def _all_rows(table: Table) -> DataFrame:
+    return table.read().selectExpr("*", "1 AS sign")
+
+
+def _tally(tables: dict[Table, _Target], signed_rows: Callable[[Table], DataFrame]) -> Counter:
+    """Each table's counts over the rows that `signed_rows` gives for it, all tables at once."""
+
+    def count(table: Table) -> dict[str, int]:
+        sums = (f"coalesce(sum(if({c}, sign, 0)), 0) AS {name}" for name, c in tables[table].counts.items())
+        return signed_rows(table).selectExpr(*sums).first().asDict()
+
+    counts = in_parallel(next(iter(tables)).spark, count, tables) if tables else []
+    return Counter({name: size for some in counts for name, size in some.items()})
 
 
 def upsert_whole_deliveries(
@@ -134,17 +213,30 @@ def upsert_whole_deliveries(
     """Upsert each delivery's plays into the fact table, all of them or none.
 
     A delivery with a refused row changes nothing. It is noted in ``failed_deliveries`` with the
-    table and column at fault, and the later deliveries go on.
+    table and column at fault, and the later deliveries go on. One that turns up late leaves alone
+    the keys that later ones wrote, so the order of arrival does not matter.
     """
     fact = warehouse.table(DELIVERED_SONGPLAYS)
-    failed = warehouse.table(FAILED_DELIVERIES).create()
-    for step in delivery_steps(event_batches):
+    failed = warehouse.table(FAILED_DELIVERIES).create(about=[fact])
+    for number in batch_numbers(event_batches):
+        step = Step(_WHOLE, number)
         if fact.has_taken(step) or failed.has_taken(step):
             continue
-        rows = songplay_rows(delivered_in(event_batches, step), catalogue, "batch_no")
+        rows = songplay_rows(delivered_in(event_batches, number), catalogue, "batch_no")
+        if any(last is not None and last > number for last in map(fact.last_step, (_WHOLE, _EVENTS))):
+            rows = _not_superseded(fact, rows, number)
         try:
-            fact.upsert(rows, strict=True, step=step)
+            fact.amend(rows, strict=True, step=step)
         except RefusedRows as failure:
-            log.warning("delivery %d failed: %s", step.number, failure)
-            note = {"batch_no": step.number, **failure.as_row()}
+            log.warning("delivery %d failed: %s", number, failure)
+            note = {"batch_no": number, **failure.as_row()}
             failed.append(literal_rows(warehouse.spark, [note], FAILED_DELIVERIES.ddl), step=step)
+    fact.compact(_COMPACT_AFTER)
+
+
+def _not_superseded(fact: Table, rows: DataFrame, number: int) -> DataFrame:
+    """A late delivery's refused rows, and its sound ones whose key no later delivery has written."""
+    marked = materialize(mark_refused(rows, fact.spec))
+    sound = marked.where("refusal IS NULL")
+    later = fact.read_around(sound, "start_time").where(f"batch_no > {number}")
+    return delete_matching(sound, later, fact.spec.replace_on).union(marked.where("refusal IS NOT NULL"))

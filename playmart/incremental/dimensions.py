@@ -1,6 +1,7 @@
 """Merging one delivery into each dimension.
 
-Every delivery has a ``batch_no`` column, which is null for the staged rows that come first.
+Every delivery has a ``batch_no`` column, which is null for the staged rows that come first. A merge
+writes only the keys that its delivery names.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from playmart.operators.relational import union_all
 from playmart.operators.rules import sound_rows
 from playmart.plans.star import artist_records, song_rows, time_rows
 from playmart.schema import ARTISTS, BATCH_NO, SONGS, TIME, USERS, Field
-from playmart.warehouse import Step, Table
+from playmart.warehouse import Step, Table, materialize
 
 CURRENT_USERS = USERS.plus(Field("last_ts", "bigint"), BATCH_NO)
 DELIVERED_SONGS = SONGS.plus(BATCH_NO)
@@ -28,15 +29,18 @@ def merge_users(table: Table, events: DataFrame, step: Step | None = None) -> No
     greatest values, so the result does not depend on repeats or on the order of the rows.
     """
     seen = events.where("ts IS NOT NULL").selectExpr(*USERS.columns, "ts AS last_ts", "batch_no")
-    newest = "max(struct(last_ts, batch_no, level, last_name, first_name, gender)) AS newest"
-    contenders = union_all([table.read(), sound_rows(seen, CURRENT_USERS)])
-    merged = contenders.groupBy("user_id").agg(F.expr(newest))
-    table.overwrite(merged.select("user_id", "newest.*"), step=step)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        latest = F.expr("max(struct(last_ts, batch_no, level, last_name, first_name, gender)) AS newest")
+        return rows.groupBy("user_id").agg(latest).select("user_id", "newest.*")
+
+    delivered = materialize(newest(sound_rows(seen, CURRENT_USERS)))
+    table.amend(newest(union_all([_stored_for(table, delivered), delivered])), step=step)
 
 
 def merge_songs(table: Table, catalogue: DataFrame, step: Step | None = None) -> None:
     """Replace all rows of each song that is sent again by the delivery's different records of it."""
-    table.upsert(song_rows(catalogue, "batch_no"), step=step)
+    table.amend(song_rows(catalogue, "batch_no"), step=step)
 
 
 def merge_artists(table: Table, catalogue: DataFrame, step: Step | None = None) -> None:
@@ -48,7 +52,7 @@ def merge_artists(table: Table, catalogue: DataFrame, step: Step | None = None)
     position = f"if({on_globe('latitude', 'longitude')}, (latitude, longitude), NULL) AS position"
     usable = ["artist_id", "name", "nullif(location, '') AS location", position]
     attributes = ["name", "location", "position"]
-    votes = (
+    votes = materialize(
         sound_rows(artist_records(catalogue), ARTISTS)
         .selectExpr(*usable)
         .groupingSets([["artist_id", name] for name in attributes], "artist_id", *attributes)
@@ -58,13 +62,20 @@ def merge_artists(table: Table, catalogue: DataFrame, step: Step | None = None)
         F.expr(f"(min((-votes, {name})) FILTER (WHERE {name} IS NOT NULL)).{name} AS {name}")
         for name in attributes
     ]
-    stored = table.read().selectExpr(*usable, "0L AS votes")
+    stored = _stored_for(table, votes).selectExpr(*usable, "0L AS votes")
     merged = union_all([stored, votes]).groupBy("artist_id").agg(*winners)
-    table.overwrite(merged.select("artist_id", "name", "location", "position.*"), step=step)
+    table.amend(merged.select("artist_id", "name", "location", "position.*"), step=step)
 
 
 def extend_time(table: Table, events: DataFrame, step: Step | None = None) -> None:
     """Append the instants that the table lacks. Only the time around the delivery is read."""
     dated = events.where("ts IS NOT NULL")
-    new = unmatched(time_rows(dated, "batch_no"), table.read_around(dated, "ts"), TIME.key)
-    table.append(new, step=step)
+    instants = dated.selectExpr("ts AS start_time").distinct()
+    known = table.read_around(dated, "ts").join(instants, "start_time", "left_semi")
+    table.append(unmatched(time_rows(dated, "batch_no"), known, TIME.key), step=step)
+
+
+def _stored_for(table: Table, delivered: DataFrame) -> DataFrame:
+    """The table's rows for the keys of a delivery."""
+    key = list(table.spec.key)
+    return table.read().join(delivered.select(key), key, "left_semi")

@@ -10,7 +10,7 @@ from playmart.operators.relational import union_all
 from playmart.operators.rules import sound_rows
 from playmart.plans.star import plays, songplay_rows
 from playmart.schema import SONGPLAYS
-from playmart.warehouse.table import storage_period
+from playmart.warehouse.periods import storage_period
 
 
 def preview_upsert(songplays: DataFrame, events: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def preview_upsert(songplays: DataFrame, events: DataFrame, catalogue: DataFrame
     A key is the same if both sides hold equal rows equally often, ids apart. The two sides are
     counted together in one aggregate, so no key's rows are ever gathered or paired up.
     """
-    batch = sound_rows(songplay_rows(events, catalogue), SONGPLAYS)
+    batch = sound_rows(songplay_rows(events, catalogue).drop("song"), SONGPLAYS)
     period = storage_period("start_time").alias("period")
     # Period numbers have a fixed range of under two thousand.
     touched_periods = F.broadcast(plays(events).select(period).distinct())

@@ -10,10 +10,10 @@ from playmart.incremental import deliveries, dimensions
 from playmart.incremental.daily_plays import DAILY_PLAYS, refresh_summary
 from playmart.incremental.history import level_periods
 from playmart.incremental.preview import preview_upsert
-from playmart.incremental.rematch import TITLED_SONGPLAYS, rematch
+from playmart.incremental.rematch import rematch
 from playmart.operators.relational import union_all
 from playmart.plans.star import songplay_rows
-from playmart.schema import ARTISTS, SONGPLAYS, TableSpec
+from playmart.schema import ARTISTS, SONGPLAYS, TITLED_SONGPLAYS, TableSpec
 from playmart.sources.inputs import Inputs
 from playmart.warehouse import Step, Table, Warehouse
 
@@ -49,8 +49,8 @@ def _merged(
 ) -> DataFrame:
     table = Warehouse.scratch(staged.sparkSession).table(spec).create()
     merge(table, deliveries.before_deliveries(staged), None)
-    for step in deliveries.delivery_steps(batches):
-        merge(table, deliveries.delivered_in(batches, step), step)
+    for number in deliveries.batch_numbers(batches):
+        merge(table, deliveries.delivered_in(batches, number), Step("delivery", number))
     return table.read()
 
 
@@ -92,11 +92,12 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rematch_late_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged plays, match them with the songs delivered later, and return the new rows."""
-    inputs = Inputs(spark, data_dir)
-    fact = Warehouse.scratch(spark).table(TITLED_SONGPLAYS).create()
-    fact.append(songplay_rows(inputs["staging_events"], inputs["staging_songs"], "song"))
-    rematch(fact, inputs["staging_songs"], inputs["song_batches"])
-    return fact.read().where("batch_no IS NOT NULL").drop("songplay_id", "song")
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    fact = warehouse.table(TITLED_SONGPLAYS).create()
+    fact.append(songplay_rows(inputs["staging_events"], inputs["staging_songs"]))
+    rematch(warehouse, inputs["staging_songs"], inputs["song_batches"])
+    matched_late = fact.read().where("matched_in IS NOT NULL")
+    return matched_late.selectExpr(*SONGPLAYS.columns[1:], "matched_in AS batch_no")
 
 
 def refresh_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:

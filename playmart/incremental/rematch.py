@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playmart.operators.joins import lookup
 from playmart.operators.rules import sound_rows
-from playmart.schema import BATCH_NO, SONGPLAYS, Field
-from playmart.warehouse import Table, materialize
+from playmart.schema import BATCH_NO, SONGPLAYS, TITLED_SONGPLAYS, Field
+from playmart.warehouse import Warehouse, materialize
 
-# A fact table can only be matched again if it keeps the title that was played.
-TITLED_SONGPLAYS = SONGPLAYS.plus(Field("song", "string"), BATCH_NO)
+# A row that was matched late has the number of the song delivery that it was ``matched_in``.
+REMATCHED_SONGPLAYS = TITLED_SONGPLAYS.plus(BATCH_NO, Field("matched_in", "int"))
 
 
 def late_entries(catalogue: DataFrame, song_batches: DataFrame) -> DataFrame:
@@ -20,28 +21,30 @@ def late_entries(catalogue: DataFrame, song_batches: DataFrame) -> DataFrame:
         sound_rows(song_batches, SONGPLAYS)
         .dropna(subset=["title", "song_id", "artist_id"])
         .groupBy("title", "song_id", "artist_id")
-        .agg(F.expr("min(batch_no) AS batch_no"))
+        .agg(F.expr("min(batch_no) AS matched_in"))
     )
     return lookup(entries, catalogue.select("title").distinct(), "title", "left_anti", spread_by="song_id")
 
 
-def rematch(fact: Table, catalogue: DataFrame, song_batches: DataFrame) -> None:
+def rematch(warehouse: Warehouse, catalogue: DataFrame, song_batches: DataFrame) -> None:
     """Replace each play that found no title in `catalogue` by one row per entry delivered since.
 
     An upsert replaces whole keys, so the other rows under such a play's key are written again with
     their ids. Matched rows wait no longer, and a second run changes nothing.
     """
     entries = materialize(late_entries(catalogue, song_batches)).selectExpr(
-        "title AS awaited", "struct(song_id, artist_id, batch_no) AS entry"
+        "title AS awaited", "struct(song_id, artist_id, matched_in) AS entry"
     )
-    rows = fact.read().selectExpr("*", "if(song_id IS NULL, song, NULL) AS awaited")
+    fact = warehouse.table(REMATCHED_SONGPLAYS)
+    stored = fact.read().to(StructType.fromDDL(fact.spec.ddl))
+    rows = stored.selectExpr("*", "if(song_id IS NULL, song, NULL) AS awaited")
     key = fact.spec.replace_on
     found = lookup(rows, entries.select("awaited").distinct(), "awaited", "left_semi", spread_by="start_time")
     affected = materialize(lookup(rows, found.select(*key).distinct(), key, "left_semi"))
     changes = {
         name: F.expr(f"coalesce(entry.{name}, {name})")
-        for name in ("song_id", "artist_id", "batch_no")
+        for name in ("song_id", "artist_id", "matched_in")
     }
     changes["songplay_id"] = F.expr("if(entry IS NULL, songplay_id, NULL)")
     matched = lookup(affected, entries, "awaited", spread_by="start_time", fans_out=True)
-    fact.upsert(matched.withColumns(changes))
+    fact.amend(matched.withColumns(changes))

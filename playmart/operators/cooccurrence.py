@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.operators.joins import key_sample, lookup
 from playmart.operators.relational import count_per_key, top_k_per_key
 from playmart.session import shuffle_partitions
 from playmart.warehouse import materialize
@@ -40,11 +40,14 @@ def frequent_pairs(memberships: DataFrame, min_shared: int, tile: int = 256) ->
     entered = lookup(ranked, items, "item", "inner", spread_by="basket").where("rank <= last_entered")
     pairs = _meetings(materialize(entered), min_shared, tile)
 
-    for n in range(1, min_shared):
-        also_there = members.selectExpr(f"basket AS out_{n}", "item AS partner", f"1 AS there_{n}")
-        pairs = pairs.join(also_there, [f"out_{n}", "partner"], "left")
-        pairs = pairs.withColumn("shared", F.expr(f"shared + coalesce(there_{n}, 0)"))
-    return pairs.where(f"shared >= {min_shared}").selectExpr(
+    # The smallest basket is probed first, since it rules out most of the pairs that need them all.
+    for n in reversed(range(1, min_shared)):
+        key, pairs = [f"out_{n}", "partner"], materialize(pairs)
+        also_there = members.selectExpr(f"basket AS out_{n}", "item AS partner", "1 AS there")
+        probed = lookup(pairs, also_there, key, spread_by="item", keys_from=key_sample(pairs, key))
+        counted = probed.withColumn("shared", F.expr("shared + coalesce(there, 0)")).drop("there", key[0])
+        pairs = counted.where(f"shared + {n - 1} >= {min_shared}")
+    return pairs.selectExpr(
         "least(item, partner) AS item_a",
         "greatest(item, partner) AS item_b",
         "shared",

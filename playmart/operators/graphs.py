@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import ROWS_PER_LANE, lookup
+from playmart.operators.joins import lane_rows, lookup
 from playmart.operators.relational import assign_identity, union_all
 from playmart.warehouse import Snapshots, materialize
 
@@ -110,7 +110,7 @@ def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> tuple[DataFram
     A hub's edges are dealt into lanes, so that they do not all meet its score in one task.
     """
     outflow = edges.groupBy(F.expr("src AS node")).agg(
-        F.expr("sum(weight) AS outflow"), F.expr(f"ceil(count(*) / {ROWS_PER_LANE}) AS lanes")
+        F.expr("sum(weight) AS outflow"), F.expr(f"ceil(count(*) / {lane_rows(edges.sparkSession)}) AS lanes")
     )
     numbered = materialize(assign_identity(nodes.join(outflow, "node", "left"), "id"))
     leaving = lookup(edges, numbered.withColumnRenamed("node", "src"), "src", spread_by="dst")

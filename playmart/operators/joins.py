@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.relational import top_k, union_all
 from playmart.operators.sizing import fits_broadcast
 from playmart.session import shuffle_partitions
 
+# The joined rows of one key above which it is spread, unless the session has this setting.
 ROWS_PER_LANE = 20_000
+ROWS_PER_LANE_SETTING = "spark.playmart.rowsPerLane"
+
+_SAMPLED_PER_LANE = 200
 
 # Bounds the broadcast list of hot keys. Any other key has under a thousandth of the work.
 HOT_KEYS = 1000
@@ -34,8 +38,9 @@ def lookup(
     cannot split a join whose right side is an aggregate on the join key, as most lookups' is.
 
     Args:
-        spread_by: A column of `left` that varies within a key and so helps to spread it.
-        keys_from: Where to count the keys, if `left` is costly and derived from a plain table.
+        spread_by: Columns of `left` that vary within a key and so help to spread it.
+        keys_from: Where to count the keys, if `left` is costly and derived from a plain table, or a
+            :func:`key_sample` of it.
         fans_out: Whether `right` too can have any number of rows per key, and must be counted.
     """
     allowed = ("inner", "left") if fans_out else ("inner", "left", "left_semi", "left_anti")
@@ -44,10 +49,24 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), keys, how)
-    hot = hot_keys(left if keys_from is None else keys_from, right if fans_out else None, keys)
+    counted = left if keys_from is None else keys_from
+    hot = hot_keys(counted, right if fans_out else None, keys, lane_rows(left.sparkSession))
+    if "_weight" in counted.columns:
+        # Any list will do as long as both sides use the same, and a second draw could differ.
+        hot = left.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
     return salted_join(left, right, keys, how, hot, spread_by)
 
 
+def lane_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_LANE_SETTING, str(ROWS_PER_LANE)))
+
+
+def key_sample(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Enough of the rows' keys to tell the hot ones, where counting all would shuffle most rows."""
+    share = min(_SAMPLED_PER_LANE / lane_rows(rows.sparkSession), 1.0)
+    return rows.select(*keys).sample(share, seed=0).withColumn("_weight", F.lit(1 / share))
+
+
 def hot_keys(
     left: DataFrame, right: DataFrame | None, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:
@@ -56,12 +75,13 @@ def hot_keys(
     Each has the number of ``_lanes`` for its left rows and of ``_shards`` for its right rows. Many
     matches call for more lanes, but only by their square root, as each lane gets a copy of them.
     """
-    sides = [left.selectExpr(*keys, "true AS _is_left")]
+    weight = "_weight" if "_weight" in left.columns else "1"
+    sides = [left.selectExpr(*keys, f"{weight} AS _left", "0 AS _right")]
     if right is not None:
-        sides.append(right.dropna(subset=keys).selectExpr(*keys, "false AS _is_left"))
+        sides.append(right.dropna(subset=keys).selectExpr(*keys, "0 AS _left", "1 AS _right"))
     sizes = union_all(sides).groupBy(*keys).agg(
-        F.expr("greatest(count_if(_is_left), 1) AS _left"),
-        F.expr("greatest(count_if(NOT _is_left), 1) AS _right"),
+        F.expr("greatest(sum(_left), 1) AS _left"),
+        F.expr("greatest(sum(_right), 1) AS _right"),
     )
     heavy = sizes.selectExpr("*", "double(_left) * _right AS _work").where(f"_work > {rows_per_lane}")
     # Lanes are hashed to partitions, so it takes several per partition to fill those evenly.
@@ -117,16 +137,16 @@ def delete_matching(
 ) -> DataFrame:
     """The rows of `target` whose key is not in `batch`. A key with a null matches nothing.
 
-    With `version`, a column of both sides, a batch row removes only rows of a smaller version.
+    With `version`, a column of both sides, a batch row removes only rows of a smaller or null version.
     Copies in the batch collapse before the join.
     """
+    spreading = dict(spread_by=", ".join(target.columns), keys_from=key_sample(target, keys))
     if version is None:
-        return lookup(target, batch.select(*keys).distinct(), keys, "left_anti").select(target.columns)
-    # Both sides are shuffled just for this join, which lets adaptive execution split a hot key.
-    deletions = batch.select(*keys, version).distinct().alias("batch")
-    same_key = " AND ".join(f"target.{key} = batch.{key}" for key in keys)
-    is_replaced = F.expr(f"{same_key} AND target.{version} < batch.{version}")
-    return target.alias("target").join(deletions, is_replaced, "left_anti")
+        kept = lookup(target, batch.select(*keys).distinct(), keys, "left_anti", **spreading)
+    else:
+        newest = batch.groupBy(*keys).agg(F.max(version).alias("_newest"))
+        kept = lookup(target, newest, keys, **spreading).where(f"_newest IS NULL OR {version} >= _newest")
+    return kept.select(target.columns)
 
 
 def unmatched(aggregated: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

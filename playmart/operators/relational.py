@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANKING_LANES = 1024
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
@@ -48,23 +46,6 @@ def most_common(rows: DataFrame, key: str, column: str) -> DataFrame:
     return counts.groupBy(key).agg(F.expr(f"min((-n, {column})).{column} AS {column}"))
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """All rows at their key's greatest `order` value. Rows with a null in either are left out.
-
-    Each scan task passes on only its own latest rows of a key, into one of several lanes. The lanes'
-    winners are then checked against the key's maximum. So few rows are shuffled, and no task ranks a
-    whole key, not even one whose latest row has countless copies.
-    """
-    in_lane = f"PARTITION BY {', '.join(keys)}, _lane ORDER BY {order} DESC"
-    winners = (
-        rows.dropna(subset=[*keys, order])
-        .selectExpr("*", f"spark_partition_id() % {_RANKING_LANES} AS _lane")
-        .selectExpr("*", f"rank() OVER ({in_lane}) AS _rank")
-        .where("_rank = 1")
-    )
-    return winners.join(max_per_key(rows, keys, order), [*keys, order], "left_semi").select(rows.columns)
-
-
 def top_k(rows: DataFrame, by: str, k: int = 5, tie_break: Sequence[str] = ()) -> DataFrame:
     """The `k` rows with the greatest `by`. Ties go to the smallest `tie_break`, nulls last."""
     return rows.orderBy(F.desc(by), *map(F.asc_nulls_last, tie_break)).limit(k)

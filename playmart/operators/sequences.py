@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.times import MINUTE_MS, span_number
-from playmart.operators.relational import union_all
+from playmart.operators.joins import key_sample, lookup
+from playmart.operators.relational import max_per_key, union_all
 from playmart.warehouse import materialize
 
 _SPAN_MS = 5 * MINUTE_MS
+_RANKING_LANES = 64
 
 
 def _over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:
@@ -25,6 +27,24 @@ def _over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> st
     return f"OVER ({partition_by} ORDER BY {', '.join(order)} {frame})"
 
 
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """All rows at their key's greatest `order` value. Rows with a null in either are left out.
+
+    In the only scan, each task passes on just its own latest rows of a key, into one of several
+    lanes. The lanes' winners are then checked against the greatest among them. So few rows are
+    shuffled, and no task ranks a whole key, not even one whose latest row has countless copies.
+    """
+    latest, in_lane = [*keys, order], _over([*keys, "_lane"], [f"{order} DESC"])
+    winners = materialize(
+        rows.dropna(subset=latest)
+        .selectExpr("*", f"spark_partition_id() % {_RANKING_LANES} AS _lane")
+        .selectExpr("*", f"rank() {in_lane} AS _rank")
+        .where("_rank = 1")
+    )
+    greatest, sample = max_per_key(winners, keys, order), key_sample(winners, latest)
+    return lookup(winners, greatest, latest, "left_semi", spread_by="_lane", keys_from=sample).select(rows.columns)
+
+
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],

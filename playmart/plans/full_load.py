@@ -12,7 +12,7 @@ from playmart.plans.staging import load_by_name, load_mapped
 from playmart.plans.star import build_star
 from playmart.schema import ALL_TABLES, STAGING_EVENTS, STAGING_LAYER, STAR_LAYER, TableSpec
 from playmart.session import in_parallel
-from playmart.sources.lines import read_lines
+from playmart.sources.lines import read_lines, read_small_files
 from playmart.sources.mapping import check_mapping, event_paths
 from playmart.warehouse import Step, Warehouse
 
@@ -28,6 +28,7 @@ def run_load(spark: SparkSession, config: Config) -> DataFrame:
     sheet = run_reports(warehouse)
     if config.drop_after:
         warehouse.drop_tables()
+        warehouse.purge()
     return sheet
 
 
@@ -57,7 +58,7 @@ def fill_tables(warehouse: Warehouse, config: Config, until: str = ALL_TABLES[-1
         if spec is STAGING_EVENTS:
             load_mapped(table, read_lines(warehouse.spark, event_source), paths, **options)
         else:
-            load_by_name(table, read_lines(warehouse.spark, song_source), **options)
+            load_by_name(table, read_small_files(warehouse.spark, song_source), **options)
 
     in_parallel(warehouse.spark, stage, [spec for spec in due if spec in STAGING_LAYER])
     if star_tables := [spec for spec in due if spec in STAR_LAYER]:

@@ -24,6 +24,8 @@ from playmart.schema import (
     STAGING_SONGS,
     STAR_LAYER,
     TIME,
+    TITLED_SONGPLAYS,
+    TRACED_EVENTS,
     USERS,
     TableSpec,
 )
@@ -31,6 +33,7 @@ from playmart.session import in_parallel, literal_rows
 from playmart.sources.inputs import Inputs
 from playmart.sources.lines import read_lines
 from playmart.sources.mapping import event_paths, paths_by_name
+from playmart.sources.records import parse_lines
 from playmart.warehouse import RefusedRows, Warehouse
 from playmart.warehouse.scratch import scratch_path
 
@@ -108,6 +111,19 @@ def load_files_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table(staging.FILE_LOADS).read()
 
 
+def replay_refused_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the event lines, then replay the refused ones twice with the location read from an object."""
+    warehouse, paths = Warehouse.scratch(spark), event_paths(spark)
+    table = warehouse.table(TRACED_EVENTS).create()
+    table.append(parse_lines(Inputs(spark, data_dir)["event_lines"], STAGING_EVENTS, paths))
+    paths[STAGING_EVENTS.columns.index("location")] += "['town']"
+    staging.replay_refused(warehouse, paths)
+    staging.replay_refused(warehouse, paths)
+    staged = table.read().selectExpr("*", "if(replayed, 'replayed', 'loaded') AS outcome")
+    lines = union_all([staged, table.refused().selectExpr("refusal.*", "'refused' AS outcome")])
+    return lines.select("file_path", "line_no", "outcome", "reason", "column_name", *STAGING_EVENTS.columns)
+
+
 def build_star_schema(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Turn the staging tables into the five star tables, and account for every row."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
@@ -145,7 +161,7 @@ def fact_songplays(spark: SparkSession, data_dir: str, strict: bool = False) ->
     """Append the staged plays to an empty fact table, with ids looked up by title."""
     inputs = Inputs(spark, data_dir)
     rows = star.songplay_rows(inputs["staging_events"], inputs["staging_songs"])
-    return _appended(SONGPLAYS, rows, strict)
+    return _appended(TITLED_SONGPLAYS, rows, strict).select(SONGPLAYS.columns)
 
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,30 +199,23 @@ def strict_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.join(warehouse.inventory(STAR_LAYER).drop("column_names"), "table_name")
 
 
-def _copy_of_inputs(spark: SparkSession, data_dir: str) -> Warehouse:
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    sources = {spec: spec.name for spec in STAGING_LAYER} | {SONGPLAYS: "stored_songplays"}
-    in_parallel(spark, lambda spec: warehouse.table(spec).start_from(inputs[sources[spec]]), sources)
-    return warehouse
-
-
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the tables that a warehouse with only staging and the fact lacks, and list all."""
-    warehouse = _copy_of_inputs(spark, data_dir)
+    warehouse = Inputs(spark, data_dir).copy_to(Warehouse.scratch(spark))
     warehouse.create_tables()
     return warehouse.inventory()
 
 
 def drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the star layer of a warehouse with only staging and the fact, and list what is left."""
-    warehouse = _copy_of_inputs(spark, data_dir)
+    warehouse = Inputs(spark, data_dir).copy_to(Warehouse.scratch(spark))
     warehouse.drop_tables(STAR_LAYER)
     return warehouse.inventory()
 
 
 def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """List a warehouse's tables after creating them, dropping staging twice, and a full reset."""
-    warehouse = _copy_of_inputs(spark, data_dir)
+    warehouse = Inputs(spark, data_dir).copy_to(Warehouse.scratch(spark))
 
     def after(phase: str) -> DataFrame:
         return warehouse.inventory().selectExpr(f"'{phase}' AS phase", "*")

@@ -22,6 +22,17 @@ LOAD_FILES_STRICT = f"""
            refused_lines = 0 AS loaded, if(loaded, count(p.line), 0) AS rows_loaded
     FROM event_lines LEFT JOIN ({PARSED_EVENTS}) p USING (file_path, line_no) GROUP BY 1"""
 
+_TOWN_KEYS = EVENT_KEYS | {"location": ("location.town", "VARCHAR", 200)}
+REPLAY_REFUSED_LINES = f"""
+    WITH first_load AS ({PARSED_EVENTS}),
+         quarantine AS (SELECT file_path, line_no, line FROM first_load WHERE reason IS NOT NULL),
+         replay AS ({parsed_lines("quarantine", _TOWN_KEYS)})
+    SELECT file_path, line_no, outcome, reason, column_name, {", ".join(EVENT_KEYS)} FROM (
+        SELECT *, 'loaded' AS outcome FROM first_load WHERE reason IS NULL
+        UNION ALL SELECT *, 'replayed' FROM replay WHERE reason IS NULL
+        UNION ALL BY NAME SELECT file_path, line_no, reason, column_name, 'refused' AS outcome
+        FROM replay WHERE reason IS NOT NULL)"""
+
 # Per star table and checked column: whether it is required, and its width in bytes.
 RULES = {
     "users": {
@@ -85,8 +96,7 @@ def play_rows(events: str, songs: str, also: str = "") -> str:
 def _credits(songs: str) -> str:
     return f"""
         FROM (SELECT artist_id, artist_name, artist_location, artist_latitude, artist_longitude
-              FROM {songs}) credits(artist_id, name, location, latitude, longitude)
-        WHERE artist_id IS NOT NULL"""
+              FROM {songs}) credits(artist_id, name, location, latitude, longitude)"""
 
 
 def _derived(events: str, songs: str) -> dict[str, str]:
@@ -97,7 +107,7 @@ def _derived(events: str, songs: str) -> dict[str, str]:
         "songs": f"""
             SELECT song_id, title, artist_id, year, duration FROM {songs}
             GROUP BY ALL HAVING count(song_id) > 0""",
-        "artists": f"SELECT DISTINCT * {_credits(songs)}",
+        "artists": f"SELECT DISTINCT * {_credits(songs)} WHERE artist_id IS NOT NULL",
         "time": f"SELECT ts AS start_time, {calendar('ts')} FROM {events} GROUP BY ts",
         "songplays": play_rows(events, songs),
     }

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
-from playmart.operators.relational import count_per_key
-from playmart.schema import STAGING_EVENTS, TRACED_EVENTS, TableSpec
+from playmart.operators.joins import delete_matching, lookup
+from playmart.operators.relational import count_per_key, union_all
+from playmart.schema import STAGING_EVENTS, TRACED_EVENTS, Field, TableSpec
 from playmart.sources.lines import number_lines
 from playmart.sources.mapping import paths_by_name
 from playmart.sources.records import parse_lines
@@ -23,7 +23,9 @@ FILE_LOADS = TableSpec.of(
     "file_loads",
     """file_path string, line_count bigint, blank_lines bigint, refused_lines bigint,
        first_refused bigint, loaded boolean, rows_loaded bigint""",
+    replace_on=("file_path",),
 )
+REPLAYED_EVENTS = TRACED_EVENTS.plus(Field("replayed", "boolean"))
 
 
 def load_mapped(
@@ -67,14 +69,16 @@ def refused_lines(lines: DataFrame, spec: TableSpec, paths: Sequence[str]) -> Da
 def load_whole_files(warehouse: Warehouse, lines: DataFrame, paths: Sequence[str]) -> None:
     """Load each event file all or nothing, and add every file's outcome to ``file_loads``.
 
-    All files share one parse and one write, so the cost does not depend on their number. If the
-    job stops between its two writes, running it again on the same lines only adds the outcomes.
+    All files share one parse and one write, so the cost does not depend on their number. Files that
+    were loaded before are skipped, and those that failed are tried again, so the job can be run again
+    at any time, also after a stop between its two writes.
     """
     staging = warehouse.table(TRACED_EVENTS).create()
-    file_loads = warehouse.table(FILE_LOADS).create()
+    file_loads = warehouse.table(FILE_LOADS).create(about=[staging])
     step = Step("whole files", (file_loads.last_step("whole files") or 0) + 1)
 
-    parsed = materialize(parse_lines(number_lines(lines), STAGING_EVENTS, paths))
+    lines = number_lines(lines, without=file_loads.read().where("loaded"))
+    parsed = materialize(parse_lines(lines, STAGING_EVENTS, paths))
     verdicts = parsed.groupBy("file_path").agg(
         F.expr("count(*) AS records"),
         F.expr("count(refusal.reason) AS refused_lines"),
@@ -93,5 +97,22 @@ def load_whole_files(warehouse: Warehouse, lines: DataFrame, paths: Sequence[str
     )
     failed = outcomes.where("NOT loaded").select("file_path")
     sound = lookup(parsed, failed, "file_path", "left_anti", spread_by="line_no")
-    _timed_append(staging, sound, strict=True, step=step)
-    file_loads.append(outcomes, step=step)
+    if staging.has_taken(step):
+        # The last run staged its files, but stopped before it could note which they were.
+        _timed_append(staging, delete_matching(sound, staging.read(), ["file_path"]), strict=True, step=None)
+    else:
+        _timed_append(staging, sound, strict=True, step=step)
+    file_loads.upsert(outcomes, step=step)
+
+
+def replay_refused(warehouse: Warehouse, paths: Sequence[str]) -> None:
+    """Load the event lines that staging has set aside again, through a corrected mapping.
+
+    Lines that are accepted now are appended and marked ``replayed``. The others stay set aside, with
+    their latest reason. Both happen in one commit, so a stop neither loses nor doubles a line.
+    """
+    staging = warehouse.table(REPLAYED_EVENTS)
+    refused = staging.refused()
+    lines = refused.where("refusal.line IS NOT NULL").select("refusal.file_path", "refusal.line_no", "refusal.line")
+    retried = parse_lines(lines, STAGING_EVENTS, paths).withColumn("replayed", F.lit(True))
+    staging.retry_refused(union_all([retried, refused.where("refusal.line IS NULL")]))

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from playmart.functions.conditions import IS_PLAY
 from playmart.functions.times import calendar_parts
 from playmart.operators.joins import lookup
-from playmart.operators.relational import latest_per_key, union_all
+from playmart.operators.relational import union_all
 from playmart.operators.rules import sound_rows
-from playmart.schema import ARTISTS, SONGPLAYS, SONGS, STAR_LAYER, TIME, USERS, TableSpec
+from playmart.operators.sequences import latest_per_key
+from playmart.schema import ARTISTS, SONGPLAYS, SONGS, STAR_LAYER, TIME, TITLED_SONGPLAYS, USERS, TableSpec
 from playmart.session import in_parallel
 from playmart.warehouse import Step, Warehouse
 
@@ -33,14 +34,14 @@ def song_rows(catalogue: DataFrame, *also: str) -> DataFrame:
 
 
 def artist_records(catalogue: DataFrame) -> DataFrame:
-    """The artist of every catalogue record that has one, under the dimension's column names."""
+    """The artist of every catalogue record, under the dimension's column names."""
     described_by = [f"artist_{column} AS {column}" for column in ARTISTS.columns[1:]]
-    return catalogue.where("artist_id IS NOT NULL").selectExpr("artist_id", *described_by)
+    return catalogue.selectExpr("artist_id", *described_by)
 
 
 def artist_rows(catalogue: DataFrame) -> DataFrame:
     """The different descriptions of each artist. Two names or places make two rows."""
-    return artist_records(catalogue).distinct()
+    return artist_records(catalogue).where("artist_id IS NOT NULL").distinct()
 
 
 def time_rows(events: DataFrame, *also: str) -> DataFrame:
@@ -58,11 +59,11 @@ def songplay_rows(events: DataFrame, catalogue: DataFrame, *also: str) -> DataFr
     """Each play once per catalogue record with exactly its title, or once with null ids.
 
     The title is the only link between the two sources, so shared titles and repeated records
-    multiply plays.
+    multiply plays. A row without a song id keeps the title, in ``song``.
     """
     titles = catalogue.selectExpr("title AS song", "song_id", "artist_id")
     matched = lookup(plays(events), titles, "song", spread_by="start_time", fans_out=True)
-    return matched.select(*SONGPLAYS.columns[1:], *also)
+    return matched.selectExpr(*SONGPLAYS.columns[1:], "if(song_id IS NULL, song, NULL) AS song", *also)
 
 
 def derive(spec: TableSpec, events: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -107,12 +108,11 @@ def build_star(
     """
 
     def fill(spec: TableSpec) -> None:
-        table, rows = warehouse.table(spec).create(), derive(spec, events, catalogue)
+        rows = derive(spec, events, catalogue)
         if spec.name == SONGPLAYS.name:
-            table.upsert(rows, strict=strict, step=step)
-            table.compact()
+            warehouse.table(TITLED_SONGPLAYS).create().upsert(rows, strict=strict, step=step)
         else:
-            table.append(rows, strict=strict, step=step)
+            warehouse.table(spec).create().append(rows, strict=strict, step=step)
 
     in_parallel(warehouse.spark, fill, tables)
 

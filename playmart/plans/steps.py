@@ -12,6 +12,7 @@ from playmart.functions.times import calendar_parts, epoch_ms_to_timestamp
 from playmart.operators import relational
 from playmart.operators.joins import delete_matching
 from playmart.operators.rules import sound_rows
+from playmart.operators.sequences import latest_per_key
 from playmart.plans import reports, star
 from playmart.schema import SONGPLAYS, SONGS
 from playmart.sources.inputs import Inputs
@@ -45,7 +46,7 @@ def last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole events that the user dimension is taken from, ties included."""
-    return relational.latest_per_key(Inputs(spark, data_dir)["staging_events"], ["user_id"], "ts")
+    return latest_per_key(Inputs(spark, data_dir)["staging_events"], ["user_id"], "ts")
 
 
 def event_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def event_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def looked_up_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged plays after the title lookup, before any is refused."""
     inputs = Inputs(spark, data_dir)
-    return star.songplay_rows(inputs["staging_events"], inputs["staging_songs"])
+    return star.songplay_rows(inputs["staging_events"], inputs["staging_songs"]).drop("song")
 
 
 def surviving_songplays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,6 +134,7 @@ USERS = TableSpec(
         Field("level", "string", 10, required=True),
     ),
     key=("user_id",),
+    replace_on=("user_id",),
 )
 
 SONGS = TableSpec(
@@ -159,6 +160,7 @@ ARTISTS = TableSpec(
         Field("longitude", "double"),
     ),
     key=("artist_id",),
+    replace_on=("artist_id",),
 )
 
 TIME = TableSpec(
@@ -184,5 +186,8 @@ LAYERS = {"staging": STAGING_LAYER, "star": STAR_LAYER, "all": ALL_TABLES}
 # The number of the delivery that wrote a row; null for rows from before the first delivery.
 BATCH_NO = Field("batch_no", "int")
 
+# The fact as loads write it. A play that found no song keeps its title, to be matched again later.
+TITLED_SONGPLAYS = SONGPLAYS.plus(Field("song", "string"))
+
 # Staged events that remember the line they came from.
 TRACED_EVENTS = STAGING_EVENTS.plus(Field("file_path", "string"), Field("line_no", "bigint"))

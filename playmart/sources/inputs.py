@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
+from playmart.session import in_parallel
 from playmart.warehouse import Warehouse
 from playmart.warehouse.files import Files
 
@@ -56,6 +57,12 @@ class Inputs:
                 raise
             return loaded.read().to(StructType.fromDDL(INPUT_TABLES[table]))
 
+    def copy_to(self, warehouse: Warehouse) -> Warehouse:
+        """Give a warehouse unchecked copies of the two staging tables and the stored fact."""
+        sources = {STAGING_EVENTS: "staging_events", STAGING_SONGS: "staging_songs", SONGPLAYS: "stored_songplays"}
+        in_parallel(self.spark, lambda spec: warehouse.table(spec).start_from(self[sources[spec]]), sources)
+        return warehouse
+
     def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of its files, including files that are added later."""
         reader = self.spark.readStream.schema(INPUT_TABLES[table])

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.operators.joins import delete_matching, lookup
+from playmart.sources import store
 from playmart.sources.inputs import LINE_COLUMNS
 from playmart.warehouse import materialize
 from playmart.warehouse.files import Files
@@ -21,11 +22,29 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     skipped. Line numbers cost a second pass, so they are null until :func:`number_lines` is used.
     A location that ends in ``.parquet`` is an archive that has the three columns already.
     """
-    if location.rstrip("/").endswith(".parquet"):
+    if _is_archive(location):
         return spark.read.schema(LINE_COLUMNS).parquet(location)
     return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(location), location)
 
 
+def read_small_files(spark: SparkSession, location: str) -> DataFrame:
+    """:func:`read_lines` for countless small files, which the executors both list and read.
+
+    No process then holds the list of files. Storage that only Spark can reach is left to its reader.
+    """
+    if _is_archive(location) or not store.is_reachable_folder(location):
+        return read_lines(spark, location)
+    objects = store.list_objects(spark, location)
+    files = objects.where("size_bytes > 0 AND NOT object_key RLIKE '(^|/)[_.]|/$'")
+    lines = store.fetch_lines(files.selectExpr("object_key AS path"), location)
+    folder_name = location.rstrip("/").rpartition("/")[2]
+    return lines.withColumn("file_path", F.concat(F.lit(f"{folder_name}/"), "file_path"))
+
+
+def _is_archive(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
+
+
 def stream_lines(spark: SparkSession, location: str, files_per_batch: int = 1000) -> DataFrame:
     """The lines of the files under `location`, as a stream that takes each new file once."""
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
@@ -44,16 +63,24 @@ def _with_origin(text: DataFrame, location: str) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, without: DataFrame | None = None) -> DataFrame:
     """Fill ``line_no``, from 1 in each file, for lines as they come from the readers above.
 
     A large file is read in splits by many tasks. Only the line count of each split is shuffled,
-    to find the number at which the split starts.
+    to find the number at which the split starts. Positions depend on how splits are packed into
+    tasks, which can differ from job to job, so they are written down once.
+
+    Args:
+        without: The ``file_path`` of files to leave out.
     """
-    if "split_start" not in lines.columns:
+    is_numbered = "split_start" not in lines.columns
+    if not is_numbered:
+        lines = lines.withColumn("position", F.monotonically_increasing_id())
+    if without is not None:
+        lines = delete_matching(lines, without, ["file_path"])
+    if is_numbered:
         return lines
-    split = ["file_path", "split_start"]
-    in_order = lines.withColumn("position", F.monotonically_increasing_id())
+    in_order, split = materialize(lines), ["file_path", "split_start"]
     sizes = in_order.groupBy(*split).agg(F.expr("count(*) AS n"), F.expr("max(position) AS last"))
     shifts = sizes.selectExpr(
         *split, "sum(n) OVER (PARTITION BY file_path ORDER BY split_start) - last AS shift"

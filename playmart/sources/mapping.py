@@ -46,6 +46,11 @@ def check_mapping(paths: Sequence[str], spec: TableSpec) -> None:
             raise ValueError(f"{path!r} is not a path of keys and array positions")
 
 
+def last_key(path: str) -> str:
+    """The innermost key on `path`."""
+    return "".join(re.findall(_KEY, path)[-1])
+
+
 def top_level_key(path: str) -> str | None:
     """The key that `path` names, or None if the path goes deeper."""
     match = _TOP_LEVEL_PATH.fullmatch(path)

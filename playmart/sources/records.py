@@ -17,7 +17,7 @@ from playmart.functions.evaluation import computed_once
 from playmart.operators.rules import REFUSAL, Rule, field_rules, first_fault
 from playmart.operators.sizing import on_all_cores
 from playmart.schema import Field, TableSpec
-from playmart.sources.mapping import check_mapping, top_level_key
+from playmart.sources.mapping import check_mapping, last_key, top_level_key
 
 _NOT_BLANK = r"line RLIKE r'[^ \t\r\n]'"
 _INTEGER = r"\A-?[0-9]+\z"
@@ -110,17 +110,22 @@ def _with_texts(lines: DataFrame, paths: Sequence[str]) -> DataFrame:
 def _with_exact_values(texts: DataFrame, spec: TableSpec, paths: Sequence[str]) -> DataFrame:
     """Add ``exact``, which tells per path what the text does not, to the few lines that need it.
 
-    As text, the array [1] and the title "[1]" look alike, and 30000000.0 is spelt 3.0E7. Only a
-    line with such a text is parsed a second time, as a variant, which keeps the types.
+    As text, the array [1] and the title "[1]" look alike, and 10.10 is spelt 10.1. Only a line with
+    such a text is parsed a second time, as a variant, which keeps the types. A number gets the
+    spelling that follows its key in the line.
     """
-    starts = [f"left(text{n}, 3)" for n, field in enumerate(spec.fields) if field.type == "string"]
-    in_doubt = rf"concat_ws(' ', '', array({', '.join(starts)})) RLIKE r' ([\[{{]|-?[0-9]\.)'"
-    tree = f"array_repeat(try_parse_json(line), {len(paths)})"
-    found = f"zip_with({tree}, array({', '.join(map(_sql_text, paths))}), (t, p) -> variant_get(t, p))"
-    decimal = "regexp_replace(string(v), '^[^.]+$', '$0.0')"
-    exact = f"""transform({found}, v -> (
-        schema_of_variant(v) <=> 'STRING' AS is_quoted,
-        if(schema_of_variant(v) LIKE 'DECIMAL%', {decimal}, NULL) AS spelling))"""
+    starts = [f"left(text{n}, 9)" for n, field in enumerate(spec.fields) if field.type == "string"]
+    in_doubt = rf"concat_ws('\n', '', array({', '.join(starts)})) RLIKE r'\n([\[{{]|-?[0-9]+\.)'"
+    after_key = r'"\Q{}\E"\s*:\s*(-?[0-9][-+.0-9eE]*)'
+    sought = (f"({_sql_text(p)} AS path, {_sql_text(after_key.format(last_key(p)))} AS number)" for p in paths)
+    found = f"""zip_with(
+        array_repeat(try_parse_json(line), {len(paths)}), array({", ".join(sought)}),
+        (tree, s) -> (variant_get(tree, s.path) AS v, regexp_extract_all(line, s.number) AS spellings))"""
+    as_written = "get(filter(f.spellings, n -> try_cast(n AS double) = try_cast(f.v AS double)), 0)"
+    decimal = "if(schema_of_variant(f.v) <> 'DOUBLE', regexp_replace(string(f.v), '^[^.]+$', '$0.0'), NULL)"
+    exact = f"""transform({found}, f -> (
+        schema_of_variant(f.v) <=> 'STRING' AS is_quoted,
+        if(schema_of_variant(f.v) RLIKE '^(DECIMAL|DOUBLE)', coalesce({as_written}, {decimal}), NULL) AS spelling))"""
     return texts.selectExpr("*", f"if({in_doubt}, {exact}, NULL) AS exact")
 
 

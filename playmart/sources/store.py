@@ -15,7 +15,7 @@ from itertools import islice
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.relational import union_all
@@ -23,7 +23,7 @@ from playmart.session import literal_rows, shuffle_partitions
 from playmart.sources.inputs import LINE_COLUMNS, OBJECT_COLUMNS
 from playmart.warehouse import materialize
 
-_LINES_PER_BATCH = 5000
+_ROWS_PER_BATCH = 5000
 
 
 def _absolute(root: str) -> str:
@@ -35,28 +35,44 @@ def _dealt_out(names: DataFrame) -> DataFrame:
     return names.repartition(shuffle_partitions(names.sparkSession), *names.columns)
 
 
+def is_reachable_folder(root: str) -> bool:
+    try:
+        storage, base = FileSystem.from_uri(_absolute(root))
+    except (OSError, pa.ArrowException):
+        return False
+    return storage.get_file_info(base).type == FileType.Directory
+
+
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """List a folder tree as an object store would: one key per file, and ``key/`` per folder.
 
-    Each level of the tree is one job, and no file is opened.
+    Each level of the tree is one job, and no file is opened. A mounted folder is read page by page.
+    For other storage, ``pyarrow.fs`` hands over the names of one folder at once.
     """
     root = _absolute(root)
 
+    def entries_of(storage: FileSystem, folder: str) -> Iterator[FileInfo]:
+        if isinstance(storage, LocalFileSystem):
+            with os.scandir(folder) as names:
+                yield from (storage.get_file_info(entry.path) for entry in names)
+        else:
+            yield from storage.get_file_info(FileSelector(folder))
+
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = FileSystem.from_uri(root)
         base = base.rstrip("/") + "/"
-        for batch in batches:
-            for folder in batch["object_key"].to_pylist():
-                entries = storage.get_file_info(FileSelector(base + folder))
-                keys = [e.path.removeprefix(base) + ("" if e.is_file else "/") for e in entries]
-                micros = [e.mtime_ns and e.mtime_ns // 1000 for e in entries]
-                yield pa.record_batch(
-                    {
-                        "object_key": pa.array(keys, pa.string()),
-                        "size_bytes": pa.array([e.size or 0 for e in entries], pa.int64()),
-                        "modified_at": pa.array(micros, pa.timestamp("us")),
-                    }
-                )
+        folders = (base + folder for batch in batches for folder in batch["object_key"].to_pylist())
+        entries = (entry for folder in folders for entry in entries_of(storage, folder))
+        while page := list(islice(entries, _ROWS_PER_BATCH)):
+            keys = [e.path.removeprefix(base) + ("" if e.is_file else "/") for e in page]
+            micros = [e.mtime_ns and e.mtime_ns // 1000 for e in page]
+            yield pa.record_batch(
+                {
+                    "object_key": pa.array(keys, pa.string()),
+                    "size_bytes": pa.array([e.size or 0 for e in page], pa.int64()),
+                    "modified_at": pa.array(micros, pa.timestamp("us")),
+                }
+            )
 
     levels = []
     folders = literal_rows(spark, [{"object_key": ""}], "object_key string")
@@ -86,7 +102,7 @@ def fetch_lines(files: DataFrame, root: str) -> DataFrame:
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = lines_of(batches)
-        while some := list(islice(lines, _LINES_PER_BATCH)):
+        while some := list(islice(lines, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some)
 
     return _dealt_out(files.select("path")).mapInArrow(fetch, LINE_COLUMNS)

@@ -49,7 +49,7 @@ def hourly_activity(warehouse: Warehouse, events: DataFrame) -> StreamJob:
         sums = [F.sum(name).alias(name) for name in ("events", "plays", "errors")]
         per_user.append(batch.groupBy("hour_start", "level", "user_id").agg(*sums), step=step)
         totals = _touched(per_user, batch, "user_id").groupBy("hour_start", "level")
-        hourly.upsert(totals.agg(*sums, F.expr("count(DISTINCT user_id) AS active_users")), step=step)
+        hourly.amend(totals.agg(*sums, F.expr("count(DISTINCT user_id) AS active_users")), step=step)
 
     tallies = events.where("ts IS NOT NULL").select(
         span_start("ts", HOUR_MS).alias("hour_start"),
@@ -87,7 +87,7 @@ def trending_songs(
         totals = _touched(counts, batch, "song_id").groupBy("period_start", "song_id")
         totals = totals.agg(F.expr("sum(plays) AS plays"))
         chart = top_k_per_key(totals, ["period_start"], "plays", places, ["song_id"])
-        trending.upsert(chart, step=step)
+        trending.amend(chart, step=step)
 
     earliest = span_start(f"ts - {period_ms} + {every_ms}", every_ms)
     periods = F.explode(F.sequence(earliest, span_start("ts", every_ms), F.lit(every_ms)))

@@ -13,6 +13,7 @@ from playmart.operators.sequences import asof_join
 from playmart.schema import TableSpec
 from playmart.streaming.runner import StreamJob
 from playmart.warehouse import Step, Warehouse
+from playmart.warehouse.periods import Hours
 
 VISITS = TableSpec.of(
     "user_visits",
@@ -44,14 +45,8 @@ def user_visits(
     visits = warehouse.table(VISITS).create()
 
     def apply(batch: DataFrame, step: Step) -> None:
-        reach = batch.groupBy("user_id").agg(F.expr(f"min(started) - {silence_ms} AS since"))
-        earliest = reach.selectExpr("min(since)").first()[0]
-        if earliest is None:
-            return
-        recent = visits.read().where(f"ended >= {earliest}")
-        near = lookup(recent, reach, "user_id", "inner", spread_by="started").where("ended >= since")
-        merged = merge_stretches(union_all([batch, near.drop("since")]), silence_ms)
-        visits.upsert(merged, delete=near, step=step)
+        near = visits_in_reach(visits.read(), batch, silence_ms)
+        visits.amend(merge_stretches(union_all([batch, near]), silence_ms), delete=near, step=step)
 
     moments = events.where(IS_USER_EVENT).selectExpr(
         "user_id", "ts AS started", "ts AS ended", "1L AS events", f"if({IS_PLAY}, 1L, 0L) AS plays"
@@ -59,6 +54,13 @@ def user_visits(
     return StreamJob(moments, apply, visits)
 
 
+def visits_in_reach(visits: DataFrame, moments: DataFrame, silence_ms: int) -> DataFrame:
+    """At least the visits that new `moments` can extend: those of their users, near their hours."""
+    at_that_time = visits.where(Hours.around(moments, "started", silence_ms).overlap("started", "ended"))
+    users = moments.select("user_id").distinct()
+    return lookup(at_that_time, users, "user_id", "left_semi", spread_by="started")
+
+
 def merge_stretches(stretches: DataFrame, silence_ms: int) -> DataFrame:
     """Join each user's stretches of activity that overlap or lie at most `silence_ms` apart.
 
@@ -105,7 +107,7 @@ def rated_plays(warehouse: Warehouse, events: DataFrame, reach_ms: int = 10 * MI
             .agg(F.expr("max((batch_no, song)).song AS song"))
         )
         linked = asof_join(due, candidates, ["session_id"], "ts", reach_ms)
-        ratings.upsert(linked.select(*due.columns, "match.*").toDF(*RATED_PLAYS.columns), step=step)
+        ratings.amend(linked.select(*due.columns, "match.*").toDF(*RATED_PLAYS.columns), step=step)
 
     relevant = events.where(f"{IS_SESSION_EVENT} AND ({IS_PLAY} OR {_IS_RATING})")
     return StreamJob(relevant.select("session_id", "ts", "page", "batch_no", "song"), apply, ratings, plays)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from playmart.functions.conditions import IS_PLAY, IS_SESSION_EVENT, IS_USER_EVENT
 from playmart.incremental.deliveries import DELIVERED_SONGPLAYS
 from playmart.operators.joins import lookup, unmatched
-from playmart.operators.relational import latest_per_key, union_all
+from playmart.operators.relational import union_all
 from playmart.operators.rules import mark_refused
+from playmart.operators.sequences import latest_per_key
 from playmart.plans.star import songplay_rows
 from playmart.schema import STAGING_EVENTS, TRACED_EVENTS, TableSpec
 from playmart.sources.lines import number_lines
@@ -59,7 +60,7 @@ def upsert_songplays(warehouse: Warehouse, events: DataFrame, catalogue: DataFra
         delivered = fact.read_around(sound, "start_time").where("batch_no IS NOT NULL")
         rivals = lookup(delivered, sound.select(key).distinct(), key, "left_semi", spread_by="songplay_id")
         winners = latest_per_key(union_all([sound, rivals]), key, "batch_no")
-        fact.upsert(union_all([winners, rows.where("refusal IS NOT NULL")]), step=step)
+        fact.amend(union_all([winners, rows.where("refusal IS NOT NULL")]), step=step)
 
     return StreamJob(events.where(IS_PLAY), apply, fact)
 
@@ -81,7 +82,7 @@ def current_users(warehouse: Warehouse, events: DataFrame) -> StreamJob:
         )
     )
     changed = state.select("user_id", "newest.*", "first_ts", "events")
-    return StreamJob(changed, lambda rows, _: users.upsert(rows), users, output_mode="update")
+    return StreamJob(changed, lambda rows, _: users.amend(rows), users, output_mode="update")
 
 
 def distinct_plays(warehouse: Warehouse, events: DataFrame) -> StreamJob:
@@ -89,7 +90,8 @@ def distinct_plays(warehouse: Warehouse, events: DataFrame) -> StreamJob:
     plays = warehouse.table(DISTINCT_PLAYS).create()
 
     def apply(batch: DataFrame, step: Step) -> None:
-        seen = plays.read_around(batch, "ts")
+        instants = batch.select("ts").distinct()
+        seen = lookup(plays.read_around(batch, "ts"), instants, "ts", "left_semi", spread_by="session_id")
         plays.append(unmatched(batch.distinct(), seen, batch.columns), step=step)
 
     played = events.where(f"{IS_PLAY} AND {IS_SESSION_EVENT}")

@@ -25,11 +25,13 @@ class StreamJob:
     state: Table | None = None
     output_mode: str = "append"
 
-    def start(self, every: str | None = None, compact_every: int = 500) -> StreamingQuery:
+    def start(
+        self, every: str | None = None, compact_every: int = 500, retain_seconds: float = 24 * 3600
+    ) -> StreamingQuery:
         """Start from the checkpoint. Without an interval such as "1 minute", stop when caught up.
 
         A running stream is its tables' only writer, so it compacts them itself, once in
-        `compact_every` micro-batches.
+        `compact_every` micro-batches. It then frees what it replaced over `retain_seconds` ago.
         """
         name = f"stream-{self.result.generation}"
         job = f"{self.result.spec.name} {name}"
@@ -45,6 +47,7 @@ class StreamJob:
             if (number + 1) % compact_every == 0:
                 for table in filter(None, [self.result, self.state]):
                     table.compact()
+                    table.purge(retain_seconds)
 
         return (
             self.source.writeStream.outputMode(self.output_mode)

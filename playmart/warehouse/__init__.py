@@ -1,8 +1,9 @@
 """Parquet tables with all-or-nothing writes, and working space on shared storage."""
 
 from playmart.warehouse.catalog import Warehouse
+from playmart.warehouse.commits import Step
 from playmart.warehouse.scratch import Snapshots, materialize, scratch_scope
-from playmart.warehouse.table import MissingTable, RefusedRows, Step, Table, WriteConflict
+from playmart.warehouse.table import MissingTable, RefusedRows, Table, WriteConflict
 
 __all__ = [
     "MissingTable",

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from threading import Lock
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.relational import union_all
@@ -13,6 +15,9 @@ from playmart.warehouse.files import Files
 from playmart.warehouse.scratch import scratch_path
 from playmart.warehouse.table import Table
 
+# Views belong to the session, which threads with different warehouses may share.
+_views_in_use = Lock()
+
 
 class Warehouse:
     """The tables under `root`, a path on any storage that all executors can reach."""
@@ -46,15 +51,43 @@ class Warehouse:
             self.table(spec).create()
 
     def drop_tables(self, layer: Iterable[TableSpec] = ALL_TABLES) -> None:
-        """Drop the tables of a layer. A missing table is no error."""
-        for spec in layer:
-            self.table(spec).drop()
-
-    def reset_tables(self, layer: Iterable[TableSpec] = ALL_TABLES) -> None:
-        """Leave the tables of a layer existing and empty."""
-        for table in map(self.table, layer):
-            table.drop()
-            table.create()
+        """Drop a layer's tables, and the summaries and job records about them. None needs to exist."""
+        names = {spec.name for spec in layer}
+        for table in self.tables():
+            if names & {table.spec.name, *table.about}:
+                table.drop()
+
+    def reset_tables(self, layer: Collection[TableSpec] = ALL_TABLES) -> None:
+        """Leave the tables of a layer existing and empty, as if no job had ever run on them."""
+        self.drop_tables(layer)
+        self.create_tables(layer)
+
+    def purge(self, retain_seconds: float = 0) -> list[str]:
+        """Free what dropped tables and replaced rows take, where this process wrote it.
+
+        Returns the folders that earlier processes left, which only their owner may delete.
+        """
+        return [folder for table in self.tables(dropped_too=True) for folder in table.purge(retain_seconds)]
+
+    def register_views(self) -> None:
+        """Let ``spark.sql`` read each table by name, as of now. The seven show their declared columns."""
+        declared = {spec.name: spec.columns for spec in ALL_TABLES}
+        tables = {table.spec.name: table for table in self.tables(dropped_too=True)}
+        for name in {*declared, *tables}:
+            if name in tables and tables[name].exists():
+                tables[name].read().select(declared.get(name, "*")).createOrReplaceTempView(f"`{name}`")
+            else:
+                self.spark.catalog.dropTempView(name)
+
+    def sql(self, query: str) -> DataFrame:
+        """Answer a query from the tables' current rows. Statements that change anything are refused."""
+        try:
+            self.spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
+        except ParseException as failure:
+            raise ValueError(f"this is not a query: {failure}") from None
+        with _views_in_use:
+            self.register_views()
+            return self.spark.sql(query)
 
     def save(self, name: str, rows: DataFrame, **options) -> DataFrame:
         """Make `rows` the content of the table `name`, and read that table."""

@@ -8,12 +8,20 @@ belongs to, which makes "the rows are there" and "the step is done" one fact.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterator
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from playmart.warehouse.files import Files
 
 
+class Step(NamedTuple):
+    """A numbered step of a job. A table takes each step once, in any order."""
+
+    job: str
+    number: int
+
+
 class Part(NamedTuple):
     """A folder of rows from one write and period, and whether they replace older rows."""
 
@@ -24,7 +32,12 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """A table's state. Without columns, the table does not exist."""
+    """A table's state. Without columns, the table does not exist.
+
+    Attributes:
+        steps: Per job, the first and last number of each unbroken run of steps that were taken.
+        about: For a summary or job record, the generation of each table that it describes.
+    """
 
     number: int = 0
     generation: int = 0
@@ -34,12 +47,36 @@ class Commit:
     parts: list[Part] = field(default_factory=list)
     refused: list[str] = field(default_factory=list)
     next_id: int = 0
-    steps: dict[str, int] = field(default_factory=dict)
+    steps: dict[str, list[list[int]]] = field(default_factory=dict)
+    last_writer: str | None = None
+    about: dict[str, int] = field(default_factory=dict)
+    made_at: float = 0
 
     @property
     def folders(self) -> set[str]:
         return {part.folder for part in self.parts} | set(self.refused)
 
+    @property
+    def periods(self) -> set[int]:
+        return {part.period for part in self.parts}
+
+    def without(self, periods: Collection[int]) -> Commit:
+        return replace(self, parts=[part for part in self.parts if part.period not in periods])
+
+    def has_taken(self, step: Step) -> bool:
+        return any(first <= step.number <= last for first, last in self.steps.get(step.job, ()))
+
+    def written_by(self, step: Step | None) -> Commit:
+        if step is None:
+            return replace(self, last_writer=None)
+        runs: list[list[int]] = []
+        for first, last in sorted([*self.steps.get(step.job, ()), [step.number, step.number]]):
+            if runs and runs[-1][1] + 1 == first:
+                runs[-1][1] = last
+            else:
+                runs.append([first, last])
+        return replace(self, steps=self.steps | {step.job: runs}, last_writer=step.job)
+
 
 class Commits:
     """The numbered records in one table's ``commits`` folder."""
@@ -58,10 +95,19 @@ class Commits:
             else:
                 stride //= 2
         if number != self._known.number:
-            record = json.loads(self._files.read_text(self._path(number)))
-            self._known = Commit(**{**record, "parts": [Part(*part) for part in record["parts"]]})
+            self._known = self.at(number)
         return self._known
 
+    def at(self, number: int) -> Commit:
+        record = json.loads(self._files.read_text(self._path(number))) if number else {"parts": []}
+        return Commit(**{**record, "parts": [Part(*part) for part in record["parts"]]})
+
+    def current_since(self, instant: float) -> Iterator[Commit]:
+        """The records that have been the newest at any time from `instant` on, in epoch seconds."""
+        yield (commit := self.latest())
+        while commit.number and commit.made_at > instant:
+            yield (commit := self.at(commit.number - 1))
+
     def add(self, commit: Commit) -> bool:
         """Publish `commit`. Returns false if another writer has taken its number."""
         added = self._files.publish_text(self._path(commit.number), json.dumps(asdict(commit)))

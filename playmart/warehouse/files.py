@@ -6,18 +6,19 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 class Files:
     """The file system that holds `location`.
 
-    It remembers the folders it handed out and removes nothing else, so no argument, setting or
+    It removes nothing but folders that were handed out in this process, so no argument, setting or
     data can make it delete someone's files.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -52,13 +53,23 @@ class Files:
             self._fs.delete(draft, False)
         return published
 
-    def new_folder(self, parent: str) -> str:
+    def new_folder(self, parent: str, prefix: str = "") -> str:
         """The path for a new folder in `parent`, which :meth:`discard` may remove again."""
-        folder = f"{parent}/{uuid4().hex}"
-        self._own_folders.add(folder)
+        folder = f"{parent}/{prefix}{uuid4().hex}"
+        _own_folders.add(folder)
         return folder
 
-    def discard(self, folder: str) -> None:
-        """Remove `folder` if it, or its parent, came from :meth:`new_folder`."""
-        if self._own_folders & {folder, folder.rpartition("/")[0]}:
-            self._fs.delete(self._path(folder), True)
+    def discard(self, folder: str) -> bool:
+        """Remove `folder` if it, or its parent, came from :meth:`new_folder`, and tell whether it did.
+
+        A parent goes with the last of its subfolders.
+        """
+        parent = folder.rpartition("/")[0]
+        if not _own_folders & {folder, parent}:
+            return False
+        self._fs.delete(self._path(folder), True)
+        if folder in _own_folders:
+            _own_folders.difference_update([own for own in list(_own_folders) if own.startswith(folder)])
+        elif all(name.startswith("_") for name in self.names(parent)):
+            self.discard(parent)
+        return True

@@ -9,6 +9,7 @@ import atexit
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
@@ -21,21 +22,21 @@ _SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def _local_fallback(spark: SparkSession) -> str:
-    """Set the session's shared folder to a new one that lasts until this process ends."""
+@cache
+def _local_fallback() -> str:
+    """A new folder that lasts until this process ends."""
     folder = TemporaryDirectory(prefix="playmart-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)
-    spark.sparkContext.setCheckpointDir(f"file:{folder.name}")
-    return spark.sparkContext.getCheckpointDir()
+    return f"file:{folder.name}"
 
 
 def _shared_folder(spark: SparkSession) -> str:
     """Only a session that runs on one machine may do without the setting."""
     shared = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {_SETTING} to a folder that all executors can reach")
-        shared = _local_fallback(spark)
+        shared = _local_fallback()
     return f"{shared.rstrip('/')}/playmart"
 
 

@@ -1,44 +1,39 @@
-"""Checked, all-or-nothing appends, upserts and overwrites of a Parquet table.
+"""Checked, all-or-nothing writes to a Parquet table.
 
-Every write is one Spark job that fills a new folder with its sound rows, by period, and its refused
-rows, followed by one commit. An upsert writes only its own rows, because a few scattered
-corrections should not cost a rewrite of the whole history. Reads hide the rows it replaced with an
-anti-join, until :meth:`Table.compact` rewrites the periods concerned.
+A write fills new folders with its sound rows, by period, and its refused rows, and ends with one
+commit. It never touches older folders, so readers that started before it finish undisturbed.
+
+A bulk :meth:`Table.upsert` rewrites the periods that it touches and leaves plain files. A few
+scattered corrections should not cost that, so :meth:`Table.amend` writes only its own rows. Reads
+then hide the rows it replaced with an anti-join, until :meth:`Table.compact` rewrites those periods.
 """
 
 from __future__ import annotations
 
+import time
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.times import DAY_MS, HOUR_MS
-from playmart.operators.joins import delete_matching
+from playmart.functions.times import HOUR_MS
+from playmart.operators.joins import delete_matching, lookup
 from playmart.operators.relational import assign_identity, union_all
 from playmart.operators.rules import REFUSAL, REFUSAL_TYPE, mark_refused
 from playmart.schema import TableSpec
 from playmart.session import literal_rows
-from playmart.warehouse.commits import Commit, Commits, Part
+from playmart.warehouse.commits import Commit, Commits, Part, Step
 from playmart.warehouse.files import Files
+from playmart.warehouse.periods import ALL_PERIODS, Hours, storage_period
 
-PERIOD_MS = 28 * DAY_MS
+REFUSED_FOLDER = "stored_period=refused"
 
-_REFUSED = "stored_period=refused"
-_LAST_PERIOD = 1700
 _MANY_FOLDERS = 50
 
 
-class Step(NamedTuple):
-    """A numbered step of a job. A table takes each step once, and none after a later one."""
-
-    job: str
-    number: int
-
-
 class MissingTable(LookupError):
     """The table has not been created, or has been dropped."""
 
@@ -65,16 +60,11 @@ class RefusedRows(ValueError):
         return dict(table_name=self.table_name, column_name=self.column_name, reason=self.reason)
 
 
-def storage_period(ms: str) -> Column:
-    """The number of the four-week period in whose folders an instant is stored.
-
-    Instants before 1970 or after 2100 share the outermost periods, which bounds their number.
-    """
-    return F.expr(f"least(greatest(({ms}) div {PERIOD_MS}, 0), {_LAST_PERIOD})")
-
+class _Draft(NamedTuple):
+    """The state that a table will have if the folders written so far are committed."""
 
-def _period_of(ms: int) -> int:
-    return min(max(ms // PERIOD_MS, 0), _LAST_PERIOD)
+    state: Commit
+    added: list[Part]
 
 
 class Table:
@@ -95,18 +85,22 @@ class Table:
     def exists(self) -> bool:
         return bool(self._commits.latest().columns)
 
-    def create(self) -> Table:
-        """Create the table, empty, if it is absent. Existing rows stay."""
-        base = self._commits.latest()
-        if not base.columns:
-            self._commit(base, self._newly_created(base))
+    def create(self, about: Iterable[Table] = ()) -> Table:
+        """Create the table, empty, if it is absent. Existing rows stay.
+
+        A summary or job record names the tables that it is `about`. Its rows do not stay if one of
+        those has been dropped and created anew since.
+        """
+        base, subjects = self._commits.latest(), {table.spec.name: table.generation for table in about}
+        if not base.columns or (subjects and subjects != base.about):
+            self._commit(replace(self._newly_created(base), about=subjects))
         return self
 
     def drop(self) -> None:
         """Drop the table if it exists. A table created in its place starts empty."""
         base = self._commits.latest()
         if base.columns:
-            self._commit(base, Commit(generation=base.generation))
+            self._commit(Commit(base.number, base.generation))
 
     @property
     def generation(self) -> int:
@@ -118,29 +112,49 @@ class Table:
         """Every id that the table has held is below this one; no id generated later is."""
         return self._current().next_id
 
+    @property
+    def about(self) -> set[str]:
+        """The names of the tables that this one was created to be about."""
+        return set(self._current().about)
+
+    @property
+    def last_writer(self) -> str | None:
+        """The job whose step changed the rows last, unless a write without a step came after it."""
+        return self._current().last_writer
+
     def last_step(self, job: str) -> int | None:
-        return self._commits.latest().steps.get(job)
+        """The greatest number among the job's steps that the table has taken."""
+        return max((last for _, last in self._commits.latest().steps.get(job, ())), default=None)
 
     def has_taken(self, step: Step | None) -> bool:
-        last = self.last_step(step.job) if step else None
-        return last is not None and last >= step.number
+        return step is not None and self._commits.latest().has_taken(step)
 
     def read(self) -> DataFrame:
         """The table's rows as of now."""
-        commit = self._current()
-        return self._live_rows(commit, {part.period for part in commit.parts})
+        return self._live_rows(self._current(), ALL_PERIODS)
 
     def read_around(self, rows: DataFrame, column: str, margin_ms: int = 0) -> DataFrame:
-        """At least the table's rows within `margin_ms` of an instant in that column of `rows`.
+        """The table's rows in the hours that lie within `margin_ms` of an instant in that column.
 
-        One range of time per period is read, so a small batch never scans the whole history.
+        So a batch reads what it touches, however far apart its instants are.
         """
         commit = self._current()
-        spans = rows.groupBy(storage_period(column)).agg(F.min(column), F.max(column)).dropna()
-        ranges = [(a - margin_ms, b + margin_ms) for _, a, b in spans.collect()] if commit.parts else []
-        periods = {n for a, b in ranges for n in range(_period_of(a), _period_of(b) + 1)}
-        inside = " OR ".join(f"{commit.time_column} BETWEEN {a} AND {b}" for a, b in ranges)
-        return self._live_rows(commit, periods).where(inside or "false")
+        hours = Hours.around(rows, column, margin_ms) if commit.parts else Hours([])
+        return self._live_rows(commit, hours.periods()).where(hours.contain(commit.time_column))
+
+    def last_change(self) -> DataFrame:
+        """The rows that the newest append or amendment added and replaced, with ``sign`` 1 and -1."""
+        now = self._current()
+        before = self._commits.at(now.number - 1)
+        new = set(now.parts) - set(before.parts)
+        written = self._scan([part.folder for part in new], {**now.columns, "_deleted": "boolean"})
+        changes = [written.where("_deleted IS NULL").selectExpr(*now.columns, "1 AS sign")]
+        if periods := {part.period for part in new if part.replaces}:
+            old, keys = self._live_rows(before, periods), written.select(now.replace_on).distinct()
+            if now.time_column:
+                old = old.where(Hours.around(written, now.time_column).contain(now.time_column))
+            changes.append(lookup(old, keys, now.replace_on, "left_semi").selectExpr("*", "-1 AS sign"))
+        return union_all(changes)
 
     def refused(self) -> DataFrame:
         """The rows that writes have set aside, each with the cause in ``refusal``."""
@@ -149,14 +163,34 @@ class Table:
 
     def append(self, rows: DataFrame, *, strict: bool = False, step: Step | None = None) -> None:
         """Add `rows`, whatever the table holds already."""
-        self._write(self._current(), self._checked(rows), strict=strict, step=step)
+        if not self.has_taken(step):
+            self._publish(self._write(self._current(), self._checked(rows), strict), step)
 
     def overwrite(self, rows: DataFrame, *, strict: bool = False, step: Step | None = None) -> None:
         """Replace all rows by `rows`, which may be derived from the table itself."""
-        base = self._current()
-        self._write(base, self._checked(rows), retired=base.parts, strict=strict, step=step)
+        if not self.has_taken(step):
+            emptied = self._current().without(ALL_PERIODS)
+            self._publish(self._write(emptied, self._checked(rows), strict), step)
+
+    def upsert(self, rows: DataFrame, *, strict: bool = False, step: Step | None = None) -> None:
+        """Delete every row whose ``replace_on`` key is in `rows`, and add all `rows`.
 
-    def upsert(
+        The key need not be unique: m old rows can become n new ones. Refused rows delete nothing.
+        The batch is written once. The periods that it touches are anti-joined with its keys, and
+        their surviving rows are committed together with it.
+        """
+        if self.has_taken(step):
+            return
+        base = self._keyed()
+        draft = self._write(base, self._checked(rows), strict)
+        if touched := {part.period for part in draft.added} & base.periods:
+            batch = self._scan([part.folder for part in draft.added if part.period in touched], base.columns)
+            survivors = delete_matching(self._live_rows(base, touched), batch, base.replace_on)
+            merged = replace(draft.state, parts=base.without(touched).parts + draft.added)
+            draft = self._write(merged, survivors)
+        self._publish(draft, step)
+
+    def amend(
         self,
         rows: DataFrame,
         *,
@@ -164,42 +198,72 @@ class Table:
         strict: bool = False,
         step: Step | None = None,
     ) -> None:
-        """Delete every row whose ``replace_on`` key is in `rows` or `delete`, and add all `rows`.
-
-        The key need not be unique: m old rows can become n new ones. Refused rows delete nothing.
-        """
-        base, changes = self._current(), self._checked(rows)
-        if not base.replace_on:
-            raise ValueError(f"{self.spec.name} has no key to replace rows on")
-        periods = {part.period for part in base.parts}
+        """An :meth:`upsert` that writes nothing but `rows`, and also deletes the keys in `delete`."""
+        if self.has_taken(step):
+            return
+        base, changes = self._keyed(), self._checked(rows)
+        periods = base.periods
         if delete is not None:
             deletions = delete.selectExpr(*base.replace_on, "true AS _deleted")
-            changes, periods = union_all([changes, deletions]), range(_LAST_PERIOD + 1)
-        self._write(base, changes, replacing_in=periods, strict=strict, step=step)
+            changes, periods = union_all([changes, deletions]), ALL_PERIODS
+        self._publish(self._write(base, changes, strict, replacing_in=periods), step)
+
+    def retry_refused(self, rows: DataFrame) -> None:
+        """Append `rows`, a second attempt at the refused ones. Only those that fail again stay refused."""
+        self._publish(self._write(replace(self._current(), refused=[]), self._checked(rows)))
+
+    def delete(self, keys: DataFrame) -> None:
+        """Rewrite whatever holds a row that agrees with one of `keys`, replaced and refused rows too."""
+        base, keys = self._current(), keys.distinct()
+
+        def among_keys(rows: DataFrame) -> DataFrame:
+            return lookup(rows, keys, keys.columns, "left_semi")
+
+        stored = among_keys(self._scan([part.folder for part in base.parts], base.columns))
+        periods = {period for (period,) in stored.select(storage_period(base.time_column)).distinct().collect()}
+        state, affected = base.without(periods), self._live_rows(base, periods)
+        if base.refused and not among_keys(self.refused()).isEmpty():
+            state, affected = replace(state, refused=[]), union_all([affected, self.refused()])
+        if state != base:
+            self._publish(self._write(state, delete_matching(affected, keys, keys.columns)))
 
     def start_from(self, rows: DataFrame) -> Table:
         """Create the table as an unchecked copy of rows kept elsewhere, unless it exists."""
         base = self._commits.latest()
         if not base.columns:
-            self._write(self._newly_created(base), rows.select(self._known(rows)))
+            self._publish(self._write(self._newly_created(base), rows.select(self._known(rows))))
         return self
 
-    def compact(self) -> None:
-        """Rewrite the periods that hold replaced rows or many folders, to make reading them cheaper."""
-        base = self._current()
+    def compact(self, min_amendments: int = 1) -> None:
+        """Rewrite the periods with that many amendments or many folders, to make reading them cheaper."""
+        state = base = self._current()
         folders = Counter(part.period for part in base.parts)
-        periods = {p.period for p in base.parts if p.replaces or folders[p.period] > _MANY_FOLDERS}
-        if periods:
-            retired = [part for part in base.parts if part.period in periods]
-            rows = self._live_rows(base, periods)
-            self._write(base, rows if base.time_column else rows.hint("rebalance"), retired=retired)
-
-    def unused_folders(self) -> list[str]:
-        """Folders that earlier runs left behind. They can be removed while no job is running."""
-        data, used = f"{self.path}/data", self._commits.latest().folders
+        amendments = Counter(part.period for part in base.parts if part.replaces)
+        if due := {n for n in folders if amendments[n] >= min_amendments or folders[n] > _MANY_FOLDERS}:
+            state = self._write(base.without(due), self._live_rows(base, due), regroup=True).state
+        if len(base.refused) > _MANY_FOLDERS:
+            state = self._write(replace(state, refused=[]), self.refused(), regroup=True).state
+        if state is not base:
+            self._commit(state)
+
+    def stored_folders(self) -> list[str]:
+        """All folders of rows that the table and its dropped predecessors have in storage."""
+        data = f"{self.path}/data"
         writes = self._files.names(data) if self._files.exists(data) else []
-        folders = [folder for write in writes for folder in self._period_folders(f"data/{write}")]
-        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
+        return [f"{self.path}/{folder}" for write in writes for folder in self._period_folders(f"data/{write}")]
+
+    def unused_folders(self, retain_seconds: float = 0) -> list[str]:
+        """The stored folders that no reader needs who started within the last `retain_seconds`."""
+        commits = self._commits.current_since(time.time() - retain_seconds)
+        needed = {f"{self.path}/{folder}" for commit in commits for folder in commit.folders}
+        return [folder for folder in self.stored_folders() if folder not in needed]
+
+    def purge(self, retain_seconds: float = 0) -> list[str]:
+        """Remove the :meth:`unused_folders` that this process wrote, and return those of earlier ones.
+
+        Like any writer, it must not run beside another one.
+        """
+        return [folder for folder in self.unused_folders(retain_seconds) if not self._files.discard(folder)]
 
     def _current(self) -> Commit:
         commit = self._commits.latest()
@@ -207,13 +271,19 @@ class Table:
             raise MissingTable(f"no table at {self.path}")
         return commit
 
+    def _keyed(self) -> Commit:
+        commit = self._current()
+        if not commit.replace_on:
+            raise ValueError(f"{self.spec.name} has no key to replace rows on")
+        return commit
+
     def _declared_columns(self) -> dict[str, str]:
         return {field.name: field.type for field in self.spec.fields}
 
     def _newly_created(self, base: Commit) -> Commit:
-        return replace(
-            base,
-            generation=base.generation + 1,
+        return Commit(
+            base.number,
+            base.generation + 1,
             columns=self._declared_columns(),
             replace_on=list(self.spec.replace_on),
             time_column=self.spec.time_column,
@@ -240,36 +310,35 @@ class Table:
 
     def _live_rows(self, commit: Commit, periods: Collection[int]) -> DataFrame:
         parts = [part for part in commit.parts if part.period in periods]
-        changed = {part.period for part in parts if part.replaces}
-        settled = self._scan([p.folder for p in parts if p.period not in changed], commit.columns)
-        if not changed:
+        amended = {part.period for part in parts if part.replaces}
+        settled = self._scan([p.folder for p in parts if p.period not in amended], commit.columns)
+        if not amended:
             return settled
         columns = {**commit.columns, "_commit": "bigint", "_deleted": "boolean"}
-        written = self._scan([p.folder for p in parts if p.period in changed], columns)
-        upserts = self._scan([p.folder for p in parts if p.replaces], columns)
+        written = self._scan([p.folder for p in parts if p.period in amended], columns)
+        amendments = self._scan([p.folder for p in parts if p.replaces], columns)
         survivors = delete_matching(
-            written.where("_deleted IS NULL"), upserts, commit.replace_on, version="_commit"
+            written.where("_deleted IS NULL"), amendments, commit.replace_on, version="_commit"
         )
         return settled.unionByName(survivors.selectExpr(*commit.columns))
 
     def _write(
         self,
-        base: Commit,
+        state: Commit,
         rows: DataFrame,
+        strict: bool = False,
         *,
-        retired: Collection[Part] = (),
         replacing_in: Collection[int] = (),
-        strict: bool = False,
-        step: Step | None = None,
-    ) -> None:
-        """Commit `rows` in place of the `retired` parts, as an upsert in the `replacing_in` periods."""
-        if self.has_taken(step):
-            return
+        regroup: bool = False,
+    ) -> _Draft:
+        """Write `rows` as an addition to `state`, and as an amendment in the `replacing_in` periods."""
+        if replacing_in or any(part.replaces for part in state.parts):
+            rows = rows.withColumn("_commit", F.expr(f"{state.number + 1}L"))
         target = self._files.new_folder(f"{self.path}/data")
         try:
-            next_id = self._write_files(base, rows, target)
+            next_id = self._write_files(state, rows, target, regroup)
             folders = self._period_folders(target.removeprefix(f"{self.path}/"))
-            refused = [folder for folder in folders if folder.endswith(_REFUSED)]
+            refused = [folder for folder in folders if folder.endswith(REFUSED_FOLDER)]
             if strict and refused:
                 refusals = self._scan(refused, {REFUSAL: REFUSAL_TYPE})
                 raise RefusedRows(self.spec.name, refusals.agg(F.min(REFUSAL)).first()[0])
@@ -278,36 +347,38 @@ class Table:
             raise
         periods = {f: int(f.rpartition("=")[2]) for f in folders if f not in refused}
         added = [Part(folder, period, period in replacing_in) for folder, period in periods.items()]
-        commit = replace(
-            base,
-            columns=base.columns | self._declared_columns(),
-            parts=sorted(set(base.parts) - set(retired)) + added,
-            refused=base.refused + refused,
+        grown = replace(
+            state,
+            columns=state.columns | self._declared_columns(),
+            parts=state.parts + added,
+            refused=state.refused + refused,
             next_id=next_id,
-            steps=base.steps | ({step.job: step.number} if step else {}),
         )
-        self._commit(base, commit)
+        return _Draft(grown, added)
 
-    def _write_files(self, base: Commit, rows: DataFrame, target: str) -> int:
+    def _write_files(self, state: Commit, rows: DataFrame, target: str, regroup: bool) -> int:
         """Write `rows` into a folder per period under `target`, and return the next free id."""
-        time_column, identity = base.time_column, self.spec.identity
-        period = storage_period(time_column).cast("string") if time_column else F.lit("0")
+        time_column, identity = state.time_column, self.spec.identity
+        period = storage_period(time_column).cast("string")
         if REFUSAL in rows.columns:
             period = F.when(F.isnull(REFUSAL), period).otherwise("refused")
-        rows = rows.withColumns({"stored_period": period, "_commit": F.expr(f"{base.number + 1}L")})
+        rows = rows.withColumn("stored_period", period)
         if time_column:
             # Files that cover few hours can be skipped by time. A large hour is split again.
             by_hour = rows.selectExpr("*", f"{time_column} div {HOUR_MS} AS _hour")
             rows = by_hour.hint("rebalance", "_hour").drop("_hour")
+        elif regroup:
+            rows = rows.hint("rebalance")
         ids = Observation()
         if identity:
-            rows = assign_identity(rows, identity, base.next_id)
+            rows = assign_identity(rows, identity, state.next_id)
             rows = rows.observe(ids, F.expr(f"coalesce(max({identity}) + 1, 0) AS next_id"))
         rows.write.partitionBy("stored_period").parquet(target)
-        return max(base.next_id, ids.get["next_id"]) if identity else base.next_id
+        return max(state.next_id, ids.get["next_id"]) if identity else state.next_id
+
+    def _publish(self, draft: _Draft, step: Step | None = None) -> None:
+        self._commit(draft.state.written_by(step))
 
-    def _commit(self, base: Commit, commit: Commit) -> None:
-        if not self._commits.add(replace(commit, number=base.number + 1)):
+    def _commit(self, state: Commit) -> None:
+        if not self._commits.add(replace(state, number=state.number + 1, made_at=time.time())):
             raise WriteConflict(f"{self.path} was changed by another writer")
-        for folder in base.folders - commit.folders:
-            self._files.discard(f"{self.path}/{folder}")

@@ -102,6 +102,11 @@ def crash_before_commit(table_name: str, after: int = 0, error: type = Crash):
         yield
 
 
+def as_a_new_process():
+    """Within the block, the library has written nothing yet."""
+    return patch("playmart.warehouse.files._own_folders", set())
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

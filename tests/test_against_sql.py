@@ -1,7 +1,7 @@
 """Every query with an exact result is compared with its statement in DuckDB SQL.
 
-Each runs on the sample tables, on empty tables, and on awkward rows with all broadcasts turned off,
-which is how its joins are planned when no table is small.
+Each runs on the sample tables, on empty tables, and on awkward rows with all broadcasts turned off
+and salting forced, which is how its joins are planned when no table is small and keys are hot.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +9,7 @@ from importlib import import_module
 
 import pytest
 
+from playmart.operators.joins import ROWS_PER_LANE_SETTING
 from playmart.registry import QUERIES
 from tests.helpers import assert_same_rows, run_sql
 
@@ -29,6 +30,7 @@ def results(request, spark, folders):
     """Start the selected cases ahead of their tests; jobs this small mostly wait for planning."""
     shuffling = spark.newSession()
     shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffling.conf.set(ROWS_PER_LANE_SETTING, "10")
 
     def run(name, data):
         return QUERIES[name](shuffling if data == "awkward" else spark, folders[data]).toArrow()

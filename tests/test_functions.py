@@ -1,6 +1,10 @@
 import unicodedata
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import functions as F
+
+from playmart.analytics.audience import rolling_active_users
+from playmart.analytics.listening import calendar_totals
 from playmart.functions.text import fold, platform
 from playmart.functions.times import (
     calendar_parts,
@@ -11,6 +15,7 @@ from playmart.functions.times import (
     utc_date,
     week_start,
 )
+from playmart.quality.titles import match_rate_by_day
 from tests.helpers import bag, frame
 
 EPOCH = datetime(1970, 1, 1)
@@ -39,13 +44,27 @@ def test_dates_are_those_of_the_millisecond(spark):
 
 
 def test_absurd_instants_have_no_date_and_fail_nothing(spark):
-    extremes = [2**63 - 1, -(2**63), 1_735_603_200_000_000]
+    extremes = [2**63 - 1, -(2**63)]
     found = instants(spark, extremes).select(
         span_number("ts", 7), utc_date("ts"), epoch_ms_to_timestamp("ts"), *calendar_parts("ts", "year")
     )
     assert set(bag(found)) == {(ts // 7, None, None, None) for ts in extremes}
 
 
+def test_an_instant_sent_in_microseconds_counts_once_in_every_calendar_report(spark):
+    usual, far = 1_735_603_200_000, 1_735_603_200_000_000
+    dated = instants(spark, [far]).select(F.year(utc_date("ts")), F.year(epoch_ms_to_timestamp("ts")))
+    assert dated.first() == (56969, 56969)
+    assert instants(spark, [far]).select(calendar_parts("ts", "year")).first() == (None,)
+
+    plays = [dict(page="NextSong", user_id=1, ts=ts, start_time=ts) for ts in (usual, far)]
+    totals = calendar_totals(frame(spark, plays, "stored_songplays"))
+    assert bag(totals, "year", "plays") == {(None, 2): 1, (2024, 1): 3}
+    events = frame(spark, [*plays, dict(page="NextSong")], "staging_events")
+    assert bag(rolling_active_users(events), "daily_users", "weekly_users", "monthly_users") == {(1, 1, 1): 2}
+    assert bag(match_rate_by_day(events, frame(spark, [], "staging_songs")), "plays") == {(1,): 3}
+
+
 def test_folding_ignores_case_spacing_and_unicode_form(spark):
     decomposed = unicodedata.normalize("NFD", "ÉTÉ")
     expected = {f"  {decomposed}   X ": "été x", "A\tB": "a\tb", "": "", "null": "null", None: None}

@@ -1,13 +1,15 @@
 """What stops, replays and second runs may not change."""
 
+from unittest.mock import patch
+
 import pytest
 
 from playmart.cli import main
 from playmart.incremental import deliveries, dimensions, sql
 from playmart.incremental.daily_plays import DAILY_PLAYS, refresh_summary
-from playmart.incremental.rematch import TITLED_SONGPLAYS, rematch
+from playmart.incremental.rematch import rematch
 from playmart.plans.star import songplay_rows
-from playmart.schema import ARTISTS, SONGPLAYS
+from playmart.schema import ARTISTS, SONGPLAYS, TITLED_SONGPLAYS
 from playmart.sources.inputs import Inputs
 from tests.helpers import Crash, assert_same_rows, bag, crash_before_commit, frame, run_sql
 
@@ -53,6 +55,46 @@ def test_whole_deliveries_survive_a_bad_one_and_a_stop(warehouse, inputs):
     assert failure[:2] == (0, "songplays") and failure.column_name in SONGPLAYS.columns
 
 
+def start_star(warehouse, inputs):
+    """Returns a function that applies the deliveries that meet two conditions."""
+    catalogue = inputs["staging_songs"]
+    deliveries.start_star(warehouse, inputs["stored_songplays"], inputs["staging_events"], catalogue)
+    return lambda events, songs: deliveries.apply_deliveries(
+        warehouse, catalogue, inputs["event_batches"].where(events), inputs["song_batches"].where(songs)
+    )
+
+
+def test_songs_may_land_before_their_events_and_nothing_is_counted_twice(warehouse, inputs):
+    apply = start_star(warehouse, inputs)
+    apply(events="batch_no < 2", songs="batch_no <= 2")
+    with patch.object(deliveries, "_all_rows", side_effect=AssertionError("a full recount")):
+        apply(events="true", songs="true")
+    finished = warehouse.table(deliveries.FINISHED_DELIVERIES).read()
+    assert_same_rows(finished.toArrow(), run_sql(sql.RUN_INCREMENTAL_LOAD, inputs.data_dir))
+
+
+def test_a_delivery_that_comes_after_later_ones_fails_loudly(warehouse, inputs):
+    apply = start_star(warehouse, inputs)
+    apply(events="batch_no = 2", songs="false")
+    before = bag(warehouse.inventory())
+    for late in (dict(events="true", songs="false"), dict(events="batch_no = 2", songs="batch_no = 2")):
+        with pytest.raises(deliveries.LateDelivery, match="above 2"):
+            apply(**late)
+    assert bag(warehouse.inventory()) == before
+
+
+def test_whole_deliveries_may_come_late_and_do_not_stand_in_for_the_other_job(warehouse, inputs):
+    fact = warehouse.table(deliveries.DELIVERED_SONGPLAYS).start_from(inputs["stored_songplays"])
+    for arrived in ("batch_no > 2", "true"):
+        batches = inputs["event_batches"].where(arrived)
+        deliveries.upsert_whole_deliveries(warehouse, inputs["staging_songs"], batches)
+    final = deliveries.with_origin(fact.read()).toArrow()
+    assert_same_rows(final, run_sql(sql.UPSERT_BATCHES, inputs.data_dir))
+    assert fact.read().where("batch_no = 0").isEmpty()
+    start_star(warehouse, inputs)(events="batch_no = 0", songs="false")
+    assert not fact.read().where("batch_no = 0").isEmpty()
+
+
 @pytest.mark.parametrize(
     ("spec", "merge", "source"),
     [
@@ -79,15 +121,15 @@ def test_rematching_touches_only_waiting_rows_and_only_once(spark, warehouse):
     delivered = [dict(batch_no=n, title=title, song_id=s, artist_id="a") for n, title, s in entries]
     song_batches = frame(spark, delivered, "song_batches")
     fact = warehouse.table(TITLED_SONGPLAYS).create()
-    fact.append(songplay_rows(events, catalogue, "song"))
-    others = bag(fact.read().where("song <> 'late'"))
+    fact.append(songplay_rows(events, catalogue))
+    others = bag(fact.read().where("NOT song <=> 'late'"))
 
-    rematch(fact, catalogue, song_batches)
-    assert bag(fact.read().where("song <> 'late'")) == others
-    late = bag(fact.read().where("song = 'late'"), "song_id", "batch_no")
+    rematch(warehouse, catalogue, song_batches)
+    assert bag(fact.read().where("NOT song <=> 'late'"), *fact.spec.columns) == others
+    late = bag(fact.read().where("song = 'late'"), "song_id", "matched_in")
     assert late == {("s1", 1): 2, ("s2", 2): 2}
     once = bag(fact.read())
-    rematch(fact, catalogue, song_batches)
+    rematch(warehouse, catalogue, song_batches)
     assert bag(fact.read()) == once and len(once) == 7
 
 
@@ -107,3 +149,8 @@ def test_the_summary_redoes_touched_days_and_loses_emptied_groups(spark, warehou
     found = bag(summary.read().selectExpr("day(play_date)", "level", "plays", "refreshed"))
     assert found == {(1, "free", 1, False): 1, (2, "paid", 1, True): 1, (31, "free", 2, True): 1}
     assert first_files < set(summary.read().inputFiles())
+
+    fact.drop()
+    fact.create().append(plays((4, "paid")))
+    refresh_summary(warehouse)
+    assert bag(summary.read().selectExpr("day(play_date)", "level", "plays")) == {(5, "paid", 1): 1}

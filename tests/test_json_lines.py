@@ -11,7 +11,7 @@ from playmart.cli import main
 from playmart.plans.staging import FILE_LOADS, load_mapped, load_whole_files, refused_lines
 from playmart.schema import STAGING_EVENTS, STAGING_SONGS, TRACED_EVENTS, TableSpec
 from playmart.sources import listing, store
-from playmart.sources.lines import number_lines, read_lines
+from playmart.sources.lines import number_lines, read_lines, read_small_files
 from playmart.sources.mapping import event_paths, paths_by_name
 from playmart.sources.records import json_objects, parse_lines
 from playmart.warehouse import RefusedRows
@@ -44,6 +44,8 @@ def test_values_that_convert(spark):
         ('{"song": 1999}', "song", "1999"),
         ('{"song": 12.0}', "song", "12.0"),
         ('{"song": 30000000.5}', "song", "30000000.5"),
+        ('{"length": 10.1, "song": 10.10}', "song", "10.10"),
+        ('{"song" : 1e3}', "song", "1e3"),
         ('{"song": false}', "song", "false"),
         (' \t{"method": "éé"}\r', "method", "éé"),
     ]
@@ -192,6 +194,32 @@ def test_one_bad_line_fails_its_own_file_only_even_across_a_stop(spark, warehous
     ]
 
 
+def test_loading_files_again_stages_only_the_mended_one(spark, warehouse, log_folder):
+    for _ in range(2):
+        load_whole_files(warehouse, read_lines(spark, str(log_folder)), event_paths(spark))
+        (log_folder / "2025" / "bad.json").write_text('{"ts": 3}\n')
+    assert bag(warehouse.table(TRACED_EVENTS).read(), "ts") == {(ts,): 1 for ts in (1, 2, 3, 4)}
+    assert bag(warehouse.table(FILE_LOADS).read(), "loaded") == {(True,): 3}
+
+
+def test_line_numbers_do_not_depend_on_how_files_are_packed_into_tasks(spark, tmp_path):
+    for name in range(8):
+        (tmp_path / str(name)).write_text("1\n2\n3\n")
+    session = spark.newSession()
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "8")
+    numbered = number_lines(read_lines(session, str(tmp_path)))
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "3")
+    assert bag(numbered.selectExpr("line_no = bigint(line)")) == {(True,): 24}
+
+
+def test_small_files_are_listed_and_read_by_the_executors(spark, log_folder):
+    (log_folder / ".hidden").mkdir()
+    (log_folder / ".hidden" / "a.json").write_text("{}")
+    lines = read_small_files(spark, str(log_folder))
+    assert not any("log_data" in path for path in lines.inputFiles())
+    assert bag(lines) == bag(number_lines(read_lines(spark, str(log_folder))))
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name, length in (("long", 3000), ("short", 5)):
         (tmp_path / name).write_text("".join(f"{number + 1}\n" for number in range(length)))

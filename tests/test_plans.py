@@ -1,13 +1,15 @@
 """Properties of the physical plans that results on small data cannot show."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.analytics import charts
-from playmart.operators.joins import lookup, unmatched
-from playmart.operators.relational import count_per_key, latest_per_key
+from playmart.analytics import charts, listening
+from playmart.operators import sequences
+from playmart.operators.joins import delete_matching, lookup, unmatched
+from playmart.operators.relational import count_per_key
 from playmart.operators.sequences import asof_join, with_neighbours
 from playmart.plans import reports, star
 from playmart.schema import STAGING_EVENTS
@@ -69,9 +71,27 @@ def test_ordered_operators_spread_a_hot_key(skewed):
     assert largest_share(asof_join(keyed, keyed, ["key"], "ts", 60_000)) < 0.1
 
 
-def test_only_candidates_for_the_latest_row_are_shuffled(skewed, plan):
-    text = plan(latest_per_key(skewed, ["key"], "ts"), "simple")
-    assert "partial_max" in text and re.search("WindowGroupLimit .*_lane.* 1, Partial", text)
+def test_the_latest_rows_take_one_scan_that_shuffles_only_candidates(inputs, plan):
+    with patch.object(sequences, "materialize", wraps=sequences.materialize) as written:
+        users = star.user_rows(inputs["staging_events"])
+    text = "".join(plan(rows, "simple") for rows in (users, *written.call_args.args))
+    assert written.call_count == 1 and not any("staging_events" in path for path in users.inputFiles())
+    assert len(re.findall("WindowGroupLimit .*_lane.* 1, Partial", text)) == 1
+
+
+def test_the_wide_table_scans_the_fact_twice_when_it_is_salted(inputs, plan, no_broadcasts):
+    catalogue = inputs["staging_songs"]
+    dimensions = star.users(inputs["staging_events"]), star.songs(catalogue), star.artists(catalogue)
+    with patch.object(listening, "materialize", wraps=listening.materialize) as written:
+        wide = listening.flatten(inputs["stored_songplays"], *dimensions)
+    assert written.call_count == 1
+    assert [plan(rows).count("stored_songplays") for rows in (wide, *written.call_args.args)] == [1, 1]
+
+
+def test_deleting_spreads_a_hot_key_that_it_finds_in_a_sample(skewed, plan):
+    survivors = delete_matching(skewed, skewed.sparkSession.range(1, 50).toDF("key"), ["key"])
+    assert largest_share(survivors) < 0.15
+    assert plan(survivors, "simple").count("Range (0, 600000") == 1
 
 
 def test_keys_are_aggregated_before_they_are_matched(inputs, plan):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playmart.functions.times import HOUR_MS
 from playmart.incremental.deliveries import DELIVERED_SONGPLAYS, with_origin
 from playmart.incremental.sql import DELIVERED_PLAYS
 from playmart.plans.sql import LOAD_REJECTS, is_sound
@@ -15,8 +16,9 @@ from playmart.sources.inputs import Inputs
 from playmart.sources.lines import stream_lines
 from playmart.sources.mapping import event_paths
 from playmart.streaming import ingest, sql
+from playmart.streaming.engagement import visits_in_reach
 from playmart.streaming.jobs import STREAM_NAMES, stream_job
-from tests.helpers import assert_same_rows, bag, crash_before_commit, run_sql
+from tests.helpers import assert_same_rows, bag, crash_before_commit, frame, run_sql
 
 EXPECTED = {
     "songplays": sql.STREAM_UPSERT_SONGPLAYS,
@@ -75,6 +77,15 @@ def test_shuffled_events_give_the_result_of_one_batch(spark, warehouse, awkward_
     assert_same_rows(result.toArrow(), run_sql(EXPECTED[name], awkward_dir))
 
 
+def test_an_event_from_1970_reopens_no_other_visits(spark):
+    first = 480_000 * HOUR_MS
+    visits = spark.range(1000).selectExpr("1L AS user_id", f"{first} + id * 3 * {HOUR_MS} AS started")
+    visits = visits.selectExpr("*", f"started + {HOUR_MS} AS ended")
+    late = [(1, 1_700_000_000), (1, first + HOUR_MS + 5), (1, first + 2700 * HOUR_MS - 5)]
+    near = visits_in_reach(visits, frame(spark, late, "user_id bigint, started bigint"), HOUR_MS // 2)
+    assert sorted(bag(near, "started")) == [(first,), (first + 2700 * HOUR_MS,)]
+
+
 def test_a_dropped_result_is_rebuilt_without_counting_anything_twice(spark, warehouse, awkward_dir):
     for _ in range(2):
         job = stream_job("hourly_activity", warehouse, Inputs(spark, awkward_dir))

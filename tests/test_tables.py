@@ -8,6 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
+from playmart.functions.times import HOUR_MS
 from playmart.operators.rules import by_position
 from playmart.schema import Field, TableSpec
 from playmart.session import in_parallel
@@ -23,9 +24,9 @@ from playmart.warehouse import (
 )
 from playmart.warehouse.commits import Commits
 from playmart.warehouse.files import Files
+from playmart.warehouse.periods import PERIOD_MS
 from playmart.warehouse.scratch import scratch_path
-from playmart.warehouse.table import PERIOD_MS
-from tests.helpers import Crash, bag, crash_before_commit, frame
+from tests.helpers import Crash, as_a_new_process, bag, crash_before_commit, frame
 
 NOTES = TableSpec(
     "notes",
@@ -74,7 +75,7 @@ def test_refused_rows_are_set_aside_with_column_and_reason(spark, notes):
     ]
 
 
-@pytest.mark.parametrize("write", ["append", "upsert", "overwrite"])
+@pytest.mark.parametrize("write", ["append", "upsert", "amend", "overwrite"])
 def test_a_strict_write_with_a_refused_row_leaves_nothing(notes, rows, write):
     notes.append(rows((1, "old")))
     with pytest.raises(RefusedRows, match=r"notes\.text .* too_long"):
@@ -110,7 +111,8 @@ def test_a_killed_write_is_invisible_and_its_step_can_be_taken_again(notes, rows
     with crash_before_commit("notes"), pytest.raises(Crash):
         notes.upsert(rows((1, "new")), step=Step("job", 0))
     assert content(notes) == [(1, "old"), (2, "old")]
-    assert len(notes.unused_folders()) == 1
+    # One folder holds the batch and one the survivors.
+    assert len(notes.unused_folders()) == 2
     notes.upsert(rows((1, "new")), step=Step("job", 0))
     notes.append(rows((3, "late")), step=Step("job", 0))
     assert content(notes) == [(1, "new"), (2, "old")]
@@ -142,7 +144,7 @@ def test_an_upsert_replaces_whole_keys_and_never_reuses_an_id(spark, warehouse,
 def test_any_series_of_writes_equals_a_list_kept_by_hand(spark, warehouse, notes, rows):
     draw, expected = random.Random(3), []
     instants = [-5 * PERIOD_MS, 0, 1, PERIOD_MS, PERIOD_MS + 1, 9 * PERIOD_MS, 2**62]
-    for number, action in enumerate("aduuacudaoudc"):
+    for number, action in enumerate("admuacmdaomudmc"):
         new = [(draw.choice(instants), str(number)) for _ in range(draw.randint(0, 4))]
         doomed = draw.sample(instants, 2) if action == "d" else []
         if action == "a":
@@ -156,7 +158,10 @@ def test_any_series_of_writes_equals_a_list_kept_by_hand(spark, warehouse, notes
             Warehouse(spark, warehouse.root).open("notes").compact()
             assert bag(notes.read()) == before
         else:
-            notes.upsert(rows(*new), delete=rows(*((ts, None) for ts in doomed)) if doomed else None)
+            if action == "u":
+                notes.upsert(rows(*new))
+            else:
+                notes.amend(rows(*new), delete=rows(*((ts, None) for ts in doomed)) if doomed else None)
             replaced = {ts for ts, _ in new}.union(doomed)
             expected = [row for row in expected if row[0] not in replaced] + new
         found = notes.read().collect()
@@ -164,20 +169,61 @@ def test_any_series_of_writes_equals_a_list_kept_by_hand(spark, warehouse, notes
         assert len({row.id for row in found}) == len(found)
 
 
-def test_upserts_and_compaction_leave_other_periods_alone(notes, rows):
+@pytest.mark.parametrize(("write", "n_files"), [("upsert", 3), ("amend", 2)])
+def test_upserts_and_compaction_leave_other_periods_alone(notes, rows, write, n_files):
     notes.append(rows((0, "a"), (PERIOD_MS, "b"), (PERIOD_MS + 1, "c")))
     first_period = notes.read_around(rows((5, None)), "ts", margin_ms=5)
-    notes.upsert(rows((PERIOD_MS, "x")))
+    getattr(notes, write)(rows((PERIOD_MS, "x")))
     notes.compact()
     assert bag(first_period, "text") == {("a",): 1}
     assert set(first_period.inputFiles()) < set(notes.read().inputFiles())
-    assert len(notes.read().inputFiles()) == 2
+    assert len(notes.read().inputFiles()) == n_files
+
+
+def test_an_upsert_is_one_commit_of_plain_files_that_spares_earlier_readers(spark, notes, rows):
+    notes.append(rows((1, "old"), (2, "old")))
+    reader, before = notes.read(), set(notes.stored_folders())
+    with patch.object(Commits, "add", autospec=True, side_effect=Commits.add) as commit:
+        notes.upsert(rows((1, "new"), (3, "new")))
+    assert commit.call_count == 1
+    written = spark.read.option("mergeSchema", True).parquet(*set(notes.stored_folders()) - before)
+    assert bag(written.drop("refusal")) == bag(notes.read())
+    assert notes.purge(retain_seconds=3600) == []
+    assert bag(reader, "text") == {("old",): 2}
+    notes.purge()
+    assert not before & set(notes.stored_folders())
+    assert content(notes) == [(1, "new"), (2, "old"), (3, "new")]
+
+
+def test_steps_count_one_by_one_in_any_order(notes, rows):
+    for number in (1, 3, 4, 1, 2, 3):
+        notes.append(rows((number, "a")), step=Step("job", number))
+    assert content(notes) == [(number, "a") for number in (1, 2, 3, 4)]
+    assert notes.last_step("job") == 4 and not notes.has_taken(Step("job", 0))
+
+
+def test_scattered_instants_read_only_their_own_hours(spark, notes, rows):
+    first = 480_000
+    notes.append(spark.range(first, first + 2000).selectExpr(f"id * {HOUR_MS} + 5 AS ts"))
+    hours = range(first, first + 2000, 20)
+    batch = rows((1_700_000, "1970"), (2**63 - 1, "far"), (None, None), *((h * HOUR_MS, None) for h in hours))
+    assert sorted(bag(notes.read_around(batch, "ts"), "ts")) == [(hour * HOUR_MS + 5,) for hour in hours]
+    assert notes.read_around(batch, "ts", margin_ms=1).count() == 2 * len(hours) - 1
+
+
+def test_compaction_gathers_many_folders_of_refused_rows(notes, rows):
+    for _ in range(3):
+        notes.append(rows((None, "bad")))
+    with patch("playmart.warehouse.table._MANY_FOLDERS", 2):
+        notes.compact()
+    assert bag(notes.refused(), "text", "refusal.reason") == {("bad", "null"): 3}
+    assert len(notes.refused().inputFiles()) == 1
 
 
 def test_a_wider_declaration_adds_columns_that_a_narrower_one_keeps(spark, warehouse, notes, rows):
     notes.append(rows((1, "a"), (2, "b")))
     wider = warehouse.table(NOTES.plus(Field("mark", "int")))
-    wider.upsert(frame(spark, [(2, "c", 5)], "ts bigint, text string, mark int"))
+    wider.amend(frame(spark, [(2, "c", 5)], "ts bigint, text string, mark int"))
     notes.compact()
     assert sorted(bag(notes.read(), "text", "mark")) == [("a", None), ("c", 5)]
 
@@ -193,13 +239,13 @@ def test_values_can_be_inserted_by_position(spark, notes):
 
 def test_only_folders_made_in_the_same_run_are_removed(spark, warehouse, notes, rows, tmp_path):
     notes.append(rows((1, "a")))
-    later_run = Warehouse(spark, warehouse.root).table(NOTES)
-    later_run.append(rows((2, "b")))
-    later_run.drop()
-    (left_behind,) = later_run.unused_folders()
+    with as_a_new_process():
+        notes.append(rows((2, "b"), (None, "c")))
+        notes.drop()
+        (left_behind,) = Warehouse(spark, warehouse.root).purge()
+        assert notes.stored_folders() == [left_behind]
+        assert not Files(spark, str(tmp_path)).discard(left_behind)
     assert bag(spark.read.parquet(left_behind), "text") == {("a",): 1}
-    Files(spark, str(tmp_path)).discard(left_behind)
-    assert Path(left_behind).exists()
 
 
 def test_working_copies_go_to_the_shared_folder(spark):
@@ -222,6 +268,13 @@ def test_a_scope_removes_its_working_copies_and_no_others(spark):
     assert outside.exists() and not any(path.exists() for path in inside)
 
 
+def test_a_local_session_without_a_shared_folder_is_left_as_it_is():
+    local = Mock(**{"conf.get.return_value": None, "sparkContext.master": "local[2]"})
+    local.sparkContext.getCheckpointDir.return_value = None
+    assert scratch_path(local).startswith("file:")
+    local.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
