@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.config import Config
@@ -18,19 +19,22 @@ from playmart.incremental.deliveries import (
     catch_up,
     upsert_whole_deliveries,
 )
+from playmart.incremental.rematch import rematch
 from playmart.plans.full_load import fill_tables, run_load
 from playmart.plans.reports import run_reports
-from playmart.plans.staging import FILE_LOADS, load_whole_files
+from playmart.plans.staging import FILE_LOADS, load_whole_files, replay_refused
 from playmart.plans.star import account_for_rows, build_star
 from playmart.registry import QUERIES
-from playmart.schema import ALL_TABLES, LAYERS, STAGING_LAYER
-from playmart.session import build_session
+from playmart.schema import ALL_TABLES, LAYERS, STAGING_EVENTS, STAGING_LAYER
+from playmart.session import build_session, literal_rows
 from playmart.sources import listing, store
 from playmart.sources.inputs import Inputs
 from playmart.sources.lines import read_lines, stream_lines
 from playmart.sources.mapping import event_paths
 from playmart.streaming.ingest import load_events
 from playmart.streaming.jobs import STREAM_NAMES, stream_job
+from playmart.upkeep.erasure import erase_users
+from playmart.upkeep.export import export_star
 from playmart.warehouse import MissingTable, Warehouse, WriteConflict, scratch_scope
 
 log = logging.getLogger("playmart")
@@ -62,6 +66,12 @@ class Commands:
         load_whole_files(self.warehouse, lines, event_paths(self.spark, self.config.event_mapping))
         return self.warehouse.table(FILE_LOADS).read()
 
+    def replay(self) -> DataFrame:
+        """Load the refused event lines again through a mapping file, and count those still refused."""
+        replay_refused(self.warehouse, event_paths(self.spark, self.config.event_mapping))
+        refused = self.warehouse.table(STAGING_EVENTS).refused()
+        return refused.groupBy("refusal.column_name", "refusal.reason").count()
+
     def transform(self) -> DataFrame:
         """Fill the star schema from the staging tables as they are."""
         warehouse = self.warehouse
@@ -96,6 +106,10 @@ class Commands:
         upsert_whole_deliveries(warehouse, inputs["staging_songs"], inputs["event_batches"])
         return warehouse.table(FAILED_DELIVERIES).read()
 
+    def rematch(self) -> None:
+        """Fill in the ids of plays whose titles were delivered only after they were loaded."""
+        rematch(self.warehouse, self.inputs["staging_songs"], self.inputs["song_batches"])
+
     def summarise(self) -> None:
         """Bring the daily summary in step with the fact table."""
         refresh_summary(self.warehouse)
@@ -120,15 +134,29 @@ class Commands:
         table = self.warehouse.open(self.options.table)
         return table.refused() if self.options.refused else table.read()
 
+    def sql(self) -> DataFrame:
+        """Answer a SQL query over the warehouse's tables."""
+        return self.warehouse.sql(self.options.query)
+
+    def export(self) -> DataFrame:
+        """Publish the star schema as a new edition of plain Parquet files, and show its manifest."""
+        return export_star(self.warehouse, self.options.folder)
+
+    def erase(self) -> None:
+        """Erase users from every table, and print the older folders that must be deleted to finish."""
+        users = literal_rows(self.spark, [{"user_id": user} for user in self.options.user_ids], "user_id bigint")
+        for folder in erase_users(self.warehouse, users):
+            print(folder)
+
     def compact(self) -> None:
-        """Fold earlier upserts into their tables, which makes reading them cheaper."""
+        """Fold earlier amendments into their tables, which makes reading them cheaper."""
         for table in self.warehouse.tables():
             table.compact()
 
     def unused(self) -> None:
         """Print the folders that no table needs any more."""
         for table in self.warehouse.tables(dropped_too=True):
-            for folder in table.unused_folders():
+            for folder in table.unused_folders(3600 * self.options.retain_hours):
                 print(folder)
 
     def manifest(self) -> DataFrame:
@@ -177,7 +205,10 @@ def _parser() -> ArgumentParser:
     for writer in (load, transform):
         writer.add_argument("--strict", action="store_true", help="fail on a refused row")
     command(Commands.report)
-    for method in (Commands.load_files, Commands.deliveries, Commands.upsert_plays, Commands.summarise):
+    command(Commands.sql).add_argument("query")
+    command(Commands.load_files)
+    command(Commands.replay).add_argument("--event-mapping", metavar="FILE", help="overrides the setting")
+    for method in (Commands.deliveries, Commands.upsert_plays, Commands.rematch, Commands.summarise):
         command(method)
     for method in (Commands.create, Commands.drop, Commands.reset):
         command(method).add_argument("--layer", choices=LAYERS, default="all")
@@ -185,8 +216,11 @@ def _parser() -> ArgumentParser:
     stream.add_argument("name", choices=STREAM_NAMES)
     for follower in (watch, stream):
         follower.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "1 minute"')
-    for method in (Commands.tables, Commands.compact, Commands.unused):
+    for method in (Commands.tables, Commands.compact):
         command(method)
+    command(Commands.unused).add_argument("--retain-hours", type=float, default=0, help="spare recent ones")
+    command(Commands.export).add_argument("folder")
+    command(Commands.erase).add_argument("user_ids", type=int, nargs="+", metavar="USER_ID")
     read = command(Commands.read)
     read.add_argument("table")
     read.add_argument("--refused", action="store_true")
@@ -222,7 +256,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
                 result.write.parquet(options.output)
             elif result is not None:
                 result.show(50, truncate=80)
-    except (ValueError, FileNotFoundError, MissingTable, WriteConflict) as failure:
+    except (ValueError, AnalysisException, FileNotFoundError, MissingTable, WriteConflict) as failure:
         log.error("%s", failure)
         return 1
     return 0

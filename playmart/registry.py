@@ -16,6 +16,7 @@ from playmart.plans import steps
 from playmart.quality import queries as quality
 from playmart.sources import queries as sources
 from playmart.streaming import queries as streaming
+from playmart.upkeep import queries as upkeep
 
 Query = Callable[..., DataFrame]
 
@@ -32,6 +33,6 @@ def _public_functions(module: ModuleType) -> dict[str, Query]:
 
 QUERIES: dict[str, Query] = {
     name: query
-    for module in (plans, steps, sources, incremental, quality, analytics, streaming, models)
+    for module in (plans, steps, sources, incremental, upkeep, quality, analytics, streaming, models)
     for name, query in _public_functions(module).items()
 }

@@ -176,6 +176,27 @@ def test_deliveries_carry_on_from_a_full_load(config, warehouse, tmp_path):
     assert sorted(bag(warehouse.table(USERS).read(), "user_id")) == [(1,), (2,), (3,), (4,)]
 
 
+def test_after_a_reset_all_jobs_end_as_in_a_fresh_warehouse(config, warehouse, tmp_path):
+    play = dict(batch_no=1, page="NextSong", session_id=50, level="free", location="", user_agent="")
+    song = dict(batch_no=1, title="alpha", song_id="so9", artist_id="ar1")
+
+    def run_all(day: int) -> list:
+        for table, rows in dict(event_batches=[play | {"ts": day * 86_400_000}], song_batches=[song]).items():
+            pq.write_table(arrow_table(rows, INPUT_TABLES[table]), tmp_path / f"{table}.parquet")
+        fill_tables(warehouse, config)
+        for command in ("deliveries", "rematch", "summarise"):
+            assert main([command, "--warehouse", warehouse.root, "--data", str(tmp_path)]) == 0
+        assert warehouse.table(SONGPLAYS).read().where("song_id = 'so9' AND session_id = 21").count() == 1
+        assert bag(warehouse.open("finished_deliveries").read(), "songplay_rows") == {(9,): 1}
+        assert row_counts(warehouse)["songplays"] == 9
+        return warehouse.sql("SELECT day(play_date), plays FROM daily_plays WHERE year(play_date) = 1970").collect()
+
+    assert run_all(day=0) == [(1, 1)]
+    warehouse.reset_tables()
+    assert len(warehouse.tables()) == len(ALL_TABLES)
+    assert run_all(day=1) == [(2, 1)]
+
+
 def test_the_example_settings_are_valid_and_a_misspelt_one_is_not(tmp_path):
     example = Path(__file__).parent.parent / "conf" / "playmart.example.toml"
     assert "spark.checkpoint.dir" in Config.from_file(example).spark
