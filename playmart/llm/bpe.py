@@ -49,14 +49,13 @@ def encode(
             offset + stitch([chunk.values.to_numpy() for chunk in chunks], chunk_bytes, overlap)
             for offset, chunks in zip(texts.offsets, batch["starts"])
         ]
-        rows = np.repeat(np.arange(batch.num_rows), batch["copies"])
-        ids = _lists(*shared.value.encode(texts, np.concatenate(starts)))
-        return [batch["doc_id"].take(rows), ids.take(rows)]
+        return [batch["doc_id"], _lists(*shared.value.encode(texts, np.concatenate(starts))), batch["copies"]]
 
     texts, is_long = id_and_text(docs), F.octet_length("text") > chunk_bytes + overlap
     single = map_batches(on_all_cores(texts.where(~is_long)), encode_single, _ENCODED)
     chunked = _pretokenised_chunks(texts.where(is_long), chunk_bytes, overlap)
-    return single.union(map_batches(chunked, encode_stitched, _ENCODED))
+    stitched = map_batches(chunked, encode_stitched, f"{_ENCODED}, copies bigint")
+    return single.union(stitched.selectExpr("doc_id", "ids", "explode(sequence(1, copies)) AS copy").drop("copy"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

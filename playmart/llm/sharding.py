@@ -13,13 +13,14 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.llm.batches import share_library
 from playmart.llm.corpus import row_identity, text_or_empty
-from playmart.warehouse import Snapshots
+from playmart.operators.joins import lookup
+from playmart.warehouse import Snapshots, materialize
 
 _ROW_BYTES = 128
 _BUCKETS_PER_SECTION = 4096
@@ -32,9 +33,9 @@ def shuffle_into_shards(
 
     The row counts of the shards are at most one apart. The order follows from the ids and texts,
     `seed` and `bucket_bytes` alone, not from the order or partitioning of the input, so a task that
-    runs again gives the same slots. Rows with nulls are shuffled like any other. Repeats of a row
-    share a bucket and each get a slot. An empty table gives no rows. Columns named like the three new
-    ones are replaced.
+    runs again gives the same slots. Rows with nulls are shuffled like any other. Repeats of a row each
+    get a slot. They share a bucket, unless they would overfill it and are scattered by their place in
+    the input. An empty table gives no rows. Columns named like the three new ones are replaced.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
@@ -47,6 +48,7 @@ def shuffle_into_shards(
     census = Snapshots(docs.sparkSession)
     draws = census.save(records.drop("row"), count="greatest(count(*), 1)", size="coalesce(sum(size), 1)")
     n_rows, n_buckets = census.measures["count"], math.ceil(census.measures["size"] / bucket_bytes)
+    records, draws = _with_repeats_spread(records, draws, bucket_bytes)
     bucket = F.pmod("draw", F.lit(n_buckets)).alias("bucket")
 
     def shuffle(rows: pa.Table, before: pa.Table) -> pa.Table:
@@ -85,10 +87,25 @@ def fisher_yates(n: int, *seeds: int) -> list[int]:
     return order
 
 
+def _with_repeats_spread(records: DataFrame, draws: DataFrame, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Give each repeat of a row that fills more than a bucket a draw of its own, and write it down."""
+    totals = draws.groupBy("draw").agg(F.count("*").alias("copies"), F.sum("size").alias("size"))
+    hot = materialize(totals.where(f"copies > 1 AND size > {bucket_bytes}").select("draw"))
+    if hot.isEmpty():
+        return records, draws
+    own_draw = F.xxhash64("draw", F.monotonically_increasing_id())
+    repeats = materialize(lookup(records, hot, "draw", "left_semi", keys_from=draws).withColumn("draw", own_draw))
+    records, draws = (
+        lookup(rows, hot, "draw", "left_anti", keys_from=draws).union(repeats.select(rows.columns))
+        for rows in (records, draws)
+    )
+    return records, draws
+
+
 def _rows_before(sizes: DataFrame) -> DataFrame:
     """The rows in all earlier buckets. Only the totals of sections of buckets meet in one task."""
 
-    def earlier(window: Window) -> Column:
+    def earlier(window: WindowSpec) -> Column:
         return F.sum("count").over(window) - F.col("count")
 
     sizes = sizes.selectExpr("*", f"bucket div {_BUCKETS_PER_SECTION} AS section")

@@ -59,8 +59,8 @@ def find_repeats(
     ids remove nothing from each other, and a null id comes after all others. An empty table gives no
     rows; other columns are ignored.
 
-    `block_bytes` bounds the text that a task works on at a time, apart from a single longer document
-    or the repeats of one row. Neither it nor `fan_out` (see :class:`Route`) changes the result.
+    `block_bytes` bounds the text that a task works on at a time, apart from a single longer document.
+    Neither it nor `fan_out` (see :class:`Route`) changes the result.
     """
     carried = F.struct("doc_id")
     found = _deduplicate(docs, carried, threshold, block_bytes, fan_out, whole_characters=False)
@@ -94,7 +94,8 @@ def _deduplicate(
     steps = _Steps(threshold, n_blocks, fan_out, block_bytes // _LANES, whole_characters)
 
     def blocks():
-        number = F.pmod(F.xxhash64("seniority", "digest"), n_blocks).cast("int")
+        # The input partition salts the repeats of one row. Aliases let Spark tell the three reads apart.
+        number = F.pmod(F.xxhash64("seniority", "digest", F.spark_partition_id()), n_blocks).cast("int")
         return rows.select(number.alias("block"), *(F.col(c).alias(c) for c in rows.columns)).groupBy("block")
 
     anchors = blocks().applyInArrow(lambda block: steps.announce(block), PARCELS)

@@ -39,6 +39,14 @@ def test_more_shards_and_buckets_than_rows(spark):
     assert_even_and_gapless(sharded, 40)
 
 
+def test_a_third_of_the_rows_being_one_row_overfills_no_bucket(spark):
+    docs = documents(spark, ROWS + [(None, None)] * 500)
+    sharded = shuffle_into_shards(docs, 7, bucket_bytes=10_000)
+    assert bag(sharded, *docs.columns) == bag(docs)
+    assert max(bag(sharded, "bucket").values()) < 120
+    assert_even_and_gapless(sharded, 7)
+
+
 def test_the_order_follows_the_seed_and_not_the_input(spark):
     def order(docs, seed):
         sharded = shuffle_into_shards(docs, 7, seed=seed, bucket_bytes=10_000)
