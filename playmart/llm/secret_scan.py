@@ -82,6 +82,7 @@ def find_secrets(
             if (whole.start, whole.end, layer.text) in seen:
                 continue
             if len(layer.text) > room:
+                room = 0
                 found.setdefault(whole[:3], whole)
             else:
                 room -= len(layer.text)

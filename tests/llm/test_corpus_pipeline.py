@@ -17,7 +17,7 @@ def test_each_decision_reaches_the_packed_tokens(spark, sample_dir, tmp_path):
     clean, passage = prose(21, 3000), prose(22, 60)
     planted = {
         5000: clean,
-        5001: clean.upper().replace(" ", "!! "),
+        5001: f"{prose(27, 30)} " * 6,
         5002: prose(23, 200).replace(" ", "&&& "),
         5003: clean,
         5004: f"{clean} end",

@@ -4,6 +4,7 @@ import math
 from operator import mul
 from unittest.mock import patch
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm import queries, vector_search
+from playmart.llm.sql import TOP_NEIGHBOURS
 from playmart.llm.vector_search import Vectors, search, top_products
 from tests.llm.corpora import table_rows
 
@@ -43,7 +45,10 @@ def embeddings(spark, vectors: dict, kind=pa.int64()):
 
 def test_sample(spark, sample_dir):
     rows = table_rows(sample_dir, "embeddings", "vec_id", "embedding")
-    assert rows_of(queries.top_neighbours(spark, sample_dir)) == expected_neighbours(rows)
+    found = rows_of(queries.top_neighbours(spark, sample_dir))
+    assert found == expected_neighbours(rows)
+    stated = duckdb.read_parquet(f"{sample_dir}/embeddings.parquet").query("embeddings", TOP_NEIGHBOURS)
+    assert found == sorted(stated.fetchall())
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 3, 99])
