@@ -18,7 +18,7 @@ from playmart.llm.queries import SEQUENCE_TOKENS, checked_pieces
 from playmart.llm.secret_scan import redact_secrets
 from playmart.llm.simhash import drop_near_duplicates
 from playmart.llm.suffix_dedup import cut_repeats
-from playmart.warehouse import Snapshots
+from playmart.warehouse import Snapshots, scratch_scope
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +63,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Only the newest stage's Parquet files are kept."""
     docs, written = read_table(spark, sf_dir, "documents"), Snapshots(spark)
     for _, stage in STAGES:
-        docs = written.save(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = written.save(stage(spark, docs, sf_dir))
     return docs
 
 
