@@ -1,3 +1,3 @@
 """A star-schema warehouse for a music app's listening logs, built with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
