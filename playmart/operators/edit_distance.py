@@ -5,8 +5,9 @@ filter of Li, Deng, Wang and Feng, "Pass-Join", 2011). Texts therefore meet in b
 two of their segments, and only texts in one bucket are compared.
 
 Many texts can share half their characters, as numbered episodes do. Such a crowded bucket is not
-compared pair by pair. The same cut is applied again to the half in which its texts may differ, the
-``rest``, until the buckets are small or two characters are left. No match is ever lost.
+compared pair by pair. The half in which its texts may differ, the ``rest``, loses what they all start
+and end with and is cut again, until the buckets are small or two characters are left. No match is
+ever lost.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def nearest_within_two_edits(probes: DataFrame, targets: DataFrame, crowd: int =
         crowd: The most targets that a bucket may hold without being cut again.
     """
     whole = ["id", "text", "0L AS bucket", "text AS rest"]
-    carried = ["id", "text", "bucket", "rest", "can_cut"]
+    carried = ["id", "text", "bucket", "rest"]
     targets = targets.groupBy("text").agg(F.expr("min(id) AS id")).selectExpr(*whole)
     probes, targets = materialize(probes.selectExpr(*whole)), materialize(targets)
     found = []
@@ -65,8 +66,9 @@ def nearest_within_two_edits(probes: DataFrame, targets: DataFrame, crowd: int =
         found.append(_compare(probes, lookup(targets, crowded, "bucket", "left_anti", spread_by="id")))
         probes = lookup(probes, crowded, "bucket", "inner", spread_by="id")
         probes = materialize(probes.where(f"NOT ({_MET_ELSEWHERE})").select(carried).distinct())
-        asked_for = probes.select("bucket", "can_cut").distinct()
+        asked_for = probes.select("bucket").distinct()
         targets = materialize(lookup(targets, asked_for, "bucket", "inner", spread_by="id").select(carried))
+        probes, targets = _without_common_ends(probes, targets)
         found.append(_compare_stubs(probes.where("NOT can_cut"), targets.where("NOT can_cut")))
         probes, targets = probes.where("can_cut"), targets.where("can_cut")
     nearest = union_all(found).groupBy("probe").agg(F.expr("min((distance, target)) AS nearest"))
@@ -113,8 +115,43 @@ def _crowded_buckets(targets: DataFrame, crowd: int) -> DataFrame:
         F.expr(f"if(min(segment_{side}) = max(segment_{side}), min(segment_{side}), NULL) AS only_{side}")
         for side in "ij"
     ]
-    sizes = targets.groupBy("bucket", F.expr("length(rest) > 2 AS can_cut"))
-    return sizes.agg(F.expr("count(*) AS size"), *shared).where(f"size > {crowd}")
+    return targets.groupBy("bucket").agg(F.expr("count(*) AS size"), *shared).where(f"size > {crowd}")
+
+
+def _without_common_ends(probes: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Strip the ``head`` and ``tail`` that a bucket's targets share, and tell whether one ``can_cut`` more.
+
+    A probe that has an end exactly loses just that. Otherwise the end may be up to two characters
+    longer or shorter in it, and each way of stripping stays that leaves the probe within two edits.
+    """
+
+    def common_start(a: str, b: str) -> str:
+        return f"left({a}, size(filter(sequence(1, length({a})), n -> left({a}, n) = left({b}, n))))"
+
+    def lengths(end: str, is_exact: str) -> str:
+        nearby = f"sequence(greatest(length({end}) - 2, 0), length({end}) + 2)"
+        return f"explode(if({is_exact}, array(length({end})), {nearby}))"
+
+    extremes = targets.groupBy("bucket").agg(*(f(c) for c in ("rest", F.reverse("rest")) for f in (F.min, F.max)))
+    ends = materialize(
+        extremes.toDF("bucket", "a", "b", "y", "z").selectExpr(
+            "bucket",
+            f"{common_start('a', 'b')} AS head",
+            f"reverse({common_start('y', 'z')}) AS tail",
+            "length(a) - length(head) - length(tail) AS width",
+        )
+    )
+    probes, targets = (lookup(rows, ends, "bucket", "inner", spread_by="id") for rows in (probes, targets))
+    kept = ["id", "text", "bucket", "width > 2 AS can_cut"]
+    edits = "levenshtein(left(rest, front), head) + levenshtein(right(body, back), tail)"
+    middles = (
+        probes.selectExpr("*", f"{lengths('head', 'startswith(rest, head)')} AS front")
+        .selectExpr("*", "substring(rest, front + 1) AS body")
+        .selectExpr("*", f"{lengths('tail', 'endswith(body, tail)')} AS back")
+        .where(f"front + back <= length(rest) AND {edits} + abs(length(body) - back - width) <= 2")
+        .selectExpr(*kept, "left(body, length(body) - back) AS rest")
+    )
+    return materialize(middles.distinct()), targets.selectExpr(*kept, "substr(rest, length(head) + 1, width) AS rest")
 
 
 def _compare(probes: DataFrame, targets: DataFrame) -> DataFrame:
