@@ -16,16 +16,25 @@ from playmart.warehouse import Warehouse, materialize
 from playmart.warehouse.scratch import scratch_path
 from playmart.warehouse.table import REFUSED_FOLDER
 
-# An analyst's question. Dimensions may repeat a key, so each is cut down to its different ones.
+# An analyst's question. Plays are counted per id before they meet the dimensions' different ids, so a
+# hit song or a shared account joins as a few rows, and a repeated key multiplies none.
 MONTHLY_COVERAGE = """
-    SELECT t.year, t.month, p.level, count(*) AS plays,
-           count(u.user_id) AS with_user, count(s.song_id) AS with_song, count(a.artist_id) AS with_artist
-    FROM songplays p
-    LEFT JOIN (SELECT DISTINCT start_time, year, month FROM time) t ON t.start_time = p.start_time
-    LEFT JOIN (SELECT /*+ REBALANCE */ DISTINCT user_id FROM users) u ON u.user_id = p.user_id
-    LEFT JOIN (SELECT /*+ REBALANCE */ DISTINCT song_id FROM songs) s ON s.song_id = p.song_id
-    LEFT JOIN (SELECT /*+ REBALANCE */ DISTINCT artist_id FROM artists) a ON a.artist_id = p.artist_id
-    GROUP BY t.year, t.month, p.level"""
+    WITH mentions AS (
+            SELECT year, month, level, kind, id, count(*) AS n
+            FROM songplays LEFT JOIN (SELECT DISTINCT start_time, year, month FROM time) USING (start_time)
+            LATERAL VIEW stack(3, 'user', string(user_id), 'song', song_id, 'artist', artist_id) ids AS kind, id
+            GROUP BY ALL),
+         known AS (
+            SELECT 'user' AS kind, string(user_id) AS id FROM users
+            UNION SELECT 'song', song_id FROM songs
+            UNION SELECT 'artist', artist_id FROM artists)
+    SELECT year, month, level,
+           sum(if(m.kind = 'user', n, 0)) AS plays,
+           sum(if(k.kind = 'user', n, 0)) AS with_user,
+           sum(if(k.kind = 'song', n, 0)) AS with_song,
+           sum(if(k.kind = 'artist', n, 0)) AS with_artist
+    FROM mentions m LEFT JOIN known k ON k.kind = m.kind AND k.id = m.id
+    GROUP BY ALL"""
 
 
 def _loaded(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Warehouse:
