@@ -34,6 +34,7 @@ from playmart.llm.batches import Texts, changes, offsets_of, portions, ranges, s
 from playmart.llm.corpus import row_identity, text_or_empty
 from playmart.llm.parcels import PARCELS, Route
 from playmart.llm.suffixes import Runs, anchor_runs, equal_groups, single_windows, smallest_in_group
+from playmart.warehouse import materialize
 
 _ROW_BYTES = 64
 _LOAD_UNIT = 32
@@ -89,13 +90,13 @@ def _deduplicate(
     spark = docs.sparkSession
     share_library(spark)
     rows = docs.select(*row_identity(), text_or_empty().alias("text"), carried.alias("carried"))
-    total_bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+    rows, total_bytes = _measured(rows, block_bytes)
     n_blocks = max(math.ceil(total_bytes / block_bytes), spark.sparkContext.defaultParallelism)
     steps = _Steps(threshold, n_blocks, fan_out, block_bytes // _LANES, whole_characters)
 
     def blocks():
-        # The input partition salts the repeats of one row. Aliases let Spark tell the three reads apart.
-        number = F.pmod(F.xxhash64("seniority", "digest", F.spark_partition_id()), n_blocks).cast("int")
+        # The aliases let Spark tell the three reads apart.
+        number = F.pmod(F.xxhash64("seniority", "digest"), n_blocks).cast("int")
         return rows.select(number.alias("block"), *(F.col(c).alias(c) for c in rows.columns)).groupBy("block")
 
     anchors = blocks().applyInArrow(lambda block: steps.announce(block), PARCELS)
@@ -110,6 +111,19 @@ def _deduplicate(
     )
 
 
+def _measured(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows and their bytes. If the repeats of one row overfill a block, all digests are salted.
+
+    Salted rows are written down, since every step must find each row in the same block.
+    """
+    size = F.sum(F.octet_length("text") + _ROW_BYTES)
+    distinct = rows.groupBy("seniority", "digest").agg(F.count("*").alias("copies"), size.alias("size"))
+    total, is_hot = distinct.selectExpr("coalesce(sum(size), 0)", f"some(copies > 1 AND size > {block_bytes})").first()
+    if is_hot:
+        rows = materialize(rows.withColumn("digest", F.xxhash64("digest", F.monotonically_increasing_id())))
+    return rows, total
+
+
 class _Block:
     """A block's documents by rising id, so that every step sees them at the same positions."""
 

@@ -63,10 +63,11 @@ def test_digests_of_sample_and_odd_rows(spark, mixed_rows, mixed_dir):
 
 
 @pytest.mark.parametrize("block_bytes, fan_out", [(1 << 20, 4096), (20_000, 4096), (6_000, 4)])
-def test_hot_passages_and_relays_change_nothing(spark, block_bytes, fan_out):
+def test_hot_passages_hot_rows_and_relays_change_nothing(spark, block_bytes, fan_out):
     passage = prose(1, 30)
     rows = [(n, f"{prose(n, 12)} {passage} {prose(-n, 9)} {passage[: n % 90]}") for n in range(20, 170)]
     rows += [(n, "ab" * (n - 170)) for n in range(190, 215)] + [(19, "z" * 55), (0, "zab" * 900), *odd_rows()]
+    rows += [(30, passage)] * 60
     repeats = find_repeats(documents(spark, rows), block_bytes=block_bytes, fan_out=fan_out)
     assert found(repeats) == Counter(brute_force(rows, 50))
 
