@@ -57,8 +57,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_
 def pack(pieces: DataFrame, capacity: int, *, partition_size: int = 20_000, exchanges: int = 3) -> DataFrame:
     """All rows and columns of `pieces`, each with a ``sequence_id`` and its ``offset`` there.
 
-    Every ``length`` must be from 1 to `capacity`. Only lengths go through the rounds, which end when
-    all partitions are certified, a round saves nothing, or after `exchanges` rounds. ``gap`` is the
+    Every ``length`` must be from 1 to `capacity`. Only lengths are exchanged, at most `exchanges`
+    times, until all partitions are certified or an exchange saves nothing. ``gap`` is the
     most sequences that the piece's partition could still save. Pieces of equal length are taken in
     the order of the input. Columns named like the three new ones are replaced.
     """
@@ -141,18 +141,19 @@ def _place(items: DataFrame, capacity: int, n_partitions: int, exchanges: int) -
     def repack_pool(rows: pd.DataFrame) -> pd.DataFrame:
         return _exchanged(rows.drop(columns="pool"), capacity)
 
-    rounds = Snapshots(items.sparkSession)
+    snapshots = Snapshots(items.sparkSession)
     measures = {"sequences": "count_if(offset = 0)", "uncertified": "coalesce(avg(int(gap > 0)), 0)"}
     dealt = items.withColumn("partition", F.pmod(F.xxhash64("item"), F.lit(n_partitions)))
-    placed = rounds.save(dealt.groupBy("partition").applyInPandas(pack_partition, _PLACED), **measures)
+    placed = snapshots.save(dealt.groupBy("partition").applyInPandas(pack_partition, _PLACED), **measures)
     for number in range(exchanges):
-        before, n_open = rounds.measures["sequences"], round(rounds.measures["uncertified"] * n_partitions)
+        before, n_open = snapshots.measures["sequences"], round(snapshots.measures["uncertified"] * n_partitions)
         if n_open < 2:
             break
         pool = F.pmod(F.xxhash64("partition", F.lit(number)), F.lit(math.ceil(n_open / _PARTITIONS_PER_POOL)))
         pools = placed.where("gap > 0").withColumn("pool", pool).groupBy("pool")
-        placed = rounds.save(placed.where("gap = 0").union(pools.applyInPandas(repack_pool, _PLACED)), **measures)
-        if rounds.measures["sequences"] == before:
+        repacked = pools.applyInPandas(repack_pool, _PLACED)
+        placed = snapshots.save(placed.where("gap = 0").union(repacked), **measures)
+        if snapshots.measures["sequences"] == before:
             break
     return placed
 

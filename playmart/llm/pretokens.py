@@ -11,7 +11,8 @@ import sys
 from functools import cache
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from playmart.llm.batches import Texts, ranges
 
@@ -23,6 +24,9 @@ CONTEXT_BYTES = 16
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
+# The code points with Unicode's White_Space property.
+_WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+
 
 def piece_starts(texts: Texts) -> np.ndarray:
     """The positions in ``texts.data`` at which a match of :data:`PATTERN` starts."""
@@ -66,10 +70,13 @@ def _byte_classes(texts: Texts) -> np.ndarray:
 
 @cache
 def _character_classes() -> np.ndarray:
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    everything = points.tobytes().decode("utf-32-le", "surrogatepass")
-    table = np.full(len(points), _OTHER, np.uint8)
-    for kind, members in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-        for run in regex.finditer(members, everything):
-            table[run.start() : run.end()] = kind
+    """The class of every code point. Python's own tables lag behind those of the tokenizer libraries."""
+    points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")
+    encoded = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+    offsets = np.append(np.flatnonzero(encoded & 0xC0 != 0x80), len(encoded))
+    characters = Texts(encoded, offsets).to_arrow().cast(pa.large_string())
+    table = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    table[points[np.array(pc.utf8_is_alpha(characters))]] = _LETTER
+    table[points[np.array(pc.utf8_is_numeric(characters))]] = _NUMBER
+    table[_WHITE_SPACE] = _SPACE
     return table

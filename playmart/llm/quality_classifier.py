@@ -2,7 +2,7 @@
 
 The updates are those of McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). Each
 shard of the examples follows them from the common state, and Spark averages the changes after every
-round. The L1 term leaves most weights at exactly zero. Scoring is one sparse dot product per text.
+epoch. The L1 term leaves most weights at exactly zero. Scoring is one sparse dot product per text.
 """
 
 from __future__ import annotations
@@ -108,7 +108,7 @@ def train_classifier(
     *,
     max_examples: int = 20_000,
     shard_examples: int = 2_500,
-    rounds: int = 4,
+    epochs: int = 4,
     hashing: Hashing = Hashing(),
     ftrl: Ftrl = Ftrl(),
 ) -> QualityModel:
@@ -123,9 +123,9 @@ def train_classifier(
     sample = store.save(labelled_sample(docs, labels, max_examples), examples="count(*)")
     n_shards = math.ceil(store.measures["examples"] / shard_examples)
     state = np.zeros((2, 2**hashing.bits))
-    for number in range(rounds if n_shards else 0):
+    for number in range(epochs if n_shards else 0):
         shuffled = sample.withColumn("turn", F.xxhash64("doc_id", F.lit(number)))
-        state += _round(shuffled, n_shards, state, hashing, ftrl)
+        state += _epoch(shuffled, n_shards, state, hashing, ftrl)
     return QualityModel(hashing, ftrl.weights(*state))
 
 
@@ -145,7 +145,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return map_batches(on_all_cores(id_and_text(docs)), score, "doc_id bigint, score double", _FEATURE_BYTES)
 
 
-def _round(examples: DataFrame, n_shards: int, state: np.ndarray, hashing: Hashing, ftrl: Ftrl) -> np.ndarray:
+def _epoch(examples: DataFrame, n_shards: int, state: np.ndarray, hashing: Hashing, ftrl: Ftrl) -> np.ndarray:
     """The mean change of the state when each shard learns from its examples in their ``turn``."""
     shared = examples.sparkSession.sparkContext.broadcast(state)
 

@@ -7,6 +7,7 @@ import heapq
 import json
 import os
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -135,26 +136,31 @@ class Vocabulary:
         pairs = left.astype(np.int64) * len(self.tokens) + right
         return self._priorities[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
 
+    @cached_property
+    def _priority_by_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._priorities.tolist()))
+
     def _merge_long(self, byte_ids: np.ndarray) -> Sequence[int]:
         """The same merges from a heap over a linked list, which takes n log n steps instead of n²."""
-        ids, gone = [*byte_ids.tolist(), -1], -1
-        before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
-        heap: list[tuple[int, int, int, int]] = []
-
-        def offer(left: int, right: int) -> None:
-            pair = ids[left] * len(self.tokens) + ids[right]
-            if gone not in (ids[left], ids[right]) and pair in self._pairs:
-                priority = int(self._priorities[self._pairs.get_loc(pair)])
-                heapq.heappush(heap, (priority, left, ids[left], ids[right]))
-
-        for place in range(len(byte_ids) - 1):
-            offer(place, place + 1)
+        size, n, known = len(self.tokens), len(byte_ids), self._priority_by_pair
+        # Stands for a token that was merged away, and for the ends of the list. It is in no pair.
+        gone = -size * size
+        ids, before, after = [*byte_ids.tolist(), gone], list(range(-1, n)), [*range(1, n + 1), n]
+
+        def merge_at(left: int) -> int | None:
+            """Priority and place as one number, so that the leftmost of equal merges comes first."""
+            priority = known.get(ids[left] * size + ids[after[left]])
+            return None if priority is None else priority * n + left
+
+        heap = sorted(merge for merge in map(merge_at, range(n)) if merge is not None)
         while heap:
-            priority, left, *pair = heapq.heappop(heap)
-            right = after[left]
-            if [ids[left], ids[right]] == pair:
-                ids[left], ids[right] = int(self._merged[priority]), gone
+            merge = heapq.heappop(heap)
+            priority, left = divmod(merge, n)
+            if merge_at(left) == merge:
+                right = after[left]
+                ids[left], ids[right] = self._merged.item(priority), gone
                 after[left], before[after[right]] = after[right], left
-                offer(before[left], left)
-                offer(left, after[left])
+                for neighbour in (merge_at(before[left]), merge_at(left)):
+                    if neighbour is not None:
+                        heapq.heappush(heap, neighbour)
         return [token for token in ids if token != gone]

@@ -75,6 +75,12 @@ def test_ids_are_those_of_the_libraries(by_ranks, by_merges, texts):
         assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [expected(text) for text in texts]
 
 
+def test_every_kind_of_character_is_classed_as_tiktoken_does(by_ranks):
+    vocabulary, expected = by_ranks
+    text = "".join(f"{c}'s 1{c}1  {c} " for c in map(chr, [*range(0x3400), *range(0xE000, 0x20000, 7)]))
+    assert vocabulary.encode(laid_out([text]), piece_starts(laid_out([text])))[0].tolist() == expected(text)
+
+
 def test_other_kinds_of_tokenizer_are_refused(folder):
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.from_json((folder / "word_bpe_49k.json").read_text())

@@ -80,7 +80,7 @@ def test_pieces_of_sample_and_odd_rows(spark, mixed_rows, mixed_dir):
 def test_exchanges_save_sequences(spark):
     chance = random.Random(0)
     pieces = frame(spark, [(n, chance.randint(20, 80)) for n in range(3000)], "item bigint, length int")
-    alone, exchanged = (pack(pieces, 100, partition_size=100, exchanges=rounds) for rounds in (0, 3))
+    alone, exchanged = (pack(pieces, 100, partition_size=100, exchanges=n) for n in (0, 3))
     assert bag(exchanged, "item", "length") == bag(pieces)
     assert n_sequences(exchanged, 100) < n_sequences(alone, 100)
     assert exchanged.where("gap > 0").count() < alone.where("gap > 0").count()
