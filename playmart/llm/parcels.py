@@ -18,11 +18,18 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
 from playmart.llm.batches import changes
+from playmart.session import shuffle_partitions
 
 PARCELS = "block int, parcel binary"
 _SCHEMA = pa.schema([("block", pa.int32()), ("parcel", pa.binary())])
 
 
+def by_block(rows: DataFrame, n_blocks: int) -> GroupedData:
+    """Group by ``block``, dealing blocks to tasks in turn. A hash would give some thrice their share."""
+    tasks = min(n_blocks, shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(tasks, "block").groupBy("block")
+
+
 @dataclass(frozen=True)
 class Route:
     """The way of records with the given `fields` between `blocks` groups that are numbered from 0.
@@ -66,10 +73,10 @@ class Route:
         """The parcels grouped by their receiver, in ``block``."""
         for hop in range(1, len(self._units())):
             parcels = self._relay(parcels, hop)
-        return parcels.groupBy("block")
+        return by_block(parcels, self.blocks)
 
     def _relay(self, parcels: DataFrame, hop: int) -> DataFrame:
-        return parcels.groupBy("block").applyInArrow(
+        return by_block(parcels, self.blocks).applyInArrow(
             lambda arrived: self.pack(self.unpack(arrived), hop=hop), PARCELS
         )
 

@@ -26,14 +26,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.llm.batches import Texts, changes, offsets_of, portions, ranges, share_library
 from playmart.llm.corpus import row_identity, text_or_empty
-from playmart.llm.parcels import PARCELS, Route
+from playmart.llm.parcels import PARCELS, Route, by_block
 from playmart.llm.suffixes import Runs, anchor_runs, equal_groups, single_windows, smallest_in_group
+from playmart.session import shuffle_partitions
 from playmart.warehouse import materialize
 
 _ROW_BYTES = 64
@@ -92,12 +93,14 @@ def _deduplicate(
     rows = docs.select(*row_identity(), text_or_empty().alias("text"), carried.alias("carried"))
     rows, total_bytes = _measured(rows, block_bytes)
     n_blocks = max(math.ceil(total_bytes / block_bytes), spark.sparkContext.defaultParallelism)
+    # Every task gets the same number of blocks.
+    n_blocks += -n_blocks % min(n_blocks, shuffle_partitions(spark))
     steps = _Steps(threshold, n_blocks, fan_out, block_bytes // _LANES, whole_characters)
 
-    def blocks():
+    def blocks() -> GroupedData:
         # The aliases let Spark tell the three reads apart.
         number = F.pmod(F.xxhash64("seniority", "digest"), n_blocks).cast("int")
-        return rows.select(number.alias("block"), *(F.col(c).alias(c) for c in rows.columns)).groupBy("block")
+        return by_block(rows.select(number.alias("block"), *(F.col(c).alias(c) for c in rows.columns)), n_blocks)
 
     anchors = blocks().applyInArrow(lambda block: steps.announce(block), PARCELS)
     answers = steps.route(_ANCHORS).deliver(anchors).applyInArrow(lambda got: steps.answer(got), PARCELS)

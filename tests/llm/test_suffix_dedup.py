@@ -91,7 +91,7 @@ def test_texts_are_shuffled_once(spark, mixed_dir):
     repeats = queries.repeated_passages(spark, mixed_dir)
     repeats.collect()
     final_plan = repeats._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
-    assert final_plan.count("FileScan") == 1
+    assert final_plan.count("FileScan") == 1 and "hashpartitioning" not in final_plan
 
 
 def test_empty_table(spark, no_documents):
