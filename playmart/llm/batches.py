@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -96,6 +96,39 @@ def map_batches(
     return rows.mapInArrow(convert_all, schema)
 
 
+def map_cogroups(
+    left: GroupedData, right: GroupedData, convert: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """Turn each pair of groups into rows of `schema`, which may pass on columns of the groups.
+
+    Spark hands timestamps over in the session's time zone, but takes them back only in UTC.
+    """
+
+    def convert_pair(one: pa.Table, other: pa.Table) -> pa.Table:
+        rows = convert(one, other)
+        in_utc = pa.schema(map(_in_utc, rows.schema))
+        if in_utc == rows.schema:
+            return rows
+        # A zone is only a label, so the bytes are reread under the new one. A cast would refuse null variants.
+        batches = [pa.ipc.read_record_batch(batch.serialize(), in_utc) for batch in rows.to_batches()]
+        return pa.Table.from_batches(batches, in_utc)
+
+    return left.cogroup(right).applyInArrow(convert_pair, schema)
+
+
+def _in_utc(field: pa.Field) -> pa.Field:
+    match field.type:
+        case pa.TimestampType(unit=unit, tz=str()):
+            return field.with_type(pa.timestamp(unit, "UTC"))
+        case pa.MapType(key_field=key, item_field=item):
+            return field.with_type(pa.map_(_in_utc(key), _in_utc(item)))
+        case pa.ListType(value_field=element):
+            return field.with_type(pa.list_(_in_utc(element)))
+        case pa.StructType() as fields:
+            return field.with_type(pa.struct(map(_in_utc, fields)))
+    return field
+
+
 def _halved(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
     if batch.num_rows > 1 and batch.nbytes > limit:
         yield from _halved(batch[: batch.num_rows // 2], limit)

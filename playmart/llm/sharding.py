@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.llm.batches import share_library
+from playmart.llm.batches import map_cogroups, share_library
 from playmart.llm.corpus import row_identity, text_or_empty
 from playmart.operators.joins import lookup
 from playmart.warehouse import Snapshots, materialize
@@ -59,7 +59,7 @@ def shuffle_into_shards(
     scattered = records.select(bucket, "draw", "row")
     schema = StructType().add("bucket", "long").add("row", records.schema["row"].dataType).add("place", "long")
     starts = _rows_before(draws.groupBy(bucket).count())
-    placed = scattered.groupBy("bucket").cogroup(starts.groupBy("bucket")).applyInArrow(shuffle, schema)
+    placed = map_cogroups(scattered.groupBy("bucket"), starts.groupBy("bucket"), shuffle, schema)
     sharded = placed.selectExpr("*", f"int(place * {n_shards} div {n_rows}) AS shard")
     first_place = f"(shard * {n_rows}L + {n_shards - 1}) div {n_shards}"
     return sharded.selectExpr("row.*", "shard", f"place - {first_place} AS slot", "bucket")

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.llm.batches import Texts, changes, offsets_of, portions, ranges, share_library
+from playmart.llm.batches import Texts, changes, map_cogroups, offsets_of, portions, ranges, share_library
 from playmart.llm.corpus import row_identity, text_or_empty
 from playmart.llm.parcels import PARCELS, Route, by_block
 from playmart.llm.suffixes import Runs, anchor_runs, equal_groups, single_windows, smallest_in_group
@@ -107,11 +107,9 @@ def _deduplicate(
     asked = blocks().cogroup(steps.route(_ANSWERS).deliver(answers))
     runs = asked.applyInArrow(lambda block, got: steps.send_runs(block, got), PARCELS)
     verdicts = steps.route(_RUNS).deliver(runs).applyInArrow(lambda got: steps.judge(got), PARCELS)
-    judged = blocks().cogroup(steps.route(_VERDICTS).deliver(verdicts))
     result = StructType.fromDDL("n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary")
-    return judged.applyInArrow(
-        lambda block, got: steps.cut(block, got), result.add("carried", rows.schema["carried"].dataType)
-    )
+    result.add("carried", rows.schema["carried"].dataType)
+    return map_cogroups(blocks(), steps.route(_VERDICTS).deliver(verdicts), steps.cut, result)
 
 
 def _measured(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
