@@ -6,9 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType, VariantType
 
 LAST_ID = 2**63 - 1
 
+_WORD_BYTES = 8
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """``documents``, ``labels`` or ``embeddings``, each a Parquet file or folder."""
@@ -35,6 +38,31 @@ def row_identity() -> list[Column]:
     ]
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each row takes with all its columns: a word per value, and its content."""
+    return _bytes_of(F.struct("*"), rows.schema)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    word = F.lit(_WORD_BYTES).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            size = word + F.octet_length(value)
+        case VariantType():
+            size = word + F.octet_length(F.to_json(value))
+        case ArrayType(elementType=NumericType()):
+            size = word * (1 + F.array_size(value))
+        case ArrayType(elementType=element):
+            size = F.aggregate(value, word, lambda total, one: total + _bytes_of(one, element))
+        case MapType(keyType=key, valueType=item):
+            size = _bytes_of(F.map_keys(value), ArrayType(key)) + _bytes_of(F.map_values(value), ArrayType(item))
+        case StructType():
+            size = sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+        case _:
+            return word
+    return F.coalesce(size, word)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` (0 or 1) of at most `max_examples` labelled documents.
 

@@ -9,6 +9,7 @@ Shards are equal stretches of it, so their number and size have no bearing on an
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,31 +19,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.llm.batches import map_cogroups, share_library
-from playmart.llm.corpus import row_identity, text_or_empty
+from playmart.llm.corpus import row_bytes
 from playmart.operators.joins import lookup
 from playmart.warehouse import Snapshots, materialize
 
-_ROW_BYTES = 128
+# What shuffling a row takes besides the row itself.
+_ROW_BYTES = 64
 _BUCKETS_PER_SECTION = 4096
 
 
 def shuffle_into_shards(
-    docs: DataFrame, n_shards: int, *, seed: int = 0, bucket_bytes: int = 16 << 20
+    docs: DataFrame,
+    n_shards: int,
+    *,
+    key: Sequence[str] = ("doc_id", "text"),
+    seed: int = 0,
+    bucket_bytes: int = 16 << 20,
 ) -> DataFrame:
     """All rows and columns of `docs`, with ``shard``, ``slot`` (gapless from 0) and ``bucket``.
 
-    The row counts of the shards are at most one apart. The order follows from the ids and texts,
-    `seed` and `bucket_bytes` alone, not from the order or partitioning of the input, so a task that
-    runs again gives the same slots. Rows with nulls are shuffled like any other. Repeats of a row each
-    get a slot. They share a bucket, unless they would overfill it and are scattered by their place in
-    the input. An empty table gives no rows. Columns named like the three new ones are replaced.
+    The row counts of the shards are at most one apart. `key` names the columns that tell rows apart,
+    such as ``sequence_id`` for packed sequences. A bucket holds about `bucket_bytes` of all columns.
+    The order follows from the keys, `seed` and the number of buckets alone, not from the order or
+    partitioning of the input, so a task that runs again gives the same slots.
+
+    Rows with nulls are shuffled like any other. Repeats of a key each get a slot. They share a bucket,
+    unless they would overfill it and are scattered by their place in the input. An empty table gives
+    no rows. Columns named like the three new ones are replaced.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     share_library(docs.sparkSession)
-    records = docs.drop("shard", "slot", "bucket").select(
-        F.xxhash64(F.lit(seed).cast("bigint"), *row_identity(), F.isnull("text")).alias("draw"),
-        (F.octet_length(text_or_empty()) + _ROW_BYTES).alias("size"),
+    docs = docs.drop("shard", "slot", "bucket")
+    records = docs.select(
+        F.xxhash64(F.lit(seed).cast("bigint"), *key).alias("draw"),
+        (row_bytes(docs) + _ROW_BYTES).alias("size"),
         F.struct("*").alias("row"),
     )
     census = Snapshots(docs.sparkSession)
@@ -65,7 +76,7 @@ def shuffle_into_shards(
     return sharded.selectExpr("row.*", "shard", f"place - {first_place} AS slot", "bucket")
 
 
-def write_shards(docs: DataFrame, folder: str, n_shards: int, **options: int) -> DataFrame:
+def write_shards(docs: DataFrame, folder: str, n_shards: int, **options) -> DataFrame:
     """Write :func:`shuffle_into_shards` to a new `folder`, and return the written rows.
 
     A shard is the Parquet files in ``shard=<n>/bucket=<m>``. Read by rising bucket, they give its

@@ -31,13 +31,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.llm.batches import Texts, changes, map_cogroups, offsets_of, portions, ranges, share_library
-from playmart.llm.corpus import row_identity, text_or_empty
+from playmart.llm.corpus import row_bytes, row_identity, text_or_empty
 from playmart.llm.parcels import PARCELS, Route, by_block
 from playmart.llm.suffixes import Runs, anchor_runs, equal_groups, single_windows, smallest_in_group
 from playmart.session import shuffle_partitions
 from playmart.warehouse import materialize
 
-_ROW_BYTES = 64
 _LOAD_UNIT = 32
 _LANES = 32
 _WINDOWS_PER_SORT = 1 << 18
@@ -75,7 +74,7 @@ def cut_repeats(
     """All rows and columns of `docs`, with the spans of :func:`find_repeats` cut from ``text``.
 
     A character that is partly covered goes whole, so texts stay valid UTF-8. A null text stays null,
-    and a text that is all repeats becomes empty.
+    and a text that is all repeats becomes empty. The other columns count towards `block_bytes` too.
     """
     carried = F.struct("*").withField("text", F.when(F.isnotnull("text"), ""))
     found = _deduplicate(docs, carried, threshold, block_bytes, fan_out, whole_characters=True)
@@ -117,7 +116,7 @@ def _measured(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
 
     Salted rows are written down, since every step must find each row in the same block.
     """
-    size = F.sum(F.octet_length("text") + _ROW_BYTES)
+    size = F.sum(row_bytes(rows))
     distinct = rows.groupBy("seniority", "digest").agg(F.count("*").alias("copies"), size.alias("size"))
     total, is_hot = distinct.selectExpr("coalesce(sum(size), 0)", f"some(copies > 1 AND size > {block_bytes})").first()
     if is_hot:

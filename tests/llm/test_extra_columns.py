@@ -1,16 +1,20 @@
 """Operators that return whole rows carry columns of any type and size along."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.llm.corpus import row_bytes
 from playmart.llm.packing import pack
+from playmart.llm.parcels import by_block
 from playmart.llm.quality_rules import filter_by_rules
 from playmart.llm.secret_scan import redact_secrets
 from playmart.llm.sharding import shuffle_into_shards
 from playmart.llm.simhash import drop_near_duplicates
 from playmart.llm.suffix_dedup import cut_repeats
-from tests.helpers import bag
-from tests.llm.corpora import documents, prose
+from tests.helpers import bag, frame
+from tests.llm.corpora import DOCUMENTS, documents, prose
 
 EXTRAS = {
     "crawled": "timestamp_micros(1600000000123456 + doc_id)",
@@ -41,3 +45,35 @@ def test_clean_rows_come_back_as_they_were(spark, name):
     result, as_text = OPERATORS[name](docs), F.struct("*").cast("string")
     assert result.dtypes == docs.dtypes
     assert bag(result.select(as_text)) == bag(docs.select(as_text))
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "repeat('é', 4000)",
+        "array_repeat(1D, 1000)",
+        "array(NULL, named_struct('a.b', binary(repeat('x', 8000))))",
+        "map(repeat('k', 4000), array(repeat('v', 4000)))",
+        "to_variant_object(array(repeat('x', 8000)))",
+    ],
+)
+def test_the_size_of_a_row_counts_nested_content(spark, value):
+    rows = spark.range(0, 2, numPartitions=1).selectExpr(f"if(id = 0, NULL, {value}) AS `odd.name`")
+    (without,), (full,) = rows.select(row_bytes(rows)).collect()
+    assert 0 < without < 50 and 8000 < full < 8100
+
+
+@pytest.fixture
+def with_pages(spark):
+    """Two megabytes, next to none of them text."""
+    return frame(spark, [(n, f"text {n}") for n in range(200)], DOCUMENTS).selectExpr("*", "space(10000) AS html")
+
+
+def test_wide_columns_overfill_no_bucket(with_pages):
+    assert max(bag(shuffle_into_shards(with_pages, 2, bucket_bytes=100_000), "bucket").values()) < 25
+
+
+def test_wide_columns_overfill_no_block(with_pages):
+    with patch("playmart.llm.suffix_dedup.by_block", wraps=by_block) as dealing:
+        cut_repeats(with_pages, block_bytes=100_000)
+    assert max(bag(dealing.call_args.args[0], "block").values()) < 20

@@ -58,6 +58,13 @@ def test_the_order_follows_the_seed_and_not_the_input(spark):
     assert np.abs(np.corrcoef(places) - np.eye(3)).max() < 0.12
 
 
+def test_rows_other_than_documents_are_told_apart_by_their_key(spark):
+    sequences = spark.range(300).selectExpr("id AS sequence_id", "binary(string(id % 3)) AS ids")
+    sharded = shuffle_into_shards(sequences, 7, key=["sequence_id"], bucket_bytes=5000)
+    assert bag(sharded, *sequences.columns) == bag(sequences)
+    assert_even_and_gapless(sharded, 7)
+
+
 def test_all_orders_of_a_bucket_are_equally_likely():
     orders = Counter(tuple(fisher_yates(4, 0, bucket)) for bucket in range(12_000))
     assert len(orders) == 24
