@@ -1,5 +1,6 @@
 """Undoing one layer of URL, Unicode, base64 or compressed encoding, without losing positions.
 
+Unicode layers are the escapes of string literals and HTML, full-width forms, and UTF-16.
 Decoded bytes are held as Latin-1 text, one character for each, so the same patterns read all layers.
 """
 
@@ -14,17 +15,26 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
+from html.entities import html5
 from typing import NamedTuple
 
+# HTML's names for ASCII characters, such as "quot;".
+_ENTITIES = {name: plain for name, plain in html5.items() if name.endswith(";") and plain.isascii() and len(plain) == 1}
+
 _URL_ESCAPE = re.compile("%[0-9A-Fa-f]{2}")
 _UNICODE_ESCAPE = re.compile(
-    r"\\(?:x([0-9A-Fa-f]{2})|u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8}))"
+    r"\\(?:x([0-9A-Fa-f]{2})|u([0-9A-Fa-f]{4})|U([0-9A-Fa-f]{8})|(?P<quoted>[\\/\"']))"
+    r"|%u([0-9A-Fa-f]{4})"
+    rf"|&(?P<entity>{'|'.join(_ENTITIES)})"
     r"|&#(?:[xX]([0-9A-Fa-f]{1,6})|(?P<decimal>[0-9]{1,7}));"
     r"|[！-～]"
 )
-_UNICODE_HINT = re.compile(r"[\\&！-～]")
+_UNICODE_HINT = re.compile(r"[\\%&！-～]")
 _FULL_WIDTH_SHIFT = 0xFF01 - ord("!")
 
+# ASCII in UTF-16. From its first letter on, it looks the same in either byte order.
+_UTF_16 = re.compile(r"(?:[\t\n\r -~]\x00){11,}+[ -~]?")
+
 # Either alphabet. A long run may go on in the next line, as in mail and key files.
 _BASE64 = re.compile(r"[\w+/-]{16,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
 _LINE_BREAK = re.compile(r"\r?\n")
@@ -40,7 +50,7 @@ _DECOMPRESSORS = {
     "xz": partial(lzma.LZMADecompressor, memlimit=128 << 20),
 }
 _CONTROL_CHARACTER = re.compile(r"[\x00-\x08\x0e-\x1f\x7f-\x9f]")
-_MEANINGFUL = re.compile(rf"[ -~]{{12}}|{_COMPRESSED.pattern}")
+_MEANINGFUL = re.compile(rf"[ -~]{{12}}|{_UTF_16.pattern}|{_COMPRESSED.pattern}")
 _READ_BYTES = 4096
 
 
@@ -64,6 +74,7 @@ def decodings(text: str, room: Callable[[], int]) -> Iterator[Decoded]:
         if not (run[0].isalpha() and run[0][1:].islower()):
             yield from _from_base64(_rewritten("base64", text, *run.span(), _LINE_BREAK, lambda _: ""))
     if _CONTROL_CHARACTER.search(text):
+        yield from map(_from_utf_16, _UTF_16.finditer(text))
         for signature in _COMPRESSED.finditer(text):
             yield from _decompressed(signature.lastgroup, text, signature.start(), room())
 
@@ -71,6 +82,8 @@ def decodings(text: str, room: Callable[[], int]) -> Iterator[Decoded]:
 def _escaped_character(escape: re.Match) -> str:
     if escape.lastindex is None:
         return chr(ord(escape[0]) - _FULL_WIDTH_SHIFT)
+    if escape.lastgroup in ("quoted", "entity"):
+        return escape["quoted"] or _ENTITIES[escape["entity"]]
     return chr(min(int(escape[escape.lastindex], 10 if escape["decimal"] else 16), sys.maxunicode))
 
 
@@ -101,6 +114,11 @@ def _rewritten(
     return Decoded(encoding, "".join(parts) + text[outer[-1] : end], lambda a, b: (position(a), position(b)))
 
 
+def _from_utf_16(run: re.Match) -> Decoded:
+    start, end = run.span()
+    return Decoded("utf-16", run[0][::2], lambda a, b: (start + 2 * a, min(start + 2 * b, end)))
+
+
 def _from_base64(run: Decoded) -> Iterator[Decoded]:
     """The end of a name or path may stick to the front, so all four alignments are tried."""
     unpadded = run.text.rstrip("=")

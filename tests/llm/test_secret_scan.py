@@ -3,6 +3,8 @@
 import base64
 import bz2
 import gzip
+import html
+import json
 import lzma
 import re
 import zlib
@@ -32,7 +34,9 @@ WRAPPERS = [
     lambda text: "".join(f"%{ord(character):02X}" for character in text),
     lambda text: "".join(f"\\u{ord(character):04x}" for character in text),
     lambda text: "".join(f"&#{ord(character)};" for character in text),
+    lambda text: "".join(f"%u{ord(character):04X}" for character in text),
     lambda text: in_base64(text.encode()),
+    lambda text: in_base64(text.encode("utf-16-le")),
     lambda text: base64.urlsafe_b64encode(text.encode()).decode().rstrip("="),
     lambda text: base64.encodebytes(text.encode()).decode().strip(),
     *(lambda text, kind=kind: in_base64(kind.compress(text.encode())) for kind in (gzip, zlib, bz2, lzma)),
@@ -83,6 +87,26 @@ def test_spans_are_exact_where_positions_can_be_told():
     assert spans == [(8, 38), (len(blob) + 14, len(blob) + 44)]
 
 
+@pytest.mark.parametrize("wrappers", [[html.escape], [json.dumps], [json.dumps] * 3, [json.dumps, *[html.escape] * 2]])
+def test_escaped_quotes_hide_no_assignment(wrappers):
+    text = '{"token": "Madeup12Value", "page": 2}'
+    for wrap in wrappers:
+        text = wrap(text)
+    spans = [secret[:3] for secret in find_secrets(text)]
+    assert spans == [("encoded_assign", text.index("token"), text.index("Value") + len("Value"))]
+
+
+@pytest.mark.parametrize("order, start", [("utf-16-le", 0), ("utf-16-be", 1)])
+def test_wide_characters_are_read_in_either_byte_order(order, start):
+    wide = ACCESS.encode(order)
+    assert find_secrets(wide.decode()) == [Secret("encoded_access", start, len(wide), ("utf-16",))]
+    assert find_secrets(in_base64(gzip.compress(wide)))[0].layers == ("base64", "gzip", "utf-16")
+
+
+def test_escapes_in_clean_text_are_no_findings():
+    assert find_secrets(r"Tom &amp; Ann said &quot;100%&quot; \"twice\" in C:\\users &unknown; a\/b") == []
+
+
 def test_a_plain_secret_next_to_an_escape_is_reported_once():
     assert find_secrets(f"%20 {ACCESS}") == [Secret("access", 4, 24)]
 
