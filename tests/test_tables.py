@@ -64,6 +64,18 @@ def test_creating_keeps_rows_and_dropping_leaves_none(warehouse, notes, rows):
     assert not notes.has_taken(Step("job", 1))
 
 
+def test_an_instant_with_a_third_of_the_rows_is_written_by_many_tasks(spark, notes):
+    instant = f"if(id % 3 = 0, 0, (1 + id % 500) * {HOUR_MS}) AS ts"
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    try:
+        notes.append(spark.range(0, 60_000, numPartitions=12).selectExpr(instant, "left(md5(string(id)), 4) AS text"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    per_file = bag(notes.read().where("ts = 0").selectExpr("input_file_name()"))
+    assert per_file.total() == 20_000 and max(per_file.values()) <= 5000
+    assert notes.read().select("id").distinct().count() == 60_000
+
+
 def test_refused_rows_are_set_aside_with_column_and_reason(spark, notes):
     given = [("1", "éé"), ("2", "ééa"), (None, "too long"), ("x", "b")]
     notes.append(frame(spark, given, "ts string, text string"))
