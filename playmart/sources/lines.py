@@ -34,8 +34,8 @@ def read_small_files(spark: SparkSession, location: str) -> DataFrame:
     """
     if _is_archive(location) or not store.is_reachable_folder(location):
         return read_lines(spark, location)
-    objects = store.list_objects(spark, location)
-    files = objects.where("size_bytes > 0 AND NOT object_key RLIKE '(^|/)[_.]|/$'")
+    objects = store.list_objects(spark, location, hidden=False)
+    files = objects.where("size_bytes > 0 AND NOT endswith(object_key, '/')")
     lines = store.fetch_lines(files.selectExpr("object_key AS path"), location)
     folder_name = location.rstrip("/").rpartition("/")[2]
     return lines.withColumn("file_path", F.concat(F.lit(f"{folder_name}/"), "file_path"))

@@ -43,11 +43,15 @@ def is_reachable_folder(root: str) -> bool:
     return storage.get_file_info(base).type == FileType.Directory
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
+def list_objects(spark: SparkSession, root: str, *, hidden: bool = True) -> DataFrame:
     """List a folder tree as an object store would: one key per file, and ``key/`` per folder.
 
     Each level of the tree is one job, and no file is opened. A mounted folder is read page by page.
-    For other storage, ``pyarrow.fs`` hands over the names of one folder at once.
+    For other storage, ``pyarrow.fs`` hands over the names of one folder at once. What is neither file
+    nor folder, such as a broken link or a file that was just renamed, is listed as an empty file.
+
+    Args:
+        hidden: Whether to list names that start with ``_`` or ``.``, and to enter such folders.
     """
     root = _absolute(root)
 
@@ -64,7 +68,7 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
         folders = (base + folder for batch in batches for folder in batch["object_key"].to_pylist())
         entries = (entry for folder in folders for entry in entries_of(storage, folder))
         while page := list(islice(entries, _ROWS_PER_BATCH)):
-            keys = [e.path.removeprefix(base) + ("" if e.is_file else "/") for e in page]
+            keys = [e.path.removeprefix(base) + ("/" if e.type == FileType.Directory else "") for e in page]
             micros = [e.mtime_ns and e.mtime_ns // 1000 for e in page]
             yield pa.record_batch(
                 {
@@ -77,7 +81,8 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     levels = []
     folders = literal_rows(spark, [{"object_key": ""}], "object_key string")
     while not folders.isEmpty():
-        levels.append(materialize(_dealt_out(folders).mapInArrow(list_folders, OBJECT_COLUMNS)))
+        level = _dealt_out(folders).mapInArrow(list_folders, OBJECT_COLUMNS)
+        levels.append(materialize(level if hidden else level.where("NOT object_key RLIKE '(^|/)[_.]'")))
         folders = levels[-1].where("endswith(object_key, '/')").select("object_key")
     return union_all(levels)
 

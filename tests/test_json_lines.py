@@ -4,6 +4,7 @@ import gzip
 import json
 import os
 import random
+from unittest.mock import patch
 
 import pytest
 
@@ -14,7 +15,7 @@ from playmart.sources import listing, store
 from playmart.sources.lines import number_lines, read_lines, read_small_files
 from playmart.sources.mapping import event_paths, paths_by_name
 from playmart.sources.records import json_objects, parse_lines
-from playmart.warehouse import RefusedRows
+from playmart.warehouse import RefusedRows, materialize
 from tests.helpers import Crash, bag, crash_before_commit, frame
 
 
@@ -244,6 +245,37 @@ def test_the_manifest_of_a_real_folder_has_hidden_and_empty_files(spark, log_fol
     assert set(bag(listing.count_objects(objects))) == {("log_data", *counts), (None, *counts)}
 
 
+def test_entries_that_are_neither_file_nor_folder_are_listed_as_empty_files(spark, tmp_path):
+    folder = tmp_path / "song_data"
+    folder.mkdir()
+    (folder / "sound.json").write_text("{}")
+    (folder / "gone.json").symlink_to(tmp_path / "nowhere")
+    os.mkfifo(folder / "pipe")
+    found = listing.manifest(store.list_objects(spark, str(tmp_path)))
+    assert sorted(bag(found, "file_name", "size_bytes", "loadable")) == [
+        ("gone.json", 0, False),
+        ("pipe", 0, False),
+        ("sound.json", 2, True),
+    ]
+    assert bag(read_small_files(spark, str(folder))) == {("song_data/sound.json", 1, "{}"): 1}
+
+
+def test_a_load_is_not_disturbed_by_an_upload_that_clears_its_hidden_folder(spark, tmp_path):
+    upload = tmp_path / "song_data" / "_temporary"
+    upload.mkdir(parents=True)
+    (upload.parent / "sound.json").write_text("{}")
+
+    def cleared_once_listed(level):
+        listed = materialize(level)
+        if upload.exists():
+            upload.rmdir()
+        return listed
+
+    with patch.object(store, "materialize", cleared_once_listed):
+        lines = read_small_files(spark, str(upload.parent))
+    assert bag(lines) == {("song_data/sound.json", 1, "{}"): 1}
+
+
 def test_a_fetched_archive_reads_like_the_files_it_came_from(spark, log_folder, tmp_path):
     (log_folder / "marked.json").write_text('{"song": "é"}\n' * 6000, encoding="utf-8-sig")
     archive = str(tmp_path / "event_lines.parquet")
