@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from playmart.session import share_library
+
 BATCH_BYTES = 4 << 20
 
 
@@ -72,14 +72,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let Python workers on this machine import the library. A cluster ships it with ``--py-files``."""
-    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
-
-
 def map_batches(
     rows: DataFrame, convert: Callable[[pa.RecordBatch], Sequence], ddl: str, limit: int = BATCH_BYTES
 ) -> DataFrame:

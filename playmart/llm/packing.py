@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.batches import Texts, map_batches, offsets_of, ranges, share_library
+from playmart.llm.batches import Texts, map_batches, offsets_of, ranges
 from playmart.llm.corpus import id_and_text
 from playmart.llm.pretokens import piece_starts
 from playmart.llm.vocabulary import Vocabulary
 from playmart.operators.sizing import on_all_cores
+from playmart.session import share_library
 from playmart.warehouse import Snapshots
 
 _PLACED = "item bigint, length bigint, partition bigint, sequence_id bigint, offset bigint, gap bigint"

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from playmart.llm.batches import BATCH_BYTES, Texts, changes, map_batches, mix, portions, share_library
+from playmart.llm.batches import BATCH_BYTES, Texts, changes, map_batches, mix, portions
 from playmart.llm.corpus import id_and_text, labelled_sample
 from playmart.operators.sizing import on_all_cores
+from playmart.session import share_library
 from playmart.warehouse import Snapshots
 
 _FEATURE_BYTES = BATCH_BYTES // 4

@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.batches import map_batches, share_library
+from playmart.llm.batches import map_batches
 from playmart.llm.corpus import id_and_text
 from playmart.llm.encodings import Decoded, decodings
 from playmart.operators.sizing import on_all_cores
+from playmart.session import share_library
 
 
 class Detector(NamedTuple):

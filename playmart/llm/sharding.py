@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.llm.batches import map_cogroups, share_library
+from playmart.llm.batches import map_cogroups
 from playmart.llm.corpus import row_bytes
 from playmart.operators.joins import lookup
+from playmart.session import share_library
 from playmart.warehouse import Snapshots, materialize
 
 # What shuffling a row takes besides the row itself.

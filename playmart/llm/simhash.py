@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from playmart.llm.batches import changes, map_batches, portions, ranges, share_library
+from playmart.llm.batches import changes, map_batches, portions, ranges
 from playmart.llm.corpus import LAST_ID, id_and_text, row_identity
 from playmart.operators.graphs import connected_components
 from playmart.operators.joins import lookup
 from playmart.operators.relational import union_all
 from playmart.operators.sizing import on_all_cores
+from playmart.session import share_library
 from playmart.warehouse import materialize
 
 _SEED = 42

@@ -30,11 +30,11 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.llm.batches import Texts, changes, map_cogroups, offsets_of, portions, ranges, share_library
+from playmart.llm.batches import Texts, changes, map_cogroups, offsets_of, portions, ranges
 from playmart.llm.corpus import row_bytes, row_identity, text_or_empty
 from playmart.llm.parcels import PARCELS, Route, by_block
 from playmart.llm.suffixes import Runs, anchor_runs, equal_groups, single_windows, smallest_in_group
-from playmart.session import shuffle_partitions
+from playmart.session import share_library, shuffle_partitions
 from playmart.warehouse import materialize
 
 _LOAD_UNIT = 32

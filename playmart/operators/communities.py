@@ -1,19 +1,53 @@
-"""Communities of high modularity, by the Louvain method (Blondel et al., 2008) in parallel sweeps."""
+"""Communities of high modularity, by the Louvain method (Blondel et al., 2008) in parallel sweeps.
+
+Nodes are numbered, and each level's graph is dealt into blocks once and stays there. A sweep then
+shuffles a few rows per node, and a few bytes per edge: the communities that nodes offer each other.
+"""
 
 from __future__ import annotations
 
 import logging
-from itertools import count
-
+import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import cycle
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
-from playmart.operators.relational import union_all
+from playmart.operators.joins import key_sample, lane_rows, lookup
+from playmart.session import share_library
 from playmart.warehouse import Snapshots, materialize
 
 log = logging.getLogger(__name__)
 
+# Bounds the memory of a task. A larger graph gets more blocks.
+_TIES_PER_BLOCK = 500_000
+_OFFER = np.dtype(
+    [("community", "<i8"), ("seat", "<i4"), ("lane", "<i4"), ("volume", "<f8"), ("weight", "<f8"), ("stays", "?")]
+)
+_STATE = (
+    "node bigint, lane int, lanes int, degree double, community bigint, proposed bigint, "
+    "gain double, contribution double"
+)
+
+
+@dataclass(frozen=True)
+class _Level:
+    """A graph whose `nodes` and `ties` are cached in one partition per ``block``.
+
+    Each edge is a tie at both its ends. A hub's ties are dealt into lanes, each in another block.
+    """
+
+    nodes: DataFrame
+    ties: DataFrame
+    blocks: int
+    total: float
+    has_hubs: bool
+
 
 def find_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """Each ``node`` of the undirected edges ``src``, ``dst``, ``weight`` with its ``community``.
@@ -22,82 +56,185 @@ def find_communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     becomes one node of a smaller graph, until a level gains less than `min_gain`. A community is
     named after one of the nodes, which need not belong to it.
     """
-    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
-    graph, members, reached = _summed(both_ways), None, float("-inf")
+    edges = materialize(edges.select("src", "dst", "weight"))
+    names = _numbered(edges.selectExpr("stack(2, src, dst) AS name").where("name IS NOT NULL").distinct())
+    graph, members, reached = _merged(edges, names.select("name", "node")), None, float("-inf")
     while True:
-        labels, modularity = _move_nodes(graph, min_gain)
+        with _in_blocks(graph, names) as level:
+            labels, modularity = _move_nodes(level, min_gain)
         log.info("communities reach a modularity of %.3f", modularity)
         if members is None:
             members = labels
         elif modularity > reached:
-            members = materialize(_relabel(members, "community", labels, spread_by="node"))
+            members = materialize(_relabel(members, labels, "community"))
         if modularity < reached + min_gain:
-            return members.select("node", "community")
-        graph = _summed(_relabel(_relabel(graph, "src", labels, "dst"), "dst", labels, "src"))
-        reached = modularity
+            return _relabel(members, names, "node", "community")
+        graph, reached = _merged(graph, labels), modularity
+
+
+def _numbered(names: DataFrame) -> DataFrame:
+    """Each ``name`` with its rank as ``node``, so that numbers break ties as the names would."""
+    places = "spark_partition_id() AS part", "monotonically_increasing_id() AS place"
+    ordered = materialize(names.orderBy("name").selectExpr("name", *places))
+    parts = ordered.groupBy("part").agg(F.expr("count(*) AS size"), F.expr("max(place) AS last_place"))
+    shifts = parts.selectExpr("part", "sum(size) OVER (ORDER BY part) - last_place AS shift")
+    return materialize(ordered.join(F.broadcast(shifts), "part").selectExpr("place + shift AS node", "name"))
 
 
-def _summed(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight")))
+def _merged(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """One edge per pair of labels, with the summed weight of the edges between their nodes."""
+    pairs = _relabel(edges, labels, "src", "dst").selectExpr(
+        "if(src > dst, dst, src) AS src", "if(src > dst, src, dst) AS dst", "weight"
+    )
+    return materialize(pairs.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight")))
+
+
+def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in `columns` by their labels."""
+    relabelled, spread_by = rows, ", ".join(rows.columns)
+    for column in columns:
+        keys = key_sample(rows, [column])
+        labelled = lookup(relabelled, labels.toDF(column, "label"), column, spread_by=spread_by, keys_from=keys)
+        relabelled = labelled.drop(column).withColumnRenamed("label", column)
+    return relabelled.select(rows.columns)
+
+
+@contextmanager
+def _in_blocks(graph: DataFrame, names: DataFrame) -> Iterator[_Level]:
+    """Cache the graph for the sweeps of one level. An edge with a null end only adds to degrees."""
+    spark = graph.sparkSession
+    ends = graph.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "double(weight) AS weight")
+    size, total = ends.selectExpr("count(*)", "sum(weight)").first()
+    blocks = max(spark.sparkContext.defaultParallelism, size // _TIES_PER_BLOCK + 1)
+    ends = ends.where("src IS NOT NULL")
+    lanes = F.expr(f"int(least(ceil(sum(_weight) / {lane_rows(spark)}), {blocks})) AS lanes")
+    snapshots = Snapshots(spark)
+    hubs = snapshots.save(key_sample(ends, ["src"]).groupBy("src").agg(lanes).where("lanes > 1"), hubs="count(*)")
+
+    def with_lanes(rows: DataFrame, column: str, name: str) -> DataFrame:
+        return lookup(rows, hubs.toDF(column, name), column, spread_by=", ".join(rows.columns)).fillna(1, name)
+
+    ties = (
+        with_lanes(with_lanes(ends, "src", "lanes"), "dst", "dst_lanes")
+        .selectExpr(f"int((src + pmod(hash(dst), lanes)) % {blocks}) AS block", "src", "dst", "dst_lanes", "weight")
+        .repartitionById(blocks, "block")
+        .sortWithinPartitions("block")
+        .persist()
+    )
+    degrees = ties.groupBy(F.expr("src AS node")).agg(
+        F.expr("coalesce(sum(weight), 0) AS degree"), F.expr("coalesce(sum(if(src = dst, weight, 0)), 0) AS looped")
+    )
+    nodes = _in_each_lane(with_lanes(degrees.join(names, "node"), "node", "lanes"), blocks).persist()
+    try:
+        # Later plans can rely on a cache's partitioning only once it is filled.
+        nodes.count()
+        yield _Level(nodes, ties, blocks, total or 1.0, snapshots.measures["hubs"] > 0)
+    finally:
+        nodes.unpersist()
+        ties.unpersist()
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
-    """Replace the nodes in `column` by their communities."""
-    labelled = lookup(rows, labels.toDF(column, "label"), column, spread_by=spread_by)
-    return labelled.drop(column).withColumnRenamed("label", column)
+def _in_each_lane(nodes: DataFrame, blocks: int) -> DataFrame:
+    copies = nodes.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
+    return copies.selectExpr("*", f"int((node + lane) % {blocks}) AS block").repartitionById(blocks, "block")
 
 
-def _move_nodes(graph: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
+def _move_nodes(level: _Level, min_gain: float) -> tuple[DataFrame, float]:
     """Sweep from one community per node until a sweep gains too little.
 
     A sweep measures the modularity of the labels it starts from while it proposes the next ones.
     Moves made at the same time can lower it, so the better of the last two labellings is returned.
     """
-    snapshots = Snapshots(graph.sparkSession)
-    degrees = graph.groupBy(F.expr("src AS node")).agg(F.expr("sum(weight) AS degree"))
-    state = snapshots.save(degrees.selectExpr("*", "node AS proposed", "node AS community"), total="sum(degree)")
-    total, reached = float(snapshots.measures["total"] or 1), float("-inf")
-    for sweep in count():
-        nodes = state.selectExpr("node", "degree", "proposed AS community", "community AS earlier")
-        state = snapshots.save(
-            _sweep(graph, nodes, total, sweep), modularity="coalesce(sum(contribution), 0)"
-        )
+    spark = level.nodes.sparkSession
+    placed = level.nodes.selectExpr("block", "node", "lane", "node AS community", "degree AS volume")
+    earlier, reached = None, float("-inf")
+    for sweep, snapshots in enumerate(cycle([Snapshots(spark), Snapshots(spark)])):
+        state = snapshots.save(_sweep(level, placed, sweep), modularity="coalesce(sum(contribution), 0)")
         modularity = snapshots.measures["modularity"]
+        log.debug("sweep %d starts from a modularity of %.6f", sweep, modularity)
         if modularity < reached + min_gain:
             break
-        reached = modularity
-    best = "community" if modularity >= reached else "earlier AS community"
-    return state.selectExpr("node", best), max(modularity, reached)
+        placed, earlier, reached = _moved(level, state), state, modularity
+    best = state if modularity >= reached else earlier
+    return best.where("lane = 0").select("node", "community"), max(modularity, reached)
 
 
-def _sweep(graph: DataFrame, nodes: DataFrame, total: float, sweep: int) -> DataFrame:
-    """Each node's ``proposed`` community, and its ``contribution`` to the present modularity."""
-    neighbours = lookup(graph, nodes.selectExpr("node AS dst", "community"), "dst", spread_by="src")
-    ties = neighbours.selectExpr(
-        "src AS node", "community", "weight", "if(src = dst, weight, 0) AS inner_weight"
-    )
-    options = (
-        union_all([ties, nodes.selectExpr("node", "community", "0 AS weight", "0 AS inner_weight")])
-        .groupBy("node", "community")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(inner_weight) AS inner_weight"))
-    )
+def _moved(level: _Level, state: DataFrame) -> DataFrame:
+    """Each lane with the ``community`` proposed for its node, and that community's new ``volume``."""
+    nodes = state.where("lanes = 1").selectExpr("node", "lanes", "degree", "proposed AS community")
+    if level.has_hubs:
+        hubs = state.where("lanes > 1").groupBy("node", "lanes", "degree")
+        nodes = nodes.union(hubs.agg(F.expr("max((gain, proposed = community, proposed)).proposed")))
     volumes = nodes.groupBy("community").agg(F.expr("sum(degree) AS volume"))
-    weighed = lookup(options, volumes, "community", spread_by="node").join(
-        nodes.withColumnRenamed("community", "home"), "node"
+    return _in_each_lane(lookup(nodes.drop("degree"), volumes, "community", spread_by="node"), level.blocks)
+
+
+def _sweep(level: _Level, placed: DataFrame, sweep: int) -> DataFrame:
+    """Each lane's ``proposed`` community, and each block's ``contribution`` to the present modularity."""
+    share_library(placed.sparkSession)
+    blocks, total = level.blocks, level.total
+    ties = level.ties.where("src <> dst AND weight IS NOT NULL")
+    senders = ties.groupBy("block").cogroup(placed.groupBy("block"))
+    offers = senders.applyInPandas(lambda ties, placed: _offers(ties, placed, blocks), "block int, offers binary")
+    nodes = level.nodes.selectExpr(
+        "* EXCEPT (name)", f"(node + lane) div {blocks} AS seat", f"pmod(hash(name, {sweep}), 4) = 0 AS rests"
+    )
+    receivers = nodes.groupBy("block").cogroup(offers.repartitionById(blocks, "block").groupBy("block"))
+    return receivers.applyInPandas(lambda nodes, offers: _choices(nodes, offers, total, sweep), _STATE)
+
+
+def _offers(ties: pd.DataFrame, placed: pd.DataFrame, blocks: int) -> pd.DataFrame:
+    """A block's nodes offer their communities to their neighbours and themselves, in a row per block.
+
+    Within its block, a receiver is known by ``seat`` and ``lane``, which are shorter than its number.
+    All offers of one community reach a hub in the same lane, so its best lane can decide for it.
+    """
+    placed = placed[["node", "lane", "community", "volume"]]
+    tied = ties.merge(placed, left_on="src", right_on="node")
+    moving = tied.assign(node=tied.dst, lane=tied.community % tied.dst_lanes, stays=False)
+    staying = placed.assign(weight=0.0, stays=True)
+    offers = pd.concat([moving[staying.columns], staying], ignore_index=True)
+    offers["seat"], offers["block"] = divmod(offers.node + offers.lane, blocks)
+    by_block = offers.sort_values("community").groupby("block")
+    return pd.DataFrame([(block, _packed(rows)) for block, rows in by_block], columns=["block", "offers"])
+
+
+def _packed(offers: pd.DataFrame) -> bytes:
+    """Offers compress well with ascending communities as steps, and like bytes of all rows side by side."""
+    records = np.rec.fromarrays([offers[name] for name in _OFFER.names], dtype=_OFFER)
+    records["community"] = np.diff(records["community"], prepend=0)
+    packer = zlib.compressobj(strategy=zlib.Z_RLE)
+    return packer.compress(records.view(np.uint8).reshape(len(records), -1).T.tobytes()) + packer.flush()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    records = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(_OFFER.itemsize, -1).T.flatten().view(_OFFER)
+    records["community"] = records["community"].cumsum()
+    return records
+
+
+def _choices(nodes: pd.DataFrame, received: pd.DataFrame, total: float, sweep: int) -> pd.DataFrame:
+    """The best offer for each node of a block. Only hubs keep their ``gain``, to compare their lanes."""
+    offers = pd.DataFrame(np.concatenate([_unpacked(packed) for packed in received.offers]))
+    summed = offers.groupby(["seat", "lane", "community"], as_index=False).agg(
+        {"weight": "sum", "volume": "first", "stays": "max"}
     )
-    others = "volume - if(community = home, degree, 0)"
-    gain = f"weight - inner_weight - degree / {total}D * ({others})"
+    homes = summed.loc[summed.stays, ["seat", "lane", "community"]].rename(columns={"community": "home"})
+    options = summed.merge(homes.merge(nodes, on=["seat", "lane"]), on=["seat", "lane"])
+    degree, volume, stays = options.degree, options.volume, options.stays
     # Moving all at once, two nodes would swap places for ever. So at first a node only joins a
     # heavier one, and later on a changing quarter of the nodes rests in each sweep.
-    heavier = "volume > degree OR (volume = degree AND community < home)"
-    may_move = heavier if sweep == 0 else f"pmod(hash(node, {sweep}), 4) > 0"
-    contribution = f"(weight - degree / {total}D * volume) / {total}D"
-    return (
-        weighed.where(f"community = home OR {may_move}")
-        .groupBy("node", "degree", "home", "earlier")
-        .agg(
-            F.expr(f"max(({gain}, community = home, community)).community AS proposed"),
-            F.expr(f"sum(if(community = home, {contribution}, 0)) AS contribution"),
-        )
-        .withColumnRenamed("home", "community")
+    heavier = (volume > degree) | ((volume == degree) & (options.community < options.home))
+    may_move = heavier if sweep == 0 else ~options.rests
+    in_lane = options.community % options.lanes == options.lane
+    gain = options.weight - degree / total * (volume - degree * stays)
+    options["gain"] = gain.where(in_lane & (stays | may_move), -np.inf)
+    contribution = (options.weight + options.looped - degree / total * volume) / total
+    highest = options[options.gain == options.groupby("node").gain.transform("max")]
+    best = highest.sort_values(["node", "stays", "community"]).drop_duplicates("node", keep="last", ignore_index=True)
+    return best[["node", "lane", "lanes", "degree"]].assign(
+        community=best.home,
+        proposed=best.community,
+        gain=best.gain.where(best.lanes > 1),
+        contribution=pd.Series([contribution[stays & in_lane].sum()]),
     )

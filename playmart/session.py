@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,6 +41,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the library. A cluster ships it with ``--py-files``."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def in_parallel(spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run `job` for all items together, so that the tail of one leaves no executor idle.
 

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from playmart.operators.communities import find_communities
 from playmart.operators.cooccurrence import frequent_pairs
 from playmart.operators.edit_distance import nearest_within_two_edits
 from playmart.operators.graphs import connected_components, pagerank
-from playmart.operators.joins import hot_keys, lookup, salted_join, unmatched
+from playmart.operators.joins import ROWS_PER_LANE_SETTING, hot_keys, lookup, salted_join, unmatched
 from playmart.operators.quantiles import exact_percentiles
 from playmart.operators.relational import count_per_key
 from playmart.operators.sequences import (
@@ -25,6 +25,7 @@ from playmart.operators.sequences import (
     with_running,
     with_upcoming,
 )
+from playmart.warehouse import Snapshots
 from tests.helpers import bag, edit_distance, frame
 
 
@@ -242,3 +243,77 @@ def test_planted_communities_are_found_in_spite_of_a_hub(spark, draw):
         members[community].add(node)
     found = {frozenset(nodes - {500}) for nodes in members.values()}
     assert found == {*(frozenset(range(first, 120, 4)) for first in range(4)), frozenset([600, 601])}
+
+
+def plain_sweeps(ties, rests):
+    """The labels and modularity that the sweeps of one level end with, given each node's tie weights."""
+    degree = {node: near.total() for node, near in ties.items() if node}
+    total = sum(near.total() for near in ties.values())
+    labels, earlier, reached = {node: node for node in degree}, None, -math.inf
+    for sweep in count():
+        volume, proposed, modularity = Counter(), {}, 0
+        for node, home in labels.items():
+            volume[home] += degree[node]
+        for node, home in labels.items():
+            pull, share = Counter(), degree[node] / total
+            for other in ties[node].keys() - {node, None}:
+                pull[labels[other]] += ties[node][other]
+            modularity += (pull[home] + ties[node][node] - share * volume[home]) / total
+            options = [(pull[home] - share * (volume[home] - degree[node]), True, home)]
+            for label in pull.keys() - {home}:
+                if not rests[node][sweep] if sweep else (volume[label], home) > (degree[node], label):
+                    options.append((pull[label] - share * volume[label], False, label))
+            proposed[node] = max(options)[2]
+        if modularity < reached + 0.005:
+            return (labels, modularity) if modularity >= reached else (earlier, reached)
+        labels, earlier, reached = proposed, labels, modularity
+
+
+def plain_communities(edges, rests):
+    members, reached = {node: node for node in rests}, -math.inf
+    while True:
+        ties = defaultdict(Counter)
+        for src, dst, weight in edges:
+            ties[members.get(src)][members.get(dst)] += weight
+            ties[members.get(dst)][members.get(src)] += weight
+        labels, modularity = plain_sweeps(ties, rests)
+        if modularity > reached:
+            members = {node: labels[label] for node, label in members.items()}
+        if modularity < reached + 0.005:
+            return members
+        reached = modularity
+
+
+def test_communities_equal_the_plain_sweeps_with_hubs_loops_and_null_ends(spark, draw):
+    spreading = spark.newSession()
+    spreading.conf.set(ROWS_PER_LANE_SETTING, "10")
+    edges = [(f"n{n % 150}", f"n{int(draw.random() ** 3 * 150)}", draw.randint(1, 2)) for n in range(400)]
+    edges += [*edges[:20], ("n7", "n7", 3), ("n8", None, 2), (None, "alone", 1), (None, None, 4)]
+    names = frame(spark, [("alone",), *((f"n{n}",) for n in range(150))], "name string")
+    rests = dict(names.selectExpr("name", "transform(sequence(0, 99), n -> pmod(hash(name, n), 4) = 0)").collect())
+    found = find_communities(frame(spreading, edges, "src string, dst string, weight int"))
+    assert bag(found) == Counter(plain_communities(edges, rests).items())
+
+
+def shuffled_bytes(plan):
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("shuffleBytesWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+def test_a_sweep_shuffles_a_few_bytes_per_edge(spark, no_broadcasts, monkeypatch):
+    save, moved = Snapshots.save, []
+
+    def measured_save(self, rows, **measures):
+        rows.collect()
+        moved.append(shuffled_bytes(rows._jdf.queryExecution().executedPlan()))
+        return save(self, rows, **measures)
+
+    monkeypatch.setattr(Snapshots, "save", measured_save)
+    cliques = spark.range(600 * 600).selectExpr("id div 600 AS a", "id % 600 AS b").where("a < b AND a % 2 = b % 2")
+    edges = cliques.selectExpr("md5(string(a)) AS src", "md5(string(b)) AS dst", "1 AS weight")
+    assert sorted(bag(find_communities(edges), "community").values()) == [300, 300]
+    assert 0 < max(moved) < 10 * edges.count()
