Search stored tables once per run in run_incremental_load

Symptom: run_incremental_load read the stored fact, time and song tables again for every delivery, so its cost grew with deliveries times table size.
Evidence: To count the rows a delivery replaced, it first worked out all live rows and then joined again, each large join with a scan for hot keys; at sf0.01 it read 326,509 rows in 375 stages and 219 scans.
Fix: Copy the stored rows under the keys of all due deliveries once, find each delivery's replaced rows in that copy with one join, and add up the five tables' sizes in one query.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1313 -> 1288 s, shuffle 4.83 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.02 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5520 -> 3920 s, shuffle 49.58 -> 32.16 GB, spill 0.24 -> 0.00 GB, read 27.08 -> 18.12 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 990 -> 470 MB; with hot keys, at 1 GB of input CPU 1292 -> 1366 s, shuffle 4.81 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.99 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -41,19 +41,31 @@ _COMPACT_AFTER = 4
 
 
 class _Target(NamedTuple):
-    """A star table, the source that feeds it, and the conditions by which its rows are counted."""
+    """A star table, the source that feeds it, and the conditions by which its rows are counted.
+
+    A table that is far larger than its deliveries also names its `keys` in the source's columns, and
+    the other columns that the conditions need.
+    """
 
     spec: TableSpec
     source: str
     counts: dict[str, str]
+    keys: tuple[str, ...] = ()
+    counted_by: tuple[str, ...] = ()
 
 
 _TARGETS = (
     _Target(CURRENT_USERS, _EVENTS, {"user_rows": "true"}),
-    _Target(DELIVERED_SONGS, _SONGS, {"song_rows": "true"}),
+    _Target(DELIVERED_SONGS, _SONGS, {"song_rows": "true"}, keys=("song_id",)),
     _Target(ARTISTS, _SONGS, {"artist_rows": "true"}),
-    _Target(DELIVERED_TIME, _EVENTS, {"time_rows": "true"}),
-    _Target(DELIVERED_SONGPLAYS, _EVENTS, {"songplay_rows": "true", "matched_rows": "song_id IS NOT NULL"}),
+    _Target(DELIVERED_TIME, _EVENTS, {"time_rows": "true"}, keys=("ts AS start_time",)),
+    _Target(
+        DELIVERED_SONGPLAYS,
+        _EVENTS,
+        {"songplay_rows": "true", "matched_rows": "song_id IS NOT NULL"},
+        keys=("ts AS start_time", "session_id"),
+        counted_by=("song_id",),
+    ),
 )
 
 
@@ -113,11 +125,12 @@ def apply_deliveries(
     A delivery's plays are looked up in `catalogue` and all songs delivered up to it. Its events may
     therefore land after its songs, but anything else out of order raises :class:`LateDelivery`. After
     a stop, only the missing writes are made. Sizes are carried forward from the rows that each write
-    adds and replaces.
+    adds and replaces. The large tables are searched once for the keys of all deliveries that are due.
     """
     tables = {warehouse.table(target.spec): target for target in _TARGETS}
     finished = warehouse.table(FINISHED_DELIVERIES).create(about=tables)
-    arrived = {_SONGS: batch_numbers(song_batches), _EVENTS: batch_numbers(event_batches)}
+    sources = {_SONGS: song_batches, _EVENTS: event_batches}
+    arrived = {source: batch_numbers(batches) for source, batches in sources.items()}
     due: dict[int, list[Table]] = {}
     for number in sorted({*arrived[_SONGS], *arrived[_EVENTS]}):
         steps = {table: Step(t.source, number) for table, t in tables.items() if number in arrived[t.source]}
@@ -129,11 +142,20 @@ def apply_deliveries(
     if not due:
         return
 
+    def narrow(table: Table) -> Table:
+        target, numbers = tables[table], [number for number, missing in due.items() if table in missing]
+        if not target.keys or len(numbers) < 2:
+            return table
+        batches = sources[target.source]
+        keys = batches.where(batches.batch_no.isin(numbers)).selectExpr(*target.keys)
+        return table.narrowed_to(keys, *target.counted_by)
+
     sizes = _known_sizes(finished, tables) or _tally(tables, _all_rows)
+    narrowed = dict(zip(tables, in_parallel(warehouse.spark, narrow, tables)))
     for number, missing in due.items():
         known_songs = union_all([catalogue, song_batches.where(f"batch_no <= {number}")])
         write = _writer(number, delivered_in(event_batches, number), delivered_in(song_batches, number), known_songs)
-        sizes.update(_tally({table: tables[table] for table in missing}, write))
+        sizes.update(_tally({narrowed[table]: tables[table] for table in missing}, write))
         note = literal_rows(warehouse.spark, [{**sizes, "batch_no": number}], FINISHED_DELIVERIES.ddl)
         others = finished.read().where(f"batch_no <> {number}")
         finished.overwrite(others.union(note).coalesce(1), step=_counted(number, tables))
@@ -197,14 +219,17 @@ def _all_rows(table: Table) -> DataFrame:
 
 
 def _tally(tables: dict[Table, _Target], signed_rows: Callable[[Table], DataFrame]) -> Counter:
-    """Each table's counts over the rows that `signed_rows` gives for it, all tables at once."""
+    """Each table's counts over the rows that `signed_rows` gives for it, all tables in one query."""
 
-    def count(table: Table) -> dict[str, int]:
-        sums = (f"coalesce(sum(if({c}, sign, 0)), 0) AS {name}" for name, c in tables[table].counts.items())
-        return signed_rows(table).selectExpr(*sums).first().asDict()
+    def signs(table: Table) -> DataFrame:
+        counts = tables[table].counts
+        return signed_rows(table).selectExpr(*(f"if({c}, sign, 0) AS {name}" for name, c in counts.items()))
 
-    counts = in_parallel(next(iter(tables)).spark, count, tables) if tables else []
-    return Counter({name: size for some in counts for name, size in some.items()})
+    if not tables:
+        return Counter()
+    rows = union_all(in_parallel(next(iter(tables)).spark, signs, tables))
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in rows.columns)
+    return Counter(rows.selectExpr(*sums).first().asDict())
 
 
 def upsert_whole_deliveries(

@@ -70,9 +70,9 @@ def merge_artists(table: Table, catalogue: DataFrame, step: Step | None = None)
 def extend_time(table: Table, events: DataFrame, step: Step | None = None) -> None:
     """Append the instants that the table lacks. Only the time around the delivery is read."""
     dated = events.where("ts IS NOT NULL")
-    instants = dated.selectExpr("ts AS start_time").distinct()
-    known = table.read_around(dated, "ts").join(instants, "start_time", "left_semi")
-    table.append(unmatched(time_rows(dated, "batch_no"), known, TIME.key), step=step)
+    delivered = time_rows(dated, "batch_no")
+    known = table.read_around(dated, "ts").join(delivered, "start_time", "left_semi")
+    table.append(unmatched(delivered, known, TIME.key), step=step)
 
 
 def _stored_for(table: Table, delivered: DataFrame) -> DataFrame:

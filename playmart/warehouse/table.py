@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
+from copy import copy
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -20,14 +21,16 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.times import HOUR_MS
-from playmart.operators.joins import delete_matching, lookup
+from playmart.operators.joins import delete_matching, key_sample, lookup
 from playmart.operators.relational import assign_identity, union_all
 from playmart.operators.rules import REFUSAL, REFUSAL_TYPE, mark_refused
+from playmart.operators.sizing import fits_broadcast
 from playmart.schema import TableSpec
 from playmart.session import literal_rows
 from playmart.warehouse.commits import Commit, Commits, Part, Step
 from playmart.warehouse.files import Files
 from playmart.warehouse.periods import ALL_PERIODS, Hours, storage_period
+from playmart.warehouse.scratch import materialize
 
 REFUSED_FOLDER = "stored_period=refused"
 
@@ -67,6 +70,17 @@ class _Draft(NamedTuple):
     added: list[Part]
 
 
+class _Excerpt(NamedTuple):
+    """A working copy of the live rows that some parts hold under certain keys, with columns left out."""
+
+    parts: frozenset[Part] = frozenset()
+    rows: DataFrame | None = None
+    left_out: Sequence[str] = ()
+
+    def plus(self, later: DataFrame) -> DataFrame:
+        return union_all([later, self.rows]) if self.parts else later
+
+
 class Table:
     """One table of a warehouse. It takes one writer at a time and any number of readers.
 
@@ -81,6 +95,7 @@ class Table:
         self.path = path
         self._files = files
         self._commits = Commits(files, path)
+        self._excerpt = _Excerpt()
 
     def exists(self) -> bool:
         return bool(self._commits.latest().columns)
@@ -140,21 +155,37 @@ class Table:
         """
         commit = self._current()
         hours = Hours.around(rows, column, margin_ms) if commit.parts else Hours([])
-        return self._live_rows(commit, hours.periods()).where(hours.contain(commit.time_column))
+        live = self._live_rows(commit, hours.periods(), self._excerpt_of(commit))
+        return live.where(hours.contain(commit.time_column)).drop(*self._excerpt.left_out)
+
+    def narrowed_to(self, keys: DataFrame, *also: str) -> Table:
+        """A handle for a series of appends and amendments that all stay within `keys`.
+
+        The stored rows are searched for these keys once, now. The handle's :meth:`read_around` and
+        :meth:`last_change` then see only what was found and what has been written since, and only the
+        columns of `keys` and `also`. Its other methods work on the whole table.
+        """
+        commit, narrowed = self._current(), copy(self)
+        if commit.parts:
+            typed = (f"try_cast({name} AS {commit.columns[name]}) AS {name}" for name in keys.columns)
+            keys = materialize(keys.selectExpr(*typed).distinct())
+            stored = self.read_around(keys, commit.time_column) if commit.time_column else self.read()
+            left_out = [name for name in commit.columns if name not in (*keys.columns, *also)]
+            sample = key_sample(stored, keys.columns)
+            found = lookup(stored.drop(*left_out), keys, keys.columns, "left_semi", keys_from=sample)
+            narrowed._excerpt = _Excerpt(frozenset(commit.parts), materialize(found), left_out)
+        return narrowed
 
     def last_change(self) -> DataFrame:
         """The rows that the newest append or amendment added and replaced, with ``sign`` 1 and -1."""
         now = self._current()
         before = self._commits.at(now.number - 1)
         new = set(now.parts) - set(before.parts)
-        written = self._scan([part.folder for part in new], {**now.columns, "_deleted": "boolean"})
+        written = self._versions(now, new)
         changes = [written.where("_deleted IS NULL").selectExpr(*now.columns, "1 AS sign")]
         if periods := {part.period for part in new if part.replaces}:
-            old, keys = self._live_rows(before, periods), written.select(now.replace_on).distinct()
-            if now.time_column:
-                old = old.where(Hours.around(written, now.time_column).contain(now.time_column))
-            changes.append(lookup(old, keys, now.replace_on, "left_semi").selectExpr("*", "-1 AS sign"))
-        return union_all(changes)
+            changes.append(self._replaced_rows(before, now, periods).selectExpr("*", "-1 AS sign"))
+        return union_all(changes).drop(*self._excerpt.left_out)
 
     def refused(self) -> DataFrame:
         """The rows that writes have set aside, each with the cause in ``refusal``."""
@@ -308,15 +339,42 @@ class Table:
             return literal_rows(self.spark, [], ddl).limit(0)
         return self.spark.read.schema(ddl).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _live_rows(self, commit: Commit, periods: Collection[int]) -> DataFrame:
-        parts = [part for part in commit.parts if part.period in periods]
+    def _versions(self, commit: Commit, parts: Iterable[Part]) -> DataFrame:
+        """All rows in `parts`, replaced ones and deletions too."""
+        columns = {**commit.columns, "_commit": "bigint", "_deleted": "boolean"}
+        return self._scan([part.folder for part in parts], columns)
+
+    def _replaced_rows(self, before: Commit, now: Commit, periods: Collection[int]) -> DataFrame:
+        """The rows under the keys that `now` amended, without those that an earlier amendment had hidden."""
+        excerpt, new = self._excerpt_of(before), set(now.parts) - set(before.parts)
+        parts = [part for part in now.parts if part.period in periods and part not in excerpt.parts]
+        old = excerpt.plus(self._versions(before, [p for p in parts if p not in new])).where("_deleted IS NULL")
+        amendments = self._versions(now, [p for p in parts if p.replaces])
+        if now.time_column:
+            touched = Hours.around(self._versions(now, new), now.time_column).contain(now.time_column)
+            old, amendments = old.where(touched), amendments.where(touched)
+        history = amendments.groupBy(*now.replace_on).agg(
+            F.expr("max(_commit) AS _newest"),
+            F.expr(f"max(_commit) FILTER (WHERE _commit < {now.number}) AS _previous"),
+        )
+        keys = history.where(f"_newest = {now.number}").drop("_newest")
+        if not fits_broadcast(keys):
+            keys = materialize(keys)
+        hidden = lookup(old, keys, now.replace_on, "inner", keys_from=key_sample(old, now.replace_on))
+        return hidden.where("_previous IS NULL OR _commit >= _previous").selectExpr(*before.columns)
+
+    def _excerpt_of(self, commit: Commit) -> _Excerpt:
+        """This handle's excerpt, unless one of its parts has been rewritten since."""
+        return self._excerpt if self._excerpt.parts <= set(commit.parts) else _Excerpt()
+
+    def _live_rows(self, commit: Commit, periods: Collection[int], excerpt: _Excerpt = _Excerpt()) -> DataFrame:
+        parts = [part for part in commit.parts if part.period in periods and part not in excerpt.parts]
         amended = {part.period for part in parts if part.replaces}
         settled = self._scan([p.folder for p in parts if p.period not in amended], commit.columns)
         if not amended:
-            return settled
-        columns = {**commit.columns, "_commit": "bigint", "_deleted": "boolean"}
-        written = self._scan([p.folder for p in parts if p.period in amended], columns)
-        amendments = self._scan([p.folder for p in parts if p.replaces], columns)
+            return excerpt.plus(settled)
+        written = excerpt.plus(self._versions(commit, [p for p in parts if p.period in amended]))
+        amendments = self._versions(commit, [p for p in parts if p.replaces])
         survivors = delete_matching(
             written.where("_deleted IS NULL"), amendments, commit.replace_on, version="_commit"
         )

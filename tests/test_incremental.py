@@ -11,7 +11,8 @@ from playmart.incremental.rematch import rematch
 from playmart.plans.star import songplay_rows
 from playmart.schema import ARTISTS, SONGPLAYS, TITLED_SONGPLAYS
 from playmart.sources.inputs import Inputs
-from tests.helpers import Crash, assert_same_rows, bag, crash_before_commit, frame, run_sql
+from playmart.warehouse import Table
+from tests.helpers import Crash, assert_same_rows, bag, crash_before_commit, frame, run_sql, write_data_dir
 
 DAY = 86_400_000
 PLAY = dict(page="NextSong", ts=1, session_id=1, level="free", location="", user_agent="")
@@ -73,6 +74,28 @@ def test_songs_may_land_before_their_events_and_nothing_is_counted_twice(warehou
     assert_same_rows(finished.toArrow(), run_sql(sql.RUN_INCREMENTAL_LOAD, inputs.data_dir))
 
 
+def test_stored_rows_are_searched_once_however_many_deliveries_are_due(spark, warehouse, tmp_path):
+    song = dict(song_id="s", title="Alpha", artist_id="a", artist_name="Ann", year=2001, duration=1.0)
+    stored = [PLAY | dict(songplay_id=n, start_time=ts) for n, ts in enumerate([1, 1, 2, 3, 4])]
+    odd = [dict(song="Alpha"), dict(song="Alpha"), dict(ts=None), dict(ts=4, session_id=None), dict(ts=4, level=None)]
+    data_dir = write_data_dir(
+        tmp_path / "data",
+        stored_songplays=stored,
+        staging_songs=[song, song | dict(year=2002)],
+        event_batches=[PLAY | change | dict(batch_no=n) for n in (2, 3, 5) for change in [dict(ts=n), *odd]],
+        song_batches=[song | dict(batch_no=n, song_id=song_id) for n in (2, 3, 5) for song_id in ("s", None)],
+    )
+    apply = start_star(warehouse, Inputs(spark, data_dir))
+    folders = [folder for name in ("songs", "time", "songplays") for folder in warehouse.open(name).stored_folders()]
+    with patch.object(Table, "_scan", autospec=True, side_effect=Table._scan) as scan:
+        apply(events="true", songs="true")
+    scanned = [f"{call.args[0].path}/{folder}" for call in scan.call_args_list for folder in call.args[1]]
+    # One scan counts the first content, and one searches it.
+    assert [scanned.count(folder) for folder in folders] == [2, 2, 2]
+    finished = warehouse.table(deliveries.FINISHED_DELIVERIES).read()
+    assert_same_rows(finished.toArrow(), run_sql(sql.RUN_INCREMENTAL_LOAD, data_dir))
+
+
 def test_a_delivery_that_comes_after_later_ones_fails_loudly(warehouse, inputs):
     apply = start_star(warehouse, inputs)
     apply(events="batch_no = 2", songs="false")

@@ -181,6 +181,29 @@ def test_any_series_of_writes_equals_a_list_kept_by_hand(spark, warehouse, notes
         assert len({row.id for row in found}) == len(found)
 
 
+@pytest.mark.parametrize("narrowed", [False, True])
+def test_the_last_change_is_the_difference_between_two_reads(notes, rows, no_broadcasts, narrowed):
+    notes.append(rows((1, "a"), (1, "a"), (2, "b"), (3, "c"), (PERIOD_MS, None), (5 * HOUR_MS, "far")))
+    notes.amend(rows((2, "d")))
+    keys = rows(*((ts, None) for ts in (1, 1, 2, 3, 4, PERIOD_MS, None))).select("ts")
+    table = notes.narrowed_to(keys, "id", "text") if narrowed else notes
+
+    def check(write, *args, **options):
+        before = bag(notes.read())
+        write(*args, **options)
+        after, change = bag(table.read()), table.last_change()
+        assert bag(change.where("sign = 1").drop("sign")) == after - before
+        assert bag(change.where("sign = -1").drop("sign")) == before - after
+        assert bag(table.read_around(keys, "ts")) == {row: n for row, n in after.items() if row[2] != "far"}
+
+    check(table.amend, rows((1, "e"), (1, "e"), (2, "f"), (3, "too long"), (None, "g")))
+    check(table.append, rows((1, "h"), (4, "i")))
+    check(table.amend, rows((1, "j"), (4, "k")), delete=rows((PERIOD_MS, None)))
+    table.compact()
+    check(table.amend, rows((1, "l"), (3, "m"), (PERIOD_MS, "n")))
+    assert (5 * HOUR_MS, "far") in content(notes)
+
+
 @pytest.mark.parametrize(("write", "n_files"), [("upsert", 3), ("amend", 2)])
 def test_upserts_and_compaction_leave_other_periods_alone(notes, rows, write, n_files):
     notes.append(rows((0, "a"), (PERIOD_MS, "b"), (PERIOD_MS + 1, "c")))
