@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.relational import top_k, union_all
-from playmart.operators.sizing import fits_broadcast
+from playmart.operators.sizing import fits_broadcast, splits_skewed_joins
 from playmart.session import shuffle_partitions
 
 # The joined rows of one key above which it is spread, unless the session has this setting.
@@ -30,6 +30,7 @@ def lookup(
     spread_by: str | None = None,
     keys_from: DataFrame | None = None,
     fans_out: bool = False,
+    materialized: bool = False,
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, without a hot key ending up in one task.
 
@@ -42,6 +43,8 @@ def lookup(
         keys_from: Where to count the keys, if `left` is costly and derived from a plain table, or a
             :func:`key_sample` of it.
         fans_out: Whether `right` too can have any number of rows per key, and must be counted.
+        materialized: Whether `right` is a written copy with one row per key, and `left` should have no
+            hot key. Its keys are then not counted, since adaptive execution can split such a join.
     """
     allowed = ("inner", "left") if fans_out else ("inner", "left", "left_semi", "left_anti")
     if how not in allowed:
@@ -49,6 +52,8 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), keys, how)
+    if materialized and splits_skewed_joins(left):
+        return left.join(right, keys, how)
     counted = left if keys_from is None else keys_from
     hot = hot_keys(counted, right if fans_out else None, keys, lane_rows(left.sparkSession))
     if "_weight" in counted.columns:
@@ -133,16 +138,17 @@ def salted_join(
 
 
 def delete_matching(
-    target: DataFrame, batch: DataFrame, keys: Sequence[str], version: str | None = None
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], version: str | None = None, *, materialized: bool = False
 ) -> DataFrame:
     """The rows of `target` whose key is not in `batch`. A key with a null matches nothing.
 
     With `version`, a column of both sides, a batch row removes only rows of a smaller or null version.
-    Copies in the batch collapse before the join.
+    Copies in the batch collapse before the join, unless it is `materialized` as for :func:`lookup`.
     """
     spreading = dict(spread_by=", ".join(target.columns), keys_from=key_sample(target, keys))
     if version is None:
-        kept = lookup(target, batch.select(*keys).distinct(), keys, "left_anti", **spreading)
+        doomed = batch.select(*keys) if materialized else batch.select(*keys).distinct()
+        kept = lookup(target, doomed, keys, "left_anti", materialized=materialized, **spreading)
     else:
         newest = batch.groupBy(*keys).agg(F.max(version).alias("_newest"))
         kept = lookup(target, newest, keys, **spreading).where(f"_newest IS NULL OR {version} >= _newest")

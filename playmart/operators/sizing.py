@@ -19,6 +19,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def splits_skewed_joins(rows: DataFrame) -> bool:
+    """Whether the session lets adaptive execution split the large partitions of a join."""
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(rows.sparkSession.conf.get(name).lower() == "true" for name in settings)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a small input of few files, ahead of costly work on each row.
 

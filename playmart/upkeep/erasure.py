@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from playmart.incremental.daily_plays import DAILY_PLAYS
-from playmart.operators.joins import delete_matching, lookup, unmatched
+from playmart.operators.joins import delete_matching, key_sample, lookup, unmatched
 from playmart.operators.relational import union_all
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, TIME
 from playmart.session import in_parallel
@@ -51,5 +51,6 @@ def _instants_of_no_one_else(warehouse: Warehouse, users: DataFrame) -> DataFram
     seen = union_all(sources)
     theirs = lookup(seen, users, "user_id", "left_semi", spread_by="start_time")
     instants = materialize(theirs.select("start_time").distinct())
-    at_those_instants = materialize(lookup(seen, instants, "start_time", "left_semi", spread_by="user_id"))
-    return materialize(unmatched(instants, delete_matching(at_those_instants, users, ["user_id"]), TIME.key))
+    sample = key_sample(seen, ["start_time"])
+    at_those_instants = lookup(seen, instants, "start_time", "left_semi", spread_by="user_id", keys_from=sample)
+    return unmatched(instants, delete_matching(materialize(at_those_instants), users, ["user_id"]), TIME.key)

@@ -25,6 +25,12 @@ def storage_period(ms: str | None) -> Column:
     return F.expr(_bounded(f"({ms}) div {PERIOD_MS}", ALL_PERIODS[-1]) if ms else "0")
 
 
+def periods_of(rows: DataFrame, ms: str | None) -> set[int]:
+    """The periods in which `rows` are stored. Without time there is only one, so the first row tells."""
+    periods = rows.select(storage_period(ms))
+    return {period for (period,) in (periods.distinct().collect() if ms else periods.take(1))}
+
+
 class Hours(NamedTuple):
     """Hours since 1970, by rising number."""
 

@@ -29,7 +29,7 @@ from playmart.schema import TableSpec
 from playmart.session import literal_rows
 from playmart.warehouse.commits import Commit, Commits, Part, Step
 from playmart.warehouse.files import Files
-from playmart.warehouse.periods import ALL_PERIODS, Hours, storage_period
+from playmart.warehouse.periods import ALL_PERIODS, Hours, periods_of, storage_period
 from playmart.warehouse.scratch import materialize
 
 REFUSED_FOLDER = "stored_period=refused"
@@ -244,19 +244,24 @@ class Table:
         self._publish(self._write(replace(self._current(), refused=[]), self._checked(rows)))
 
     def delete(self, keys: DataFrame) -> None:
-        """Rewrite whatever holds a row that agrees with one of `keys`, replaced and refused rows too."""
+        """Rewrite whatever holds a row that agrees with one of `keys`, replaced and refused rows too.
+
+        Instants, as keys, name their own periods, which are rewritten without a search.
+        """
         base, keys = self._current(), keys.distinct()
+        if by_time := keys.columns == [base.time_column]:
+            keys = materialize(keys.dropna())
 
         def among_keys(rows: DataFrame) -> DataFrame:
-            return lookup(rows, keys, keys.columns, "left_semi")
+            return lookup(rows, keys, keys.columns, "left_semi", materialized=by_time)
 
-        stored = among_keys(self._scan([part.folder for part in base.parts], base.columns))
-        periods = {period for (period,) in stored.select(storage_period(base.time_column)).distinct().collect()}
+        doomed = keys if by_time else among_keys(self._scan([part.folder for part in base.parts], base.columns))
+        periods = periods_of(doomed, base.time_column) & base.periods
         state, affected = base.without(periods), self._live_rows(base, periods)
         if base.refused and not among_keys(self.refused()).isEmpty():
             state, affected = replace(state, refused=[]), union_all([affected, self.refused()])
         if state != base:
-            self._publish(self._write(state, delete_matching(affected, keys, keys.columns)))
+            self._publish(self._write(state, delete_matching(affected, keys, keys.columns, materialized=by_time)))
 
     def start_from(self, rows: DataFrame) -> Table:
         """Create the table as an unchecked copy of rows kept elsewhere, unless it exists."""

@@ -4,6 +4,7 @@ from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -80,6 +81,24 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
 
 
+@contextmanager
+def work_done(spark):
+    """Yields a counter that, after the block, holds its stages' ``rows_read`` and ``rows_shuffled``."""
+    context, group, work = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        # Spark forgets skipped stages first.
+        if tracker.getStageInfo(number):
+            stage = store.lastStageAttempt(number)
+            work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+
+
 class Crash(BaseException):
     """Stands for a killed process, which gets no chance to clean up."""
 

@@ -16,6 +16,7 @@ from playmart.schema import STAGING_EVENTS
 from playmart.sources.inputs import Inputs
 from playmart.sources.mapping import event_paths
 from playmart.sources.records import parse_lines
+from playmart.warehouse import materialize
 
 
 @pytest.fixture
@@ -65,6 +66,21 @@ def test_a_lookup_that_fans_out_spreads_a_key_that_is_hot_on_the_right(skewed):
     assert largest_share(lookup(asked, skewed, "key", fans_out=True)) < 0.2
 
 
+@pytest.mark.parametrize("adaptive", [False, True])
+def test_a_lookup_in_a_written_copy_counts_keys_only_if_spark_cannot_split_them(skewed, plan, adaptive):
+    session = skewed.sparkSession
+    asking = materialize(skewed.repartition(32, "ts"))
+    sizes = materialize(count_per_key(skewed, ["key"], "size"))
+    session.conf.set("spark.sql.files.minPartitionNum", "32")
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256k")
+    found = lookup(asking, sizes, "key", spread_by="ts", materialized=True)
+    assert largest_share(found) < 0.15
+    assert (plan(found, "simple").count("FileScan") == 2) == adaptive
+
+
 def test_ordered_operators_spread_a_hot_key(skewed):
     keyed = skewed.dropna()
     assert largest_share(with_neighbours(keyed, ["key"], ["ts"], following=["ts"])) < 0.1

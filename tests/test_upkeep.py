@@ -14,7 +14,8 @@ from playmart.schema import ALL_TABLES, SONGPLAYS, STAGING_EVENTS, STAR_LAYER, T
 from playmart.sources.mapping import event_paths
 from playmart.upkeep.erasure import erase_users
 from playmart.upkeep.export import export_star
-from tests.helpers import Crash, as_a_new_process, bag, crash_before_commit, frame
+from playmart.warehouse import Warehouse
+from tests.helpers import Crash, as_a_new_process, bag, crash_before_commit, frame, work_done
 
 FEBRUARY = 31 * 86_400_000
 PERSON = dict(first_name="F", last_name="L", gender="X", level="free")
@@ -64,6 +65,35 @@ def test_an_erasure_survives_a_stop_and_leaves_no_row_in_any_file(spark, loaded)
     assert {folder for user_id, folder in holders if user_id == 2} <= set(left)
 
 
+def test_an_erasure_reads_staging_four_times_and_time_once(spark, tmp_path):
+    session, size = spark.newSession(), 200_000
+    # The user fits a broadcast, and their instants do not.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    warehouse = Warehouse(session, str(tmp_path))
+    events = session.range(size).selectExpr("id % 100 AS user_id", "id * 1000 AS ts")
+    warehouse.table(STAGING_EVENTS).create().append(events)
+    build_star(warehouse, events, frame(session, [], "staging_songs"), [TIME])
+    with work_done(session) as work:
+        erase_users(warehouse, frame(session, [(1,)], "user_id bigint"))
+    assert 5 * size <= work["rows_read"] < 5.5 * size
+    assert warehouse.table(TIME).read().count() == size - size // 100
+
+
+def test_an_erasure_keeps_shared_instants_and_rows_without_a_user(spark, warehouse, no_broadcasts):
+    seen = [(1, 10), (1, 10), (1, 20), (1, 30), (1, None), (1, -5), (None, 20), (None, None), (2, 30), (2, FEBRUARY)]
+    events = frame(spark, seen, "user_id bigint, ts bigint")
+    staging, time = warehouse.table(STAGING_EVENTS).create(), warehouse.table(TIME)
+    staging.append(events)
+    for _ in range(2):
+        build_star(warehouse, events, frame(spark, [], "staging_songs"), [TIME])
+    later_files = {path for path in time.read().inputFiles() if "stored_period=1" in path}
+    erase_users(warehouse, frame(spark, [(1,), (1,), (None,)], "user_id bigint"))
+    assert bag(staging.read(), "user_id", "ts") == {row: 1 for row in seen if row[0] != 1}
+    assert bag(time.read(), "start_time") == {(20,): 2, (30,): 2, (FEBRUARY,): 2}
+    assert bag(time.refused(), "start_time") == {(None,): 2}
+    assert later_files and later_files < set(time.read().inputFiles())
+
+
 def test_an_export_is_plain_files_of_the_current_rows_and_replaces_the_last(loaded, tmp_path):
     first = bag(export_star(loaded, str(tmp_path / "out")))
     assert bag(export_star(loaded, str(tmp_path / "out"))) == first
