@@ -20,6 +20,13 @@ _SAMPLED_PER_LANE = 200
 # Bounds the broadcast list of hot keys. Any other key has under a thousandth of the work.
 HOT_KEYS = 1000
 
+# Together these bound the broadcast matches of popular keys to a few MB, however large the tables are.
+POPULAR_KEYS = 20_000
+_MATCHES_PER_POPULAR_KEY = 4
+
+# The joined rows of one key above which it is worth its place in that broadcast.
+_ROWS_TO_BE_POPULAR = 10
+
 
 def lookup(
     left: DataFrame,
@@ -31,6 +38,7 @@ def lookup(
     keys_from: DataFrame | None = None,
     fans_out: bool = False,
     materialized: bool = False,
+    broadcast_popular: bool = False,
 ) -> DataFrame:
     """The rows of ``left.join(right, on, how)``, without a hot key ending up in one task.
 
@@ -45,6 +53,8 @@ def lookup(
         fans_out: Whether `right` too can have any number of rows per key, and must be counted.
         materialized: Whether `right` is a written copy with one row per key, and `left` should have no
             hot key. Its keys are then not counted, since adaptive execution can split such a join.
+        broadcast_popular: Whether the up to ``POPULAR_KEYS`` keys with most rows are joined by broadcast,
+            so that only the others are shuffled. It costs another scan of both sides.
     """
     allowed = ("inner", "left") if fans_out else ("inner", "left", "left_semi", "left_anti")
     if how not in allowed:
@@ -55,11 +65,25 @@ def lookup(
     if materialized and splits_skewed_joins(left):
         return left.join(right, keys, how)
     counted = left if keys_from is None else keys_from
-    hot = hot_keys(counted, right if fans_out else None, keys, lane_rows(left.sparkSession))
-    if "_weight" in counted.columns:
+    matches = right if fans_out or broadcast_popular else None
+    hot = hot_keys(counted, matches, keys, lane_rows(left.sparkSession), popular_too=broadcast_popular)
+    if "_weight" in counted.columns or broadcast_popular:
         # Any list will do as long as both sides use the same, and a second draw could differ.
         hot = left.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
-    return salted_join(left, right, keys, how, hot, spread_by)
+    join = _split_join if broadcast_popular else salted_join
+    return join(left, right, keys, how, hot, spread_by)
+
+
+def _split_join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, hot: DataFrame, spread_by: str | None
+) -> DataFrame:
+    """Join those `hot` keys that have few matches by broadcast, and all other keys by a salted shuffle."""
+    narrow = hot.where(f"_right <= {_MATCHES_PER_POPULAR_KEY}")
+    popular = F.broadcast(narrow.selectExpr(*(f"_hot_{key} AS {key}" for key in keys)))
+    asking, answering = (side.join(popular, keys, "left_semi") for side in (left, right))
+    other_left, other_right = (side.join(popular, keys, "left_anti") for side in (left, right))
+    shuffled = salted_join(other_left, other_right, keys, how, hot.where("_lanes * _shards > 1"), spread_by)
+    return asking.join(F.broadcast(answering), keys, how).unionByName(shuffled)
 
 
 def lane_rows(spark: SparkSession) -> int:
@@ -73,13 +97,20 @@ def key_sample(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def hot_keys(
-    left: DataFrame, right: DataFrame | None, keys: Sequence[str], rows_per_lane: int = ROWS_PER_LANE
+    left: DataFrame,
+    right: DataFrame | None,
+    keys: Sequence[str],
+    rows_per_lane: int = ROWS_PER_LANE,
+    *,
+    popular_too: bool = False,
 ) -> DataFrame:
     """The up to ``HOT_KEYS`` keys with most joined rows, where those fill more than one lane.
 
     Each has the number of ``_lanes`` for its left rows and of ``_shards`` for its right rows. Many
     matches call for more lanes, but only by their square root, as each lane gets a copy of them.
+    With `popular_too`, the list goes on with keys that fit one lane, up to ``POPULAR_KEYS`` in all.
     """
+    least_work, limit = (_ROWS_TO_BE_POPULAR, POPULAR_KEYS) if popular_too else (rows_per_lane, HOT_KEYS)
     weight = "_weight" if "_weight" in left.columns else "1"
     sides = [left.selectExpr(*keys, f"{weight} AS _left", "0 AS _right")]
     if right is not None:
@@ -88,16 +119,17 @@ def hot_keys(
         F.expr("greatest(sum(_left), 1) AS _left"),
         F.expr("greatest(sum(_right), 1) AS _right"),
     )
-    heavy = sizes.selectExpr("*", "double(_left) * _right AS _work").where(f"_work > {rows_per_lane}")
+    heavy = sizes.selectExpr("*", "double(_left) * _right AS _work").where(f"_work > {least_work}")
     # Lanes are hashed to partitions, so it takes several per partition to fill those evenly.
     most_lanes = 8 * shuffle_partitions(left.sparkSession)
     grids = heavy.selectExpr(
         *(f"{key} AS _hot_{key}" for key in keys),
         "_work",
+        "_right",
         f"ceil(_right / {rows_per_lane}) AS _shards",
         f"least(ceil(_left * sqrt(_right / _shards) / {rows_per_lane}), {most_lanes}) AS _lanes",
     )
-    return top_k(grids, "_work", HOT_KEYS, tie_break=[f"_hot_{key}" for key in keys])
+    return top_k(grids, "_work", limit, tie_break=[f"_hot_{key}" for key in keys])
 
 
 def salted_join(

@@ -55,14 +55,16 @@ def plays(events: DataFrame) -> DataFrame:
     return events.where(IS_PLAY).withColumnRenamed("ts", "start_time")
 
 
-def songplay_rows(events: DataFrame, catalogue: DataFrame, *also: str) -> DataFrame:
+def songplay_rows(events: DataFrame, catalogue: DataFrame, *also: str, bulk: bool = False) -> DataFrame:
     """Each play once per catalogue record with exactly its title, or once with null ids.
 
     The title is the only link between the two sources, so shared titles and repeated records
     multiply plays. A row without a song id keeps the title, in ``song``.
+
+    In a `bulk` load many plays are of the same few titles, so those are looked up without a shuffle.
     """
     titles = catalogue.selectExpr("title AS song", "song_id", "artist_id")
-    matched = lookup(plays(events), titles, "song", spread_by="start_time", fans_out=True)
+    matched = lookup(plays(events), titles, "song", spread_by="start_time", fans_out=True, broadcast_popular=bulk)
     return matched.selectExpr(*SONGPLAYS.columns[1:], "if(song_id IS NULL, song, NULL) AS song", *also)
 
 
@@ -73,7 +75,7 @@ def derive(spec: TableSpec, events: DataFrame, catalogue: DataFrame) -> DataFram
         SONGS.name: partial(song_rows, catalogue),
         ARTISTS.name: partial(artist_rows, catalogue),
         TIME.name: partial(time_rows, events),
-        SONGPLAYS.name: partial(songplay_rows, events, catalogue),
+        SONGPLAYS.name: partial(songplay_rows, events, catalogue, bulk=True),
     }
     return derivations[spec.name]()
 

@@ -59,6 +59,20 @@ def test_a_key_that_is_hot_on_both_sides_joins_every_pair_once(spark, no_broadca
     assert bag(salted_join(left, right, ["k"], how, hot, "x")) == bag(left.join(right, "k", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_broadcasting_popular_keys_changes_no_row(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(ROWS_PER_LANE_SETTING, "20")
+    asked = {"hit": 40, "repeated": 20, "shared": 30, "unknown": 30, "": 15, "rare": 1, "rare unknown": 1, None: 50}
+    offered = [("hit", 1), ("", None), ("rare", 2), ("unasked", 3), (None, 4), ("repeated", 5), ("repeated", 5)]
+    left = frame(session, [(k, x % 7) for k, n in asked.items() for x in range(n)], "k string, x int")
+    right = frame(session, offered + [("shared", y) for y in range(30)], "k string, y int")
+    for rows in (left, left.where("x < 0")):
+        found = lookup(rows, right, "k", how, spread_by="x", fans_out=True, broadcast_popular=True)
+        assert bag(found) == bag(rows.join(right, "k", how))
+
+
 def test_a_lookup_refuses_joins_that_salting_would_get_wrong(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), "id", "full")

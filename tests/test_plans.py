@@ -12,11 +12,12 @@ from playmart.operators.joins import delete_matching, lookup, unmatched
 from playmart.operators.relational import count_per_key
 from playmart.operators.sequences import asof_join, with_neighbours
 from playmart.plans import reports, star
-from playmart.schema import STAGING_EVENTS
+from playmart.schema import SONGPLAYS, STAGING_EVENTS
 from playmart.sources.inputs import Inputs
 from playmart.sources.mapping import event_paths
 from playmart.sources.records import parse_lines
 from playmart.warehouse import materialize
+from tests.helpers import work_done
 
 
 @pytest.fixture
@@ -123,6 +124,22 @@ def test_the_fact_filters_and_prunes_in_its_scans(inputs, plan):
     assert columns_read(plan(star.time_rows(inputs["staging_events"]))) == {frozenset(["ts"])}
 
 
+@pytest.mark.parametrize(("records", "is_shuffled"), [(1, False), (5, True)])
+def test_plays_of_popular_titles_are_shuffled_only_if_those_have_many_records(skewed, records, is_shuffled):
+    described = (f"'' AS {name}" for name in ("level", "location", "user_agent"))
+    events = skewed.selectExpr(
+        "'NextSong' AS page", "string(coalesce(key, 1)) AS song", "ts", "1 AS user_id", "1 AS session_id", *described
+    )
+    catalogue = skewed.sparkSession.range(5000 * records).selectExpr(
+        "string(id % 5000) AS title", "string(id) AS song_id", "'a' AS artist_id"
+    )
+    rows = star.derive(SONGPLAYS, events, catalogue)
+    with work_done(skewed.sparkSession) as work:
+        assert rows.count() == 600_000 * records
+    assert (work["rows_shuffled"] > 1000) == is_shuffled
+    assert largest_share(rows) <= 0.25
+
+
 def test_rankings_are_cut_before_they_are_gathered(inputs, plan):
     assert "TakeOrderedAndProject" in plan(reports.popular_songs(inputs["stored_songplays"]))
     chart = plan(charts.weekly_chart(inputs["stored_songplays"]), "simple")
